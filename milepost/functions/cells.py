@@ -14,63 +14,53 @@ _INTEGER = r"[+-]?[0-9]++"
 _SHORT_INTEGER = r"[+-]?[0-9]{1,9}+"
 _EXPORT_CELL = rf'(?:"(?:{_INTEGER})?"|{_INTEGER})?'
 
-_INTEGER_CELL = rf"\A{_INTEGER}\z"
-_SHORT_REPORT = rf"\A{','.join([_SHORT_INTEGER] * _N_FIELDS)}(?:,|\z)"
-_EXPORT_RECORD = rf"\A{','.join([_EXPORT_CELL] * _N_FIELDS)}\z"
 
+def _fields(cell: str) -> str:
+    return ",".join([cell] * _N_FIELDS)
 
-def _field_cells(line: Column) -> list[Column]:
-    """The first eight cells, null where the line is too short. The rest of the line is never split."""
-    cells = F.split(line, ",", _N_FIELDS + 1)
-    return [F.get(cells, index) for index in range(_N_FIELDS)]
 
+def _is_integer(cell: Column) -> Column:
+    return cell.rlike(rf"\A{_INTEGER}\z")
 
-def report_values(line: Column) -> list[Column]:
-    """The eight named fields of a line that `is_report`."""
-    return [cell.try_cast("int").alias(field) for field, cell in zip(REPORT_FIELDS, _field_cells(line))]
 
+def _split_fields(line: Column) -> Column:
+    """The first eight cells, followed by the rest of the line in one piece."""
+    return F.split(line, ",", _N_FIELDS + 1)
 
-def _fault(reason: str, cell_no: int | None = None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(cell_no).cast("int").alias("cell_no"))
 
+def report_cells(line: Column) -> Column:
+    """The cells of a line that begins with eight integers of any size; null for any other line."""
+    return F.when(line.rlike(rf"\A{_fields(_INTEGER)}(?:,|\z)"), _split_fields(line))
 
-def report_fault(line: Column) -> Column:
-    """Why the line is not a report, as `(reason, cell_no)` of its first fault; null if it is one."""
-    cells = _field_cells(line)
-    fault = F.when(line.isNull() | (line == ""), _fault("empty")).when(cells[-1].isNull(), _fault("too_few_cells"))
-    for cell_no, cell in enumerate(cells, start=1):
-        fault = fault.when(~cell.rlike(_INTEGER_CELL), _fault("not_integer", cell_no))
-        fault = fault.when(cell.try_cast("int").isNull(), _fault("out_of_range", cell_no))
-    return fault
-
-
-def is_report(line: Column) -> Column:
-    """Whether the first eight cells are 32-bit integers; never null.
 
-    Nine digits always fit, so one pattern settles nearly every line and only the rest is checked cell by cell.
-    """
-    return (line.isNotNull() & line.rlike(_SHORT_REPORT)) | report_fault(line).isNull()
+def export_cells(line: Column) -> Column:
+    """The unquoted cells of a line of exactly eight, each empty or an integer of any size; otherwise null."""
+    return F.when(line.rlike(rf"\A{_fields(_EXPORT_CELL)}\z"), _split_fields(F.replace(line, F.lit('"'))))
 
 
-def long_values(line: Column) -> Column:
-    """All cells but trailing empty ones as 64-bit integers, with a null for each cell that is not one."""
-    cells = F.split(F.rtrim(line, F.lit(",")), ",")
-    return F.transform(cells, lambda cell: F.when(cell.rlike(_INTEGER_CELL), cell.try_cast("long")))
+def report_fault(line: Column) -> Column:
+    """Why the line is not a report, as the `reason` and `cell_no` of its first fault; null if it is one.
 
+    Nine digits always fit into 32 bits, so one pattern clears nearly every line without splitting it.
+    """
 
-def _unquoted(line: Column) -> Column:
-    return F.replace(line, F.lit('"'))
+    def fault(reason: str, cell_no: Column | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(cell_no).cast("int").alias("cell_no"))
 
+    def cell_fault(cell: Column, index: Column) -> Column:
+        not_integer = F.when(~_is_integer(cell), fault("not_integer", index + 1))
+        return not_integer.when(cell.try_cast("int").isNull(), fault("out_of_range", index + 1))
 
-def export_values(line: Column) -> list[Column]:
-    """The eight named fields of a line that `is_export_record`; empty cells are null."""
-    return report_values(_unquoted(line))
+    cells = F.slice(_split_fields(line), 1, _N_FIELDS)
+    return (
+        F.when(line.rlike(rf"\A{_fields(_SHORT_INTEGER)}(?:,|\z)"), None)
+        .when(line.isNull() | (line == ""), fault("empty"))
+        .when(F.regexp_count(line, F.lit(",")) < _N_FIELDS - 1, fault("too_few_cells"))
+        .otherwise(F.get(F.array_compact(F.transform(cells, cell_fault)), 0))
+    )
 
 
-def is_export_record(line: Column) -> Column:
-    """Whether the line is exactly eight cells, quoted or not, each empty or a 32-bit integer; never null."""
-    is_record = line.isNotNull() & line.rlike(_EXPORT_RECORD)
-    in_range = F.lit(True)
-    for cell in _field_cells(_unquoted(line)):
-        in_range &= (cell == "") | cell.try_cast("int").isNotNull()
-    return is_record & (~line.rlike("[0-9]{10}") | in_range)
+def long_values(line: Column) -> Column:
+    """All cells but trailing empty ones as 64-bit integers, with a null for each cell that is not one."""
+    cells = F.split(F.rtrim(line, F.lit(",")), ",")
+    return F.transform(cells, lambda cell: F.when(_is_integer(cell), cell.try_cast("long")))

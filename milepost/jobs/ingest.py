@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import bucket, wide
-from milepost.functions.cells import is_report
+from milepost.functions.cells import report_fault
 from milepost.operators.parsing import bind_report_fields, parse_reports, rejected_lines, screen_long_records
 from milepost.plans.groups import newest_per_key
 from milepost.plans.joins import broadcast_if_small, prefilter
@@ -49,7 +49,7 @@ def load_clean_files(lines: DataFrame, ledger: Ledger) -> None:
 
     A file that is already loaded is skipped. One that was refused is judged again, as it may have been repaired.
     """
-    bad_line_id = F.when(~is_report(F.col("line")), F.col("line_id"))
+    bad_line_id = F.when(report_fault(F.col("line")).isNotNull(), F.col("line_id"))
     loaded = ledger.entries(FILE_VERDICTS).where("n_bad = 0")
     with ledger.step() as step:
         verdicts = step.write(

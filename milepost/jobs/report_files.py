@@ -112,12 +112,15 @@ def analyse_report_files(
         rejected = rejected_lines(screened.where("NOT is_report").select(*lines.columns))
         if strict and (bad := rejected.first()):
             raise MalformedLineError(f"{bad.file_name}: {bad.reason} in line {bad.line!r}")
-        few = screened.where("is_report").select(*REPORT_FIELDS)
-        run_together(
-            spark,
-            partial(write_files, rejected, f"{output_dir}/{QUARANTINE}", "parquet"),
-            *(partial(write, output, few if output.needs else parse_reports(lines)) for output in outputs),
-        )
+
+        def write_selective_outputs() -> None:
+            # The quarantine goes first because it fills the cache.
+            write_files(rejected, f"{output_dir}/{QUARANTINE}", "parquet")
+            reports = screened.where("is_report").select(*REPORT_FIELDS)
+            run_together(spark, *(partial(write, output, reports) for output in outputs if output.needs))
+
+        whole_feed_outputs = (partial(write, output, parse_reports(lines)) for output in outputs if not output.needs)
+        run_together(spark, write_selective_outputs, *whole_feed_outputs)
 
 
 def combine_findings(speed: DataFrame, average_speed: DataFrame, accident: DataFrame) -> DataFrame:

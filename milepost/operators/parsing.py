@@ -1,55 +1,74 @@
 """From raw lines to typed reports. Every function takes a table or a stream with the column `line`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import cells
+from milepost.functions.road import is_complete
 from milepost.schemas import EXPORT_HEADER, REPORT_FIELDS
 
 
+def _once(fields: Column) -> Column:
+    """The fields of a struct as columns that are computed once per row.
+
+    Filters cannot be pushed below a generator. Below a plain projection each of them would parse the line again.
+    """
+    return F.inline(F.array(fields))
+
+
+def _with_fields(lines: DataFrame, line_cells: Column) -> DataFrame:
+    """Add `cells` and the eight fields, each null unless its cell is a 32-bit integer."""
+    fields = ", ".join(f"try_cast(cells[{index}] AS int) AS {name}" for index, name in enumerate(REPORT_FIELDS))
+    return lines.withColumn("cells", line_cells).select("*", _once(F.expr(f"struct({fields})")))
+
+
+def screen_reports(lines: DataFrame) -> DataFrame:
+    """Good and bad lines in one pass: adds the eight fields and `is_report`, and keeps `line` only for bad ones.
+
+    A line is a report if its first eight cells are 32-bit integers. Further cells do not matter.
+    """
+    parsed = _with_fields(lines, cells.report_cells(F.col("line"))).drop("cells")
+    return parsed.withColumns({"is_report": is_complete(), "line": F.when(~is_complete(), F.col("line"))})
+
+
 def parse_reports(lines: DataFrame, *keep: str) -> DataFrame:
     """The columns `keep` and the eight fields of every line that is a report."""
-    line = F.col("line")
-    return lines.where(cells.is_report(line)).select(*keep, *cells.report_values(line))
+    return screen_reports(lines).where("is_report").select(*keep, *REPORT_FIELDS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not reports, with the `reason` and the `cell_no` of their first fault."""
-    line = F.col("line")
-    return lines.where(~cells.is_report(line)).select("*", F.inline(F.array(cells.report_fault(line))))
-
-
-def screen_reports(lines: DataFrame) -> DataFrame:
-    """Good and bad lines in one pass: adds `is_report` and the eight fields, and keeps `line` only for bad ones."""
-    line = F.col("line")
-    screened = lines.select("*", cells.is_report(line).alias("is_report"), *cells.report_values(line))
-    return screened.withColumn("line", F.when(~F.col("is_report"), line))
+    return lines.select("*", _once(cells.report_fault(F.col("line")))).where("reason IS NOT NULL")
 
 
 def screen_long_records(lines: DataFrame, min_cells: int = 1) -> DataFrame:
     """Add `cells`, a line's values as 64-bit integers however many there are, and `reason`, null if it is usable."""
+    line = F.col("line")
     reason = (
-        F.when(F.col("line").isNull() | F.col("line").rlike(r"\A,*\z"), "empty")
+        F.when(line.isNull() | line.rlike(r"\A,*\z"), "empty")
         .when(F.exists("cells", F.isnull), "not_integer")
         .when(F.size("cells") < min_cells, "too_few_cells")
     )
-    # A generator keeps later filters from being pushed below it, where each would parse the line again.
-    parsed = lines.withColumn("cells", F.explode(F.array(cells.long_values(F.col("line")))))
-    return parsed.withColumn("reason", reason)
+    return lines.select("*", _once(F.struct(cells.long_values(line).alias("cells")))).withColumn("reason", reason)
 
 
 def bind_report_fields(records: DataFrame, *keep: str) -> DataFrame:
     """Name the first eight values of `cells` as the fields of a report."""
-    return records.select(*keep, *(F.col("cells")[index].alias(field) for index, field in enumerate(REPORT_FIELDS)))
+    return records.selectExpr(*keep, *(f"cells[{index}] AS {name}" for index, name in enumerate(REPORT_FIELDS)))
 
 
-def export_records(lines: DataFrame, *keep: str) -> DataFrame:
-    """The columns `keep` and the eight values, possibly null, of every record of a CSV export."""
-    line = F.col("line")
-    return lines.where(cells.is_export_record(line)).select(*keep, *cells.export_values(line))
+def _screen_exports(lines: DataFrame) -> DataFrame:
+    """Add the eight values and `is_record`: exactly eight cells, quoted or not, each empty or a 32-bit integer."""
+    fits = (f"({name} IS NOT NULL OR cells[{index}] <=> '')" for index, name in enumerate(REPORT_FIELDS))
+    return _with_fields(lines, cells.export_cells(F.col("line"))).withColumn("is_record", F.expr(" AND ".join(fits)))
+
+
+def export_records(lines: DataFrame) -> DataFrame:
+    """The eight values of every record of a CSV export. An empty cell is a null."""
+    return _screen_exports(lines).where("is_record").select(*REPORT_FIELDS)
 
 
 def malformed_export_lines(lines: DataFrame) -> DataFrame:
     """The lines of CSV exports that are neither a record nor the header."""
-    line = F.col("line")
-    return lines.where(~cells.is_export_record(line) & ~line.eqNullSafe(",".join(EXPORT_HEADER)))
+    is_header = F.col("line").eqNullSafe(",".join(EXPORT_HEADER))
+    return _screen_exports(lines).where(~F.col("is_record") & ~is_header).select(*lines.columns)

@@ -49,7 +49,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
 
     Waits for all of them and raises the first failure. They inherit the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()

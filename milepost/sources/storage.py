@@ -16,6 +16,10 @@ class Storage:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def is_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 

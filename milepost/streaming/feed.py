@@ -39,13 +39,17 @@ class Feed:
             rows.write.parquet(draft)
             self.adopt(draft)
 
-    def adopt(self, folder: str) -> None:
-        """Move a finished folder of files into the feed as one part."""
+    def adopt(self, folder: str, last_time_s: int | None = None) -> None:
+        """Move a finished folder of files into the feed as one part. With `last_time_s` it also ends the feed."""
+        if last_time_s is not None:
+            end = self.spark.range(1, numPartitions=1).select(F.lit(last_time_s).cast("long").alias(END_OF_FEED))
+            end.write.parquet(f"{folder}/end")
         self._storage.rename(folder, f"{self.path}/part-{uuid4().hex}")
 
     def end(self, last_time_s: int) -> None:
         """Declare that no more rows will come, and that the highest event time was `last_time_s`."""
-        self.publish(self.spark.range(1, numPartitions=1).select(F.lit(last_time_s).cast("long").alias(END_OF_FEED)))
+        with self._storage.draft_folder(f"{self.path}/part") as draft:
+            self.adopt(draft, last_time_s)
 
 
 def is_end_of_feed(stream: DataFrame) -> Column:

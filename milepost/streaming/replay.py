@@ -44,11 +44,8 @@ class Replay:
         """Release each part once the query has caught up with the one before, and stop the query at the end."""
         try:
             for part in self._parts:
-                self.feed.adopt(part)
+                self.feed.adopt(part, self._last_time_s if part == self._parts[-1] else None)
                 query.processAllAvailable()
-            if self._last_time_s is not None:
-                self.feed.end(self._last_time_s)
-            query.processAllAvailable()
         finally:
             query.stop()
 

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.session import default_settings, is_local
 from milepost.sources.ledger import Ledger, Update
+from milepost.sources.storage import Storage
 
 # A query copies the session's settings when it starts. Any of these that the session sets itself are respected.
 _STATE_SETTINGS = {
@@ -17,6 +18,14 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk Hadoop keeps checksums itself, and its default way to rename starts several processes per file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def append_to_files(
     rows: DataFrame, output_dir: str, file_format: str = "parquet", *, available_now: bool = False
@@ -47,6 +56,8 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, available_now: bool) -> StreamingQuery:
     settings = dict(_STATE_SETTINGS)
+    if Storage(spark, output_dir).is_local_disk:
+        settings |= _LOCAL_DISK_SETTINGS
     if is_local(spark):
         # Every shuffle partition commits a state store in every batch, and adaptive execution cannot merge them.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
