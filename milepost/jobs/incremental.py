@@ -1,7 +1,7 @@
 """Stored tables that are brought up to date from new reports alone, however late those are.
 
 Every `update_*` function is an `Update` of a ledger: run it per delivery with `apply_deliveries`, or per
-micro-batch with `milepost.streaming.sinks.apply_batches`.
+micro-batch with `milepost.streaming.sinks.apply_batches`. Incomplete reports never reach a table.
 """
 
 from collections.abc import Callable, Sequence
@@ -109,7 +109,7 @@ def update_zone_fines(step: Step, reports: DataFrame, zone: Zone = CONTROL_ZONE)
     The state is four numbers per vehicle. One aggregation gives them both before and after the new reports.
     """
     stored = step.ledger.entries(ZONE_SIGHTINGS).withColumn("stored", F.lit(True))
-    seen = zones.zone_reports(reports, zone).selectExpr(
+    seen = zones.zone_reports(reports.where(is_complete()), zone).selectExpr(
         "vid", "time_s AS time1", "time_s AS time2", "seg AS low_seg", "seg AS high_seg", "false AS stored"
     )
     before = F.struct(
@@ -147,7 +147,7 @@ def update_stops(step: Step, reports: DataFrame, gap_s: int = REPORT_INTERVAL_S)
     New times shrink to one span per `gap_s` before the shuffle, and merge with the stored stops that they touch.
     """
     keys = ["vid", *PLACE]
-    standing = stationary_reports(reports)
+    standing = stationary_reports(reports.where(is_complete()))
     stored = step.ledger.read(STOPS).where(F.col("time2") >= _earliest(standing, gap_s))
     new = standing.groupBy(*keys, bucket("time_s", gap_s)).agg(
         F.min("time_s").alias("time1"), F.max("time_s").alias("time2")
@@ -201,7 +201,7 @@ def update_accident_alerts(step: Step, reports: DataFrame, rule: AccidentRule =
     The rule runs with and without the new reports, on the stored seconds within an alert's span of them. Alerts
     that the new reports do not touch come out the same both times, and cancel.
     """
-    new = step.write(STANDING_SECONDS, standing_seconds(reports))
+    new = step.write(STANDING_SECONDS, standing_seconds(reports.where(is_complete())))
     around = buckets_between(wide("time_s") - rule.span_s, wide("time_s") + rule.span_s, rule.span_s)
     context = (
         step.ledger.entries(STANDING_SECONDS)

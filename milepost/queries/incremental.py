@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.jobs import incremental
 from milepost.queries.terms import REPORTS
 from milepost.sources.ledger import Ledger, Update
-from milepost.sources.tables import complete_reports, read_table
+from milepost.sources.tables import read_table
 from milepost.sources.workspace import work_folder
 
 _REPORTS_SO_FAR = f"""{REPORTS},
@@ -13,15 +13,15 @@ deliveries AS (SELECT delivery, lead(delivery) OVER (ORDER BY delivery) AS next
 so_far AS (SELECT d.*, r.* EXCLUDE (delivery) FROM deliveries d JOIN reports r ON r.delivery <= d.delivery)"""
 
 
-def _after_all_deliveries(reports: DataFrame, update: Update) -> Ledger:
-    ledger = Ledger(reports.sparkSession, work_folder(reports.sparkSession, "deliveries"))
-    incremental.apply_deliveries(reports, ledger, update)
+def _after_all_deliveries(spark: SparkSession, data_dir: str, update: Update) -> Ledger:
+    ledger = Ledger(spark, work_folder(spark, "deliveries"))
+    incremental.apply_deliveries(read_table(spark, data_dir, "position_reports"), ledger, update)
     return ledger
 
 
 def report_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of current reports after all deliveries have been merged into it."""
-    ledger = _after_all_deliveries(read_table(spark, data_dir, "position_reports"), incremental.update_report_store)
+    ledger = _after_all_deliveries(spark, data_dir, incremental.update_report_store)
     return ledger.read(incremental.REPORT_STORE)
 
 
@@ -33,7 +33,7 @@ SELECT * FROM reports QUALIFY report_id = max(report_id) OVER (PARTITION BY vid,
 
 def incremental_zone_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the average-speed fines that each delivery issued, amended or withdrew."""
-    ledger = _after_all_deliveries(complete_reports(spark, data_dir), incremental.update_zone_fines)
+    ledger = _after_all_deliveries(spark, data_dir, incremental.update_zone_fines)
     return ledger.read(incremental.ZONE_FINE_LOG).select("delivery", "vid", "change_kind", "elapsed_s")
 
 
@@ -54,7 +54,7 @@ WHERE fine IS DISTINCT FROM earlier
 
 def incremental_stop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the stops that each delivery added to the stored table or removed from it."""
-    return _after_all_deliveries(complete_reports(spark, data_dir), incremental.update_stops).read(incremental.STOP_LOG)
+    return _after_all_deliveries(spark, data_dir, incremental.update_stops).read(incremental.STOP_LOG)
 
 
 STOP_LOG_SQL = f"""
