@@ -19,10 +19,6 @@ def _fields(cell: str) -> str:
     return ",".join([cell] * _N_FIELDS)
 
 
-def _is_integer(cell: Column) -> Column:
-    return cell.rlike(rf"\A{_INTEGER}\z")
-
-
 def _split_fields(line: Column) -> Column:
     """The first eight cells, followed by the rest of the line in one piece."""
     return F.split(line, ",", _N_FIELDS + 1)
@@ -48,7 +44,7 @@ def report_fault(line: Column) -> Column:
         return F.struct(F.lit(reason).alias("reason"), F.lit(cell_no).cast("int").alias("cell_no"))
 
     def cell_fault(cell: Column, index: Column) -> Column:
-        not_integer = F.when(~_is_integer(cell), fault("not_integer", index + 1))
+        not_integer = F.when(~cell.rlike(rf"\A{_INTEGER}\z"), fault("not_integer", index + 1))
         return not_integer.when(cell.try_cast("int").isNull(), fault("out_of_range", index + 1))
 
     cells = F.slice(_split_fields(line), 1, _N_FIELDS)
@@ -61,6 +57,6 @@ def report_fault(line: Column) -> Column:
 
 
 def long_values(line: Column) -> Column:
-    """All cells but trailing empty ones as 64-bit integers, with a null for each cell that is not one."""
-    cells = F.split(F.rtrim(line, F.lit(",")), ",")
-    return F.transform(cells, lambda cell: F.when(_is_integer(cell), cell.try_cast("long")))
+    """The cells of a line of integers and trailing commas in 64 bits, null where one is larger; otherwise null."""
+    only_integers = line.rlike(rf"\A{_INTEGER}(?:,{_INTEGER})*+,*+\z")
+    return F.when(only_integers, F.split(F.rtrim(line, F.lit(",")), ",").try_cast("array<bigint>"))

@@ -1,5 +1,6 @@
 """The traffic analysis of raw report files: fines, alerts and exports, written to one output folder."""
 
+import reprlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,14 +28,23 @@ class MalformedLineError(ValueError):
     """A strict run met a line that is not a report."""
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """What outputs are computed from: the cached reports that they asked for, all reports, and the rules."""
+
+    selected: DataFrame
+    whole_feed: DataFrame
+    rules: Enforcement
+
+
 @dataclass(frozen=True)
 class Output:
-    """One output of the analysis. `needs` selects the reports that it depends on; None means all of them."""
+    """One output of the analysis. `selects` says which reports it wants to find in `Inputs.selected`."""
 
     name: str
     schema: str
-    rows: Callable[[DataFrame, Enforcement], DataFrame]
-    needs: Callable[[Enforcement], Column] | None = None
+    rows: Callable[[Inputs], DataFrame]
+    selects: Callable[[Enforcement], Column] | None = None
     file_format: str = "csv"
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
@@ -44,40 +54,41 @@ class Output:
 SPEED_FINES = Output(
     "speedFines.csv",
     REPORT_SCHEMA,
-    rows=lambda reports, rules: speed_fines(reports, rules.speed_limit_mph),
-    needs=lambda rules: is_speeding(rules.speed_limit_mph),
+    rows=lambda inputs: speed_fines(inputs.selected, inputs.rules.speed_limit_mph),
+    selects=lambda rules: is_speeding(rules.speed_limit_mph),
 )
 SPEED_FINE_TEXT = Output(
     "speedFines.txt",
     "fine_line string",
-    rows=lambda reports, rules: fine_lines(speed_fines(reports, rules.speed_limit_mph)),
-    needs=SPEED_FINES.needs,
+    rows=lambda inputs: fine_lines(SPEED_FINES.rows(inputs)),
+    selects=SPEED_FINES.selects,
     file_format="text",
 )
 AVERAGE_SPEED_FINES = Output(
     "averageSpeedFines.csv",
     "vid int, time1 int, time2 int, elapsed_s bigint",
-    rows=lambda reports, rules: average_speed_fines(reports, rules.zone),
-    needs=lambda rules: is_in_zone(rules.zone),
+    rows=lambda inputs: average_speed_fines(inputs.selected, inputs.rules.zone),
+    selects=lambda rules: is_in_zone(rules.zone),
 )
 ACCIDENT_ALERTS = Output(
     "accidents.csv",
     ", ".join(f"{field} int" for field in ALERT_FIELDS),
-    rows=lambda reports, rules: accident_alerts(reports, rules.accident),
-    needs=lambda _: is_stationary(),
+    rows=lambda inputs: accident_alerts(inputs.selected, inputs.rules.accident),
+    selects=lambda _: is_stationary(),
 )
 ACCIDENT_WINDOWS = Output(
     "accidentWindows.csv",
     "vid int, window_start bigint, time1 int, time2 int, xway int, seg int, dir int, pos int",
-    rows=lambda reports, rules: accident_windows(reports, rules.accident),
+    rows=lambda inputs: accident_windows(inputs.whole_feed, inputs.rules.accident, standing=inputs.selected),
+    selects=lambda _: is_stationary(),
 )
 STATIONARY_EXPORT = Output(
     "stationaryVehicles.csv",
     REPORT_SCHEMA,
-    rows=lambda reports, _: stationary_reports(reports),
-    needs=lambda _: is_stationary(),
+    rows=lambda inputs: stationary_reports(inputs.selected),
+    selects=lambda _: is_stationary(),
 )
-REPORT_EXPORT = Output("reports.csv", REPORT_SCHEMA, rows=lambda reports, _: reports)
+REPORT_EXPORT = Output("reports.csv", REPORT_SCHEMA, rows=lambda inputs: inputs.whole_feed)
 
 FULL_ANALYSIS = (SPEED_FINES, AVERAGE_SPEED_FINES, ACCIDENT_ALERTS, STATIONARY_EXPORT, REPORT_EXPORT)
 
@@ -102,25 +113,23 @@ def analyse_report_files(
     names = [QUARANTINE, *(output.name for output in outputs)]
     Storage(spark, output_dir).require_absent(*(f"{output_dir}/{name}" for name in names))
 
-    def write(output: Output, reports: DataFrame) -> None:
-        path = f"{output_dir}/{output.name}"
-        write_files(output.rows(reports, rules), path, output.file_format, single_file=single_file)
-
     lines = read_lines(spark, input_path)
-    needed = reduce(or_, (output.needs(rules) for output in outputs if output.needs), ~F.col("is_report"))
-    with cached(screen_reports(lines).where(needed)) as screened:
+    wanted = reduce(or_, (output.selects(rules) for output in outputs if output.selects), ~F.col("is_report"))
+    with cached(screen_reports(lines).where(wanted)) as screened:
         rejected = rejected_lines(screened.where("NOT is_report").select(*lines.columns))
         if strict and (bad := rejected.first()):
-            raise MalformedLineError(f"{bad.file_name}: {bad.reason} in line {bad.line!r}")
+            raise MalformedLineError(f"{bad.file_name}: {bad.reason} in line {reprlib.repr(bad.line)}")
+        inputs = Inputs(screened.where("is_report").select(*REPORT_FIELDS), parse_reports(lines), rules)
+
+        def write(output: Output) -> None:
+            write_files(output.rows(inputs), f"{output_dir}/{output.name}", output.file_format, single_file=single_file)
 
-        def write_selective_outputs() -> None:
+        def write_from_cache() -> None:
             # The quarantine goes first because it fills the cache.
             write_files(rejected, f"{output_dir}/{QUARANTINE}", "parquet")
-            reports = screened.where("is_report").select(*REPORT_FIELDS)
-            run_together(spark, *(partial(write, output, reports) for output in outputs if output.needs))
+            run_together(spark, *(partial(write, output) for output in outputs if output.selects))
 
-        whole_feed_outputs = (partial(write, output, parse_reports(lines)) for output in outputs if not output.needs)
-        run_together(spark, write_selective_outputs, *whole_feed_outputs)
+        run_together(spark, write_from_cache, *(partial(write, output) for output in outputs if not output.selects))
 
 
 def combine_findings(speed: DataFrame, average_speed: DataFrame, accident: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def sort_exports(spark: SparkSession, input_path: str, output_dir: str, *, singl
             in_order = records.repartition(1).sortWithinPartitions(*order)
             write_one_file(in_order.toDF(*EXPORT_HEADER), path, "csv", header=True)
         else:
-            write_files(records.orderBy(*order).toDF(*EXPORT_HEADER), path, "csv", header=True)
+            # Telling copies apart by the task that read them lets a much repeated record span several files.
+            in_order = records.withColumn("read_by", F.spark_partition_id()).orderBy(*order, "read_by").drop("read_by")
+            write_files(in_order.toDF(*EXPORT_HEADER), path, "csv", header=True)
 
     storage = Storage(spark, output_dir)
     version = _version_folder(output_dir, _latest_version(spark, output_dir) + 1)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from milepost.functions.arithmetic import wide
 from milepost.functions.road import heading
 from milepost.models.training import fit_and_save, with_estimate
-from milepost.operators.segments import CELL, FREE_FLOW_MPH, mean_spd, minute_cells
-from milepost.rules import JAM_MPH, MAX_PLAUSIBLE_MPH
+from milepost.operators.segments import CELL, mean_spd, minute_cells
+from milepost.rules import FREE_FLOW_MPH, JAM_MPH, MAX_PLAUSIBLE_MPH
 from milepost.schemas import CARRIAGEWAY
 
 # The cells around the one to forecast: how many segments upstream, and how many minutes earlier.

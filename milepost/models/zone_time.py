@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from milepost.functions.arithmetic import bucket, clamp
 from milepost.functions.road import heading, is_in_zone, is_stationary
 from milepost.models.training import fit_and_save, with_estimate
-from milepost.operators.segments import CREEP_MPH, FREE_FLOW_MPH
 from milepost.operators.zones import full_crossings, zone_reports
 from milepost.rules import (
     CONTROL_ZONE,
+    CREEP_MPH,
     DAY_S,
+    FREE_FLOW_MPH,
     JAM_MPH,
     MAX_PLAUSIBLE_MPH,
     METRES_PER_MILE,

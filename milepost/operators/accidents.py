@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import span
+from milepost.functions.arithmetic import bucket, buckets_between, span
 from milepost.functions.event_time import CLOCK, clock, time_window, window_start
 from milepost.functions.road import is_stationary
 from milepost.plans.timeline import with_neighbours
@@ -75,19 +75,17 @@ def accident_alerts(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE) -> D
     return alerts_from_standing(standing_seconds(reports), rule)
 
 
-def window_rule_alerts(standing: DataFrame, others: DataFrame, rule: AccidentRule) -> DataFrame:
-    """The window rule on tables or streams with a `CLOCK`.
+def window_rule_alerts(rows: DataFrame, rule: AccidentRule) -> DataFrame:
+    """The window rule on a table or stream of distinct stationary reports with a `CLOCK`.
 
-    `standing` holds the distinct stationary reports. `others` holds the rest, of which one spoils a window, so
-    they need no deduplication and only their vehicle and time are used.
+    A row without a place stands for a report that is not stationary, and spoils its windows.
     """
     at_one_place = F.lit(True)
     for name in PLACE:
         at_one_place &= F.min(name) == F.max(name)
     is_alert = (F.count("*") == rule.n_reports) & (F.count("pos") == rule.n_reports) & at_one_place
     return (
-        standing.unionByName(others.select("vid", CLOCK), allowMissingColumns=True)
-        .groupBy("vid", time_window(rule.window))
+        rows.groupBy("vid", time_window(rule.window))
         .agg(
             is_alert.alias("is_alert"),
             F.min("time_s").alias("time1"),
@@ -100,10 +98,32 @@ def window_rule_alerts(standing: DataFrame, others: DataFrame, rule: AccidentRul
     )
 
 
-def accident_windows(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE) -> DataFrame:
-    """An alert for every window whose distinct reports of a vehicle are just enough, all stationary at one place."""
-    reports = reports.select(*REPORT_FIELDS, clock("time_s").alias(CLOCK))
-    return window_rule_alerts(stationary_reports(reports).distinct(), reports.where(~is_stationary()), rule)
+def accident_windows(
+    reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE, *, standing: DataFrame | None = None
+) -> DataFrame:
+    """An alert for every window whose distinct reports of a vehicle are just enough, all stationary at one place.
+
+    The few stationary reports propose the alerts; `standing` may name a cheaper table that holds them all. The
+    other reports can only spoil an alert, so they shrink to one bit per vehicle and slide before the shuffle.
+    """
+    standing = stationary_reports(reports if standing is None else standing)
+    proposed = window_rule_alerts(standing.select(*REPORT_FIELDS, clock("time_s").alias(CLOCK)).distinct(), rule)
+    moved = (
+        reports.where(~is_stationary())
+        .select("vid", bucket("time_s", rule.interval_s).alias("slide"))
+        .groupBy("vid", F.shiftright("slide", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(slide & 63 AS int)))").alias("moved"))
+    )
+    slides = buckets_between("window_start", F.col("window_start") + rule.span_s, rule.interval_s)
+    return (
+        proposed.withColumn("slide", F.explode(slides))
+        .withColumn("word", F.shiftright("slide", 6))
+        .join(moved, ["vid", "word"], "left")
+        .groupBy(*WINDOW_ALERT_FIELDS)
+        .agg(F.expr("count_if(bit_get(moved, CAST(slide & 63 AS int)) = 1)").alias("n_spoilt"))
+        .where("n_spoilt = 0")
+        .drop("n_spoilt")
+    )
 
 
 def compare_rules(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE) -> DataFrame:

@@ -45,8 +45,8 @@ def screen_long_records(lines: DataFrame, min_cells: int = 1) -> DataFrame:
     """Add `cells`, a line's values as 64-bit integers however many there are, and `reason`, null if it is usable."""
     line = F.col("line")
     reason = (
-        F.when(line.isNull() | line.rlike(r"\A,*\z"), "empty")
-        .when(F.exists("cells", F.isnull), "not_integer")
+        F.when(F.col("cells").isNull(), F.when(line.rlike("[^,]"), "not_integer").otherwise("empty"))
+        .when(F.exists("cells", F.isnull), "out_of_range")
         .when(F.size("cells") < min_cells, "too_few_cells")
     )
     return lines.select("*", _once(F.struct(cells.long_values(line).alias("cells")))).withColumn("reason", reason)

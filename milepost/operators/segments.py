@@ -3,28 +3,19 @@
 A *cell* is all reports of one segment, on one side of one highway, in one minute.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import bucket, span, wide
 from milepost.functions.event_time import time_window, window_start
-from milepost.functions.road import heading, is_moving, is_stationary
+from milepost.functions.road import is_moving, is_stationary
 from milepost.operators.tracks import chains, linked_tracks, links
 from milepost.plans.components import grid_node, with_component
 from milepost.plans.groups import distribution
-from milepost.plans.joins import broadcast_if_small
 from milepost.plans.timeline import earliest, latest, with_neighbours
-from milepost.rules import (
-    FIRST_SEG,
-    HOUR_S,
-    JAM_MPH,
-    LAST_SEG,
-    MINUTE_S,
-    REPORT_INTERVAL_S,
-    TRAFFIC_WINDOW,
-    TRAVEL_LANES,
-    SlidingWindow,
-)
+from milepost.rules import JAM_MPH, MINUTE_S, REPORT_INTERVAL_S, TRAFFIC_WINDOW, TRAVEL_LANES, SlidingWindow
 from milepost.schemas import CARRIAGEWAY, SEGMENT
 from milepost.sources.workspace import materialize
 
@@ -33,10 +24,6 @@ CELL = (*SEGMENT, "minute_no")
 # Losing this much speed within one reporting interval is hard braking.
 HARD_BRAKE_MPH = 40
 
-# Travel times assume that even a jam creeps along, and that an empty segment flows freely.
-CREEP_MPH = 5
-FREE_FLOW_MPH = 60
-
 # A tile of the graph of jammed cells, which holds at most two edges per cell.
 _TILE_MINUTES = 1440
 _TILE_SEGS = 128
@@ -120,18 +107,13 @@ def segment_manoeuvres(reports: DataFrame, hard_brake_mph: int = HARD_BRAKE_MPH)
     )
 
 
-def speed_percentiles(reports: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """The median, 85th and 99th percentile speed of moving traffic per segment, from sketches of bounded size."""
-    percents = (50, 85, 99)
-    estimates = F.percentile_approx("spd", [percent / 100 for percent in percents], round(1 / rank_error))
-    return (
-        reports.where(is_moving())
-        .groupBy(*SEGMENT)
-        .agg(
-            F.count("*").alias("n_reports"),
-            *(estimates[index].alias(f"p{percent}_spd") for index, percent in enumerate(percents)),
-        )
-    )
+def speed_percentiles(reports: DataFrame, percents: Sequence[int] = (50, 85, 99)) -> DataFrame:
+    """Percentiles of the speed of moving traffic per segment.
+
+    Speeds are small integers, so their histogram is smaller and faster than a quantile sketch, and has no error.
+    """
+    speeds = distribution(reports.where(is_moving()), SEGMENT, "spd", {f"p{percent}_spd": percent for percent in percents})
+    return speeds.withColumnRenamed("n", "n_reports").drop("mean")
 
 
 def congestion_regions(reports: DataFrame, jam_mph: int = JAM_MPH) -> DataFrame:
@@ -168,30 +150,3 @@ def _shared_sides(cells: DataFrame) -> DataFrame:
         .where("src != dst")
         .withColumns({"tile_t": bucket("side_t", 2 * _TILE_MINUTES), "tile_x": bucket("side_x", 2 * _TILE_SEGS)})
     )
-
-
-def corridor_travel_times(reports: DataFrame, n_segs: int = 10) -> DataFrame:
-    """The time that the next `n_segs` miles take from every cell, at the speeds met on the way.
-
-    Each segment is driven at its speed in the minute in which the journey reaches it, so the steps depend on each
-    other. Every step is one equi-join of all journeys with the table of cells, which is far smaller than the reports.
-    """
-    # 3600 / mean speed, rounded up in integers so that no floating-point error can add a second.
-    spd_sum = f"greatest(spd_sum, {CREEP_MPH} * n_reports)"
-    mile_s = F.expr(f"({HOUR_S} * n_reports + {spd_sum} - 1) div {spd_sum}").cast("int")
-    cells = materialize(minute_cells(reports).select(*CELL, mile_s.alias("mile_s")))
-    met = broadcast_if_small(cells.withColumnsRenamed({"seg": "at_seg", "minute_no": "at_minute"}))
-
-    last_seg = wide("seg") + heading() * (n_segs - 1)
-    journeys = cells.where(F.col("seg").between(FIRST_SEG, LAST_SEG) & last_seg.between(FIRST_SEG, LAST_SEG))
-    journeys = journeys.select(*CELL, F.col("mile_s").alias("travel_s"), F.lit(1).alias("n_observed"))
-    at_minute = (F.col("minute_no") + bucket("travel_s", MINUTE_S)).cast("int")
-    travel_s = F.col("travel_s") + F.coalesce("mile_s", F.lit(HOUR_S // FREE_FLOW_MPH))
-    n_observed = F.col("n_observed") + F.col("mile_s").isNotNull().cast("int")
-    for step in range(1, n_segs):
-        journeys = (
-            journeys.withColumns({"at_seg": F.col("seg") + heading() * step, "at_minute": at_minute})
-            .join(met, [*CARRIAGEWAY, "at_seg", "at_minute"], "left")
-            .select(*CELL, travel_s.alias("travel_s"), n_observed.alias("n_observed"))
-        )
-    return journeys

@@ -13,7 +13,7 @@ from milepost.functions.road import is_in_zone
 from milepost.operators.tracks import links
 from milepost.plans.joins import broadcast_if_small
 from milepost.plans.prefix import with_earlier_max
-from milepost.plans.timeline import BLOCK, sessions
+from milepost.plans.timeline import BLOCK, slotted_sessions
 from milepost.rules import (
     CONTROL_ZONE,
     FIRST_SEG,
@@ -127,6 +127,7 @@ def fine_evidence(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
     return (
         zone_reports(reports, zone)
         .select("vid", bucket("time_s", REPORT_INTERVAL_S).alias("slot"), *step)
+        .distinct()
         .join(fines, ["vid", "slot"])
         .groupBy("vid", "elapsed_s")
         .agg(F.sort_array(F.collect_set(F.struct(*step))).alias("trail"))
@@ -134,10 +135,8 @@ def fine_evidence(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
 
 
 def _crossings(inside: DataFrame, *zone_keys: str) -> DataFrame:
-    keys = [*zone_keys, "vid", *CARRIAGEWAY]
-    seconds = inside.groupBy(*keys, "time_s").agg(F.min("seg").alias("low_seg"), F.max("seg").alias("high_seg"))
-    extent = {"low_seg": (F.col("low_seg"), F.min), "high_seg": (F.col("high_seg"), F.max)}
-    return sessions(seconds, keys, MAX_SILENCE_S, extent)
+    extent = {"low_seg": (F.col("seg"), F.min), "high_seg": (F.col("seg"), F.max)}
+    return slotted_sessions(inside, [*zone_keys, "vid", *CARRIAGEWAY], MAX_SILENCE_S, extent)
 
 
 def full_crossings(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:

@@ -5,10 +5,11 @@ a table with one row per key and part. A part is any column that never falls alo
 where a key has at most one row per second, or else a range from `with_range_no`.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.session import shuffle_partitions
@@ -27,15 +28,27 @@ def with_range_no(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     the ranges are thus the same in every branch of a query and in every retry of a task.
     """
     wanted = min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
-    sample = rows.select(*order).sample(wanted / max(rows.count(), wanted), seed=0)
-    cuts = [row.asDict() for row in sorted(set(sample.collect()))]
-    sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), f"array<{sample.schema.simpleString()}>")
-    strides = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(sorted_cuts, passed + stride - 1) <= F.struct(*order), passed + stride).otherwise(passed)
-
-    return rows.withColumn(RANGE_NO, F.aggregate(strides, F.lit(0), bisect))
+    sample = _sample(rows, order, wanted) or [[0] * len(order)]
+    # From the last column to the first, the range found so far becomes a fraction that breaks ties in the next one.
+    # Fractions stay below a half, so rounding to a double may merge neighbours but never swaps them.
+    scale = 2.0 * (len(sample) + 1)
+    sampled_ranges = np.zeros(len(sample))
+    ranged = rows.withColumn(RANGE_NO, F.lit(0))
+    for name, sampled_values in reversed(list(zip(order, np.array(sample, dtype=float).T))):
+        cuts, cut_index = np.unique(sampled_values + sampled_ranges / scale, return_inverse=True)
+        sampled_ranges = cut_index + 1
+        positioned = ranged.withColumn("position", F.col(name) + F.col(RANGE_NO) / scale).drop(RANGE_NO)
+        search = Bucketizer(splits=[-np.inf, *cuts, np.inf], inputCol="position", outputCol=RANGE_NO)
+        ranged = search.transform(positioned)
+    # A range is never null. Saying so keeps joins on it from adding a filter that would search a second time.
+    return ranged.select(*rows.columns, F.coalesce(F.col(RANGE_NO).cast("int"), F.lit(0)).alias(RANGE_NO))
+
+
+def _sample(rows: DataFrame, columns: Sequence[str], size: int) -> list[Row]:
+    """Up to `size` distinct rows at random, in one pass: of each of `size` hash buckets, the row with the lowest hash."""
+    lot = F.xxhash64(*columns)
+    drawn = rows.groupBy(F.pmod(lot, F.lit(size))).agg(*(F.min_by(name, lot).alias(name) for name in columns))
+    return drawn.select(*columns).collect()
 
 
 def with_row_number(

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.plans.timeline import Measure
+from milepost.plans.timeline import Measure, merged
 
 
 def summarise_steps(
@@ -24,7 +24,7 @@ def summarise_steps(
     """
     in_part = Window.partitionBy(*keys, part).orderBy(*order)
     inner = measures(F.col("previous"), F.col("current"))
-    merges = [merge(name).alias(name) for name, (_, merge) in inner.items()]
+    merges = merged(inner)
     parts = (
         rows.withColumn("current", F.struct(*order))
         .withColumns({"previous": F.lag("current").over(in_part), "row_no": F.row_number().over(in_part)})

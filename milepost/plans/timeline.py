@@ -56,13 +56,16 @@ def latest(name: str) -> Column:
     return F.max_by(name, "time2")
 
 
-def merge_runs(rows: DataFrame, keys: Sequence[str], continues: Column, measures: Mapping[str, Measure]) -> DataFrame:
+def merge_runs(
+    rows: DataFrame, keys: Sequence[str], continues: Column, measures: Mapping[str, Measure], *, until: str = "time_s"
+) -> DataFrame:
     """One row per maximal run of rows from `with_neighbours`: its keys, `time1`, `time2` and the measures.
 
-    A row joins the run of the row before it where `continues` is true. Runs are first merged inside each block.
-    Only a block's first and last piece can belong to a longer run, so only those meet the rest of their key.
+    A row lasts from `time_s` to `until`, and joins the run of the row before it where `continues` is true. Runs are
+    first merged inside each block. Only a block's first and last piece can belong to a longer run, so only those
+    meet the rest of their key.
     """
-    merges = [F.max("time2").alias("time2"), *(merge(name).alias(name) for name, (_, merge) in measures.items())]
+    merges = [F.max("time2").alias("time2"), *merged(measures)]
     in_block = Window.partitionBy(*keys, BLOCK).orderBy("time_s")
     run_start = F.when(~F.coalesce(continues, F.lit(False)), F.col("time_s"))
     pieces = (
@@ -70,7 +73,7 @@ def merge_runs(rows: DataFrame, keys: Sequence[str], continues: Column, measures
             *keys,
             BLOCK,
             F.max(run_start).over(_up_to_here(in_block)).alias("time1"),
-            F.col("time_s").alias("time2"),
+            F.col(until).alias("time2"),
             F.lead("time_s").over(in_block).isNull().alias("ends_block"),
             *(value.alias(name) for name, (value, _) in measures.items()),
         )
@@ -94,5 +97,26 @@ def sessions(rows: DataFrame, keys: Sequence[str], gap_s: int, measures: Mapping
     return merge_runs(stepped, keys, span("prev_time_s", "time_s") <= gap_s, measures)
 
 
+def slotted_sessions(rows: DataFrame, keys: Sequence[str], gap_s: int, measures: Mapping[str, Measure]) -> DataFrame:
+    """`sessions` for raw rows, which may repeat their keys and time.
+
+    All rows in a slot of `gap_s` belong to one session, so they are merged on the map side.
+    """
+    values = {name: value for name, (value, _) in measures.items()}
+    slots = (
+        rows.withColumns({"slot": bucket("time_s", gap_s), "time2": F.col("time_s"), **values})
+        .groupBy(*keys, "slot")
+        .agg(F.min("time_s").alias("time_s"), F.max("time_s").alias("until_s"), *merged(measures))
+    )
+    stepped = with_neighbours(slots, keys, lambda w: {"prev_until_s": F.lag("until_s").over(w)}, back=1, tick="slot")
+    again = {name: (F.col(name), merge) for name, (_, merge) in measures.items()}
+    return merge_runs(stepped, keys, span("prev_until_s", "time_s") <= gap_s, again, until="until_s")
+
+
+def merged(measures: Mapping[str, Measure]) -> list[Column]:
+    """The aggregates that merge columns named like the measures."""
+    return [merge(name).alias(name) for name, (_, merge) in measures.items()]
+
+
 def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

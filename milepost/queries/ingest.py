@@ -6,7 +6,7 @@ from milepost.jobs import ingest
 from milepost.operators.parsing import parse_reports
 from milepost.queries.terms import LINE_CELLS
 from milepost.sources.ledger import Ledger
-from milepost.sources.tables import read_table
+from milepost.sources.tables import read_table, read_text_table
 from milepost.sources.workspace import work_folder
 
 _NAMED_CELLS = """cells[1] AS time_s, cells[2] AS vid, cells[3] AS spd, cells[4] AS xway,
@@ -15,7 +15,7 @@ _NAMED_CELLS = """cells[1] AS time_s, cells[2] AS vid, cells[3] AS spd, cells[4]
 
 def parsed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed report of every readable line."""
-    return parse_reports(read_table(spark, data_dir, "report_lines"), "line_id")
+    return parse_reports(read_text_table(spark, data_dir, "report_lines"), "line_id")
 
 
 PARSED_REPORTS_SQL = f"""
@@ -26,7 +26,7 @@ SELECT line_id, {_NAMED_CELLS} FROM line_cells WHERE is_report
 
 def rejected_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of unreadable lines, each with its reason."""
-    return ingest.quarantine_bad_lines(read_table(spark, data_dir, "report_lines"), work_folder(spark, "quarantine"))
+    return ingest.quarantine_bad_lines(read_text_table(spark, data_dir, "report_lines"), work_folder(spark, "quarantine"))
 
 
 REJECTED_LINES_SQL = f"""
@@ -51,7 +51,7 @@ long_records AS (
 
 def parse_long_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of any width as arrays of 64-bit integers."""
-    return ingest.accept_long_records(read_table(spark, data_dir, "report_lines"), work_folder(spark, "quarantine"))
+    return ingest.accept_long_records(read_text_table(spark, data_dir, "report_lines"), work_folder(spark, "quarantine"))
 
 
 LONG_RECORDS_SQL = f"""
@@ -62,7 +62,7 @@ SELECT line_id, len(cells)::INT AS n_cells, cells FROM long_records
 
 def bind_long_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position reports with 64-bit fields."""
-    return ingest.accept_long_reports(read_table(spark, data_dir, "report_lines"), work_folder(spark, "quarantine"))
+    return ingest.accept_long_reports(read_text_table(spark, data_dir, "report_lines"), work_folder(spark, "quarantine"))
 
 
 LONG_REPORTS_SQL = f"""
@@ -74,7 +74,7 @@ SELECT line_id, {_NAMED_CELLS} FROM long_records WHERE len(cells) >= 8
 def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of loading each file all or nothing."""
     ledger = Ledger(spark, work_folder(spark, "file-load"))
-    ingest.load_clean_files(read_table(spark, data_dir, "report_lines"), ledger)
+    ingest.load_clean_files(read_text_table(spark, data_dir, "report_lines"), ledger)
     return ingest.load_summary(ledger)
 
 

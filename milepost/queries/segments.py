@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs import vehicle_counts
-from milepost.operators import segments
+from milepost.operators import corridors, segments
 from milepost.queries.terms import CELLS, COMPONENTS, REPORTS, TRACKS
 from milepost.sources.ledger import Ledger
 from milepost.sources.tables import complete_reports
@@ -76,7 +76,7 @@ FROM nodes JOIN components USING (id) GROUP BY xway, dir, component
 
 def corridor_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time for the next ten miles from every segment and minute."""
-    return segments.corridor_travel_times(complete_reports(spark, data_dir))
+    return corridors.corridor_travel_times(complete_reports(spark, data_dir))
 
 
 CORRIDOR_TRAVEL_TIMES_SQL = f"""
@@ -98,7 +98,7 @@ SELECT * EXCLUDE (n_segs) FROM journeys WHERE n_segs = 10
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated speed percentiles of moving traffic per segment, as a basis for setting limits."""
+    """The median, 85th and 99th percentile speed of moving traffic per segment, as a basis for setting limits."""
     return segments.speed_percentiles(complete_reports(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from milepost.jobs import incremental
 from milepost.queries.terms import REPORTS, WINDOWED_REPORTS
 from milepost.sources.files import as_file_line
-from milepost.sources.tables import read_table
+from milepost.sources.tables import read_table, read_text_table
 from milepost.streaming import deliveries, report_files, traffic
 from milepost.streaming.replay import PART, Replay, in_parts
 
@@ -32,7 +32,7 @@ def _by_delivery(spark: SparkSession, data_dir: str) -> Replay:
 
 def stream_traffic_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings that stand after all raw report files have arrived in a watched folder."""
-    lines = in_parts(read_table(spark, data_dir, "report_lines"), F.col("line_id"))
+    lines = in_parts(read_text_table(spark, data_dir, "report_lines"), F.col("line_id"))
     replay = Replay(lines.select(as_file_line(), PART), file_format="text")
     replay.play(report_files.watch_report_files(spark, replay.feed.path, replay.output_dir))
     return report_files.current_findings(spark, replay.output_dir)

@@ -7,7 +7,7 @@ from milepost.jobs.word_count import count_words
 from milepost.operators import words
 from milepost.queries.terms import TOKENS
 from milepost.sources.ledger import Ledger
-from milepost.sources.tables import read_table
+from milepost.sources.tables import read_text_table
 from milepost.sources.workspace import work_folder
 from milepost.streaming import words as word_streams
 from milepost.streaming.replay import Replay, in_parts
@@ -15,7 +15,7 @@ from milepost.streaming.replay import Replay, in_parts
 
 def line_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every line, with its position."""
-    return words.tokenize(read_table(spark, data_dir, "text_lines"), "line_id")
+    return words.tokenize(read_text_table(spark, data_dir, "text_lines"), "line_id")
 
 
 LINE_WORDS_SQL = f"""
@@ -26,7 +26,7 @@ SELECT line_id, token_idx, word FROM tokens
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs, as the word count wrote it."""
-    return count_words(spark, read_table(spark, data_dir, "text_lines"), work_folder(spark, "word-counts"))
+    return count_words(spark, read_text_table(spark, data_dir, "text_lines"), work_folder(spark, "word-counts"))
 
 
 WORD_COUNTS_SQL = f"""
@@ -37,7 +37,7 @@ SELECT word, count(*) AS occurrences FROM tokens GROUP BY word
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a word with its running total."""
-    return words.running_word_counts(read_table(spark, data_dir, "text_lines"))
+    return words.running_word_counts(read_text_table(spark, data_dir, "text_lines"))
 
 
 RUNNING_WORD_COUNT_SQL = f"""
@@ -49,7 +49,7 @@ FROM tokens
 
 def unicode_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per language that do not break words at accented letters."""
-    return words.word_counts_by_language(read_table(spark, data_dir, "documents"))
+    return words.word_counts_by_language(read_text_table(spark, data_dir, "documents"))
 
 
 UNICODE_WORD_COUNT_SQL = r"""
@@ -64,7 +64,7 @@ GROUP BY ALL
 
 
 def _arriving_lines(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(in_parts(read_table(spark, data_dir, "text_lines"), F.col("line_id")))
+    return Replay(in_parts(read_text_table(spark, data_dir, "text_lines"), F.col("line_id")))
 
 
 def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ WORD_UPDATES_SQL = f"SELECT word, running_count, line_id FROM ({RUNNING_WORD_COU
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every five minutes of the stream."""
     sent = word_streams.sent_seconds()
-    replay = Replay(in_parts(read_table(spark, data_dir, "text_lines"), sent), ends_at=sent)
+    replay = Replay(in_parts(read_text_table(spark, data_dir, "text_lines"), sent), ends_at=sent)
     ledger = Ledger(spark, replay.output_dir)
     replay.play(word_streams.start_top_words(replay.feed.stream(), ledger))
     return ledger.read(word_streams.TOP_WORDS)

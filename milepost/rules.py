@@ -22,6 +22,10 @@ SPEED_LIMIT_MPH = 90
 MAX_PLAUSIBLE_MPH = 150
 JAM_MPH = 40
 
+# Estimates of travel time assume that even a jam creeps along, and that an empty segment flows freely.
+CREEP_MPH = 5
+FREE_FLOW_MPH = 60
+
 MINUTE_S = 60
 HOUR_S = 3600
 DAY_S = 86400

@@ -11,6 +11,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows take long to parse. If it has fewer splits than there are cores, it is spread out."""
+    rows = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def complete_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position reports in which no field is missing, as most operators expect them."""
     return read_table(spark, data_dir, "position_reports").where(is_complete())

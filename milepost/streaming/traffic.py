@@ -84,7 +84,8 @@ def accident_windows(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE, lat
         _timed(reports, wanted, lateness_s, rule.window.length_s).select(*REPORT_FIELDS, CLOCK)
         for wanted in (is_stationary(), ~is_stationary())
     )
-    return accidents.window_rule_alerts(standing.dropDuplicates(), others, rule)
+    rows = standing.dropDuplicates().unionByName(others.select("vid", CLOCK), allowMissingColumns=True)
+    return accidents.window_rule_alerts(rows, rule)
 
 
 def crossing_fines(reports: DataFrame, zone: Zone = CONTROL_ZONE, lateness_s: int = LATENESS_S) -> DataFrame:

@@ -68,7 +68,7 @@ def test_long_records_have_any_width_and_64_bits(spark, min_cells, short_reason)
     lines = ["1,+2,,,", f"{2**63 - 1}" + ",0" * 9999, f"{2**63}", "1,,2", ",,", None]
     screened = parsing.screen_long_records(line_table(spark, lines), min_cells)
     found = rows(screened, "line_id", "reason", "cells")
-    assert [reason for _, reason, _ in found] == [short_reason, None, "not_integer", "not_integer", "empty", "empty"]
+    assert [reason for _, reason, _ in found] == [short_reason, None, "out_of_range", "not_integer", "empty", "empty"]
     assert [cells for _, _, cells in found[:2]] == [[1, 2], [2**63 - 1] + [0] * 9999]
 
 

@@ -31,7 +31,8 @@ def tick_table(spark, ticks):
 
 
 @pytest.mark.parametrize("gap_s", [1, 120, 5000])
-def test_sessions_are_stitched_across_blocks(ticks, tick_table, gap_s):
+@pytest.mark.parametrize("sessions", [timeline.sessions, timeline.slotted_sessions])
+def test_sessions_are_stitched_across_blocks(ticks, tick_table, sessions, gap_s):
     runs = []
     for key, time_s, value in ticks:
         if not runs or runs[-1][0] != key or time_s - runs[-1][2] > gap_s:
@@ -40,7 +41,7 @@ def test_sessions_are_stitched_across_blocks(ticks, tick_table, gap_s):
         runs[-1] = (key, start, time_s, total + value, first, value)
     merges = {"total": F.sum, "first": timeline.earliest, "last": timeline.latest}
     measures = {name: (F.col("value"), merge) for name, merge in merges.items()}
-    assert rows(timeline.sessions(tick_table, ["key"], gap_s, measures)) == runs
+    assert rows(sessions(tick_table, ["key"], gap_s, measures)) == runs
 
 
 def test_ranges_follow_the_order_and_split_a_hot_key(tick_table):
@@ -49,6 +50,13 @@ def test_ranges_follow_the_order_and_split_a_hot_key(tick_table):
     assert max(Counter(numbers).values()) < len(numbers) / 10
 
 
+def test_ranges_keep_the_order_of_integers_that_doubles_cannot_tell_apart(spark):
+    firsts = [base + step for base in (-(2**63), -(2**53) - 3, 2**52 - 3, 2**53 - 3, 2**63 - 6) for step in range(6)]
+    pairs = table(spark, [(a, b) for a in firsts for b in (-(2**63), 0, 1, 2**63 - 1)], "a bigint, b bigint")
+    numbers = [number for *_, number in rows(with_range_no(pairs, ["a", "b"]))]
+    assert numbers == sorted(numbers)
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_row_numbers_and_earlier_maxima_equal_one_big_window(tick_table, keys):
     order = ["time_s", "value", "key"]
