@@ -77,7 +77,7 @@ def score_trips(observed: DataFrame, profile: DataFrame) -> DataFrame:
     judged = observed.join(broadcast_if_small(profile, row_bytes=1000), list(SEGMENT), "left")
     trips = chains(judged, F.lit(True), **{name: (surprise(name), F.sum) for name in ASPECTS})
     scores = {name: F.col(name) / F.sqrt("n_reports") for name in ASPECTS}
-    highest = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("aspect")) for name, score in scores.items()))
+    highest = F.greatest(*(F.struct(scores[name].alias("score"), F.lit(name).alias("aspect")) for name in ASPECTS))
     return trips.select(
         "vid",
         *CARRIAGEWAY,

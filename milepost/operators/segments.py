@@ -112,7 +112,8 @@ def speed_percentiles(reports: DataFrame, percents: Sequence[int] = (50, 85, 99)
 
     Speeds are small integers, so their histogram is smaller and faster than a quantile sketch, and has no error.
     """
-    speeds = distribution(reports.where(is_moving()), SEGMENT, "spd", {f"p{percent}_spd": percent for percent in percents})
+    columns = {f"p{percent}_spd": percent for percent in percents}
+    speeds = distribution(reports.where(is_moving()), SEGMENT, "spd", columns)
     return speeds.withColumnRenamed("n", "n_reports").drop("mean")
 
 

@@ -45,7 +45,7 @@ def with_range_no(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _sample(rows: DataFrame, columns: Sequence[str], size: int) -> list[Row]:
-    """Up to `size` distinct rows at random, in one pass: of each of `size` hash buckets, the row with the lowest hash."""
+    """Up to `size` distinct rows at random, in one pass: the one with the lowest hash in each hash bucket."""
     lot = F.xxhash64(*columns)
     drawn = rows.groupBy(F.pmod(lot, F.lit(size))).agg(*(F.min_by(name, lot).alias(name) for name in columns))
     return drawn.select(*columns).collect()
@@ -85,9 +85,8 @@ def with_earlier_max(
     For a struct that begins with the order columns, that is the latest earlier row: an as-of lookup.
     """
     highs = rows.groupBy(*keys, part).agg(*(F.max(value).alias(name) for name, value in values.items()))
-    carried = highs.select(
-        *keys, part, F.struct(*(F.max(name).over(_before(keys, [part])).alias(name) for name in values)).alias("carried")
-    )
+    earlier_highs = (F.max(name).over(_before(keys, [part])).alias(name) for name in values)
+    carried = highs.select(*keys, part, F.struct(*earlier_highs).alias("carried"))
     return (
         rows.withColumns({name: F.max(value).over(_before([*keys, part], order)) for name, value in values.items()})
         .join(carried.hint("merge"), [*keys, part], "left")

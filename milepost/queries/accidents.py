@@ -105,7 +105,9 @@ ACCIDENT_HOTSPOTS_SQL = f"""
 WITH {REPORTS}, {STOPS}
 SELECT *, 1000 * n_accidents / n_vehicles AS per_1000_vehicles,
        (rank() OVER (PARTITION BY xway ORDER BY n_accidents DESC))::INT AS hotspot_rank
-FROM (SELECT xway, dir, seg, count(*) AS n_accidents, sum(time2 - time1)::BIGINT AS stopped_s FROM accidents GROUP BY ALL)
+FROM (
+    SELECT xway, dir, seg, count(*) AS n_accidents, sum(time2 - time1)::BIGINT AS stopped_s FROM accidents GROUP BY ALL
+)
 JOIN (SELECT xway, dir, seg, count(DISTINCT vid) AS n_vehicles FROM reports GROUP BY ALL) USING (xway, dir, seg)
 """
 

@@ -26,7 +26,8 @@ SELECT line_id, {_NAMED_CELLS} FROM line_cells WHERE is_report
 
 def rejected_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of unreadable lines, each with its reason."""
-    return ingest.quarantine_bad_lines(read_text_table(spark, data_dir, "report_lines"), work_folder(spark, "quarantine"))
+    lines = read_text_table(spark, data_dir, "report_lines")
+    return ingest.quarantine_bad_lines(lines, work_folder(spark, "quarantine"))
 
 
 REJECTED_LINES_SQL = f"""
@@ -36,7 +37,8 @@ SELECT line_id, file_name, line,
             WHEN regexp_full_match(split_part(line, ',', cell_no), '[+-]?[0-9]+') THEN 'out_of_range'
             ELSE 'not_integer' END AS reason,
        cell_no
-FROM (SELECT *, if(len(cells) = 8, list_position(cells, NULL), NULL)::INT AS cell_no FROM line_cells WHERE NOT is_report)
+FROM (SELECT *, if(len(cells) = 8, list_position(cells, NULL), NULL)::INT AS cell_no FROM line_cells)
+WHERE NOT is_report
 """
 
 _LONG_RECORDS = """
@@ -51,7 +53,8 @@ long_records AS (
 
 def parse_long_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of any width as arrays of 64-bit integers."""
-    return ingest.accept_long_records(read_text_table(spark, data_dir, "report_lines"), work_folder(spark, "quarantine"))
+    lines = read_text_table(spark, data_dir, "report_lines")
+    return ingest.accept_long_records(lines, work_folder(spark, "quarantine"))
 
 
 LONG_RECORDS_SQL = f"""
@@ -62,7 +65,8 @@ SELECT line_id, len(cells)::INT AS n_cells, cells FROM long_records
 
 def bind_long_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position reports with 64-bit fields."""
-    return ingest.accept_long_reports(read_text_table(spark, data_dir, "report_lines"), work_folder(spark, "quarantine"))
+    lines = read_text_table(spark, data_dir, "report_lines")
+    return ingest.accept_long_reports(lines, work_folder(spark, "quarantine"))
 
 
 LONG_REPORTS_SQL = f"""

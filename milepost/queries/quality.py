@@ -47,7 +47,8 @@ def out_of_order_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OUT_OF_ORDER_REPORTS_SQL = """
-SELECT report_id, vid, time_s, max(time_s) OVER (ORDER BY report_id) AS high_time, high_time::BIGINT - time_s AS behind_s
+SELECT report_id, vid, time_s, max(time_s) OVER (ORDER BY report_id) AS high_time,
+       high_time::BIGINT - time_s AS behind_s
 FROM position_reports QUALIFY time_s < high_time
 """
 

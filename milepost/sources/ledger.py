@@ -131,7 +131,7 @@ class Step:
         return written
 
     def route(self, rows: DataFrame, table_name: Column, tables: list[Table]) -> None:
-        """Write each row to the table that `table_name` gives, in one pass. The tables are Parquet without a `merge`."""
+        """Write each row, in one pass, to the table that `table_name` gives: a Parquet table without a `merge`."""
         storage = self.ledger.storage
         with storage.draft_folder(f"{self.ledger.path}/routed") as draft:
             rows.withColumn("table_name", table_name).write.partitionBy("table_name").parquet(draft)

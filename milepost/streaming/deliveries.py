@@ -64,7 +64,8 @@ def update_window_sums(step: Step, batch: DataFrame, window: SlidingWindow = TRA
     window_end = F.col("window_start") + window.length_s
     shares = window_shares(_with_delivery_watermark(step, batch), window, "watermark_s")
     shares = step.ledger.read(OPEN_WINDOWS).unionByName(shares, allowMissingColumns=True)
-    sums = merge_windows(shares.withColumn("late", F.coalesce(window_end <= F.col("watermark_s"), F.lit(False))), "late")
+    is_late = F.coalesce(window_end <= F.col("watermark_s"), F.lit(False))
+    sums = merge_windows(shares.withColumn("late", is_late), "late")
     closes = F.lit(step.notes["ended"]) | (window_end <= F.lit(step.notes.get("watermark_s")))
     output = F.when(F.col("late"), DROPPED_SHARES.name).when(closes, CLOSED_WINDOWS.name).otherwise(OPEN_WINDOWS.name)
     step.route(sums, output, [CLOSED_WINDOWS, OPEN_WINDOWS, DROPPED_SHARES])

@@ -126,7 +126,8 @@ def update_frequent_words(step: Step, lines: DataFrame, one_in: int = FREQUENT_O
         .orderBy(F.desc("occurrences"), "word")
         .limit(n_counters + 1)
     )
-    overflow = F.when(F.count("*").over(Window.partitionBy()) > n_counters, F.min("occurrences").over(Window.partitionBy()))
+    counters = Window.partitionBy()
+    overflow = F.when(F.count("*").over(counters) > n_counters, F.min("occurrences").over(counters))
     lowered = largest.withColumn("occurrences", F.col("occurrences") - overflow.otherwise(0))
     step.write(WORD_COUNTERS, lowered.where("occurrences > 0"))
 

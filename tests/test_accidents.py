@@ -50,7 +50,8 @@ def test_a_lost_report_splits_a_stop(spark):
 def test_collisions_need_the_same_place_and_at_least_a_shared_second(spark):
     reports = stand(3, 0, 4) + stand(1, 0, 4) + stand(2, 90, 4) + stand(4, 181, 4) + stand(5, 0, 4, pos=1001)
     pairs = stops.collision_pairs(stops.find_accidents(report_table(spark, reports)))
-    assert rows(pairs, "vid_a", "vid_b", "overlap_start", "overlap_end") == [(1, 2, 90, 90), (1, 3, 0, 90), (2, 3, 90, 90)]
+    overlaps = rows(pairs, "vid_a", "vid_b", "overlap_start", "overlap_end")
+    assert overlaps == [(1, 2, 90, 90), (1, 3, 0, 90), (2, 3, 90, 90)]
 
 
 def test_an_incident_follows_a_chain_of_any_length(spark):

@@ -15,8 +15,11 @@ from tests.support import report, report_table, rows, sql_rows
 
 
 def test_distinct_vehicles_are_within_five_percent(spark, data_dir):
-    sql = f"WITH {REPORTS} SELECT xway, seg, count(*) AS n, count(DISTINCT vid) FROM reports GROUP BY ROLLUP (xway, seg)"
-    truth = sql_rows(f"{sql} HAVING n > 0", data_dir)
+    sql = f"""
+        WITH {REPORTS}
+        SELECT xway, seg, count(*) AS n, count(DISTINCT vid) FROM reports GROUP BY ROLLUP (xway, seg) HAVING n > 0
+    """
+    truth = sql_rows(sql, data_dir)
     estimates = segments.approx_distinct_vehicles(spark, str(data_dir))
     found = rows(estimates, "xway", "seg", "n_reports", "est_vehicles", "level")
     assert [row[:3] for row in found] == [row[:3] for row in truth]
@@ -26,7 +29,7 @@ def test_distinct_vehicles_are_within_five_percent(spark, data_dir):
 
 
 def test_summaries_stay_small_and_are_stored_once_per_delivery(spark, tmp_path):
-    fleet = spark.range(300_000).selectExpr("CAST(id % 3 AS INT) AS delivery", "0L AS xway", "0 AS seg", "id div 2 AS vid")
+    fleet = spark.range(300_000).selectExpr("int(id % 3) AS delivery", "0L AS xway", "0 AS seg", "id div 2 AS vid")
     for reports in (fleet.where("delivery = 0"), fleet, fleet):
         vehicle_counts.store_summaries(reports, Ledger(spark, str(tmp_path)))
     summaries = Ledger(spark, str(tmp_path)).read(vehicle_counts.SUMMARIES)

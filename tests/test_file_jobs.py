@@ -47,11 +47,13 @@ class TestTrafficAnalysis:
     def test_limits_and_zone_ends_are_parameters(self, spark, feed, tmp_path):
         output = str(tmp_path / "out")
         analyse_report_files(spark, feed, output, rules=Enforcement(95, Zone(53, 55, 50)))
-        assert rows(report_files.read_findings(spark, output)) == [("accident", 2, 30, 120), ("average_speed", 1, 60, 150)]
+        findings = rows(report_files.read_findings(spark, output))
+        assert findings == [("accident", 2, 30, 120), ("average_speed", 1, 60, 150)]
 
     def test_single_files_are_plain_files_without_a_header(self, spark, feed, tmp_path):
         outputs = [report_files.SPEED_FINES, report_files.SPEED_FINE_TEXT, report_files.AVERAGE_SPEED_FINES]
-        analyse_report_files(spark, feed, str(tmp_path / "out"), outputs, Enforcement(zone=Zone(1, 2)), single_file=True)
+        unvisited_zone = Enforcement(zone=Zone(1, 2))
+        analyse_report_files(spark, feed, str(tmp_path / "out"), outputs, unvisited_zone, single_file=True)
         written = {path.name: path.is_file() and path.read_text() for path in visible(tmp_path / "out")}
         assert written == {
             "speedFines.csv": "30,7,95,1,2,0,52,83668\n",

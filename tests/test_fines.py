@@ -63,8 +63,9 @@ def test_a_second_crossing_hides_the_first_unless_crossings_are_judged_alone(spa
 
 
 def test_zones_are_judged_independently_and_unusable_ones_are_skipped(spark):
-    configured = [(1, 52, 56, None, 60), (2, 52, 56, 0, 60), (3, 52, 56, 1, 60), (4, 56, 52, 0, 60), (5, 53, 54, 0, None)]
-    control_zones = table(spark, configured, TABLE_SCHEMAS["control_zones"])
+    usable = [(1, 52, 56, None, 60), (2, 52, 56, 0, 60), (3, 52, 56, 1, 60)]
+    unusable = [(4, 56, 52, 0, 60), (5, 53, 54, 0, None)]
+    control_zones = table(spark, usable + unusable, TABLE_SCHEMAS["control_zones"])
     fines = zones.multi_zone_fines(report_table(spark, drive(1, 0, 83700, 80, 8)), control_zones)
     assert rows(fines, "zone_id", "min_legal_s") == [(1, 300.0), (2, 300.0)]
 

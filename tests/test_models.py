@@ -24,8 +24,8 @@ class TestCrashes:
     def test_crashes_rank_above_other_stops(self, spark, data_root):
         scored = models.accident_classifier(spark, str(data_root / "sf0.1")).toPandas()
         n_crashes, n_others = scored.is_accident.sum(), (~scored.is_accident).sum()
-        area = (scored.score.rank()[scored.is_accident].sum() - n_crashes * (n_crashes + 1) / 2) / (n_crashes * n_others)
-        assert area >= 0.8
+        pairs_in_order = scored.score.rank()[scored.is_accident].sum() - n_crashes * (n_crashes + 1) / 2
+        assert pairs_in_order / (n_crashes * n_others) >= 0.8
 
     def test_every_later_labelled_report_gets_a_score(self, spark, data_dir):
         sql = f"""
@@ -63,7 +63,9 @@ class TestZoneTime:
     def test_features_ignore_reports_after_the_entry(self, spark, sample_dir):
         reports = complete_reports(spark, sample_dir)
         altered = reports.withColumn("spd", F.when(F.col("time_s") > CUT_S, 7).otherwise(F.col("spd")))
-        original, changed = (rows(zone_time.crossing_examples(r).where(f"time1 <= {CUT_S}")) for r in (reports, altered))
+        original, changed = (
+            rows(zone_time.crossing_examples(r).where(f"time1 <= {CUT_S}")) for r in (reports, altered)
+        )
         np.testing.assert_allclose(changed, original)
 
 
@@ -76,7 +78,8 @@ class TestSpeedForecast:
     def test_every_later_cell_with_a_predecessor_gets_a_finite_prediction(self, spark, data_dir):
         sql = f"""
             WITH {REPORTS}, {CELLS}
-            SELECT xway, dir, seg, c.minute_no, p.avg_spd, c.avg_spd AS target FROM cells c JOIN cells p USING (xway, dir, seg)
+            SELECT xway, dir, seg, c.minute_no, p.avg_spd, c.avg_spd AS target
+            FROM cells c JOIN cells p USING (xway, dir, seg)
             WHERE c.minute_no >= 1440 AND p.minute_no = c.minute_no - 1
         """
         scored = rows(models.segment_speed_forecast(spark, str(data_dir)))
@@ -116,8 +119,9 @@ class TestDrivingStyles:
 
     @pytest.mark.parametrize("speeds, expected", [([50, 50], [0, 0]), ([70, 50, 70], [1, 0, 1])])
     def test_fewer_distinct_vehicles_than_styles(self, spark, speeds, expected):
-        reports = report_table(spark, [fields for vid, spd in enumerate(speeds) for fields in drive(vid, 0, 0, spd, 10)])
-        assert rows(driving_styles.driving_styles(reports), "vid", "style_no") == list(enumerate(expected))
+        traffic = [fields for vid, spd in enumerate(speeds) for fields in drive(vid, 0, 0, spd, 10)]
+        styles = driving_styles.driving_styles(report_table(spark, traffic))
+        assert rows(styles, "vid", "style_no") == list(enumerate(expected))
 
 
 class TestUnusualTrips:

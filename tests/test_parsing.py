@@ -58,7 +58,8 @@ def test_random_lines_agree_with_a_plain_python_parser(spark):
         return tuple(map(int, cells))
 
     rng = random.Random(1)
-    cells = ["5", "-17", "+003"] * 12 + ["2147483647", "2147483648", "-2147483648", "0" * 30, "", "-", "1e3", "\t1", "1L"]
+    cells = ["5", "-17", "+003"] * 12
+    cells += ["2147483647", "2147483648", "-2147483648", "0" * 30, "", "-", "1e3", "\t1", "1L"]
     lines = [",".join(rng.choices(cells, k=rng.randrange(7, 11))) for _ in range(2000)]
     assert outcomes(spark, lines) == {line: outcome(line) for line in lines}
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import pytest
 from pyspark.sql import Window
@@ -139,7 +139,11 @@ class TestAreas:
         points = [(n, rng.randrange(2), rng.randrange(-90, 90), rng.randrange(-40, 40), n % 4) for n in range(1500)]
         corners = [(rng.randrange(-100, 80), rng.choice([5, 5, rng.randrange(-50, 40)])) for _ in range(120)]
         boxes = [(n, n % 2, t, t + rng.randrange(70), x, x + 15, n % 3) for n, (t, x) in enumerate(corners)]
-        inside = [(p, b) for p in points for b in boxes if p[1] == b[1] and b[2] <= p[2] <= b[3] and b[4] <= p[3] <= b[5]]
+        inside = [
+            (point, box)
+            for point, box in product(points, boxes)
+            if point[1] == box[1] and box[2] <= point[2] <= box[3] and box[4] <= point[3] <= box[5]
+        ]
         return (
             table(spark, points, "id int, key int, time_s int, x int, owner int"),
             table(spark, boxes, "area int, key int, t_from int, t_to int, x_from int, x_to int, area_owner int"),

@@ -21,8 +21,10 @@ def test_running_counts_follow_the_lines_and_then_the_positions(spark):
 
 
 def test_the_word_characters_are_a_parameter(spark):
-    documents = table(spark, [("fr", "L'été, l'ÉTÉ"), ("fr", "été"), (None, "été"), ("fr", None)], "lang string, text string")
-    assert rows(words.word_counts_by_language(documents)) == [(None, "été", 1, 1), ("fr", "l", 2, 1), ("fr", "été", 3, 2)]
+    texts = [("fr", "L'été, l'ÉTÉ"), ("fr", "été"), (None, "été"), ("fr", None)]
+    documents = table(spark, texts, "lang string, text string")
+    counts = rows(words.word_counts_by_language(documents))
+    assert counts == [(None, "été", 1, 1), ("fr", "l", 2, 1), ("fr", "été", 3, 2)]
     assert ("fr", "l'été", 2, 1) in rows(words.word_counts_by_language(documents, r"\p{L}'"))
 
 
