@@ -22,7 +22,7 @@ from milepost.sources.ledger import Ledger
 from milepost.streaming import deliveries, traffic
 from milepost.streaming.feed import Feed
 from milepost.streaming.report_files import current_findings, watch_report_files
-from milepost.streaming.sinks import append_to_files, apply_batches
+from milepost.streaming.sinks import append_to_files, apply_batches, rows_dropped_as_late
 from milepost.streaming.words import open_line_source, start_word_count
 
 _OUTPUTS = {
@@ -104,7 +104,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Append fines, alerts or warnings to a folder while Parquet files of typed reports arrive in a feed."""
     lateness = {} if args.lateness is None else {"lateness_s": args.lateness}
     rows = _STREAMS[args.job](Feed(spark, args.feed, TABLE_SCHEMAS["position_reports"]).stream(), **lateness)
-    append_to_files(rows, args.output, args.format, available_now=args.catch_up).awaitTermination()
+    query = append_to_files(rows, args.output, args.format, available_now=args.catch_up)
+    query.awaitTermination()
+    print(f"rows dropped as late: {rows_dropped_as_late(query)}")
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:
@@ -116,6 +118,8 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
     else:
         applied = incremental.apply_deliveries(spark.read.schema(schema).parquet(args.reports), ledger, update)
         print(f"applied deliveries: {applied}")
+    if update is deliveries.update_window_sums:
+        print(f"windows missed by late reports: {deliveries.shares_dropped_as_late(ledger)}")
 
 
 def _count_words(spark: SparkSession, args: Namespace) -> None:

@@ -22,12 +22,16 @@ from milepost.operators.accidents import (
 from milepost.operators.stops import STOP_FIELDS
 from milepost.operators.tracks import current_reports
 from milepost.plans.groups import newest_per_key, top_per_key
+from milepost.plans.joins import prefilter
 from milepost.rules import ACCIDENT_RULE, CONTROL_ZONE, REPORT_INTERVAL_S, AccidentRule, Zone
 from milepost.schemas import PLACE, TABLE_SCHEMAS
 from milepost.session import run_together
 from milepost.sources.ledger import Ledger, Step, Table, Update
 from milepost.sources.workspace import materialize
 
+# Up to this size on disk, shuffling a whole stored table is cheaper than finding out which keys are needed.
+SMALL_TABLE_BYTES = 16 * 2**20
+
 
 def apply_deliveries(reports: DataFrame, ledger: Ledger, update: Update) -> list[int]:
     """Apply the deliveries that the ledger has not seen, in ascending order and one step each. Returns them."""
@@ -39,6 +43,14 @@ def apply_deliveries(reports: DataFrame, ledger: Ledger, update: Update) -> list
     ]
 
 
+def stored_entries(step: Step, table: Table, keys: DataFrame) -> DataFrame:
+    """A table's entries for at least the given keys, so that a small step does not shuffle a large table."""
+    ledger = step.ledger
+    if sum(map(ledger.storage.size, ledger.folders(table))) <= SMALL_TABLE_BYTES:
+        return ledger.entries(table)
+    return prefilter(ledger.entries(table), materialize(keys.distinct()))
+
+
 def _still_added(fields: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """The merge of a table whose changes are whole rows, each `added` or `removed`."""
 
@@ -108,10 +120,10 @@ def update_zone_fines(step: Step, reports: DataFrame, zone: Zone = CONTROL_ZONE)
 
     The state is four numbers per vehicle. One aggregation gives them both before and after the new reports.
     """
-    stored = step.ledger.entries(ZONE_SIGHTINGS).withColumn("stored", F.lit(True))
     seen = zones.zone_reports(reports.where(is_complete()), zone).selectExpr(
         "vid", "time_s AS time1", "time_s AS time2", "seg AS low_seg", "seg AS high_seg", "false AS stored"
     )
+    stored = stored_entries(step, ZONE_SIGHTINGS, seen.select("vid")).withColumn("stored", F.lit(True))
     before = F.struct(
         *(merge(F.when(F.col("stored"), F.col(name))).alias(name) for name, merge in _SIGHTING_MERGES.items())
     )
@@ -148,7 +160,8 @@ def update_stops(step: Step, reports: DataFrame, gap_s: int = REPORT_INTERVAL_S)
     """
     keys = ["vid", *PLACE]
     standing = stationary_reports(reports.where(is_complete()))
-    stored = step.ledger.read(STOPS).where(F.col("time2") >= _earliest(standing, gap_s))
+    recent = stored_entries(step, STOPS, standing.select(*keys)).where(F.col("time2") >= _earliest(standing, gap_s))
+    stored = STOPS.merge(recent)
     new = standing.groupBy(*keys, bucket("time_s", gap_s)).agg(
         F.min("time_s").alias("time1"), F.max("time_s").alias("time2")
     )
@@ -204,10 +217,10 @@ def update_accident_alerts(step: Step, reports: DataFrame, rule: AccidentRule =
     new = step.write(STANDING_SECONDS, standing_seconds(reports.where(is_complete())))
     around = buckets_between(wide("time_s") - rule.span_s, wide("time_s") + rule.span_s, rule.span_s)
     context = (
-        step.ledger.entries(STANDING_SECONDS)
+        stored_entries(step, STANDING_SECONDS, new.select("vid"))
         .where(F.col("time_s") >= _earliest(new, rule.span_s))
         .withColumn("slot", bucket("time_s", rule.span_s))
-        .join(new.select("vid", F.explode(around).alias("slot")), ["vid", "slot"], "left_semi")
+        .join(new.select("vid", F.explode(around).alias("slot")).distinct(), ["vid", "slot"], "left_semi")
         .drop("slot")
     )
     before = alerts_from_standing(_merge_standing(context), rule).withColumn("sign", F.lit(-1))

@@ -64,7 +64,7 @@ def load_clean_files(lines: DataFrame, ledger: Ledger) -> None:
             )
             .join(loaded, "file_name", "left_anti"),
         )
-        clean = broadcast_if_small(verdicts.where("n_bad = 0").select("file_name"), row_bytes=1000)
+        clean = broadcast_if_small(verdicts.where("n_bad = 0").select("file_name"))
         step.write(LOADED_REPORTS, parse_reports(lines, "file_name", "line_id").join(clean, "file_name", "left_semi"))
 
 

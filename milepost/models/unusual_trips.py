@@ -74,7 +74,7 @@ def score_trips(observed: DataFrame, profile: DataFrame) -> DataFrame:
         known = bits.isNotNull() & observed_bin.isNotNull()
         return F.when(known, F.coalesce(bits[observed_bin], F.lit(UNSEEN_BITS))).otherwise(0.0)
 
-    judged = observed.join(broadcast_if_small(profile, row_bytes=1000), list(SEGMENT), "left")
+    judged = observed.join(broadcast_if_small(profile), list(SEGMENT), "left")
     trips = chains(judged, F.lit(True), **{name: (surprise(name), F.sum) for name in ASPECTS})
     scores = {name: F.col(name) / F.sqrt("n_reports") for name in ASPECTS}
     highest = F.greatest(*(F.struct(scores[name].alias("score"), F.lit(name).alias("aspect")) for name in ASPECTS))

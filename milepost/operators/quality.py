@@ -1,5 +1,7 @@
 """Checks of the assumptions that fines and alerts rest on. Except where noted, the reports may contain nulls."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from milepost.rules import (
 POSITION_TOLERANCE_M = 200
 TOP_SPEED_M_PER_S = 70
 
+WHAT_IF_LATENESS_S = (0, 30, 120, 300, 600, 1200, 3600, 86400)
+
 _VERSIONED_FIELDS = ("spd", "xway", "lane", "dir", "seg", "pos")
 
 
@@ -70,15 +74,39 @@ def resent_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def out_of_order_reports(reports: DataFrame) -> DataFrame:
-    """The reports that arrived after one with a later time, over all vehicles, and how far behind they were."""
+def _with_high_time(reports: DataFrame) -> DataFrame:
+    """The reports that have a time, with the highest time that arrived before them and how far behind it they are."""
     timed = reports.where("time_s IS NOT NULL").select("report_id", "vid", "time_s")
     ranged = with_range_no(timed, ["report_id"])
-    return (
-        with_earlier_max(ranged, [], ["report_id"], {"high_time": F.col("time_s")}, part=RANGE_NO)
-        .where("time_s < high_time")
-        .select(*timed.columns, "high_time", span("time_s", "high_time").alias("behind_s"))
+    with_high = with_earlier_max(ranged, [], ["report_id"], {"high_time": F.col("time_s")}, part=RANGE_NO)
+    return with_high.select(*timed.columns, "high_time", span("time_s", "high_time").alias("behind_s"))
+
+
+def out_of_order_reports(reports: DataFrame) -> DataFrame:
+    """The reports that arrived after one with a later time, over all vehicles, and how far behind they were."""
+    return _with_high_time(reports).where(F.col("behind_s") > 0)
+
+
+def lateness_what_if(reports: DataFrame, allowances_s: Sequence[int] = WHAT_IF_LATENESS_S) -> DataFrame:
+    """For each allowed lateness, how many of the reports with a time arrived later still, and from how many vehicles.
+
+    That is the most that a stream with this allowance can lose, however its batches fall.
+    """
+    vehicles = (
+        _with_high_time(reports)
+        .groupBy("vid")
+        .agg(F.count("*").alias("n"), *(F.count_if(F.col("behind_s") > s).alias(f"over_{s}") for s in allowances_s))
+    )
+    outcomes = (
+        F.struct(
+            F.lit(allowance).alias("lateness_s"),
+            F.zeroifnull(F.sum(f"over_{allowance}")).alias("n_too_late"),
+            F.count(F.when(F.col(f"over_{allowance}") > 0, F.col("vid"))).alias("n_vehicles"),
+            (F.sum(f"over_{allowance}") / F.sum("n")).alias("late_share"),
+        )
+        for allowance in allowances_s
     )
+    return vehicles.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def reporting_cadence(reports: DataFrame, interval_s: int = REPORT_INTERVAL_S) -> DataFrame:

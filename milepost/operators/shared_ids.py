@@ -11,13 +11,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import clamp, wide
-from milepost.functions.road import metres_per_second, progress_m
+from milepost.functions.road import is_stationary, metres_per_second, progress_m
+from milepost.operators.accidents import accident_alerts
 from milepost.operators.quality import POSITION_TOLERANCE_M, impossible_movements
 from milepost.operators.zones import crossing_fines
 from milepost.plans.chains import chain_heads
 from milepost.plans.joins import broadcast_if_small
-from milepost.rules import CONTROL_ZONE, ENTRY_LANE, MAX_PLAUSIBLE_MPH, MAX_SILENCE_S, REPORT_INTERVAL_S, Zone
-from milepost.schemas import CARRIAGEWAY
+from milepost.rules import (
+    ACCIDENT_RULE,
+    CONTROL_ZONE,
+    ENTRY_LANE,
+    JAM_MPH,
+    MAX_PLAUSIBLE_MPH,
+    MAX_SILENCE_S,
+    REPORT_INTERVAL_S,
+    AccidentRule,
+    Zone,
+)
+from milepost.schemas import CARRIAGEWAY, PLACE
 from milepost.sources.workspace import materialize
 
 # One wrong position makes two impossible jumps, there and back. From this many on, an id counts as shared.
@@ -53,8 +64,20 @@ def attributed_crossing_fines(reports: DataFrame, zone: Zone = CONTROL_ZONE) ->
     Under a shared id, two lawful vehicles at opposite ends of the zone look like one fast one, and a steady flow
     of vehicles looks like one endless crossing that hides every offence. Judging each track avoids both.
     """
-    by_track = split_shared_tracks(reports).withColumn("vid", F.struct("vid", "track_id"))
-    return crossing_fines(by_track, zone).select("vid.*", *CARRIAGEWAY, "time1", "time2", "elapsed_s")
+    return crossing_fines(_by_track(reports), zone).select("vid.*", *CARRIAGEWAY, "time1", "time2", "elapsed_s")
+
+
+def attributed_accident_alerts(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE) -> DataFrame:
+    """The count rule's alerts per physical vehicle.
+
+    Vehicles that share an id and stand at the same time break each other's streaks, so neither raises an alert.
+    """
+    return accident_alerts(_by_track(reports), rule).select("vid.*", "time1", "time2", *PLACE)
+
+
+def _by_track(reports: DataFrame) -> DataFrame:
+    """The reports with a struct of `vid` and `track_id` in place of `vid`, which operators group by like any id."""
+    return split_shared_tracks(reports).withColumn("vid", F.struct("vid", "track_id"))
 
 
 def _tracks(tangled: DataFrame) -> DataFrame:
@@ -67,7 +90,10 @@ def _tracks(tangled: DataFrame) -> DataFrame:
         )
     )
     exact = materialize(_match(fixes, fixes, [REPORT_INTERVAL_S], EXACT_FIT_M))
+    # A vehicle that has just crashed reports no speed, although it drove for most of the interval.
+    speeds = F.when(is_stationary(), F.lit([0, JAM_MPH])).otherwise(F.array("spd"))
     loose_starts = fixes.where(F.col("lane") != ENTRY_LANE).join(exact, "node", "left_anti")
+    loose_starts = loose_starts.withColumn("spd", F.explode(speeds))
     loose_ends = fixes.join(exact.select(F.col("parent").alias("node")), "node", "left_anti")
     gaps_s = [
         gap + error

@@ -4,33 +4,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from milepost.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# What a hash table spends on a row besides its columns.
+_ENTRY_BYTES = 48
 
-def broadcast_if_small(rows: DataFrame, row_bytes: int = 100) -> DataFrame:
-    """Mark a side for a broadcast join if a count proves it small, and otherwise for a sort-merge join.
 
-    Adaptive execution splits the skewed partitions of the latter. The side should be cheap to compute twice, and
-    `row_bytes` should be an upper estimate of the size of its rows.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a side for a broadcast join if measuring it proves it small, and otherwise for a sort-merge join.
+
+    Adaptive execution splits the skewed partitions of the latter. The side should be cheap to compute twice.
     """
-    return F.broadcast(rows) if _is_small(rows, row_bytes) else rows.hint("merge")
+    return F.broadcast(rows) if _is_small(rows) else rows.hint("merge")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows whose integer keys are not in `wanted` before they reach a shuffle, if `wanted` is small.
+    """Drop rows whose keys are not in `wanted` before they reach a shuffle, if `wanted` is small.
 
     This only saves work: when `wanted` is too large to broadcast all rows stay, so they must do no harm.
     """
-    if not _is_small(wanted, 16 * (len(wanted.columns) + 1)):
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-
-
-def _is_small(rows: DataFrame, row_bytes: int) -> bool:
-    return rows.count() * row_bytes <= MAX_BROADCAST_BYTES
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if _is_small(wanted) else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether rows of numbers, strings and maps of numbers fit into `MAX_BROADCAST_BYTES` as a hash table."""
+    row_bytes = F.lit(_ENTRY_BYTES + 8 * len(rows.columns))
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, MapType):
+            row_bytes += 16 * F.zeroifnull(F.size(field.name))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).collect()[0][0] <= MAX_BROADCAST_BYTES
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, rows_per_salt: int = 200) -> DataFrame:

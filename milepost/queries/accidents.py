@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators import accidents, impact, stops
+from milepost.operators import accidents, impact, shared_ids, stops
 from milepost.queries.terms import COMPONENTS, COUNT_ALERTS, REPORTS, STOPS, WINDOW_ALERTS
 from milepost.sources.tables import complete_reports
 
@@ -29,6 +29,11 @@ SELECT * FROM count_alerts
 """
 
 
+def attributed_accident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accident alerts per physical vehicle, after shared ids have been untangled."""
+    return shared_ids.attributed_accident_alerts(complete_reports(spark, data_dir))
+
+
 def accident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each sliding window of 120 s in which a vehicle only stood, at one place, for four reports."""
     return accidents.accident_windows(complete_reports(spark, data_dir))

@@ -53,6 +53,20 @@ FROM position_reports QUALIFY time_s < high_time
 """
 
 
+def lateness_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reports a stream could lose at each allowed lateness, as a basis for choosing one."""
+    return quality.lateness_what_if(read_table(spark, data_dir, "position_reports"))
+
+
+LATENESS_WHAT_IF_SQL = f"""
+WITH late AS ({OUT_OF_ORDER_REPORTS_SQL})
+SELECT lateness_s, count(report_id) AS n_too_late, count(DISTINCT vid) AS n_vehicles,
+       n_too_late / (SELECT nullif(count(time_s), 0) FROM position_reports) AS late_share
+FROM unnest([0, 30, 120, 300, 600, 1200, 3600, 86400]) AS allowances(lateness_s) LEFT JOIN late ON behind_s > lateness_s
+GROUP BY lateness_s
+"""
+
+
 def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle measured against the 30-second rhythm that accident detection depends on."""
     return quality.reporting_cadence(read_table(spark, data_dir, "position_reports"))

@@ -1,8 +1,7 @@
 """The streaming traffic jobs, run on a replay of the stored reports. Each returns what its job wrote.
 
-Jobs with a watermark get the reports in slices of event time, unordered within a slice, so that none of them is
-late. All other jobs get them in the order in which they arrived. A job that means the same as a batch query
-shares that query's SQL.
+The reports come in the order in which they arrived. For jobs with a watermark, the few that came later than the
+job allows are moved forward, so that none is lost. A job that means the same as a batch query shares its SQL.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,13 @@ from milepost.queries.terms import REPORTS, WINDOWED_REPORTS
 from milepost.sources.files import as_file_line
 from milepost.sources.tables import read_table, read_text_table
 from milepost.streaming import deliveries, report_files, traffic
-from milepost.streaming.replay import PART, Replay, in_parts
+from milepost.streaming.replay import PART, Replay, in_parts, in_timely_parts
 
 
-def _by_event_time(spark: SparkSession, data_dir: str) -> Replay:
+def _in_time(spark: SparkSession, data_dir: str) -> Replay:
     reports = read_table(spark, data_dir, "position_reports")
-    return Replay(in_parts(reports, F.col("time_s")), ends_at=traffic.report_time())
+    parts = in_timely_parts(reports, F.col("report_id"), F.col("time_s"), traffic.LATENESS_S)
+    return Replay(parts, ends_at=traffic.report_time())
 
 
 def _by_arrival(spark: SparkSession, data_dir: str) -> Replay:
@@ -45,17 +45,17 @@ def stream_speed_fines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_accident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count rule's alerts on a stream that is out of order."""
-    return _by_event_time(spark, data_dir).into_files(traffic.accident_alerts)
+    return _in_time(spark, data_dir).into_files(traffic.accident_alerts)
 
 
 def stream_accident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window rule's alerts on a stream."""
-    return _by_event_time(spark, data_dir).into_files(traffic.accident_windows)
+    return _in_time(spark, data_dir).into_files(traffic.accident_windows)
 
 
 def stream_crossing_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-speed fines per crossing on a stream."""
-    return _by_event_time(spark, data_dir).into_files(traffic.crossing_fines)
+    return _in_time(spark, data_dir).into_files(traffic.crossing_fines)
 
 
 def stream_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ SELECT DISTINCT * EXCLUDE (report_id, delivery) FROM reports
 
 def stream_slow_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congested segments in windows of 120 s that slide by 30 s."""
-    return _by_event_time(spark, data_dir).into_files(traffic.slow_segments)
+    return _in_time(spark, data_dir).into_files(traffic.slow_segments)
 
 
 SLOW_SEGMENTS_SQL = f"""
@@ -84,7 +84,7 @@ FROM windowed GROUP BY ALL HAVING n_reports >= 4 AND avg_spd < 40
 
 def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that fell silent for over two minutes without having left the highway."""
-    return _by_event_time(spark, data_dir).into_files(traffic.silent_vehicles)
+    return _in_time(spark, data_dir).into_files(traffic.silent_vehicles)
 
 
 SILENT_VEHICLES_SQL = f"""
@@ -98,7 +98,7 @@ QUALIFY lane != 4
 
 def stream_stop_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings for fast vehicles about vehicles that stand up to a mile ahead."""
-    return _by_event_time(spark, data_dir).into_files(traffic.stop_warnings)
+    return _in_time(spark, data_dir).into_files(traffic.stop_warnings)
 
 
 STOP_WARNINGS_SQL = f"""

@@ -10,7 +10,7 @@ from milepost.sources.ledger import Ledger
 from milepost.sources.tables import read_text_table
 from milepost.sources.workspace import work_folder
 from milepost.streaming import words as word_streams
-from milepost.streaming.replay import Replay, in_parts
+from milepost.streaming.replay import Replay, in_parts, in_timely_parts
 
 
 def line_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +86,8 @@ WORD_UPDATES_SQL = f"SELECT word, running_count, line_id FROM ({RUNNING_WORD_COU
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every five minutes of the stream."""
-    sent = word_streams.sent_seconds()
-    replay = Replay(in_parts(read_text_table(spark, data_dir, "text_lines"), sent), ends_at=sent)
+    lines, sent = read_text_table(spark, data_dir, "text_lines"), word_streams.sent_seconds()
+    replay = Replay(in_timely_parts(lines, F.col("line_id"), sent, word_streams.LATENESS_S), ends_at=sent)
     ledger = Ledger(spark, replay.output_dir)
     replay.play(word_streams.start_top_words(replay.feed.stream(), ledger))
     return ledger.read(word_streams.TOP_WORDS)

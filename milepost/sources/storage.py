@@ -30,6 +30,10 @@ class Storage:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import span
 from milepost.functions.road import is_complete
+from milepost.jobs.incremental import stored_entries
 from milepost.operators.accidents import stationary_reports
 from milepost.operators.windows import count_windows, merge_windows, number_reports, window_shares
 from milepost.plans.groups import top_per_key
@@ -90,7 +91,7 @@ def update_count_windows(step: Step, batch: DataFrame, size: int = ACCIDENT_RULE
 
     recent = Table("recent_reports", "vid bigint, seq_no bigint, time_s int", merge=last_reports)
     new = materialize(stationary_reports(batch.where(is_complete())).select("report_id", "vid", "time_s"))
-    stored = step.ledger.entries(recent).join(new.select("vid").distinct(), "vid", "left_semi")
+    stored = stored_entries(step, recent, new.select("vid"))
     counted = stored.groupBy("vid").agg(F.max("seq_no").alias("seq_no"))
     numbered = materialize(number_reports(new, ["report_id"], counted))
     windows = count_windows(stored.unionByName(numbered, allowMissingColumns=True), size, slide)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.functions.arithmetic import wide
 from milepost.sources.ledger import Ledger, Update
 from milepost.sources.storage import Storage
 from milepost.sources.workspace import work_folder
@@ -16,11 +17,32 @@ PART = "part"
 REPLAY_PARTS = 3
 
 
-def in_parts(rows: DataFrame, order: Column, n_parts: int = REPLAY_PARTS) -> DataFrame:
-    """Add a `PART` that cuts the rows into parts of similar size along `order`. Nulls go to the first part."""
+def in_parts(rows: DataFrame, arrival: Column, n_parts: int = REPLAY_PARTS) -> DataFrame:
+    """Add a `PART` that cuts the rows into parts of similar size in the order of `arrival`."""
+    (cuts,) = _cuts(rows, n_parts, arrival)
+    return rows.withColumn(PART, _cuts_below(arrival, cuts))
+
+
+def in_timely_parts(
+    rows: DataFrame, arrival: Column, seconds: Column, lateness_s: int, n_parts: int = REPLAY_PARTS
+) -> DataFrame:
+    """`in_parts` for a job with a watermark: no row is more than `lateness_s` behind one of an earlier part.
+
+    Rows stay as far out of order as that allows. Only those that the job would drop move to a part in time.
+    """
+    arrival_cuts, time_cuts = _cuts(rows, n_parts, arrival, seconds)
+    earliest, latest = _cuts_below(seconds, time_cuts), _cuts_below(wide(seconds) + lateness_s, time_cuts)
+    return rows.withColumn(PART, F.least(F.greatest(_cuts_below(arrival, arrival_cuts), earliest), latest))
+
+
+def _cuts(rows: DataFrame, n_parts: int, *orders: Column) -> list[list[int]]:
     shares = [index / n_parts for index in range(1, n_parts + 1)]
-    (cuts,) = rows.agg(F.percentile_approx(order, shares, 100)).first()
-    return rows.withColumn(PART, sum((F.when(order > cut, 1).otherwise(0) for cut in (cuts or [])[:-1]), F.lit(0)))
+    (quantiles,) = rows.agg(*(F.percentile_approx(order, shares, 100) for order in orders)).collect()
+    return [(values or [])[:-1] for values in quantiles]
+
+
+def _cuts_below(value: Column, cuts: list[int]) -> Column:
+    return sum((F.when(value > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
 
 class Replay:

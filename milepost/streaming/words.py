@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.event_time import CLOCK, time_window, window_start
+from milepost.jobs.incremental import stored_entries
 from milepost.operators.words import running_word_counts, tokenize, word_counts
 from milepost.plans.groups import top_per_key
 from milepost.rules import MINUTE_S, SlidingWindow
@@ -67,7 +68,8 @@ _WORD_TOTALS = Table("word_totals", "word string, running_count bigint", merge=_
 
 def update_running_counts(step: Step, lines: DataFrame) -> None:
     """Append a word's new total for every single occurrence. Batches must follow each other in `line_id`."""
-    counts = step.write(RUNNING_COUNTS, running_word_counts(lines, step.ledger.read(_WORD_TOTALS)))
+    counted = _WORD_TOTALS.merge(stored_entries(step, _WORD_TOTALS, tokenize(lines).select("word")))
+    counts = step.write(RUNNING_COUNTS, running_word_counts(lines, counted))
     step.write(_WORD_TOTALS, _WORD_TOTALS.merge(counts))
 
 

@@ -69,6 +69,7 @@ def test_a_writer_that_was_overtaken_is_refused(spark, tmp_path):
 )
 def test_deliveries_in_any_order_and_resumed_equal_the_whole(spark, tmp_path, monkeypatch, update, stored, at_once):
     monkeypatch.setattr(ledger_module, "MAX_UNMERGED_FOLDERS", 2)
+    monkeypatch.setattr(incremental, "SMALL_TABLE_BYTES", 0)
     rng = random.Random(8)
     reports = report_table(spark, [fields | {"delivery": rng.randrange(4)} for fields in awkward_reports(rng)])
     assert incremental.apply_deliveries(reports.where("delivery > 1"), Ledger(spark, str(tmp_path)), update) == [2, 3]

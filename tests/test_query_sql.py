@@ -76,6 +76,7 @@ STATEMENTS = {
     quality.report_quality_audit: quality.REPORT_QUALITY_AUDIT_SQL,
     quality.resent_reports: quality.RESENT_REPORTS_SQL,
     quality.out_of_order_reports: quality.OUT_OF_ORDER_REPORTS_SQL,
+    quality.lateness_what_if: quality.LATENESS_WHAT_IF_SQL,
     quality.reporting_cadence: quality.REPORTING_CADENCE_SQL,
     quality.impossible_movements: quality.IMPOSSIBLE_MOVEMENTS_SQL,
     incremental.report_store_upsert: incremental.CURRENT_REPORTS_SQL,

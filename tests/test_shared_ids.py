@@ -2,10 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from milepost.operators import shared_ids, zones
+from milepost.operators import accidents, shared_ids, zones
 from milepost.queries import tracks
+from milepost.queries.accidents import attributed_accident_alerts
+from milepost.queries.zones import attributed_crossing_fines
 from milepost.sources.tables import complete_reports
-from tests.support import drive, report_table, rows
+from tests.awkward_data import write_tables
+from tests.support import drive, report, report_table, rows, stand
 
 
 def test_hidden_vehicles_are_recovered(spark, sample_dir):
@@ -32,10 +35,23 @@ def test_every_complete_report_gets_one_track(spark, data_dir):
     assert rows(split.where("track_id IS NOT NULL"), *reports.columns) == rows(reports)
 
 
-def test_fines_go_to_the_vehicle_that_earned_them(spark):
+def stored(folder, reports):
+    numbered = [fields | {"report_id": number} for number, fields in enumerate([*reports, report(None)], 1)]
+    return str(write_tables(folder, position_reports=numbered))
+
+
+def test_fines_go_to_the_vehicle_that_earned_them(spark, tmp_path):
     # Two lawful vehicles at opposite ends of the zone, and later a speeder that is hidden in a lawful convoy.
     opposite_ends = drive(0, 0, 82_500, 50, 4) + drive(0, 7, 90_500, 50, 4)
     convoy = [fields for start_s in (1003, 1211, 1419) for fields in drive(0, start_s, 83_000, 50, 15)]
-    reports = report_table(spark, opposite_ends + convoy + drive(0, 1200, 83_700, 80, 8))
-    assert rows(zones.crossing_fines(reports), "time1", "time2") == [(7, 90)]
-    assert rows(shared_ids.attributed_crossing_fines(reports), "time1", "time2") == [(1200, 1410)]
+    data_dir = stored(tmp_path, opposite_ends + convoy + drive(0, 1200, 83_700, 80, 8))
+    assert rows(zones.crossing_fines(complete_reports(spark, data_dir)), "time1", "time2") == [(7, 90)]
+    assert rows(attributed_crossing_fines(spark, data_dir), "time1", "time2") == [(1200, 1410)]
+
+
+def test_alerts_go_to_the_vehicles_that_crashed(spark, tmp_path):
+    first = drive(0, 0, 0, 60, 5) + stand(0, 150, 4, pos=3800)
+    second = drive(0, 11, 50_000, 60, 5) + stand(0, 161, 4, pos=53_700)
+    data_dir = stored(tmp_path, first + second)
+    assert accidents.accident_alerts(complete_reports(spark, data_dir)).isEmpty()
+    assert rows(attributed_accident_alerts(spark, data_dir), "track_id", "time1") == [(1, 150), (10, 161)]

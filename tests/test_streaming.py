@@ -7,12 +7,14 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.jobs import incremental
 from milepost.schemas import TABLE_SCHEMAS
 from milepost.sources.ledger import Ledger
 from milepost.streaming import deliveries, report_files, traffic, words
 from milepost.streaming.feed import Feed
+from milepost.streaming.replay import PART, in_timely_parts
 from milepost.streaming.sinks import append_to_files, apply_batches, rows_dropped_as_late
 from tests.support import as_line, drive, report, report_table, rows, seven_stops, stand, table, write_lines
 
@@ -25,6 +27,11 @@ def spark(spark):
     return session
 
 
+@pytest.fixture(autouse=True)
+def stored_tables_count_as_large(monkeypatch):
+    monkeypatch.setattr(incremental, "SMALL_TABLE_BYTES", 0)
+
+
 class Run:
     """A job on a feed. The job is started anew for every part, and stops when it has caught up."""
 
@@ -80,6 +87,13 @@ def on_ledger(start, **options):
     return lambda stream, output: start(stream, Ledger(stream.sparkSession, output), available_now=True, **options)
 
 
+def test_a_replay_keeps_reports_out_of_order_but_never_too_late(spark):
+    delays_s = {520: 60, 530: 400}
+    reports = report_table(spark, [report(number - delays_s.get(number, 0)) for number in range(1000)], first_id=0)
+    parts = dict(rows(in_timely_parts(reports, F.col("report_id"), F.col("time_s"), 100, 2), "report_id", PART))
+    assert [parts[report_id] for report_id in (470, 520, 530, 540)] == [0, 1, 0, 1]
+
+
 def test_each_speed_fine_is_written_once(spark, tmp_path):
     run = Run(spark, tmp_path, appending(traffic.speed_fines, "csv"))
     run.send([report(0, spd=91), report(0, spd=90), report(0, spd=95, lane=None)])
