@@ -22,6 +22,7 @@ from milepost.sources.ledger import Ledger
 from milepost.streaming import deliveries, traffic
 from milepost.streaming.feed import Feed
 from milepost.streaming.report_files import current_findings, watch_report_files
+from milepost.streaming.resends import start_deduplication
 from milepost.streaming.sinks import append_to_files, apply_batches, rows_dropped_as_late
 from milepost.streaming.words import open_line_source, start_word_count
 
@@ -36,7 +37,6 @@ _OUTPUTS = {
 }
 _STREAMS = {
     "speed-fines": lambda reports, **_: traffic.speed_fines(reports),
-    "distinct-reports": traffic.distinct_reports,
     "accident-alerts": traffic.accident_alerts,
     "accident-windows": traffic.accident_windows,
     "crossing-fines": traffic.crossing_fines,
@@ -102,18 +102,23 @@ def _sort_exports(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Append fines, alerts or warnings to a folder while Parquet files of typed reports arrive in a feed."""
-    lateness = {} if args.lateness is None else {"lateness_s": args.lateness}
-    rows = _STREAMS[args.job](Feed(spark, args.feed, TABLE_SCHEMAS["position_reports"]).stream(), **lateness)
+    rows = _STREAMS[args.job](_report_stream(spark, args.feed), lateness_s=args.lateness)
     query = append_to_files(rows, args.output, args.format, available_now=args.catch_up)
     query.awaitTermination()
     print(f"rows dropped as late: {rows_dropped_as_late(query)}")
 
 
+def _deduplicate(spark: SparkSession, args: Namespace) -> None:
+    """Copy a feed of typed reports to a ledger without its resends."""
+    reports, ledger = _report_stream(spark, args.feed), Ledger(spark, args.ledger)
+    start_deduplication(reports, ledger, args.lateness, available_now=args.catch_up).awaitTermination()
+
+
 def _maintain(spark: SparkSession, args: Namespace) -> None:
     """Bring stored tables up to date with the deliveries in a Parquet table of typed reports, or follow a feed."""
     ledger, update, schema = Ledger(spark, args.ledger), _UPDATES[args.job], TABLE_SCHEMAS["position_reports"]
     if args.follow:
-        reports = Feed(spark, args.reports, schema).stream()
+        reports = _report_stream(spark, args.reports)
         apply_batches(reports, ledger, update, available_now=args.catch_up).awaitTermination()
     else:
         applied = incremental.apply_deliveries(spark.read.schema(schema).parquet(args.reports), ledger, update)
@@ -138,6 +143,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(ready_made_queries()[args.name](spark, args.data_dir), args)
 
 
+def _report_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return Feed(spark, folder, TABLE_SCHEMAS["position_reports"]).stream()
+
+
 def _rules(args: Namespace) -> Enforcement:
     return Enforcement(args.speed_limit, Zone(*args.zone, args.zone_limit))
 
@@ -178,7 +187,9 @@ def _parser() -> ArgumentParser:
     command("findings", _findings, save, file_format, folder=None)
     command("sort-exports", _sort_exports, single_file, input=None, output=None)
     stream = command("stream", _stream, catch_up, file_format, job=_STREAMS, feed=None, output=None)
-    stream.add_argument("--lateness", type=int, metavar="SECONDS", help="how late a report may be and still count")
+    stream.add_argument("--lateness", type=int, default=traffic.LATENESS_S, help="seconds by which reports may be late")
+    deduplicate = command("deduplicate", _deduplicate, catch_up, feed=None, ledger=None)
+    deduplicate.add_argument("--lateness", type=int, help="seconds after which a report is forgotten; default: never")
     maintain = command("maintain", _maintain, catch_up, job=_UPDATES, reports=None, ledger=None)
     maintain.add_argument("--follow", action="store_true", help="read the reports as a feed, a step per micro-batch")
     text = command("count-words", _count_words, file_format, output=None).add_mutually_exclusive_group(required=True)

@@ -113,10 +113,14 @@ def _touching_edges(located: DataFrame, reach_m: int) -> DataFrame:
     """
     slot_s = ACCIDENT_RULE.span_s
     border = [*CARRIAGEWAY, "border"]
-    beside = located.withColumn("border", F.explode(F.array("stretch", F.col("stretch") + 1)))
+    beside = (
+        located.groupBy(*CARRIAGEWAY, "stretch", "node", "time1", "time2")
+        .agg(F.min("pos").alias("low_pos"), F.max("pos").alias("high_pos"))
+        .withColumn("border", F.explode(F.array("stretch", F.col("stretch") + 1)))
+    )
     moments = beside.select(*border, F.col("time1").alias("moment"), bucket("time1", slot_s).alias("slot")).distinct()
     is_above = F.col("stretch") == F.col("border")
-    pos_above, pos_below = F.when(is_above, F.col("pos")), F.when(~is_above, F.col("pos"))
+    pos_above, pos_below = F.when(is_above, F.col("low_pos")), F.when(~is_above, F.col("high_pos"))
     node_above = F.when(is_above, F.col("node"))
     across = F.struct(F.max_by("node", pos_below).alias("src"), F.min_by("node", pos_above).alias("dst"))
     within = F.struct(F.max(node_above).alias("src"), F.min(node_above).alias("dst"))

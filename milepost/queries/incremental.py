@@ -22,6 +22,7 @@ def _after_all_deliveries(spark: SparkSession, data_dir: str, update: Update) ->
 def report_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of current reports after all deliveries have been merged into it."""
     ledger = _after_all_deliveries(spark, data_dir, incremental.update_report_store)
+    ledger.compact(incremental.REPORT_STORE)
     return ledger.read(incremental.REPORT_STORE)
 
 

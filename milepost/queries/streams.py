@@ -11,7 +11,7 @@ from milepost.jobs import incremental
 from milepost.queries.terms import REPORTS, WINDOWED_REPORTS
 from milepost.sources.files import as_file_line
 from milepost.sources.tables import read_table, read_text_table
-from milepost.streaming import deliveries, report_files, traffic
+from milepost.streaming import deliveries, report_files, resends, traffic
 from milepost.streaming.replay import PART, Replay, in_parts, in_timely_parts
 
 
@@ -60,7 +60,7 @@ def stream_crossing_fines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream without its resends."""
-    return _by_arrival(spark, data_dir).into_files(traffic.distinct_reports)
+    return _by_arrival(spark, data_dir).through(resends.start_deduplication).read(resends.DISTINCT_REPORTS)
 
 
 DISTINCT_REPORTS_SQL = f"""

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from milepost.jobs.word_count import count_words
 from milepost.operators import words
 from milepost.queries.terms import TOKENS
-from milepost.sources.ledger import Ledger
 from milepost.sources.tables import read_text_table
 from milepost.sources.workspace import work_folder
 from milepost.streaming import words as word_streams
@@ -69,9 +68,7 @@ def _arriving_lines(spark: SparkSession, data_dir: str) -> Replay:
 
 def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last total that the streaming word count published for each word."""
-    replay = _arriving_lines(spark, data_dir)
-    ledger = Ledger(spark, replay.output_dir)
-    replay.play(word_streams.start_word_count(replay.feed.stream(), ledger))
+    ledger = _arriving_lines(spark, data_dir).through(word_streams.start_word_count)
     return word_streams.published_totals(ledger)
 
 
@@ -88,9 +85,7 @@ def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every five minutes of the stream."""
     lines, sent = read_text_table(spark, data_dir, "text_lines"), word_streams.sent_seconds()
     replay = Replay(in_timely_parts(lines, F.col("line_id"), sent, word_streams.LATENESS_S), ends_at=sent)
-    ledger = Ledger(spark, replay.output_dir)
-    replay.play(word_streams.start_top_words(replay.feed.stream(), ledger))
-    return ledger.read(word_streams.TOP_WORDS)
+    return replay.through(word_streams.start_top_words).read(word_streams.TOP_WORDS)
 
 
 TOP_WORDS_SQL = f"""

@@ -59,7 +59,10 @@ def as_file_line(line: str = "line") -> Column:
     Line breaks would split it, and a byte order mark would vanish at the start of a file; they become spaces,
     which are no more part of a number or a word than they were. A missing line is an empty one.
     """
-    return F.regexp_replace(F.coalesce(line, F.lit("")), r"[\n\r﻿]", " ").alias(line)
+    text = F.coalesce(line, F.lit(""))
+    for special in "\n\r\N{BYTE ORDER MARK}":
+        text = F.replace(text, F.lit(special), F.lit(" "))
+    return text.alias(line)
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> str:

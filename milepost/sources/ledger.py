@@ -25,6 +25,8 @@ from milepost.sources.tables import no_rows
 # A table with a `merge` is rewritten as one folder when it would otherwise have more than this many.
 MAX_UNMERGED_FOLDERS = 12
 
+_MERGED = "-merged"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,6 +56,7 @@ class Ledger:
         self.storage = Storage(spark, path)
         self.step_ids: list[int] = []
         self.notes: dict[str, Any] = {}
+        self._n_steps = 0
         self._folders: dict[str, list[str]] = {}
         for name in self.storage.names(f"{path}/_steps"):
             self._follow(json.loads(self.storage.read_text(f"{path}/_steps/{name}")))
@@ -68,7 +71,7 @@ class Ledger:
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows."""
-        return table.merge(self.entries(table)) if table.merge else self.entries(table)
+        return self.entries(table) if self._is_merged(table) else table.merge(self.entries(table))
 
     def scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -77,12 +80,11 @@ class Ledger:
 
     @contextmanager
     def step(self, step_id: int | None = None) -> Iterator["Step"]:
-        """Run a step, which takes effect if the block ends without an error. Its id defaults to its number."""
-        number = len(self.step_ids)
-        step = Step(self, number if step_id is None else step_id, number)
+        """Run a step, which takes effect if the block ends without an error. Its id, if any, joins `step_ids`."""
+        step = Step(self, step_id, self._n_steps)
         yield step
         record = {"id": step.id, "notes": step.notes, "added": step.added, "cleared": step.cleared}
-        self.storage.publish_text(f"{self.path}/_steps/{number:010d}.json", json.dumps(record))
+        self.storage.publish_text(f"{self.path}/_steps/{step.number:010d}.json", json.dumps(record))
         self._follow(record)
 
     def apply(self, step_id: int, rows: DataFrame, update: "Update") -> bool:
@@ -93,8 +95,19 @@ class Ledger:
             update(step, rows)
         return True
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table as one folder of its current rows, as after a backfill. Steps also do so now and then."""
+        if not self._is_merged(table):
+            with self.step() as step:
+                step.rewrite(table, self.read(table))
+
+    def _is_merged(self, table: Table) -> bool:
+        return table.merge is None or all(folder.endswith(_MERGED) for folder in self.folders(table))
+
     def _follow(self, record: dict[str, Any]) -> None:
-        self.step_ids.append(record["id"])
+        self._n_steps += 1
+        if record["id"] is not None:
+            self.step_ids.append(record["id"])
         self.notes = record["notes"]
         for name in record["cleared"]:
             self._folders[name] = []
@@ -108,7 +121,7 @@ class Step:
     `notes` holds small values, such as a watermark, that are saved with the step and handed to the next.
     """
 
-    def __init__(self, ledger: Ledger, step_id: int, number: int) -> None:
+    def __init__(self, ledger: Ledger, step_id: int | None, number: int) -> None:
         self.ledger = ledger
         self.id = step_id
         self.number = number
@@ -119,17 +132,18 @@ class Step:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows to a table. Returns them as read from their files, which is cheap to use further."""
-        folder = self._save(table, rows, self._attempt)
-        written = self.ledger.scan(table, [f"{self.ledger.path}/{folder}"])
-        compacts = table.merge is not None and len(self.ledger.folders(table)) >= MAX_UNMERGED_FOLDERS
-        if compacts:
-            merged = table.merge(self.ledger.entries(table).unionByName(written))
-            folder = self._save(table, merged, f"{self._attempt}-merged")
-        if compacts or table.snapshot:
+        written = self.ledger.scan(table, [self._save(table, rows, self._attempt)])
+        if table.snapshot:
             self.cleared.append(table.name)
-        self.added[table.name] = folder
+        elif table.merge and len(self.ledger.folders(table)) >= MAX_UNMERGED_FOLDERS:
+            self.rewrite(table, table.merge(self.ledger.entries(table).unionByName(written)))
         return written
 
+    def rewrite(self, table: Table, current_rows: DataFrame) -> None:
+        """Replace all that a table holds by rows that need no `merge`."""
+        self._save(table, current_rows, self._attempt + _MERGED)
+        self.cleared.append(table.name)
+
     def route(self, rows: DataFrame, table_name: Column, tables: list[Table]) -> None:
         """Write each row, in one pass, to the table that `table_name` gives: a Parquet table without a `merge`."""
         storage = self.ledger.storage
@@ -143,9 +157,10 @@ class Step:
                     storage.rename(part, f"{self.ledger.path}/{self.added[table.name]}")
 
     def _save(self, table: Table, rows: DataFrame, name: str) -> str:
-        folder = f"{table.name}/{name}"
-        write_files(table.conform(rows), f"{self.ledger.path}/{folder}", table.file_format)
-        return folder
+        self.added[table.name] = f"{table.name}/{name}"
+        path = f"{self.ledger.path}/{table.name}/{name}"
+        write_files(table.conform(rows), path, table.file_format)
+        return path
 
 
 # What an incremental job does with one delivery or micro-batch.

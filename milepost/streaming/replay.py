@@ -77,8 +77,12 @@ class Replay:
         self.play(append_to_files(rows, self.output_dir, file_format))
         return self.feed.spark.read.load(self.output_dir, format=file_format, schema=rows.schema)
 
-    def into_ledger(self, update: Update) -> Ledger:
-        """Play the rows through an update of a new ledger, and return the ledger."""
+    def through(self, start: Callable[[DataFrame, Ledger], StreamingQuery]) -> Ledger:
+        """Play the rows through a job that writes to a ledger, and return the ledger."""
         ledger = Ledger(self.feed.spark, self.output_dir)
-        self.play(apply_batches(self.feed.stream(), ledger, update))
+        self.play(start(self.feed.stream(), ledger))
         return ledger
+
+    def into_ledger(self, update: Update) -> Ledger:
+        """Play the rows through an update of a ledger, one step per micro-batch, and return the ledger."""
+        return self.through(lambda stream, ledger: apply_batches(stream, ledger, update))

@@ -49,13 +49,6 @@ def speed_fines(reports: DataFrame, limit_mph: int = SPEED_LIMIT_MPH) -> DataFra
     return speeding.speed_fines(reports.where(is_complete()), limit_mph).select("report_id", *speeding.FINE_FIELDS)
 
 
-def distinct_reports(reports: DataFrame, lateness_s: int | None = None) -> DataFrame:
-    """Each distinct report once. Resends are recognised forever, unless `lateness_s` bounds the state."""
-    if lateness_s is None:
-        return reports.where(is_complete()).select(*REPORT_FIELDS).dropDuplicates()
-    return _timed(reports, F.lit(True), lateness_s, 0).select(*REPORT_FIELDS, CLOCK).dropDuplicates().drop(CLOCK)
-
-
 def accident_alerts(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE, lateness_s: int = LATENESS_S) -> DataFrame:
     """The count rule's alerts, from two chained aggregations instead of state per vehicle.
 
@@ -84,7 +77,9 @@ def accident_windows(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE, lat
         _timed(reports, wanted, lateness_s, rule.window.length_s).select(*REPORT_FIELDS, CLOCK)
         for wanted in (is_stationary(), ~is_stationary())
     )
-    rows = standing.dropDuplicates().unionByName(others.select("vid", CLOCK), allowMissingColumns=True)
+    # Unlike `dropDuplicates`, an aggregation merges copies before the shuffle.
+    distinct = standing.groupBy(*standing.columns).count()
+    rows = distinct.unionByName(others.select("vid", CLOCK), allowMissingColumns=True)
     return accidents.window_rule_alerts(rows, rule)
 
 

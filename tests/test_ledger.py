@@ -48,6 +48,9 @@ def test_changes_are_compacted_without_changing_the_table(spark, tmp_path, monke
         ledger.apply(step_id, table(spark, [(step_id % 2, step_id)], SCHEMA), lambda step, new: step.write(TOTALS, new))
         assert len(ledger.folders(TOTALS)) <= 2
     assert rows(ledger.read(TOTALS)) == [(0, 6), (1, 9)]
+    ledger.compact(TOTALS)
+    assert rows(spark.read.parquet(*ledger.folders(TOTALS))) == [(0, 6), (1, 9)]
+    assert Ledger(spark, str(tmp_path)).step_ids == list(range(6))
 
 
 def test_a_writer_that_was_overtaken_is_refused(spark, tmp_path):

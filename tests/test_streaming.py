@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from milepost.jobs import incremental
 from milepost.schemas import TABLE_SCHEMAS
 from milepost.sources.ledger import Ledger
-from milepost.streaming import deliveries, report_files, traffic, words
+from milepost.streaming import deliveries, report_files, resends, traffic, words
 from milepost.streaming.feed import Feed
 from milepost.streaming.replay import PART, in_timely_parts
 from milepost.streaming.sinks import append_to_files, apply_batches, rows_dropped_as_late
@@ -102,11 +102,13 @@ def test_each_speed_fine_is_written_once(spark, tmp_path):
     assert rows(spark.read.csv(run.output), "_c0") == [("1",), ("4",)]
 
 
-def test_a_resend_is_suppressed_however_late(spark, tmp_path):
-    run = Run(spark, tmp_path, appending(traffic.distinct_reports))
+@pytest.mark.parametrize("lateness_s, old_corrections", [(None, [(0, 2)]), (100, [])])
+def test_a_resend_is_suppressed_however_late(spark, tmp_path, lateness_s, old_corrections):
+    run = Run(spark, tmp_path, on_ledger(resends.start_deduplication, lateness_s=lateness_s))
     run.send([report(0), report(0), report(10**7)])
-    run.send([report(0, delivery=2), report(0, lane=2)])
-    assert run.written("time_s", "lane") == [(0, 1), (0, 2), (10**7, 1)]
+    forget_last_commit(run.output)
+    run.send([report(0, delivery=2), report(0, lane=2), report(10**7), report(10**7, lane=2)])
+    assert run.stored(resends.DISTINCT_REPORTS, "time_s", "lane") == [(0, 1), *old_corrections, (10**7, 1), (10**7, 2)]
 
 
 @pytest.mark.parametrize("alerts", [traffic.accident_alerts, traffic.accident_windows])
