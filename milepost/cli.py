@@ -19,7 +19,7 @@ from milepost.schemas import TABLE_SCHEMAS
 from milepost.session import build_session
 from milepost.sources.files import write_files
 from milepost.sources.ledger import Ledger
-from milepost.streaming import deliveries, traffic
+from milepost.streaming import deliveries, stop_warnings, traffic
 from milepost.streaming.feed import Feed
 from milepost.streaming.report_files import current_findings, watch_report_files
 from milepost.streaming.resends import start_deduplication
@@ -42,7 +42,6 @@ _STREAMS = {
     "crossing-fines": traffic.crossing_fines,
     "slow-segments": traffic.slow_segments,
     "silent-vehicles": traffic.silent_vehicles,
-    "stop-warnings": traffic.stop_warnings,
 }
 _UPDATES = {
     "report-store": incremental.update_report_store,
@@ -53,6 +52,7 @@ _UPDATES = {
     "late-reports": deliveries.route_late_reports,
     "window-sums": deliveries.update_window_sums,
     "count-windows": deliveries.update_count_windows,
+    "stop-warnings": stop_warnings.update_stop_warnings,
 }
 
 
@@ -101,7 +101,7 @@ def _sort_exports(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Append fines, alerts or warnings to a folder while Parquet files of typed reports arrive in a feed."""
+    """Append fines or alerts to a folder while Parquet files of typed reports arrive in a feed."""
     rows = _STREAMS[args.job](_report_stream(spark, args.feed), lateness_s=args.lateness)
     query = append_to_files(rows, args.output, args.format, available_now=args.catch_up)
     query.awaitTermination()

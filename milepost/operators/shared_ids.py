@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import clamp, wide
+from milepost.functions.arithmetic import bucket, clamp, wide
 from milepost.functions.road import is_stationary, metres_per_second, progress_m
 from milepost.operators.accidents import accident_alerts
 from milepost.operators.quality import POSITION_TOLERANCE_M, impossible_movements
 from milepost.operators.zones import crossing_fines
-from milepost.plans.chains import chain_heads
+from milepost.plans.chains import with_chain_head
 from milepost.plans.joins import broadcast_if_small
 from milepost.rules import (
     ACCIDENT_RULE,
@@ -42,6 +42,9 @@ CLOCK_ERROR_S = 2
 
 _FIX = ("vid", *CARRIAGEWAY, "time_s", "x")
 
+# A tile of fixes spans this long, so it has at most 40 distinct times, with one fix per metre of road each.
+_TILE_S = 40 * REPORT_INTERVAL_S
+
 
 def split_shared_tracks(reports: DataFrame, min_jumps: int = MIN_JUMPS) -> DataFrame:
     """Every report with `is_shared` and a `track_id`, so that `(vid, track_id)` stands for one physical vehicle.
@@ -101,8 +104,10 @@ def _tracks(tangled: DataFrame) -> DataFrame:
         for error in range(-CLOCK_ERROR_S, CLOCK_ERROR_S + 1)
     ]
     links = exact.unionByName(_match(loose_starts, loose_ends, gaps_s, 2 * POSITION_TOLERANCE_M))
-    heads = chain_heads(fixes.select("node").join(links, "node", "left"))
-    return fixes.join(heads, "node").select(*_FIX, F.col("head").alias("track_id"))
+    # A vehicle keeps its phase within the reporting interval, so few links leave these tiles.
+    tile = {"period": bucket("time_s", _TILE_S), "phase": F.pmod("time_s", F.lit(REPORT_INTERVAL_S))}
+    linked = fixes.select(*_FIX, "node").join(links, "node", "left").withColumns(tile)
+    return with_chain_head(linked, ["vid", *CARRIAGEWAY, *tile]).select(*_FIX, F.col("head").alias("track_id"))
 
 
 def _match(later: DataFrame, earlier: DataFrame, gaps_s: Sequence[int], tolerance_m: int) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Matching points in time and space with the rectangular areas that hold them, in linear time.
+"""Matching points in time and space with the rectangular areas that hold them, without comparing all pairs.
 
 Points have `time_s` and `x`. Areas have `t_from`, `t_to`, `x_from` and `x_to`, all ends included. Both are laid
 on a grid of tiles. In a tile with few areas each point is simply compared with each of them. In a crowded tile
-that would be quadratic, so there the points are sorted and swept once, which gives the same answer.
+that would be quadratic, so each function has another way there that gives the same answer.
 """
 
 from collections.abc import Sequence
@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import bucket, buckets_between
 from milepost.plans.groups import top_per_key
-from milepost.plans.joins import broadcast_if_small
+from milepost.plans.joins import broadcast_if_small, salted_join
 from milepost.sources.workspace import materialize
 
 # Up to this many areas in a tile, comparing a point with all of them is cheaper than sorting it.
 MAX_AREAS_COMPARED = 256
 
+# Where the pairs are the result, a good part of the comparisons is needed anyway, so they pay off for longer.
+MAX_AREAS_PAIRED = 4096
+
 # A sweep adds up whole strips of this many seconds, and single seconds only at the ends of an area.
 _STRIP_S = 16
 _WHOLE_STRIP = -1
 
+_IS_INSIDE = "time_s BETWEEN t_from AND t_to AND x BETWEEN x_from AND x_to"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -39,7 +44,7 @@ class Grid:
     def place(self, points: DataFrame) -> DataFrame:
         return points.withColumns({"tile_t": bucket("time_s", self.tile_s), "tile_x": bucket("x", self.tile_m)})
 
-    def cover(self, areas: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    def cover(self, areas: DataFrame, crowded_above: int) -> tuple[DataFrame, DataFrame | None]:
         """A row per area and tile that it touches: those in sparse tiles, and those in crowded tiles if any."""
         tile_start = F.col("tile_t") * self.tile_s
         pieces = (
@@ -48,7 +53,7 @@ class Grid:
             .withColumn("t_from", F.greatest("t_from", tile_start))
             .withColumn("t_to", F.least("t_to", tile_start + (self.tile_s - 1)))
         )
-        crowded = pieces.groupBy(*self.tile).count().where(F.col("count") > MAX_AREAS_COMPARED).select(*self.tile)
+        crowded = pieces.groupBy(*self.tile).count().where(F.col("count") > crowded_above).select(*self.tile)
         if crowded.isEmpty():
             return pieces, None
         crowded = broadcast_if_small(materialize(crowded))
@@ -56,20 +61,36 @@ class Grid:
 
     def compare(self, points: DataFrame, pieces: DataFrame) -> DataFrame:
         """Every placed point joined with every piece of an area that holds it."""
-        inside = F.expr("time_s BETWEEN t_from AND t_to AND x BETWEEN x_from AND x_to")
-        return points.join(broadcast_if_small(pieces), self.tile).where(inside)
+        return points.join(broadcast_if_small(pieces), self.tile).where(_IS_INSIDE)
 
     def near(self, points: DataFrame, pieces: DataFrame) -> DataFrame:
         """The placed points that share a tile with a piece."""
         return points.join(broadcast_if_small(pieces.select(*self.tile).distinct()), self.tile, "left_semi")
 
 
+def pairs_inside(points: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
+    """Every point joined with every area that holds it, for results that consist of these pairs.
+
+    In crowded tiles only distinct shapes and spots are compared, and the pairs are formed by salted joins.
+    """
+    points = grid.place(points)
+    sparse, crowded = grid.cover(areas, MAX_AREAS_PAIRED)
+    pairs = grid.compare(points, sparse)
+    if crowded is None:
+        return pairs
+    shape, spot = [*grid.tile, "t_from", "t_to", "x_from", "x_to"], [*grid.tile, "time_s", "x"]
+    crowded, near = materialize(crowded), materialize(grid.near(points, crowded))
+    hits = salted_join(crowded.select(*shape).distinct(), near.select(*spot).distinct(), grid.tile).where(_IS_INSIDE)
+    areas_by_spot = salted_join(crowded, materialize(hits), shape)
+    return pairs.unionByName(salted_join(materialize(areas_by_spot), near, spot))
+
+
 def sum_inside(
     points: DataFrame, areas: DataFrame, grid: Grid, area_id: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """The sums of the points' integer `values` for each area. An area without points may have no row."""
     points = grid.place(points)
-    sparse, crowded = grid.cover(areas)
+    sparse, crowded = grid.cover(areas, MAX_AREAS_COMPARED)
     terms = grid.compare(points, sparse).select(*area_id, *values)
     if crowded is not None:
         swept = _sweep_sums(grid.near(points, crowded), crowded, grid, values)
@@ -112,7 +133,7 @@ def nearest_end(points: DataFrame, areas: DataFrame, grid: Grid, owner: str) ->
     without such an area are left out.
     """
     placed = grid.place(points)
-    sparse, crowded = grid.cover(areas)
+    sparse, crowded = grid.cover(areas, MAX_AREAS_COMPARED)
     matches = grid.compare(placed, sparse)
     columns = [*points.columns, "x_to", "area_owner"]
     if crowded is not None:

@@ -1,21 +1,52 @@
-"""Following linked lists to their heads by pointer jumping."""
+"""Following linked lists to their heads.
 
+Chains are first contracted inside tiles, in memory. The few pieces that remain are joined up by pointer jumping.
+"""
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from milepost.sources.workspace import materialize
 
 _JUMPS_PER_PASS = 3
 
+# The tile function travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def chain_heads(links: DataFrame) -> DataFrame:
-    """`(node, head)` from `(node, parent)`, where a head has a null parent and no chain is a cycle.
 
-    Every pass multiplies the distance covered by four, so a chain of a thousand nodes takes five passes.
+def with_chain_head(links: DataFrame, tile: Sequence[str]) -> DataFrame:
+    """Add `head` to rows with a unique `node` and its `parent`, which is null at a head. No chain may be a cycle.
+
+    Any `tile` columns give the right answer. Good ones bound the rows of a tile and keep most links inside one.
     """
-    pointers = materialize(
-        links.select("node", F.coalesce("parent", "node").alias("head"), F.col("parent").isNull().alias("arrived"))
+    pieces = materialize(links.groupBy(*tile).applyInArrow(_with_piece, f"{links.schema.toDDL()}, piece bigint"))
+    piece_links = (
+        pieces.where("node = piece")
+        .select("node", "parent")
+        .join(pieces.selectExpr("node AS parent", "piece"), "parent", "left")
+        .selectExpr("node", "piece AS parent")
     )
+    return pieces.join(_heads(piece_links).toDF("piece", "head"), "piece").select(*links.columns, "head")
+
+
+def _with_piece(links: pa.Table) -> pa.Table:
+    """Add `piece`, the farthest ancestor that each node reaches without leaving the tile."""
+    parent = pc.index_in(links["parent"], links["node"]).fill_null(-1).to_numpy()
+    top = np.where(parent < 0, np.arange(len(parent)), parent)
+    while (top[top] != top).any():
+        top = top[top]
+    return links.append_column("piece", links["node"].take(top))
+
+
+def _heads(links: DataFrame) -> DataFrame:
+    """`(node, head)`. Every pass multiplies the distance covered by four, so a thousand links take five passes."""
+    pointers = materialize(links.selectExpr("node", "coalesce(parent, node) AS head", "parent IS NULL AS arrived"))
     while pointers.where("NOT arrived").count():
         onward = pointers.toDF("head", "next_head", "arrived").hint("shuffle_hash")
         for _ in range(_JUMPS_PER_PASS):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from milepost.session import shuffle_partitions
+from milepost.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -41,18 +42,33 @@ def _is_small(rows: DataFrame) -> bool:
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).collect()[0][0] <= MAX_BROADCAST_BYTES
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, rows_per_salt: int = 200) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, rows_per_salt: int = 1000) -> DataFrame:
     """An inner join for keys that may be frequent on both sides, where the output rather than the input is skewed.
 
-    The left rows of a frequent key are dealt into shares of about `rows_per_salt`, and its right rows are copied
-    to each share. Other keys are not copied.
+    On each side the rows of a frequent key are dealt into shares of about `rows_per_salt`, and every share of one
+    side meets every share of the other in a group of its own. Other keys are not copied. Both sides are read
+    twice, and the rows of each should be distinct.
     """
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false AS is_left"))
     frequent = (
-        left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("n_salts")).where(F.col("n_salts") > 1)
+        sides.groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if("is_left") / rows_per_salt).alias("left_shares"),
+            F.ceil(F.count_if(~F.col("is_left")) / rows_per_salt).alias("right_shares"),
+        )
+        .where("left_shares > 1 OR right_shares > 1")
     )
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    dealt = left.join(frequent, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(*left.columns), n_salts))
-    copied = right.join(frequent, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    frequent = broadcast_if_small(materialize(frequent))
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_shares, other_shares = (F.greatest(f"{side}_shares", F.lit(1)) for side in (own, other))
+        return rows.join(frequent, list(keys), "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_shares).alias(f"{own}_salt"),
+            F.explode(F.sequence(F.lit(0), other_shares - 1)).alias(f"{other}_salt"),
+        )
+
+    group = [*keys, "left_salt", "right_salt"]
     # A fixed number of partitions keeps small inputs with a large output from being coalesced into one task.
-    dealt = dealt.drop("n_salts").repartition(shuffle_partitions(left.sparkSession), *keys, "salt")
-    return dealt.join(copied.drop("n_salts").hint("merge"), [*keys, "salt"]).drop("salt")
+    dealt = deal(left, "left", "right").repartition(shuffle_partitions(left.sparkSession), *group)
+    return dealt.join(deal(right, "right", "left").hint("merge"), group).drop("left_salt", "right_salt")

@@ -11,7 +11,7 @@ from milepost.jobs import incremental
 from milepost.queries.terms import REPORTS, WINDOWED_REPORTS
 from milepost.sources.files import as_file_line
 from milepost.sources.tables import read_table, read_text_table
-from milepost.streaming import deliveries, report_files, resends, traffic
+from milepost.streaming import deliveries, report_files, resends, stop_warnings, traffic
 from milepost.streaming.replay import PART, Replay, in_parts, in_timely_parts
 
 
@@ -98,7 +98,7 @@ QUALIFY lane != 4
 
 def stream_stop_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings for fast vehicles about vehicles that stand up to a mile ahead."""
-    return _in_time(spark, data_dir).into_files(traffic.stop_warnings)
+    return _in_time(spark, data_dir).into_ledger(stop_warnings.update_stop_warnings).read(stop_warnings.STOP_WARNINGS)
 
 
 STOP_WARNINGS_SQL = f"""

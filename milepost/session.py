@@ -17,8 +17,12 @@ def build_session(app_name: str, master: str | None = None, settings: Mapping[st
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
-            # Recording a Python call site for every column expression triples the time to build a plan.
+            # Recording a Python call site for every column expression, and describing the whole plan after every
+            # stage, take much of the time of a short job.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            # Enough to keep the generated code of one delivery or micro-batch for the next.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

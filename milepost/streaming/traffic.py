@@ -1,4 +1,4 @@
-"""Fines, alerts and warnings on a stream of reports, in append mode on Spark's stateful operators.
+"""Fines and alerts on a stream of reports, in append mode on Spark's stateful operators.
 
 The streams may hold incomplete reports, which are ignored. A report counts if it is at most `lateness_s` behind
 the latest one of earlier batches; a result is emitted once no report that counts can change it any more.
@@ -7,17 +7,15 @@ the latest one of earlier batches; a result is emitted once no report that count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import bucket, buckets_between, span, wide
+from milepost.functions.arithmetic import span
 from milepost.functions.event_time import CLOCK, time_window, window_start
-from milepost.functions.road import is_complete, is_in_zone, is_speeding, is_stationary, progress_m
+from milepost.functions.road import is_complete, is_in_zone, is_stationary
 from milepost.operators import accidents, segments, speeding, zones
 from milepost.rules import (
     ACCIDENT_RULE,
     CONTROL_ZONE,
     EXIT_LANE,
     MAX_SILENCE_S,
-    METRES_PER_MILE,
-    REPORT_INTERVAL_S,
     SPEED_LIMIT_MPH,
     TRAFFIC_WINDOW,
     AccidentRule,
@@ -30,9 +28,6 @@ from milepost.streaming.feed import with_watermark
 # Nearly all late reports are less than this far behind.
 LATENESS_S = 1200
 
-# Vehicles faster than this are warned of standing ones.
-WARNED_ABOVE_MPH = 60
-
 
 def report_time() -> Column:
     """The event time of a complete report, and null for any other row."""
@@ -113,51 +108,3 @@ def silent_vehicles(reports: DataFrame, silence_s: int = MAX_SILENCE_S, lateness
         .where(F.col("last.lane") != EXIT_LANE)
         .select("vid", *(f"last.{name}" for name in ("time_s", "spd", *PLACE)))
     )
-
-
-def stop_warnings(
-    reports: DataFrame,
-    above_mph: int = WARNED_ABOVE_MPH,
-    reach_m: int = METRES_PER_MILE,
-    lateness_s: int = LATENESS_S,
-    n_salts: int = 4,
-) -> DataFrame:
-    """A warning for each fast report and each current stationary report of another vehicle within `reach_m` ahead.
-
-    The two streams are joined on tiles of time and road about the size of a warning, so comparisons stay in
-    proportion to warnings and a busy highway spreads over all tasks. `n_salts` splits every tile further.
-    """
-    valid_s = REPORT_INTERVAL_S - 1
-    tile_s, tile_m = 2 * REPORT_INTERVAL_S, 2 * (reach_m + 1)
-    own = ["report_id", "vid", CLOCK, progress_m().alias("x"), *CARRIAGEWAY]
-    fast = _timed(reports, is_speeding(above_mph), lateness_s, 0).select(
-        *own,
-        "time_s",
-        bucket("time_s", tile_s).alias("tile_t"),
-        bucket(progress_m(), tile_m).alias("tile_x"),
-        F.pmod(F.hash("report_id"), F.lit(n_salts)).alias("salt"),
-    )
-    stopped = (
-        _timed(reports, is_stationary(), lateness_s, 0)
-        .select(*own, F.explode(buckets_between("time_s", wide("time_s") + valid_s, tile_s)).alias("tile_t"))
-        .withColumn("tile_x", F.explode(buckets_between(F.col("x") - reach_m, "x", tile_m)))
-        .withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
-    )
-    conditions = [
-        *(f"fast.{key} = stopped.{key}" for key in (*CARRIAGEWAY, "tile_t", "tile_x", "salt")),
-        f"fast.{CLOCK} >= stopped.{CLOCK} AND fast.{CLOCK} <= stopped.{CLOCK} + INTERVAL {valid_s} SECONDS",
-        f"stopped.x >= fast.x AND stopped.x <= fast.x + {reach_m}",
-        "fast.vid != stopped.vid",
-    ]
-    return (
-        fast.alias("fast")
-        .join(stopped.alias("stopped"), F.expr(" AND ".join(conditions)))
-        .selectExpr(
-            "fast.report_id",
-            "stopped.report_id AS stopped_report_id",
-            "fast.vid",
-            "stopped.vid AS stopped_vid",
-            "time_s",
-            "CAST(stopped.x - fast.x AS INT) AS distance_m",
-        )
-    )

@@ -36,7 +36,7 @@ ODD_LINES = (
     "1,2,95,4,5,6,7,8\n",
     "1,2,95,4,5,6,7,8\r",
     "1,2,95,4,5,6,7,8,\n1,2,96,4,5,6,7,8",
-    "﻿1,2,95,4,5,6,7,8",
+    "\N{BYTE ORDER MARK}1,2,95,4,5,6,7,8",
     "+1,-2,-0,04,+05,6,7,00000000000000000000008",
     "1,2, 95,4,5,6,7,8",
     "1,2,95.0,4,5,6,7,8",
@@ -57,7 +57,7 @@ ODD_LINES = (
     ",".join(EXPORT_HEADER),
 )
 
-_TEXTS = (None, "", "--", "It's 3.5", "a b a", "İSTANBUL Kelvin", "Größe café_au-lait", "été 事故 ٣ ½ 🚗")
+_TEXTS = (None, "", "--", "It's 3.5", "a b a", "İSTANBUL \N{KELVIN SIGN}", "Größe café_au-lait", "été 事故 ٣ ½ 🚗")
 
 _ARROW_TYPES = {
     "int": pa.int32(),

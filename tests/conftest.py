@@ -15,7 +15,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # The inputs are tiny, so the JVM's optimising compiler would never earn its time back.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from milepost.plans import areas, joins, timeline
-from milepost.plans.chains import chain_heads
+from milepost.plans.chains import with_chain_head
 from milepost.plans.components import with_component
 from milepost.plans.groups import distribution
 from milepost.plans.prefix import RANGE_NO, with_earlier_max, with_range_no, with_row_number
@@ -118,10 +118,12 @@ def test_components_do_not_depend_on_the_tiles(spark):
     assert rows(labelled, "key", "node", "component") == expected
 
 
-def test_chains_of_any_length_find_their_heads(spark):
-    heads = {node: node if node < 2 else 2 if node < 7 else 7 for node in range(300)}
-    links = [(node, None if head == node else node - 1) for node, head in heads.items()]
-    assert dict(rows(chain_heads(table(spark, links, "node bigint, parent bigint")))) == heads
+@pytest.mark.parametrize("nodes_per_tile", [1, 7, 1000])
+def test_chains_of_any_length_find_their_heads(spark, nodes_per_tile):
+    heads = {node: node if node < 2 else 2 if node < 7 else 7 for node in range(200)}
+    links = [(node, None if head == node else node - 1, node // nodes_per_tile % 5) for node, head in heads.items()]
+    followed = with_chain_head(table(spark, links, "node bigint, parent bigint, tile int"), ["tile"])
+    assert dict(rows(followed, "node", "head")) == heads
 
 
 class TestAreas:
@@ -132,6 +134,7 @@ class TestAreas:
     @pytest.fixture(autouse=True, params=[0, 12, 10_000])
     def crowding_limit(self, request, monkeypatch):
         monkeypatch.setattr(areas, "MAX_AREAS_COMPARED", request.param)
+        monkeypatch.setattr(areas, "MAX_AREAS_PAIRED", request.param)
 
     @pytest.fixture
     def scene(self, spark):
@@ -150,6 +153,11 @@ class TestAreas:
             inside,
         )
 
+    def test_pairs(self, scene):
+        points, boxes, inside = scene
+        pairs = areas.pairs_inside(points, boxes, self.grid)
+        assert rows(pairs, "id", "area") == [(point[0], box[0]) for point, box in inside]
+
     def test_sums(self, scene):
         points, boxes, inside = scene
         expected = Counter()

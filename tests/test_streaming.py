@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from milepost.jobs import incremental
 from milepost.schemas import TABLE_SCHEMAS
 from milepost.sources.ledger import Ledger
-from milepost.streaming import deliveries, report_files, resends, traffic, words
+from milepost.streaming import deliveries, report_files, resends, stop_warnings, traffic, words
 from milepost.streaming.feed import Feed
 from milepost.streaming.replay import PART, in_timely_parts
 from milepost.streaming.sinks import append_to_files, apply_batches, rows_dropped_as_late
@@ -155,13 +155,14 @@ def test_only_vehicles_that_are_overdue_and_have_not_left_are_silent(spark, tmp_
     assert run.written("vid", "time_s") == [(1, 79), (5, 0)]
 
 
-def test_either_side_of_a_warning_may_arrive_first_and_old_state_is_evicted(spark, tmp_path):
-    run = Run(spark, tmp_path, appending(traffic.stop_warnings, lateness_s=100))
+def test_either_side_of_a_warning_may_arrive_first_until_the_other_expires(spark, tmp_path):
+    run = Run(spark, tmp_path, updating(partial(stop_warnings.update_stop_warnings, lateness_s=100)))
     run.send([report(50, 1, pos=5000), report(79, 2, 61, pos=20_000)])
-    run.send([report(79, 3, 61, 3391), report(80, 4, 61, 4000), report(60, 5, 60, 4000), report(70, 6, pos=20_000)])
-    assert run.written("vid", "stopped_vid", "distance_m") == [(2, 6, 0), (3, 1, 1609)]
-    query = run.send([report(5000, 7, 30)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 0
+    run.send([report(80, 4, 61, 4000), report(60, 5, 60, 4000), report(70, 6, pos=20_000), report(179, 7, 70)])
+    forget_last_commit(run.output)
+    run.send([report(79, 3, 61, 3391), report(180, 7, 70)])
+    run.send([report(79, 8, 61, 3391)])
+    assert run.stored(stop_warnings.STOP_WARNINGS, "vid", "stopped_vid", "distance_m") == [(2, 6, 0), (3, 1, 1609)]
 
 
 def test_a_late_report_never_replaces_a_newer_position(spark, tmp_path):
