@@ -57,6 +57,7 @@ _UPDATES = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     try:
         args.run(SparkSession.getActiveSession() or build_session(f"milepost {args.command}"), args)

@@ -1,7 +1,7 @@
 """Stored tables that are brought up to date from new reports alone, however late those are.
 
 Every `update_*` function is an `Update` of a ledger: run it per delivery with `apply_deliveries`, or per
-micro-batch with `milepost.streaming.sinks.apply_batches`. Incomplete reports never reach a table.
+micro-batch with `milepost.streaming.sinks.apply_batches`. Incomplete reports play no part in the results.
 """
 
 from collections.abc import Callable, Sequence

@@ -97,6 +97,7 @@ def archive_by_event_hour(reports: DataFrame, archive_dir: str) -> None:
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The reports that `archive_by_event_hour` has stored."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{archive_dir}/reports")
 
 

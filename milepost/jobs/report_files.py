@@ -48,6 +48,7 @@ class Output:
     file_format: str = "csv"
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The output as it was written to `output_dir`."""
         return spark.read.load(f"{output_dir}/{self.name}", format=self.file_format, schema=self.schema)
 
 

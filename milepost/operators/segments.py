@@ -41,6 +41,7 @@ def minute_cells(reports: DataFrame, *extra: Column) -> DataFrame:
 
 
 def mean_spd() -> Column:
+    """The mean speed of a row with `spd_sum` and `n_reports`."""
     return F.col("spd_sum") / F.col("n_reports")
 
 

@@ -39,9 +39,11 @@ class Grid:
 
     @property
     def tile(self) -> list[str]:
+        """The columns that name a tile."""
         return [*self.keys, "tile_t", "tile_x"]
 
     def place(self, points: DataFrame) -> DataFrame:
+        """The points with the tile that each lies in."""
         return points.withColumns({"tile_t": bucket("time_s", self.tile_s), "tile_x": bucket("x", self.tile_m)})
 
     def cover(self, areas: DataFrame, crowded_above: int) -> tuple[DataFrame, DataFrame | None]:

@@ -44,7 +44,9 @@ class Table:
     file_format: str = "parquet"
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
+        """The rows with exactly the table's columns and types."""
+        schema = StructType.fromDDL(self.schema)
+        return rows.select(*schema.names).to(schema)
 
 
 class Ledger:
@@ -57,6 +59,7 @@ class Ledger:
         self.step_ids: list[int] = []
         self.notes: dict[str, Any] = {}
         self._n_steps = 0
+        self._source: str | None = None
         self._folders: dict[str, list[str]] = {}
         for name in self.storage.names(f"{path}/_steps"):
             self._follow(json.loads(self.storage.read_text(f"{path}/_steps/{name}")))
@@ -74,6 +77,7 @@ class Ledger:
         return self.entries(table) if self._is_merged(table) else table.merge(self.entries(table))
 
     def scan(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
         if not folders:
             return no_rows(self.spark, table.schema)
         return self.spark.read.load(folders, format=table.file_format, schema=table.schema)
@@ -83,12 +87,18 @@ class Ledger:
         """Run a step, which takes effect if the block ends without an error. Its id, if any, joins `step_ids`."""
         step = Step(self, step_id, self._n_steps)
         yield step
-        record = {"id": step.id, "notes": step.notes, "added": step.added, "cleared": step.cleared}
+        record = dict(id=step.id, source=self._source, notes=step.notes, added=step.added, cleared=step.cleared)
         self.storage.publish_text(f"{self.path}/_steps/{step.number:010d}.json", json.dumps(record))
         self._follow(record)
 
-    def apply(self, step_id: int, rows: DataFrame, update: "Update") -> bool:
-        """Run `update` on the rows as a step, unless a step with this id is already complete. Says whether it ran."""
+    def apply(self, step_id: int, rows: DataFrame, update: "Update", source: str = "deliveries") -> bool:
+        """Run `update` on the rows as a step, unless a step with this id is already complete. Says whether it ran.
+
+        All ids must come from the same `source`, or new rows could be mistaken for a step that is done.
+        """
+        if self._source not in (None, source):
+            raise ValueError(f"the steps of {self.path} come from {self._source}, not from {source}")
+        self._source = source
         if step_id in self.step_ids:
             return False
         with self.step(step_id) as step:
@@ -108,7 +118,7 @@ class Ledger:
         self._n_steps += 1
         if record["id"] is not None:
             self.step_ids.append(record["id"])
-        self.notes = record["notes"]
+        self._source, self.notes = record["source"], record["notes"]
         for name in record["cleared"]:
             self._folders[name] = []
         for name, folder in record["added"].items():

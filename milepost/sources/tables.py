@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.road import is_complete
 from milepost.schemas import TABLE_SCHEMAS
+from milepost.sources.storage import Storage
+
+# Parquet row groups are rarely smaller than this, and a scan cannot split one.
+_SMALL_ROW_GROUP_BYTES = 16 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,10 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows take long to parse. If it has fewer splits than there are cores, it is spread out."""
+    """Read a table whose rows take long to parse. One with too few row groups for all cores is spread over them."""
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    is_small = Storage(spark, data_dir).size(f"{data_dir}/{name}.parquet") < cores * _SMALL_ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def complete_reports(spark: SparkSession, data_dir: str) -> DataFrame:

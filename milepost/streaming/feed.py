@@ -25,6 +25,7 @@ class Feed:
         self._storage = Storage(spark, path)
 
     def create(self) -> "Feed":
+        """Make the folder, so that a stream can start before the first part arrives."""
         self._storage.make_folder(self.path)
         return self
 

@@ -58,4 +58,6 @@ def update_findings(step: Step, lines: DataFrame, rules: Enforcement = ENFORCEME
 def current_findings(spark: SparkSession, output_dir: str) -> DataFrame:
     """The findings that stand after the last complete micro-batch."""
     ledger = Ledger(spark, output_dir)
+    if not ledger.storage.exists(output_dir):
+        raise FileNotFoundError(f"no analysis has written to {output_dir}")
     return combine_findings(ledger.read(SPEED_FINES), ledger.read(ZONE_FINES), ledger.read(ACCIDENT_ALERTS))

@@ -41,7 +41,9 @@ def apply_batches(
     """Run `update` on each micro-batch as one step of the ledger."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not ledger.apply(batch_id, batch, update):
+        # A query keeps its id for as long as it keeps its checkpoint, and with that the meaning of its batch ids.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not ledger.apply(batch_id, batch, update, source=f"stream {query_id}"):
             # The ledger has this batch, but stateful operators upstream only commit theirs when it is computed.
             batch.write.format("noop").mode("append").save()
 

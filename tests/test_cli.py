@@ -9,6 +9,7 @@ import pytest
 import milepost
 from milepost.cli import main
 from milepost.sources.ledger import Ledger
+from milepost.streaming.resends import DISTINCT_REPORTS
 from milepost.streaming.words import published_totals
 from tests.support import report, report_table, rows, write_lines
 
@@ -55,6 +56,7 @@ def test_wrong_arguments_end_the_process_with_a_usage_message():
 
 
 def test_watch_and_then_save_the_findings(spark, feed, tmp_path):
+    assert run("findings", tmp_path / "out") == 1
     assert run("watch", feed, tmp_path / "out", "--speed-limit", 80, "--catch-up") == 0
     assert run("findings", tmp_path / "out", "--save", tmp_path / "saved") == 0
     assert rows(spark.read.parquet(str(tmp_path / "saved"))) == [("speed", 7, 30, 30)]
@@ -74,6 +76,9 @@ def test_jobs_on_typed_reports(spark, tmp_path, capsys):
     assert rows(spark.read.parquet(str(tmp_path / "fines")), "spd") == [(95,)]
     assert run("maintain", "stops", reports, tmp_path / "stops") == 0
     assert "applied deliveries: [1, 2]" in capsys.readouterr().out
+    assert run("maintain", "stops", reports, tmp_path / "stops", "--follow", "--catch-up") == 1
+    assert run("deduplicate", reports, tmp_path / "clean", "--catch-up") == 0
+    assert Ledger(spark, str(tmp_path / "clean")).read(DISTINCT_REPORTS).count() == 2
 
 
 def test_a_ready_made_query_is_shown(data_root, capsys):

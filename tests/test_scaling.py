@@ -1,11 +1,16 @@
 """The properties of the physical plans that large inputs depend on, and the paths that only large inputs take."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators import parsing
+from milepost.operators.quality import out_of_order_reports
+from milepost.operators.tracks import linked_tracks
+from milepost.operators.windows import stationary_count_windows, window_speed_sums
+from milepost.operators.words import running_word_counts
 from milepost.plans import areas, joins
 from milepost.queries import accidents, ingest, quality, segments, speeding, tracks, zones
 from milepost.sources import workspace
@@ -70,6 +75,24 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, sample_dir):
     assert (text.count("RLIKE"), text.count("split(")) == (1, 1)
 
 
+@pytest.mark.parametrize(
+    "operator", [stationary_count_windows, out_of_order_reports, linked_tracks, window_speed_sums, running_word_counts]
+)
+def test_no_task_gets_the_whole_of_a_hot_key(large_spark, operator):
+    large_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    large_spark.conf.set("spark.sql.shuffle.partitions", "16")
+    a_third_hot = large_spark.range(300_000, numPartitions=8).selectExpr(
+        "id AS report_id",
+        "int(id + id % 7 * 5) AS time_s",
+        "if(id % 3 = 0, 0, id div 50) AS vid",
+        *(f"0 AS {name}" for name in ("spd", "xway", "lane", "dir", "seg", "pos")),
+        "id AS line_id",
+        "string(vid) AS line",
+    )
+    per_task = operator(a_third_hot).withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
+    assert per_task.value_counts(normalize=True).max() < 0.2
+
+
 def test_a_side_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     lines = table(spark, [("a",)], "name string")
@@ -114,3 +137,9 @@ def test_work_folders_lie_in_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or workspace.shared_folder(spark)
     assert workspace.work_folder(spark, "a").startswith(shared)
     assert workspace.work_folder(spark, "a") != workspace.work_folder(spark, "a")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(cluster)

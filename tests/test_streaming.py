@@ -1,12 +1,14 @@
 """Streams that are stopped and restarted between parts, with late rows, and with a batch that is lost and redone."""
 
 import random
+import shutil
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from milepost.jobs import incremental
@@ -172,6 +174,14 @@ def test_a_late_report_never_replaces_a_newer_position(spark, tmp_path):
     assert run.stored(incremental.POSITIONS, "vid", "pos") == [(1, 10), (2, 20)]
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, tmp_path):
+    run = Run(spark, tmp_path, updating(incremental.update_positions))
+    run.send([report(0)])
+    run.output = shutil.copytree(run.output, str(tmp_path / "restored"), ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(StreamingQueryException, match="come from stream [0-9a-f]{8}"):
+        run.send([report(30)])
+
+
 def test_the_watermark_follows_deliveries_and_not_batches(spark, tmp_path):
     run = Run(spark, tmp_path, updating(deliveries.route_late_reports))
     run.send([report(100), report(900, spd=None)])
