@@ -130,13 +130,15 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
 
 def _count_words(spark: SparkSession, args: Namespace) -> None:
     """Count the words of text files or of lines given on the command line."""
-    count_words(spark, args.input or args.lines, args.output, args.format)
+    counts = count_words(spark, args.input or args.lines, args.output, args.format)
+    if args.show:
+        counts.orderBy(counts.occurrences.desc(), "word").show()
 
 
 def _stream_words(spark: SparkSession, args: Namespace) -> None:
     """Keep running word totals over a folder of text files or socket://host:port."""
-    lines = open_line_source(spark, args.source)
-    start_word_count(lines, Ledger(spark, args.output), available_now=args.catch_up).awaitTermination()
+    lines, ledger = open_line_source(spark, args.source), Ledger(spark, args.output)
+    start_word_count(lines, ledger, available_now=args.catch_up, show=args.show).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -160,7 +162,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    rules, catch_up, single_file, file_format, save = (ArgumentParser(add_help=False) for _ in range(5))
+    rules, catch_up, single_file, file_format, save, show = (ArgumentParser(add_help=False) for _ in range(6))
     zone_ends = (CONTROL_ZONE.first_seg, CONTROL_ZONE.last_seg)
     rules.add_argument("--speed-limit", type=int, default=SPEED_LIMIT_MPH, metavar="MPH")
     rules.add_argument("--zone", type=int, nargs=2, default=zone_ends, metavar=("FIRST_SEG", "LAST_SEG"))
@@ -169,6 +171,7 @@ def _parser() -> ArgumentParser:
     single_file.add_argument("--single-file", action="store_true", help="write plain files instead of folders")
     file_format.add_argument("--format", choices=COUNT_FORMATS, default="parquet")
     save.add_argument("--save", metavar="PATH", help="write the whole result instead of showing its first rows")
+    show.add_argument("--show", action="store_true", help="also print the highest counts")
 
     parser = ArgumentParser(prog="milepost")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -193,9 +196,10 @@ def _parser() -> ArgumentParser:
     deduplicate.add_argument("--lateness", type=int, help="seconds after which a report is forgotten; default: never")
     maintain = command("maintain", _maintain, catch_up, job=_UPDATES, reports=None, ledger=None)
     maintain.add_argument("--follow", action="store_true", help="read the reports as a feed, a step per micro-batch")
-    text = command("count-words", _count_words, file_format, output=None).add_mutually_exclusive_group(required=True)
+    count = command("count-words", _count_words, file_format, show, output=None)
+    text = count.add_mutually_exclusive_group(required=True)
     text.add_argument("--input", metavar="PATH")
     text.add_argument("--lines", nargs="+", metavar="LINE")
-    command("stream-words", _stream_words, catch_up, source=None, output=None)
+    command("stream-words", _stream_words, catch_up, show, source=None, output=None)
     command("query", _query, save, file_format, name=sorted(ready_made_queries()), data_dir=None)
     return parser

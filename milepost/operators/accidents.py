@@ -118,7 +118,7 @@ def accident_windows(
     return (
         proposed.withColumn("slide", F.explode(slides))
         .withColumn("word", F.shiftright("slide", 6))
-        .join(moved, ["vid", "word"], "left")
+        .join(moved.hint("merge"), ["vid", "word"], "left")
         .groupBy(*WINDOW_ALERT_FIELDS)
         .agg(F.expr("count_if(bit_get(moved, CAST(slide & 63 AS int)) = 1)").alias("n_spoilt"))
         .where("n_spoilt = 0")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.arithmetic import span, wide
 from milepost.functions.road import is_moving, is_speeding, progress_m
 from milepost.operators.stops import STOP_FIELDS
-from milepost.plans.areas import Grid, nearest_end, sum_inside
+from milepost.plans.areas import AREA_FIELDS, Grid, nearest_end, sum_inside
 from milepost.plans.joins import prefilter
 from milepost.plans.prefix import with_earlier_max
 from milepost.plans.timeline import BLOCK, time_block
@@ -22,26 +22,26 @@ LEAD_UP_S = 300
 _TILE_S = 300
 
 
-def _road_behind(accidents: DataFrame, reach_m: int) -> DataFrame:
-    return accidents.withColumns({"x_from": progress_m() - reach_m, "x_to": progress_m()})
+def as_points(reports: DataFrame, *keep: Column | str) -> DataFrame:
+    """Reports as the points of `milepost.plans.areas`, on an axis that runs in their direction of travel."""
+    return reports.select(*keep, *CARRIAGEWAY, "time_s", progress_m().alias("x"), F.col("vid").alias("owner"))
+
+
+def with_road_behind(standing: DataFrame, reach_m: int) -> DataFrame:
+    """Add the owner and the extent in space of the area that reaches `reach_m` back from a standing vehicle."""
+    return standing.withColumns({"x_from": progress_m() - reach_m, "x_to": progress_m(), "area_owner": F.col("vid")})
 
 
 def accident_warnings(
     accidents: DataFrame, reports: DataFrame, reach_m: int = WARNING_REACH_M, rule: AccidentRule = ACCIDENT_RULE
 ) -> DataFrame:
     """A warning for each moving report with another vehicle's detected accident ahead, naming the nearest one."""
-    areas = _road_behind(accidents, reach_m).select(
-        *CARRIAGEWAY,
-        (wide("time1") + rule.span_s).alias("t_from"),
-        F.col("time2").alias("t_to"),
-        "x_from",
-        "x_to",
-        F.col("vid").alias("area_owner"),
-    )
-    moving = reports.where(is_moving()).select("report_id", "vid", *CARRIAGEWAY, "time_s", progress_m().alias("x"))
-    return nearest_end(moving, areas, Grid(CARRIAGEWAY, _TILE_S, reach_m + 1), "vid").select(
+    detected = {"t_from": wide("time1") + rule.span_s, "t_to": F.col("time2")}
+    areas = with_road_behind(accidents, reach_m).withColumns(detected).select(*CARRIAGEWAY, *AREA_FIELDS)
+    moving = as_points(reports.where(is_moving()), "report_id")
+    return nearest_end(moving, areas, Grid(CARRIAGEWAY, _TILE_S, reach_m + 1)).select(
         "report_id",
-        "vid",
+        F.col("owner").alias("vid"),
         "time_s",
         F.col("nearest.area_owner").alias("accident_vid"),
         span("x", "nearest.x_to").cast("int").alias("distance_m"),
@@ -51,23 +51,16 @@ def accident_warnings(
 def accident_slowdown(
     accidents: DataFrame, reports: DataFrame, reach_m: int = SLOWDOWN_REACH_M, lead_up_s: int = LEAD_UP_S
 ) -> DataFrame:
-    """The number and mean speed of other vehicles' reports behind each accident, just before it and during it.
-
-    "Other vehicles" is all traffic less the vehicle's own, so both are sums that need no pairs of reports.
-    """
-    scopes = F.inline(F.expr("array(struct(1 AS weight, 0 AS whose), struct(-1 AS weight, vid AS whose))"))
+    """The number and mean speed of other vehicles' reports behind each accident, just before it and during it."""
     phases = F.array(
         _phase("before", wide("time1") - lead_up_s, wide("time1") - 1), _phase("during", wide("time1"), wide("time2"))
     )
-    areas = _road_behind(accidents, reach_m).select("*", scopes).select("*", F.inline(phases))
-    points = reports.select(*CARRIAGEWAY, scopes, "time_s", progress_m().alias("x"), F.lit(1).alias("n"), "spd")
-    grid = Grid([*CARRIAGEWAY, "weight", "whose"], _TILE_S, reach_m + 1)
-    sums = sum_inside(points, areas, grid, [*STOP_FIELDS, "phase", "weight"], ["n", "spd"])
+    areas = with_road_behind(accidents, reach_m).select("*", F.inline(phases))
+    points = as_points(reports, F.lit(1).alias("n"), "spd")
+    sums = sum_inside(points, areas, Grid(CARRIAGEWAY, _TILE_S, reach_m + 1), [*STOP_FIELDS, "phase"], ["n", "spd"])
 
     def traffic(phase: str) -> list[Column]:
-        n, spd = (
-            F.sum(F.when(F.col("phase") == phase, F.col("weight") * F.col(name)).otherwise(0)) for name in ("n", "spd")
-        )
+        n, spd = (F.sum(F.when(F.col("phase") == phase, F.col(name)).otherwise(0)) for name in ("n", "spd"))
         return [n.alias(f"n_{phase}"), F.try_divide(spd, n).alias(f"mph_{phase}")]
 
     return (

@@ -1,21 +1,25 @@
 """Matching points in time and space with the rectangular areas that hold them, without comparing all pairs.
 
-Points have `time_s` and `x`. Areas have `t_from`, `t_to`, `x_from` and `x_to`, all ends included. Both are laid
-on a grid of tiles. In a tile with few areas each point is simply compared with each of them. In a crowded tile
-that would be quadratic, so each function has another way there that gives the same answer.
+Points have `time_s`, `x` and an `owner`. Areas have `t_from`, `t_to`, `x_from` and `x_to`, all ends included, and
+an `area_owner`. A point never matches an area of its own owner, as a vehicle is not its own traffic.
+
+Both are laid on a grid of tiles. In a tile with few areas each point is simply compared with each of them. In a
+crowded tile that would be quadratic, so each function has another way there that gives the same answer.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import bucket, buckets_between
+from milepost.functions.arithmetic import bucket, buckets_between, wide
 from milepost.plans.groups import top_per_key
 from milepost.plans.joins import broadcast_if_small, salted_join
 from milepost.sources.workspace import materialize
 
+AREA_FIELDS = ("t_from", "t_to", "x_from", "x_to", "area_owner")
+
 # Up to this many areas in a tile, comparing a point with all of them is cheaper than sorting it.
 MAX_AREAS_COMPARED = 256
 
@@ -27,6 +31,7 @@ _STRIP_S = 16
 _WHOLE_STRIP = -1
 
 _IS_INSIDE = "time_s BETWEEN t_from AND t_to AND x BETWEEN x_from AND x_to"
+_OWNERS_DIFFER = "owner != area_owner"
 
 
 @dataclass(frozen=True)
@@ -46,15 +51,18 @@ class Grid:
         """The points with the tile that each lies in."""
         return points.withColumns({"tile_t": bucket("time_s", self.tile_s), "tile_x": bucket("x", self.tile_m)})
 
-    def cover(self, areas: DataFrame, crowded_above: int) -> tuple[DataFrame, DataFrame | None]:
-        """A row per area and tile that it touches: those in sparse tiles, and those in crowded tiles if any."""
+    def cover(self, areas: DataFrame) -> DataFrame:
+        """The pieces of the areas: a row per area and tile that it touches."""
         tile_start = F.col("tile_t") * self.tile_s
-        pieces = (
+        return (
             areas.withColumn("tile_t", F.explode(buckets_between("t_from", "t_to", self.tile_s)))
             .withColumn("tile_x", F.explode(buckets_between("x_from", "x_to", self.tile_m)))
             .withColumn("t_from", F.greatest("t_from", tile_start))
             .withColumn("t_to", F.least("t_to", tile_start + (self.tile_s - 1)))
         )
+
+    def split(self, pieces: DataFrame, crowded_above: int) -> tuple[DataFrame, DataFrame | None]:
+        """The pieces in sparse tiles, and those in crowded tiles if there are any."""
         crowded = pieces.groupBy(*self.tile).count().where(F.col("count") > crowded_above).select(*self.tile)
         if crowded.isEmpty():
             return pieces, None
@@ -71,32 +79,39 @@ class Grid:
 
 
 def pairs_inside(points: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
-    """Every point joined with every area that holds it, for results that consist of these pairs.
+    """Every point joined with every area that it matches, for results that consist of these pairs.
 
     In crowded tiles only distinct shapes and spots are compared, and the pairs are formed by salted joins.
     """
     points = grid.place(points)
-    sparse, crowded = grid.cover(areas, MAX_AREAS_PAIRED)
+    sparse, crowded = grid.split(grid.cover(areas), MAX_AREAS_PAIRED)
     pairs = grid.compare(points, sparse)
-    if crowded is None:
-        return pairs
-    shape, spot = [*grid.tile, "t_from", "t_to", "x_from", "x_to"], [*grid.tile, "time_s", "x"]
-    crowded, near = materialize(crowded), materialize(grid.near(points, crowded))
-    hits = salted_join(crowded.select(*shape).distinct(), near.select(*spot).distinct(), grid.tile).where(_IS_INSIDE)
-    areas_by_spot = salted_join(crowded, materialize(hits), shape)
-    return pairs.unionByName(salted_join(materialize(areas_by_spot), near, spot))
+    if crowded is not None:
+        shape, spot = [*grid.tile, "t_from", "t_to", "x_from", "x_to"], [*grid.tile, "time_s", "x"]
+        crowded, near = materialize(crowded), materialize(grid.near(points, crowded))
+        candidates = salted_join(crowded.select(*shape).distinct(), near.select(*spot).distinct(), grid.tile)
+        areas_by_spot = salted_join(crowded, materialize(candidates.where(_IS_INSIDE)), shape)
+        pairs = pairs.unionByName(salted_join(materialize(areas_by_spot), near, spot))
+    return pairs.where(_OWNERS_DIFFER)
 
 
 def sum_inside(
     points: DataFrame, areas: DataFrame, grid: Grid, area_id: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """The sums of the points' integer `values` for each area. An area without points may have no row."""
+    """For each area, the sums of the integer `values` of other owners' points. Without points it may have no row."""
     points = grid.place(points)
-    sparse, crowded = grid.cover(areas, MAX_AREAS_COMPARED)
-    terms = grid.compare(points, sparse).select(*area_id, *values)
+    sparse, crowded = grid.split(grid.cover(areas), MAX_AREAS_COMPARED)
+    terms = grid.compare(points, sparse).where(_OWNERS_DIFFER).select(*area_id, *values)
     if crowded is not None:
-        swept = _sweep_sums(grid.near(points, crowded), crowded, grid, values)
-        terms = terms.unionByName(swept.select(*area_id, *values))
+        # Other owners' points are all points less the owner's own, which are crowded only for a shared id.
+        near = grid.near(points, crowded)
+        terms = terms.union(_sweep_sums(near, crowded, grid, values).select(*area_id, *values))
+        by_owner = replace(grid, keys=[*grid.keys, "owner"])
+        few, many = by_owner.split(crowded.withColumn("owner", F.col("area_owner")), MAX_AREAS_COMPARED)
+        negated = [*area_id, *(-wide(name) for name in values)]
+        terms = terms.union(by_owner.compare(near, few).select(*negated))
+        if many is not None:
+            terms = terms.union(_sweep_sums(near, many, by_owner, values).select(*negated))
     return terms.groupBy(*area_id).agg(*(F.sum(name).alias(name) for name in values))
 
 
@@ -117,6 +132,7 @@ def _sweep_sums(points: DataFrame, pieces: DataFrame, grid: Grid, values: Sequen
         .withColumn("second", F.explode(seconds))
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .withColumn("x", F.when(F.col("sign") == 1, F.col("x_to")).otherwise(F.col("x_from") - 1))
+        .where(F.col("x") >= F.col("tile_x") * grid.tile_m)
     )
     # Weights have no sign and sort first, so a probe includes the points at its own position.
     so_far = Window.partitionBy(*line).orderBy("x", "sign").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -127,22 +143,21 @@ def _sweep_sums(points: DataFrame, pieces: DataFrame, grid: Grid, values: Sequen
     )
 
 
-def nearest_end(points: DataFrame, areas: DataFrame, grid: Grid, owner: str) -> DataFrame:
-    """For each distinct point, the area of another owner that holds it and ends soonest along `x`.
+def nearest_end(points: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
+    """For each distinct point, the matching area that ends soonest along `x`. All areas must be equally wide.
 
-    The points name their owner in the column `owner`, the areas in `area_owner`; all areas are equally wide. The
-    result adds `nearest`, a struct of `x_to` and `area_owner` in which ties go to the lowest owner. Points
-    without such an area are left out.
+    The result adds `nearest`, a struct of `x_to` and `area_owner` in which ties go to the lowest owner. Points
+    without a match are left out.
     """
     placed = grid.place(points)
-    sparse, crowded = grid.cover(areas, MAX_AREAS_COMPARED)
+    sparse, crowded = grid.split(grid.cover(areas), MAX_AREAS_COMPARED)
     matches = grid.compare(placed, sparse)
     columns = [*points.columns, "x_to", "area_owner"]
     if crowded is not None:
         swept = _sweep_ends(grid.near(placed, crowded), crowded, grid)
         matches = matches.select(*columns).unionByName(swept.select(*columns))
     return (
-        matches.where(F.col(owner) != F.col("area_owner"))
+        matches.where(_OWNERS_DIFFER)
         .groupBy(*points.columns)
         .agg(F.min(F.struct("x_to", "area_owner")).alias("nearest"))
     )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import span, wide
-from milepost.functions.road import is_complete, is_speeding, is_stationary, progress_m
-from milepost.plans.areas import Grid, pairs_inside
+from milepost.functions.road import is_complete, is_speeding, is_stationary
+from milepost.operators.impact import as_points, with_road_behind
+from milepost.plans.areas import AREA_FIELDS, Grid, pairs_inside
 from milepost.rules import METRES_PER_MILE, REPORT_INTERVAL_S
 from milepost.schemas import CARRIAGEWAY
 from milepost.sources.ledger import Step, Table
@@ -49,15 +50,12 @@ def update_stop_warnings(
     new = step.write(recent, batch.where(is_complete() & (is_speeding(above_mph) | is_stationary())))
     reports = new.selectExpr("*", "true AS is_new").union(step.ledger.read(recent).selectExpr("*", "false AS is_new"))
 
-    fast = reports.where(is_speeding(above_mph)).withColumn("x", progress_m())
-    behind_stopped = reports.where(is_stationary()).select(
-        *CARRIAGEWAY,
-        *(F.col(name).alias(f"stopped_{name}") for name in ("report_id", "vid", "is_new")),
-        F.col("time_s").alias("t_from"),
-        (wide("time_s") + _VALID_S).alias("t_to"),
-        (progress_m() - reach_m).alias("x_from"),
-        progress_m().alias("x_to"),
+    fast = as_points(reports.where(is_speeding(above_mph)), "report_id", "is_new")
+    behind_stopped = (
+        with_road_behind(reports.where(is_stationary()), reach_m)
+        .withColumns({"t_from": F.col("time_s"), "t_to": wide("time_s") + _VALID_S})
+        .selectExpr(*CARRIAGEWAY, *AREA_FIELDS, "report_id AS stopped_report_id", "is_new AS stop_is_new")
     )
     pairs = pairs_inside(fast, behind_stopped, Grid(CARRIAGEWAY, 2 * REPORT_INTERVAL_S, 2 * reach_m))
-    warnings = pairs.where("vid != stopped_vid AND (is_new OR stopped_is_new)")
-    step.write(STOP_WARNINGS, warnings.withColumn("distance_m", span("x", "x_to")))
+    warning = {"vid": F.col("owner"), "stopped_vid": F.col("area_owner"), "distance_m": span("x", "x_to")}
+    step.write(STOP_WARNINGS, pairs.where("is_new OR stop_is_new").withColumns(warning))

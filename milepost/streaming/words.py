@@ -48,11 +48,18 @@ def _highest(total: str) -> Callable[[DataFrame], DataFrame]:
 TOTAL_LOG = Table("word_total_log", "batch_id bigint, word string, occurrences bigint")
 
 
-def start_word_count(lines: DataFrame, ledger: Ledger, *, available_now: bool = False) -> StreamingQuery:
-    """Keep a total per word in Spark's state store, and log the totals that each micro-batch changes."""
+def start_word_count(
+    lines: DataFrame, ledger: Ledger, *, available_now: bool = False, show: bool = False
+) -> StreamingQuery:
+    """Keep a total per word in Spark's state store, and log the totals that each micro-batch changes.
+
+    `show` also prints the highest of them.
+    """
 
     def log_totals(step: Step, changed: DataFrame) -> None:
-        step.write(TOTAL_LOG, changed.withColumn("batch_id", F.lit(step.id)))
+        logged = step.write(TOTAL_LOG, changed.withColumn("batch_id", F.lit(step.id)))
+        if show:
+            logged.orderBy(F.desc("occurrences"), "word").show()
 
     return apply_batches(word_counts(lines), ledger, log_totals, "update", available_now=available_now)
 

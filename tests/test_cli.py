@@ -62,9 +62,10 @@ def test_watch_and_then_save_the_findings(spark, feed, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "saved"))) == [("speed", 7, 30, 30)]
 
 
-def test_both_word_counts(spark, feed, tmp_path):
-    assert run("count-words", tmp_path / "batch", "--input", feed) == 0
-    assert run("stream-words", feed, tmp_path / "stream", "--catch-up") == 0
+def test_both_word_counts(spark, feed, tmp_path, capsys):
+    assert run("count-words", tmp_path / "batch", "--input", feed, "--show") == 0
+    assert run("stream-words", feed, tmp_path / "stream", "--catch-up", "--show") == 0
+    assert capsys.readouterr().out.count("short") == 2
     counts = rows(spark.read.parquet(str(tmp_path / "batch")))
     assert ("short", 1) in counts and counts == rows(published_totals(Ledger(spark, str(tmp_path / "stream"))))
 

@@ -145,7 +145,8 @@ class TestAreas:
         inside = [
             (point, box)
             for point, box in product(points, boxes)
-            if point[1] == box[1] and box[2] <= point[2] <= box[3] and box[4] <= point[3] <= box[5]
+            if point[1] == box[1] and point[4] != box[6]
+            if box[2] <= point[2] <= box[3] and box[4] <= point[3] <= box[5]
         ]
         return (
             table(spark, points, "id int, key int, time_s int, x int, owner int"),
@@ -170,7 +171,6 @@ class TestAreas:
         points, boxes, inside = scene
         ends = defaultdict(list)
         for point, box in inside:
-            if point[4] != box[6]:
-                ends[point[0]].append(box[5:])
-        nearest = areas.nearest_end(points, boxes.drop("area"), self.grid, "owner")
+            ends[point[0]].append(box[5:])
+        nearest = areas.nearest_end(points, boxes.drop("area"), self.grid)
         assert dict(rows(nearest, "id", "nearest")) == {point: min(found) for point, found in ends.items()}
