@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from milepost.session import shuffle_partitions
 from milepost.sources.workspace import materialize
@@ -20,7 +20,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Adaptive execution splits the skewed partitions of the latter. The side should be cheap to compute twice.
     """
-    return F.broadcast(rows) if _is_small(rows) else rows.hint("merge")
+    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -28,17 +28,32 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     This only saves work: when `wanted` is too large to broadcast all rows stay, so they must do no harm.
     """
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if _is_small(wanted) else rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if is_small(wanted) else rows
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether rows of numbers, strings and maps of numbers fit into `MAX_BROADCAST_BYTES` as a hash table."""
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
+    """A left join with a `table` that has few rows per key, for `rows` in which a key may be very frequent.
+
+    A small table is broadcast. Otherwise the rows of a key are dealt over all tasks by their `spread_by` columns,
+    and its table rows are copied only to where they went. Both sides should be cheap to compute twice.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(*keys, "salt").distinct().join(table.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "salt"], "left").drop("salt")
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows of numbers, strings and collections of numbers fit into `MAX_BROADCAST_BYTES` as a hash table."""
     row_bytes = F.lit(_ENTRY_BYTES + 8 * len(rows.columns))
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
             row_bytes += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, MapType):
+        elif isinstance(field.dataType, ArrayType | MapType):
             row_bytes += 16 * F.zeroifnull(F.size(field.name))
+        elif isinstance(field.dataType, StructType):
+            row_bytes += 8 * (1 + len(field.dataType))
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).collect()[0][0] <= MAX_BROADCAST_BYTES
 
 
