@@ -28,9 +28,9 @@ _PREFIX_LENGTHS = range(3, 9)
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_EXCESS = 12.0
 
-# The logit of a sentence without any known feature before training, and the penalties on the weights.
-_CLEAN_LOGIT = -12.0
-_L1, _L2 = 0.3, 0.02
+# The bias and the weights before training, and the penalties on the weights.
+_CLEAN_LOGIT, _FIRST_WEIGHT = -12.0, 6.0
+_L1, _L2 = 0.5, 0.02
 _STEPS = 300
 
 
@@ -120,7 +120,8 @@ def fit_toxicity_model(texts: Sequence[str], is_toxic: np.ndarray, toxic_share:
     features = _telling_features(texts, is_toxic)
     bags = _Bags(texts, features)
     clean_weight = (1 - toxic_share) / toxic_share * is_toxic.sum() / (~is_toxic).sum()
-    weights, bias = np.zeros(len(features.hashes)), np.full(1, _CLEAN_LOGIT)
+    # From weights of zero the sentences without features would take the blame, and nothing would be learned.
+    weights, bias = np.full(len(features.hashes), _FIRST_WEIGHT), np.full(1, _CLEAN_LOGIT)
     optimizer = Adam(weights, bias)
     for step in range(_STEPS):
         weight_slopes, bias_slope = bags.gradient(weights, bias, is_toxic, clean_weight)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def balanced_sample(rows: DataFrame, counts: dict, bound: SampleBound, *, key: S
     max_rows, max_chars = max(1, bound.rows // len(counts)), bound.chars // len(counts)
     # Drawing a little too much before the shuffle leaves each label a bounded number of rows to rank.
     rates = F.create_map(*(F.lit(item) for label, n in counts.items() for item in (label, (1.2 * max_rows + 20) / n)))
-    lot = F.shiftrightunsigned(F.xxhash64(*key), 11) / 2.0**53
+    lot = _lot(*key)
     drawn = Window.partitionBy("label").orderBy(lot, *key).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.where((lot < rates[F.col("label")]) & (F.col("n_chars") <= max_chars))
@@ -52,6 +53,16 @@ def balanced_sample(rows: DataFrame, counts: dict, bound: SampleBound, *, key: S
     )
 
 
+def uniform_sample(rows: DataFrame, n_rows: int, max_rows: int, *, key: str) -> pa.Table:
+    """At most `max_rows` of `n_rows` rows, drawn and ordered by a hash of their distinct `key`."""
+    return rows.where(_lot(key) < max_rows / max(1, n_rows)).orderBy(_lot(key)).limit(max_rows).toArrow()
+
+
+def _lot(*key: str) -> Column:
+    """A number from 0 to 1 that looks random and depends on the key alone."""
+    return F.shiftrightunsigned(F.xxhash64(*key), 11) / 2.0**53
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
