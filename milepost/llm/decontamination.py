@@ -2,8 +2,8 @@
 
 Both sides are canonicalised into templates, and their windows are joined on the template's hash. A Bloom filter of
 bounded size keeps nearly all windows of the corpus out of that join. Windows that line up with one item form a
-passage. It counts if one of them is verbatim, or else if its slots are consistent: whatever the item repeats, the
-passage repeats too, and different names stay different.
+passage. It counts if one of them is verbatim, or else if it has enough literal tokens and its slots are
+consistent: whatever the item repeats, the passage repeats too, and different names stay different.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.scanning import in_blocks, readable_text, strings, text_hash
@@ -65,21 +65,24 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, sizes: Window
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.bool_or(F.size("fillers") == 0).alias("has_verbatim_window"),
-            F.expr("array_distinct(flatten(collect_set(sequence(position, position + length - 1))))").alias("covered"),
-            F.expr("array_distinct(flatten(collect_set(arrays_zip(kinds, originals, fillers))))").alias("slots"),
+            F.min("length").alias("window_tokens"),
+            F.size(_all_distinct(F.expr("sequence(position, position + length - 1)"))).alias("n_tokens"),
+            F.size(_all_distinct(F.col("places"))).alias("n_slot_tokens"),
+            _all_distinct(F.arrays_zip("kinds", "originals", "fillers")).alias("slots"),
         )
         .withColumn("slots", F.filter("slots", lambda slot: slot["kinds"] != PRONOUN))
     )
     names = F.filter("slots", lambda slot: slot["kinds"] == NAME)
     has_one_filler_each = F.size(F.array_distinct("slots.originals")) == F.size("slots")
     keeps_names_apart = F.size(F.array_distinct(names["fillers"])) == F.size(names)
-    return passages.where(F.col("has_verbatim_window") | (has_one_filler_each & keeps_names_apart)).select(
+    is_variant = F.expr("2 * (n_tokens - n_slot_tokens) > window_tokens") & has_one_filler_each & keeps_names_apart
+    return passages.where(F.col("has_verbatim_window") | is_variant).select(
         F.col("id").alias("doc_id"),
         "text_hash",
         "item_id",
         "start",
         "end",
-        F.size("covered").alias("n_tokens"),
+        "n_tokens",
         F.size(F.filter("slots", lambda slot: slot["originals"] != slot["fillers"])).alias("n_changed"),
     )
 
@@ -116,18 +119,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sizes: WindowSizes
     return without(docs, materialize(passages.select("doc_id", "text_hash").distinct()))
 
 
+def _all_distinct(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _item_windows(benchmark: DataFrame, sizes: WindowSizes) -> DataFrame:
     """For each `template`, the first window of an item for each way in which its slots repeat earlier values."""
 
     def describe(templates: Templates) -> Iterator[tuple[Windows, dict[str, np.ndarray]]]:
-        slot_columns = {"kinds": templates.kinds, "gaps": templates.tokens.gaps()}
+        tokens = templates.tokens
+        places = np.arange(len(tokens.text)) - tokens.bounds[tokens.text]
+        slot_columns = {"kinds": templates.kinds, "gaps": tokens.gaps(), "places": places}
         for windows in (*templates.sliding(sizes.tokens), *templates.whole(sizes.tokens)):
-            # A template that is mostly slots would match any table of figures or list of names.
-            yield windows.where(2 * templates.slots(windows)[0] < windows.lengths), slot_columns
+            # A template that is nearly all slots would match every table of figures and every list of names.
+            yield windows.where(templates.slots(windows)[0] < 0.75 * windows.lengths), slot_columns
 
-    windows = _windows(benchmark, "item_id", describe, ", kinds array<tinyint>, gaps array<bigint>")
-    first = "min(struct(id AS item_id, text_hash AS item_hash, position AS item_position, kinds, fillers AS originals))"
-    firsts = windows.groupBy("template", "length", "gaps").agg(F.expr(first).alias("first"))
+    windows = _windows(benchmark, "item_id", describe, ", kinds array<tinyint>, gaps array<long>, places array<long>")
+    window = "id AS item_id, text_hash AS item_hash, position AS item_position, kinds, places, fillers AS originals"
+    firsts = windows.groupBy("template", "length", "gaps").agg(F.expr(f"min(struct({window}))").alias("first"))
     return firsts.select("template", "length", "first.*")
 
 
