@@ -23,7 +23,7 @@ from milepost.operators.stops import STOP_FIELDS
 from milepost.operators.tracks import current_reports
 from milepost.plans.groups import newest_per_key, top_per_key
 from milepost.plans.joins import prefilter
-from milepost.rules import ACCIDENT_RULE, CONTROL_ZONE, REPORT_INTERVAL_S, AccidentRule, Zone
+from milepost.rules import ACCIDENT_RULE, CONTROL_ZONE, HOUR_S, REPORT_INTERVAL_S, AccidentRule, Zone
 from milepost.schemas import PLACE, TABLE_SCHEMAS
 from milepost.session import run_together
 from milepost.sources.ledger import Ledger, Step, Table, Update
@@ -32,6 +32,10 @@ from milepost.sources.workspace import materialize
 # Up to this size on disk, shuffling a whole stored table is cheaper than finding out which keys are needed.
 SMALL_TABLE_BYTES = 16 * 2**20
 
+# Partitions of stored tables: hours of event time, or ranges of about a million ids that wrap around.
+BY_HOUR = f"floor(time_s / {HOUR_S})"
+BY_VEHICLE = "pmod(shiftright(bigint(vid), 20), 256)"
+
 
 def apply_deliveries(reports: DataFrame, ledger: Ledger, update: Update) -> list[int]:
     """Apply the deliveries that the ledger has not seen, in ascending order and one step each. Returns them."""
@@ -43,12 +47,18 @@ def apply_deliveries(reports: DataFrame, ledger: Ledger, update: Update) -> list
     ]
 
 
-def stored_entries(step: Step, table: Table, keys: DataFrame) -> DataFrame:
-    """A table's entries for at least the given keys, so that a small step does not shuffle a large table."""
+def stored_entries(step: Step, table: Table, keys: DataFrame, partitions: set[int] | None = None) -> DataFrame:
+    """A table's entries for at least the given keys, so that a small step neither reads nor shuffles a large table.
+
+    Only `partitions` are read, by default those in which the keys lie.
+    """
     ledger = step.ledger
-    if sum(map(ledger.storage.size, ledger.folders(table))) <= SMALL_TABLE_BYTES:
-        return ledger.entries(table)
-    return prefilter(ledger.entries(table), materialize(keys.distinct()))
+    if partitions is None and table.partition and len(ledger.partitions(table)) > 1:
+        partitions = table.partitions_of(keys)
+    folders = ledger.folders(table, partitions)
+    if sum(map(ledger.storage.size, folders)) <= SMALL_TABLE_BYTES:
+        return ledger.scan(table, folders)
+    return prefilter(ledger.scan(table, folders), materialize(keys.distinct()))
 
 
 def _still_added(fields: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -67,7 +77,7 @@ def _earliest(rows: DataFrame, margin_s: int) -> Column:
     return rows.select(wide(F.min("time_s")) - margin_s).scalar()
 
 
-REPORT_STORE = Table("reports", TABLE_SCHEMAS["position_reports"], merge=current_reports)
+REPORT_STORE = Table("reports", TABLE_SCHEMAS["position_reports"], merge=current_reports, partition=BY_HOUR)
 INCOMPLETE_REPORTS = Table("quarantine", TABLE_SCHEMAS["position_reports"])
 
 
@@ -88,6 +98,7 @@ POSITIONS = Table(
     "positions",
     "report_id bigint, time_s int, vid bigint, spd int, xway bigint, lane int, dir int, seg int, pos int",
     merge=_latest_positions,
+    partition=BY_VEHICLE,
 )
 
 
@@ -105,12 +116,16 @@ def _merge_sightings(rows: DataFrame, *extra: Column) -> DataFrame:
 
 
 ZONE_SIGHTINGS = Table(
-    "zone_sightings", "vid bigint, time1 int, time2 int, low_seg int, high_seg int", merge=_merge_sightings
+    "zone_sightings",
+    "vid bigint, time1 int, time2 int, low_seg int, high_seg int",
+    merge=_merge_sightings,
+    partition=BY_VEHICLE,
 )
 ZONE_FINES = Table(
     "average_speed_fines",
     f"step_no bigint, {_FINE_SCHEMA}",
     merge=lambda changes: newest_per_key(changes, ["vid"], "step_no").where("change_kind != 'withdrawn'"),
+    partition=BY_VEHICLE,
 )
 ZONE_FINE_LOG = Table("average_speed_fine_log", f"delivery int, {_FINE_SCHEMA}")
 
@@ -149,7 +164,7 @@ def update_zone_fines(step: Step, reports: DataFrame, zone: Zone = CONTROL_ZONE)
 
 
 _STOP_SCHEMA = "change_kind string, vid bigint, xway bigint, dir int, seg int, pos int, time1 int, time2 int"
-STOPS = Table("stops", _STOP_SCHEMA, merge=_still_added(STOP_FIELDS))
+STOPS = Table("stops", _STOP_SCHEMA, merge=_still_added(STOP_FIELDS), partition=BY_VEHICLE)
 STOP_LOG = Table("stop_log", f"delivery int, {_STOP_SCHEMA}")
 
 
@@ -200,11 +215,13 @@ STANDING_SECONDS = Table(
     "standing_seconds",
     f"vid bigint, time_s int, first_place {_PLACE_TYPE}, last_place {_PLACE_TYPE}",
     merge=_merge_standing,
+    partition=BY_HOUR,
 )
 ACCIDENT_ALERTS = Table(
     "accidents",
     "change_kind string, time1 int, time2 int, vid bigint, xway bigint, seg int, dir int, pos int",
     merge=_still_added(ALERT_FIELDS),
+    partition=f"floor(time1 / {HOUR_S})",
 )
 
 
@@ -216,8 +233,10 @@ def update_accident_alerts(step: Step, reports: DataFrame, rule: AccidentRule =
     """
     new = step.write(STANDING_SECONDS, standing_seconds(reports.where(is_complete())))
     around = buckets_between(wide("time_s") - rule.span_s, wide("time_s") + rule.span_s, rule.span_s)
+    hours = buckets_between(wide("time_s") - rule.span_s, wide("time_s") + rule.span_s, HOUR_S)
+    hours = {hour for (hour,) in new.select(F.explode(hours)).distinct().collect()}
     context = (
-        stored_entries(step, STANDING_SECONDS, new.select("vid"))
+        stored_entries(step, STANDING_SECONDS, new.select("vid"), hours)
         .where(F.col("time_s") >= _earliest(new, rule.span_s))
         .withColumn("slot", bucket("time_s", rule.span_s))
         .join(new.select("vid", F.explode(around).alias("slot")).distinct(), ["vid", "slot"], "left_semi")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import RLock
 
 from pyspark import inheritable_thread_target
@@ -55,9 +56,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, so that the tail of one leaves no cores idle.
 
-    Waits for all of them and raises the first failure. They inherit the caller's job group and scheduler pool.
+    Waits for all of them and raises the first failure. They inherit the caller's job group, pool and scratch space.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()

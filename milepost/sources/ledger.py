@@ -2,52 +2,74 @@
 
 A step writes its rows to new folders and then publishes one small record that names them. Readers only follow
 the records, so a step takes effect in all of its tables or in none, and a step that died is simply done again.
-Nothing is ever overwritten or deleted. A ledger has one writer at a time.
+Nothing is ever overwritten, and a writer only removes folders that it wrote itself. There is one writer at a time.
 
-    <path>/_steps/<number>.json            the step's id, its notes and the folders that it wrote
-    <path>/<table>/<number>-<attempt>/     ordinary Parquet or CSV files
+    <path>/_steps/<number>.json                        the step's id, its notes and the folders that it wrote
+    <path>/<table>/<number>-<attempt>/[part=<n>/]      ordinary Parquet, CSV or text files
 """
 
 import json
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.sources.files import write_files
 from milepost.sources.storage import Storage
 from milepost.sources.tables import no_rows
+from milepost.sources.workspace import scratch_space
 
-# A table with a `merge` is rewritten as one folder when it would otherwise have more than this many.
+# A partition of a table with a `merge` is rewritten as one folder when it would otherwise have more than this many.
 MAX_UNMERGED_FOLDERS = 12
 
+# Every so many steps the record also sums up all before it, so opening a ledger reads no more records than this.
+SUMMARY_EVERY = 16
+
+# Readers have this many steps to finish with a folder that has been replaced.
+READER_GRACE_STEPS = 32
+
 _MERGED = "-merged"
+_PART = "part"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table of a ledger. By default every step appends to it.
 
-    With a `merge`, steps write only their changes, at a cost that does not grow with the table, and `merge` turns
-    those into the current rows. It must keep the schema, and accept its own result in place of the changes that
-    led to it. A `snapshot` table holds only what the latest step wrote to it.
+    With a `merge`, steps write only their changes, and `merge` turns those into the current rows. It must keep the
+    schema, and accept its own result in place of the changes that led to it. `partition` is an SQL expression that
+    gives each row a non-null integer, the same for all rows that merge; steps then read and compact only the
+    partitions that they touch. A `snapshot` table holds only what the latest step wrote to it.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    partition: str | None = None
     snapshot: bool = False
     file_format: str = "parquet"
 
+    @property
+    def is_log(self) -> bool:
+        """Whether its folders are never replaced, so that writers need not know them."""
+        return not (self.merge or self.partition or self.snapshot)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the table's columns and types."""
         schema = StructType.fromDDL(self.schema)
         return rows.select(*schema.names).to(schema)
 
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which rows like these lie."""
+        return {number for (number,) in rows.selectExpr(self.partition).distinct().collect()}
+
 
 class Ledger:
     """The tables under `path`, as of the steps that were complete when it was opened or that it ran itself."""
@@ -56,25 +78,50 @@ class Ledger:
         self.spark = spark
         self.path = path
         self.storage = Storage(spark, path)
-        self.step_ids: list[int] = []
         self.notes: dict[str, Any] = {}
-        self._n_steps = 0
         self._source: str | None = None
-        self._folders: dict[str, list[str]] = {}
-        for name in self.storage.names(f"{path}/_steps"):
-            self._follow(json.loads(self.storage.read_text(f"{path}/_steps/{name}")))
-
-    def folders(self, table: Table) -> list[str]:
-        """The folders that make up a table, oldest first."""
-        return [f"{self.path}/{folder}" for folder in self._folders.get(table.name, [])]
-
-    def entries(self, table: Table) -> DataFrame:
+        self._id_ranges: list[list[int]] = []
+        self._folders: list[str] = []
+        self._logged_since_summary: list[str] = []
+        self._own_folders: set[str] = set()
+        self._replaced_at: dict[str, int] = {}
+        n_steps = self._count_steps()
+        self._n_steps = n_steps - n_steps % SUMMARY_EVERY
+        if self._n_steps:
+            record = self._record(self._n_steps - 1)
+            self._source, self.notes = record["source"], record["notes"]
+            self._id_ranges, self._folders = record["summary"]["ids"], record["summary"]["folders"]
+        for number in range(self._n_steps, n_steps):
+            self._follow(self._record(number))
+
+    @property
+    def step_ids(self) -> list[int]:
+        """The ids of all complete steps, ascending."""
+        return [step_id for first, last in self._id_ranges for step_id in range(first, last + 1)]
+
+    def folders(self, table: Table, partitions: Collection[int | None] | None = None) -> list[str]:
+        """The folders that make up a table, or some of its partitions, oldest first."""
+        known = self._folders
+        if table.is_log:
+            summaries = map(self._record, range(SUMMARY_EVERY - 1, self._n_steps, SUMMARY_EVERY))
+            known = [name for record in summaries for name in record["summary"]["logged"]] + self._logged_since_summary
+        return [f"{self.path}/{name}" for name in _belonging(known, table, partitions)]
+
+    def partitions(self, table: Table) -> set[int]:
+        """The partitions of a table that have any folder."""
+        return set(map(_partition_of, self.folders(table)))
+
+    def entries(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """A table's rows as they were written, without its `merge`."""
-        return self.scan(table, self.folders(table))
+        return self.scan(table, self.folders(table, partitions))
 
     def read(self, table: Table) -> DataFrame:
-        """A table's current rows."""
-        return self.entries(table) if self._is_merged(table) else table.merge(self.entries(table))
+        """A table's current rows. Only partitions that have changed since they were compacted need its `merge`."""
+        changed = self._changed_partitions(table)
+        if not changed:
+            return self.entries(table)
+        settled = self.entries(table, self.partitions(table) - changed)
+        return settled.unionByName(table.merge(self.entries(table, changed)))
 
     def scan(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some of a table's folders."""
@@ -84,12 +131,23 @@ class Ledger:
 
     @contextmanager
     def step(self, step_id: int | None = None) -> Iterator["Step"]:
-        """Run a step, which takes effect if the block ends without an error. Its id, if any, joins `step_ids`."""
+        """Run a step, which takes effect if the block ends without an error. Its id, if any, joins `step_ids`.
+
+        Rows that the block materializes are gone afterwards.
+        """
         step = Step(self, step_id, self._n_steps)
-        yield step
-        record = dict(id=step.id, source=self._source, notes=step.notes, added=step.added, cleared=step.cleared)
-        self.storage.publish_text(f"{self.path}/_steps/{step.number:010d}.json", json.dumps(record))
+        with scratch_space(self.spark):
+            yield step
+        record = dict(id=step.id, source=self._source, notes=step.notes)
+        record |= dict(added=step.added, replaced=step.replaced, logged=step.logged)
+        if (step.number + 1) % SUMMARY_EVERY == 0:
+            record["summary"] = self._state_after(record)
+        self.storage.publish_text(self._record_path(step.number), json.dumps(record))
         self._follow(record)
+        self._own_folders.update(step.added)
+        self._replaced_at |= dict.fromkeys(self._own_folders.intersection(step.replaced), self._n_steps)
+        self._own_folders.difference_update(step.replaced)
+        self.reclaim(READER_GRACE_STEPS)
 
     def apply(self, step_id: int, rows: DataFrame, update: "Update", source: str = "deliveries") -> bool:
         """Run `update` on the rows as a step, unless a step with this id is already complete. Says whether it ran.
@@ -99,30 +157,55 @@ class Ledger:
         if self._source not in (None, source):
             raise ValueError(f"the steps of {self.path} come from {self._source}, not from {source}")
         self._source = source
-        if step_id in self.step_ids:
+        if any(first <= step_id <= last for first, last in self._id_ranges):
             return False
         with self.step(step_id) as step:
             update(step, rows)
         return True
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder of its current rows, as after a backfill. Steps also do so now and then."""
-        if not self._is_merged(table):
+        """Rewrite each changed partition as one folder of its current rows. Steps also do so now and then."""
+        if changed := self._changed_partitions(table):
             with self.step() as step:
-                step.rewrite(table, self.read(table))
-
-    def _is_merged(self, table: Table) -> bool:
-        return table.merge is None or all(folder.endswith(_MERGED) for folder in self.folders(table))
+                step.rewrite(table, table.merge(self.entries(table, changed)), changed)
+
+    def reclaim(self, grace_steps: int = 0) -> None:
+        """Remove the folders that this very object wrote and that were replaced at least `grace_steps` steps ago."""
+        for name, n_steps in list(self._replaced_at.items()):
+            if self._n_steps - n_steps >= grace_steps:
+                self.storage.remove_own(f"{self.path}/{name}")
+                del self._replaced_at[name]
+
+    def _changed_partitions(self, table: Table) -> set[int | None]:
+        names = _belonging(self._folders, table) if table.merge else []
+        return {_partition_of(name) for name in names if not name.split("/")[1].endswith(_MERGED)}
+
+    def _record_path(self, number: int) -> str:
+        return f"{self.path}/_steps/{number:010d}.json"
+
+    def _record(self, number: int) -> dict[str, Any]:
+        return json.loads(self.storage.read_text(self._record_path(number)))
+
+    def _count_steps(self) -> int:
+        """Records are numbered without gaps, so a binary search finds their number without listing them."""
+        limit = 1
+        while self.storage.exists(self._record_path(limit - 1)):
+            limit *= 2
+        return bisect_left(range(limit), True, key=lambda number: not self.storage.exists(self._record_path(number)))
+
+    def _state_after(self, record: dict[str, Any]) -> dict[str, list]:
+        ids, replaced = [], set(record["replaced"])
+        for first, last in sorted(self._id_ranges + ([] if record["id"] is None else [[record["id"]] * 2])):
+            ids.append([ids.pop()[0] if ids and ids[-1][1] + 1 == first else first, last])
+        folders = [name for name in self._folders + record["added"] if name not in replaced]
+        return {"ids": ids, "folders": folders, "logged": self._logged_since_summary + record["logged"]}
 
     def _follow(self, record: dict[str, Any]) -> None:
+        state = self._state_after(record)
         self._n_steps += 1
-        if record["id"] is not None:
-            self.step_ids.append(record["id"])
         self._source, self.notes = record["source"], record["notes"]
-        for name in record["cleared"]:
-            self._folders[name] = []
-        for name, folder in record["added"].items():
-            self._folders.setdefault(name, []).append(folder)
+        self._id_ranges, self._folders = state["ids"], state["folders"]
+        self._logged_since_summary = [] if "summary" in record else state["logged"]
 
 
 class Step:
@@ -136,41 +219,74 @@ class Step:
         self.id = step_id
         self.number = number
         self.notes = dict(ledger.notes)
-        self.added: dict[str, str] = {}
-        self.cleared: list[str] = []
+        self.added: list[str] = []
+        self.replaced: list[str] = []
+        self.logged: list[str] = []
         self._attempt = f"{number:010d}-{uuid4().hex[:8]}"
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows to a table. Returns them as read from their files, which is cheap to use further."""
-        written = self.ledger.scan(table, [self._save(table, rows, self._attempt)])
         if table.snapshot:
-            self.cleared.append(table.name)
-        elif table.merge and len(self.ledger.folders(table)) >= MAX_UNMERGED_FOLDERS:
-            self.rewrite(table, table.merge(self.ledger.entries(table).unionByName(written)))
+            self.clear(table)
+        written = self._scan(table, self._save(table, rows, self._attempt))
+        if table.merge:
+            n_folders = Counter(map(_partition_of, self._current(table)))
+            if crowded := {partition for partition, n in n_folders.items() if n > MAX_UNMERGED_FOLDERS}:
+                self.rewrite(table, table.merge(self._scan(table, self._current(table, crowded))), crowded)
         return written
 
-    def rewrite(self, table: Table, current_rows: DataFrame) -> None:
-        """Replace all that a table holds by rows that need no `merge`."""
+    def rewrite(self, table: Table, current_rows: DataFrame, partitions: Collection[int | None]) -> None:
+        """Replace all that some partitions hold by rows that need no `merge`."""
+        self.clear(table, partitions)
         self._save(table, current_rows, self._attempt + _MERGED)
-        self.cleared.append(table.name)
+
+    def clear(self, table: Table, partitions: Collection[int | None] | None = None) -> None:
+        """Empty a table, or some of its partitions, without reading them."""
+        self.replaced += self._current(table, partitions)
 
     def route(self, rows: DataFrame, table_name: Column, tables: list[Table]) -> None:
-        """Write each row, in one pass, to the table that `table_name` gives: a Parquet table without a `merge`."""
+        """Write each row, in one pass, to the table that `table_name` gives: a Parquet log or snapshot."""
         storage = self.ledger.storage
         with storage.draft_folder(f"{self.ledger.path}/routed") as draft:
             rows.withColumn("table_name", table_name).write.partitionBy("table_name").parquet(draft)
             for table in tables:
                 if table.snapshot:
-                    self.cleared.append(table.name)
+                    self.clear(table)
                 if storage.exists(part := f"{draft}/table_name={table.name}"):
-                    self.added[table.name] = f"{table.name}/{self._attempt}"
-                    storage.rename(part, f"{self.ledger.path}/{self.added[table.name]}")
-
-    def _save(self, table: Table, rows: DataFrame, name: str) -> str:
-        self.added[table.name] = f"{table.name}/{name}"
-        path = f"{self.ledger.path}/{table.name}/{name}"
-        write_files(table.conform(rows), path, table.file_format)
-        return path
+                    (self.logged if table.is_log else self.added).append(f"{table.name}/{self._attempt}")
+                    storage.rename(part, f"{self.ledger.path}/{table.name}/{self._attempt}")
+
+    def appended(self, log: Table) -> DataFrame:
+        """The rows that this step has added to a log."""
+        return self._scan(log, _belonging(self.logged, log))
+
+    def _current(self, table: Table, partitions: Collection[int | None] | None = None) -> list[str]:
+        stored = [folder.removeprefix(f"{self.ledger.path}/") for folder in self.ledger.folders(table, partitions)]
+        return stored + _belonging(self.added, table, partitions)
+
+    def _scan(self, table: Table, names: list[str]) -> DataFrame:
+        return self.ledger.scan(table, [f"{self.ledger.path}/{name}" for name in names])
+
+    def _save(self, table: Table, rows: DataFrame, attempt: str) -> list[str]:
+        name, rows = f"{table.name}/{attempt}", table.conform(rows)
+        path, names = f"{self.ledger.path}/{name}", [name]
+        if table.partition:
+            write_files(rows.withColumn(_PART, F.expr(table.partition)), path, table.file_format, partitionBy=_PART)
+            names = [f"{name}/{part}" for part in self.ledger.storage.names(path)]
+        else:
+            write_files(rows, path, table.file_format)
+        (self.logged if table.is_log else self.added).extend(names)
+        return names
+
+
+def _partition_of(folder: str) -> int | None:
+    name = folder.rpartition("/")[2]
+    return int(name.removeprefix(f"{_PART}=")) if name.startswith(f"{_PART}=") else None
+
+
+def _belonging(names: list[str], table: Table, partitions: Collection[int | None] | None = None) -> list[str]:
+    own = (name for name in names if name.startswith(f"{table.name}/"))
+    return [name for name in own if partitions is None or _partition_of(name) in partitions]
 
 
 # What an incremental job does with one delivery or micro-batch.

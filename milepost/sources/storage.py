@@ -34,6 +34,9 @@ class Storage:
         """The bytes in a file or below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def set_modified(self, path: str, epoch_ms: int) -> None:
+        self._files.setTimes(self._path(path), epoch_ms, -1)
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
@@ -74,7 +77,11 @@ class Storage:
         try:
             yield draft
         finally:
-            self._files.delete(self._path(draft), True)
+            self.remove_own(draft)
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the caller has itself created, under a fresh name, in this run."""
+        self._files.delete(self._path(folder), True)
 
 
 def draft_path(path: str) -> str:

@@ -3,11 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.session import is_local
+from milepost.sources.storage import Storage
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +32,24 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keep them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark, scratch = rows.sparkSession, _scratch_folder.get()
+    if scratch is None:
+        shared_folder(spark)
+        return rows.checkpoint()
+    rows.write.parquet(path := f"{scratch}/{uuid4().hex}")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove all that `materialize` keeps within the block when it ends, so that repeated work leaves nothing."""
+    folder = work_folder(spark, "scratch")
+    with Storage(spark, folder).draft_folder(folder) as draft:
+        outer = _scratch_folder.set(draft)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Steps take effect once, and wholly or not at all."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from milepost.jobs import incremental
 from milepost.operators import accidents, stops, tracks, zones
 from milepost.sources import ledger as ledger_module
 from milepost.sources.ledger import Ledger, Table
+from milepost.sources.storage import Storage
 from tests.awkward_data import awkward_reports
 from tests.support import report, report_table, rows, stand, table
 
@@ -53,6 +55,41 @@ def test_changes_are_compacted_without_changing_the_table(spark, tmp_path, monke
     assert Ledger(spark, str(tmp_path)).step_ids == list(range(6))
 
 
+def test_a_step_neither_reads_nor_rewrites_partitions_that_it_does_not_touch(spark, tmp_path, monkeypatch):
+    totals, read = Table("totals", SCHEMA, merge=TOTALS.merge, partition="key div 10"), set()
+
+    def add(step, changes):
+        read.update(incremental.stored_entries(step, totals, changes.select("key")).inputFiles())
+        step.write(totals, changes)
+        step.write(LOG, changes)
+
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.apply(0, table(spark, [(1, 5), (11, 1)], SCHEMA), add)
+    untouched = ledger.folders(totals, {0})
+    for step_id in range(1, 34):
+        ledger.apply(step_id, table(spark, [(11, 1)], SCHEMA), add)
+    assert read and all("/part=1/" in file for file in read)
+    assert list(map(str, tmp_path.glob("totals/*/part=0"))) == untouched
+
+    opened, read_text = [], Storage.read_text
+    monkeypatch.setattr(Storage, "read_text", lambda storage, path: opened.append(path) or read_text(storage, path))
+    reopened = Ledger(spark, str(tmp_path))
+    assert len(opened) == 3 and reopened.step_ids == list(range(34))
+    assert len(reopened.folders(totals)) <= 1 + ledger_module.MAX_UNMERGED_FOLDERS
+    assert rows(reopened.read(totals)) == [(1, 5), (11, 34)] and reopened.read(LOG).count() == 35
+
+
+def test_a_writer_removes_only_its_own_replaced_folders_and_not_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger_module, "READER_GRACE_STEPS", 1)
+    folders = []
+    for step_ids in ([0], [1, 2, 3]):
+        ledger = Ledger(spark, str(tmp_path))
+        for step_id in step_ids:
+            ledger.apply(step_id, table(spark, [(1, 1)], SCHEMA), lambda step, new: step.write(LATEST, new))
+            folders += ledger.folders(LATEST)
+    assert [Path(folder).exists() for folder in folders] == [True, False, True, True]
+
+
 def test_a_writer_that_was_overtaken_is_refused(spark, tmp_path):
     first, second = Ledger(spark, str(tmp_path)), Ledger(spark, str(tmp_path))
     first.apply(1, table(spark, [(1, 1)], SCHEMA), write_everywhere)
