@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import bucket, clamp, span
 from milepost.functions.road import heading, metres_per_second
+from milepost.operators.shared_ids import by_track, split_shared_tracks
 from milepost.operators.tracks import chains, linked_tracks
-from milepost.plans.joins import broadcast_if_small
+from milepost.plans.joins import look_up
 from milepost.plans.timeline import BLOCK
 from milepost.rules import ENTRY_LANE, EXIT_LANE
 from milepost.schemas import CARRIAGEWAY, SEGMENT
@@ -26,7 +27,10 @@ UNSEEN_BITS = 16.0
 
 
 def observations(reports: DataFrame) -> DataFrame:
-    """The track reports with their bin for each aspect. Aspects of a link are null at the start of a trip."""
+    """The reports of each physical vehicle with their bin for each aspect. A trip's first report has no link aspects.
+
+    Shared ids are untangled first, so `vid` is a struct of the id and the `track_id`.
+    """
     expected_m = metres_per_second("spd") * span("prev_time_s", "time_s")
     drift_m = F.abs(span("prev_pos", "pos") * heading() - expected_m)
     bins = {
@@ -35,7 +39,7 @@ def observations(reports: DataFrame) -> DataFrame:
         "position": F.when(F.col("linked"), clamp(F.floor(F.log2(1 + drift_m / 100)), 0, 8)),
         "lane": clamp("lane", ENTRY_LANE - 1, EXIT_LANE + 1),
     }
-    return linked_tracks(reports).select(
+    return linked_tracks(by_track(split_shared_tracks(reports))).select(
         "vid", BLOCK, "time_s", "linked", *SEGMENT, *(bins[name].cast("int").alias(name) for name in ASPECTS)
     )
 
@@ -74,12 +78,12 @@ def score_trips(observed: DataFrame, profile: DataFrame) -> DataFrame:
         known = bits.isNotNull() & observed_bin.isNotNull()
         return F.when(known, F.coalesce(bits[observed_bin], F.lit(UNSEEN_BITS))).otherwise(0.0)
 
-    judged = observed.join(broadcast_if_small(profile), list(SEGMENT), "left")
+    judged = look_up(observed, profile, SEGMENT, spread_by=["vid"])
     trips = chains(judged, F.lit(True), **{name: (surprise(name), F.sum) for name in ASPECTS})
     scores = {name: F.col(name) / F.sqrt("n_reports") for name in ASPECTS}
     highest = F.greatest(*(F.struct(scores[name].alias("score"), F.lit(name).alias("aspect")) for name in ASPECTS))
     return trips.select(
-        "vid",
+        "vid.*",
         *CARRIAGEWAY,
         "time1",
         "time2",

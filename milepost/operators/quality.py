@@ -31,17 +31,20 @@ WHAT_IF_LATENESS_S = (0, 30, 120, 300, 600, 1200, 3600, 86400)
 _VERSIONED_FIELDS = ("spd", "xway", "lane", "dir", "seg", "pos")
 
 
-def audit_deliveries(reports: DataFrame) -> DataFrame:
-    """For each delivery and check, how many rows there are and how many fail. Only `missing` fails on nulls."""
-    failures = {
-        "missing": ~is_complete(),
+def range_faults() -> dict[str, Column]:
+    """For each field with a fixed range, whether it lies outside. Null for a null field."""
+    return {
         "time": F.col("time_s") < 0,
         "speed": ~F.col("spd").between(0, MAX_PLAUSIBLE_MPH),
         "lane": ~F.col("lane").between(ENTRY_LANE, EXIT_LANE),
         "direction": ~F.col("dir").isin(EASTBOUND, WESTBOUND),
         "position": ~F.col("pos").between(0, LAST_POS_M),
-        "segment": F.col("seg") != bucket("pos", METRES_PER_MILE),
     }
+
+
+def audit_deliveries(reports: DataFrame) -> DataFrame:
+    """For each delivery and check, how many rows there are and how many fail. Only `missing` fails on nulls."""
+    failures = {"missing": ~is_complete(), **range_faults(), "segment": F.col("seg") != bucket("pos", METRES_PER_MILE)}
     results = (
         F.struct(F.lit(name).alias("check_name"), F.count("*").alias("n_rows"), F.count_if(fails).alias("n_failed"))
         for name, fails in failures.items()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from milepost.functions.arithmetic import bucket, clamp, wide
 from milepost.functions.road import is_stationary, metres_per_second, progress_m
 from milepost.operators.accidents import accident_alerts
+from milepost.operators.cleaning import FIX, glitches
 from milepost.operators.quality import POSITION_TOLERANCE_M, impossible_movements
 from milepost.operators.zones import crossing_fines
 from milepost.plans.chains import with_chain_head
@@ -31,34 +32,40 @@ from milepost.rules import (
 from milepost.schemas import CARRIAGEWAY, PLACE
 from milepost.sources.workspace import materialize
 
-# One wrong position makes two impossible jumps, there and back. From this many on, an id counts as shared.
-MIN_JUMPS = 5
-
 # The first pass links fixes that are exactly on time and this close to where they were expected.
 EXACT_FIT_M = 25
 
 # The second pass links what is left across lost reports, and with clocks that are off by up to this much.
 CLOCK_ERROR_S = 2
 
-_FIX = ("vid", *CARRIAGEWAY, "time_s", "x")
+_DIRECTED_FIX = ("vid", *CARRIAGEWAY, "time_s", "x")
 
 # A tile of fixes spans this long, so it has at most 40 distinct times, with one fix per metre of road each.
 _TILE_S = 40 * REPORT_INTERVAL_S
 
 
-def split_shared_tracks(reports: DataFrame, min_jumps: int = MIN_JUMPS) -> DataFrame:
-    """Every report with `is_shared` and a `track_id`, so that `(vid, track_id)` stands for one physical vehicle.
+def split_shared_tracks(reports: DataFrame) -> DataFrame:
+    """Every report with `is_glitch`, `is_shared` and a `track_id`, so that `(vid, track_id)` is one physical vehicle.
 
-    For a shared id `track_id` is the `report_id` with which the track begins. For all other ids it is 0.
+    A lone fix that the track returns from is a glitch. An id that makes any impossible movement besides its glitches
+    is shared, and its `track_id` is the `report_id` with which the track begins; a fix that belongs to no vehicle is
+    then a track of its own. For all other ids it is 0, and `is_glitch` marks their glitches.
     """
-    shared_ids = impossible_movements(reports).where(F.col("n_jumps") >= min_jumps).select("vid")
-    shared_ids = broadcast_if_small(materialize(shared_ids))
-    tangled = reports.join(shared_ids, "vid", "left_semi").withColumn("x", progress_m())
-    untangled = tangled.join(_tracks(tangled), list(_FIX)).select(
-        *reports.columns, F.lit(True).alias("is_shared"), "track_id"
+    suspects = materialize(reports.join(_jumping_ids(reports), "vid", "left_semi"))
+    stray = broadcast_if_small(materialize(glitches(suspects).withColumn("is_glitch", F.lit(True))))
+    shared_ids = _jumping_ids(suspects.join(stray, list(FIX), "left_anti"))
+
+    tangled = suspects.join(shared_ids, "vid", "left_semi").withColumn("x", progress_m())
+    untangled = tangled.join(_tracks(tangled), list(_DIRECTED_FIX))
+    single = reports.join(shared_ids, "vid", "left_anti").join(stray, list(FIX), "left")
+    return untangled.selectExpr(*reports.columns, "false AS is_glitch", "true AS is_shared", "track_id").union(
+        single.selectExpr(*reports.columns, "is_glitch IS TRUE", "false", "0")
     )
-    single = reports.join(shared_ids, "vid", "left_anti").withColumns({"is_shared": F.lit(False), "track_id": F.lit(0)})
-    return untangled.unionByName(single)
+
+
+def by_track(tracks: DataFrame) -> DataFrame:
+    """Split reports with a struct of `vid` and `track_id` in place of `vid`, which operators group by like any id."""
+    return tracks.withColumn("vid", F.struct("vid", "track_id"))
 
 
 def attributed_crossing_fines(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
@@ -67,7 +74,13 @@ def attributed_crossing_fines(reports: DataFrame, zone: Zone = CONTROL_ZONE) ->
     Under a shared id, two lawful vehicles at opposite ends of the zone look like one fast one, and a steady flow
     of vehicles looks like one endless crossing that hides every offence. Judging each track avoids both.
     """
-    return crossing_fines(_by_track(reports), zone).select("vid.*", *CARRIAGEWAY, "time1", "time2", "elapsed_s")
+    return track_fines(split_shared_tracks(reports), zone)
+
+
+def track_fines(tracks: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
+    """The fines of split reports. Glitches do not count, so no crossing reaches an end by an impossible jump."""
+    fines = crossing_fines(by_track(tracks.where("NOT is_glitch")), zone)
+    return fines.select("vid.*", *CARRIAGEWAY, "time1", "time2", "elapsed_s")
 
 
 def attributed_accident_alerts(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE) -> DataFrame:
@@ -75,18 +88,18 @@ def attributed_accident_alerts(reports: DataFrame, rule: AccidentRule = ACCIDENT
 
     Vehicles that share an id and stand at the same time break each other's streaks, so neither raises an alert.
     """
-    return accident_alerts(_by_track(reports), rule).select("vid.*", "time1", "time2", *PLACE)
+    tracks = split_shared_tracks(reports).where("NOT is_glitch")
+    return accident_alerts(by_track(tracks), rule).select("vid.*", "time1", "time2", *PLACE)
 
 
-def _by_track(reports: DataFrame) -> DataFrame:
-    """The reports with a struct of `vid` and `track_id` in place of `vid`, which operators group by like any id."""
-    return split_shared_tracks(reports).withColumn("vid", F.struct("vid", "track_id"))
+def _jumping_ids(reports: DataFrame) -> DataFrame:
+    return broadcast_if_small(materialize(impossible_movements(reports).select("vid")))
 
 
 def _tracks(tangled: DataFrame) -> DataFrame:
     """The `track_id` of every fix."""
     fixes = materialize(
-        tangled.groupBy(*_FIX).agg(
+        tangled.groupBy(*_DIRECTED_FIX).agg(
             F.min("report_id").alias("node"),
             clamp(F.max_by("spd", "report_id"), 0, MAX_PLAUSIBLE_MPH).alias("spd"),
             F.max_by("lane", "report_id").alias("lane"),
@@ -106,8 +119,8 @@ def _tracks(tangled: DataFrame) -> DataFrame:
     links = exact.unionByName(_match(loose_starts, loose_ends, gaps_s, 2 * POSITION_TOLERANCE_M))
     # A vehicle keeps its phase within the reporting interval, so few links leave these tiles.
     tile = {"period": bucket("time_s", _TILE_S), "phase": F.pmod("time_s", F.lit(REPORT_INTERVAL_S))}
-    linked = fixes.select(*_FIX, "node").join(links, "node", "left").withColumns(tile)
-    return with_chain_head(linked, ["vid", *CARRIAGEWAY, *tile]).select(*_FIX, F.col("head").alias("track_id"))
+    linked = fixes.select(*_DIRECTED_FIX, "node").join(links, "node", "left").withColumns(tile)
+    return with_chain_head(linked, ["vid", *CARRIAGEWAY, *tile]).selectExpr(*_DIRECTED_FIX, "head AS track_id")
 
 
 def _match(later: DataFrame, earlier: DataFrame, gaps_s: Sequence[int], tolerance_m: int) -> DataFrame:
@@ -121,7 +134,7 @@ def _match(later: DataFrame, earlier: DataFrame, gaps_s: Sequence[int], toleranc
         "node",
         "gap_s",
     )
-    offers = earlier.select(*_FIX, F.struct("x", "node").alias("offer"))
+    offers = earlier.select(*_DIRECTED_FIX, F.struct("x", "node").alias("offer"))
 
     def nearest(order: Column) -> Column:
         moment = Window.partitionBy("vid", *CARRIAGEWAY, "time_s").orderBy(order, "node")

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.jobs.backtest import run_backtest
 from milepost.operators import shared_ids, zones
 from milepost.queries.terms import REPORTS, SIGHTINGS, TRACKS
 from milepost.sources.tables import complete_reports, read_table
+from milepost.sources.workspace import work_folder
 
 
 def control_zone_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +137,11 @@ def attributed_crossing_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_ids.attributed_crossing_fines(complete_reports(spark, data_dir))
 
 
+def attribution_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fines of each crossing with the ids known and with all ids hidden, which measures the untangling."""
+    return run_backtest(complete_reports(spark, data_dir), work_folder(spark, "backtest")).fines
+
+
 def interpolated_zone_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """When vehicles passed the control zone's exact edges, and their average speed between them."""
     return zones.interpolated_zone_speeds(complete_reports(spark, data_dir))

@@ -127,17 +127,23 @@ class TestDrivingStyles:
 class TestUnusualTrips:
     def test_every_trip_gets_a_finite_score(self, spark, data_dir):
         trip = "vid, xway, dir, time1, time2, n_reports"
-        scored = rows(models.unusual_trip_scores(spark, str(data_dir)), *trip.split(", "), "score")
-        assert [row[:-1] for row in scored] == sql_rows(f"SELECT {trip} FROM ({VEHICLE_TRIPS_SQL})", data_dir)
+        scored = rows(models.unusual_trip_scores(spark, str(data_dir)), *trip.split(", "), "track_id", "score")
+        shared = {row[0] for row in scored if row[-2] != 0}
+        plain_trips = sql_rows(f"SELECT {trip} FROM ({VEHICLE_TRIPS_SQL})", data_dir)
+        assert [row[:-2] for row in scored if row[0] not in shared] == [t for t in plain_trips if t[0] not in shared]
+        n_fixes = f"WITH {REPORTS} SELECT vid, count(DISTINCT (xway, dir, time_s, pos)) FROM reports GROUP BY vid"
+        for vid, n in sql_rows(n_fixes, data_dir):
+            assert vid not in shared or n == sum(row[5] for row in scored if row[0] == vid)
         assert np.isfinite([row[-1] for row in scored]).all()
 
     def test_planted_faults_score_highest_for_the_right_reason(self, spark, tmp_path):
         rng = random.Random(11)
         traffic = [fields for vid in range(300) for fields in drive(vid, vid, vid, rng.randrange(52, 68), 20)]
-        racer = drive(1001, 0, 0, 125, 10)
+        traffic = [fields | {"vid": 0} if fields["vid"] % 10 == 0 else fields for fields in traffic]
+        racer = drive(0, 7, 0, 125, 10)
         stuck_receiver = [report(30 * n, 1002, 60, 5000) for n in range(20)]
         on_shoulder = drive(1003, 0, 0, 60, 20, lane=4)
         observed = unusual_trips.observations(report_table(spark, traffic + racer + stuck_receiver + on_shoulder))
         scores = unusual_trips.score_trips(observed, unusual_trips.learn_profile(observed, str(tmp_path / "profile")))
         worst = rows(scores.orderBy(F.desc("score")).limit(3), "vid", "main_aspect")
-        assert worst == [(1001, "speed"), (1002, "position"), (1003, "lane")]
+        assert worst == [(0, "speed"), (1002, "position"), (1003, "lane")]

@@ -1,7 +1,9 @@
 """Untangling shared ids, checked on vehicles whose true ids were hidden."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from milepost.jobs.backtest import run_backtest
 from milepost.operators import accidents, shared_ids, zones
 from milepost.queries import tracks
 from milepost.queries.accidents import attributed_accident_alerts
@@ -49,6 +51,28 @@ def test_fines_go_to_the_vehicle_that_earned_them(spark, tmp_path):
     assert rows(attributed_crossing_fines(spark, data_dir), "time1", "time2") == [(1200, 1410)]
 
 
+def test_the_least_evidence_splits_an_id_and_glitches_neither_cause_nor_void_a_fine(spark):
+    two_cars = drive(0, 0, 83_700, 50, 2) + drive(0, 7, 90_500, 50, 2)
+    speeder, lawful = drive(1, 0, 80_500, 80, 14), drive(2, 0, 83_700, 50, 5)
+    for fields in (speeder[1], speeder[5], speeder[8]):
+        fields.update(report(fields["time_s"], 1, 80, 100 * fields["time_s"] + 2000))
+    leaps_to_the_far_end = [report(75, 2, 50, 91_000), *drive(3, 0, 83_700, 50, 2), report(60, 3, 50, 91_000)]
+    split = shared_ids.split_shared_tracks(report_table(spark, two_cars + speeder + lawful + leaps_to_the_far_end))
+    assert rows(split.where("vid = 0"), "track_id") == [(1,), (1,), (3,), (3,)]
+    assert rows(split.where("vid = 1").groupBy("is_shared", "is_glitch").count()) == [(False, False, 11), (False, True, 3)]
+    assert rows(shared_ids.track_fines(split), "vid", "time1", "time2") == [(1, 90, 300)]
+
+
+@pytest.mark.parametrize("name, least_found", [("sample", 100), ("empty", 0)])
+def test_hiding_all_ids_keeps_nearly_all_fines(spark, data_dirs, tmp_path, name, least_found):
+    reports = complete_reports(spark, str(data_dirs[name]))
+    outcome = run_backtest(reports, str(tmp_path))
+    known = rows(outcome.fines.where("n_known = 1"), "vid", "xway", "dir", "time1")
+    assert known == rows(zones.crossing_fines(reports), "vid", "xway", "dir", "time1")
+    assert outcome.n_found >= least_found and f"{outcome.n_found} found" in (tmp_path / "summary.txt").read_text()
+    assert max(outcome.n_missed, outcome.n_false) <= 0.02 * outcome.n_found
+
+
 def test_alerts_go_to_the_vehicles_that_crashed(spark, tmp_path):
     first = drive(0, 0, 0, 60, 5) + stand(0, 150, 4, pos=3800)
     second = drive(0, 11, 50_000, 60, 5) + stand(0, 161, 4, pos=53_700)
