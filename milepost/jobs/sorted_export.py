@@ -1,63 +1,57 @@
 """Merging CSV exports into one export that is totally ordered by vehicle and time."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.parsing import export_records, malformed_export_lines
+from milepost.operators.parsing import screen_exports
 from milepost.plans.prefix import with_row_number
 from milepost.schemas import EXPORT_HEADER, REPORT_FIELDS, REPORT_SCHEMA
 from milepost.session import run_together
 from milepost.sources.files import read_csv, read_lines, write_files, write_one_file
 from milepost.sources.storage import Storage
+from milepost.sources.workspace import materialize, scratch_space
 
+EXPORT = "export"
 SORTED = "sorted.csv"
 QUARANTINE = "quarantine"
+REPLACED = "_replaced"
 
 # The other fields only break ties, which makes the order the same on every run.
 _ORDER = ("vid", "time_s", "spd", "xway", "lane", "dir", "seg", "pos")
-_VERSION = "version-"
+_MARK = "_SORTED_EXPORT"
 
 
 def sort_exports(spark: SparkSession, input_path: str, output_dir: str, *, single_file: bool = False) -> str:
-    """Sort the records of all CSV exports at `input_path`, and quarantine malformed lines.
+    """Sort the records of all CSV exports at `input_path` into `<output_dir>/export`, and return that folder.
 
-    The result is range-partitioned: its files, each with the header, are in order when taken by name. A rerun
-    replaces it by publishing the next version under `output_dir` once that is complete, so a failed run leaves the
-    previous export in place. Returns the folder of the new version.
+    It holds the quarantine of malformed lines and the sorted files, which each have the header and are in order
+    when taken by name. A rerun swaps in the new export once that is complete, so a failed run leaves the old one in
+    place. The old one then lies in `<output_dir>/_replaced` until someone deletes it. A folder that this job did not
+    write is never touched.
     """
-    lines = read_lines(spark, input_path)
-    records = export_records(lines)
-    order = [F.asc_nulls_last(field) for field in _ORDER]
+    storage, export = Storage(spark, output_dir), f"{output_dir}/{EXPORT}"
+    if storage.exists(export) and not _is_own(storage, export):
+        raise FileExistsError(f"refusing to replace {export}, which holds more than a sorted export")
 
-    def write_sorted(path: str) -> None:
-        if single_file:
-            in_order = records.repartition(1).sortWithinPartitions(*order)
-            write_one_file(in_order.toDF(*EXPORT_HEADER), path, "csv", header=True)
-        else:
-            # Telling copies apart by the task that read them lets a much repeated record span several files.
-            in_order = records.withColumn("read_by", F.spark_partition_id()).orderBy(*order, "read_by").drop("read_by")
-            write_files(in_order.toDF(*EXPORT_HEADER), path, "csv", header=True)
-
-    storage = Storage(spark, output_dir)
-    version = _version_folder(output_dir, _latest_version(spark, output_dir) + 1)
-    with storage.draft_folder(version) as draft:
+    lines = read_lines(spark, input_path)
+    with scratch_space(spark), storage.draft_folder(export) as draft:
+        screened = materialize(screen_exports(lines))
+        malformed = screened.where("NOT is_record").select(*lines.columns)
         run_together(
             spark,
-            lambda: write_sorted(f"{draft}/{SORTED}"),
-            lambda: write_files(malformed_export_lines(lines), f"{draft}/{QUARANTINE}", "parquet"),
+            lambda: _write_sorted(screened.where("is_record").select(*REPORT_FIELDS), f"{draft}/{SORTED}", single_file),
+            lambda: write_files(malformed, f"{draft}/{QUARANTINE}", "parquet"),
         )
-        storage.rename(draft, version)
-    return version
-
-
-def current_export(spark: SparkSession, output_dir: str) -> str:
-    """The folder with the sorted export and the quarantine of the latest complete run."""
-    return _version_folder(output_dir, _latest_version(spark, output_dir))
+        storage.publish_text(f"{draft}/{_MARK}", "")
+        _swap_in(storage, draft, export, f"{output_dir}/{REPLACED}")
+    return export
 
 
 def read_sorted_export(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current export's records with `row_no`, their position through its files."""
-    records = read_csv(spark, f"{current_export(spark, output_dir)}/{SORTED}", REPORT_SCHEMA, header=True)
+    """The export's records with `row_no`, their position through its files."""
+    records = read_csv(spark, f"{output_dir}/{EXPORT}/{SORTED}", REPORT_SCHEMA, header=True)
     located = records.withColumns(
         {
             "split": F.struct("_metadata.file_name", "_metadata.file_block_start"),
@@ -67,10 +61,35 @@ def read_sorted_export(spark: SparkSession, output_dir: str) -> DataFrame:
     return with_row_number(located, [], ["place_in_split"], "row_no", part="split").select("row_no", *REPORT_FIELDS)
 
 
-def _latest_version(spark: SparkSession, output_dir: str) -> int:
-    names = Storage(spark, output_dir).names(output_dir)
-    return max((int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)), default=0)
+def sortable_name(part_name: str) -> str:
+    """A name for one of Spark's files `part-<task>-<job>-c<file>.csv` that sorts right for any number of them."""
+    fields = part_name.removesuffix(".csv").split("-")
+    return f"part-{int(fields[1]):010d}-{int(fields[-1].removeprefix('c')):07d}.csv"
 
 
-def _version_folder(output_dir: str, version: int) -> str:
-    return f"{output_dir}/{_VERSION}{version:06d}"
+def _write_sorted(records: DataFrame, path: str, single_file: bool) -> None:
+    order = [F.asc_nulls_last(field) for field in _ORDER]
+    if single_file:
+        write_one_file(records.repartition(1).sortWithinPartitions(*order).toDF(*EXPORT_HEADER), path, "csv", header=True)
+        return
+    # Telling copies apart by the task that read them lets a much repeated record span several files.
+    in_order = records.withColumn("read_by", F.spark_partition_id()).orderBy(*order, "read_by").drop("read_by")
+    write_files(in_order.toDF(*EXPORT_HEADER), path, "csv", header=True)
+    storage = Storage(records.sparkSession, path)
+    for name in storage.names(path):
+        storage.rename(f"{path}/{name}", f"{path}/{sortable_name(name)}")
+
+
+def _is_own(storage: Storage, export: str) -> bool:
+    return storage.exists(f"{export}/{_MARK}") and set(storage.names(export)) <= {SORTED, QUARANTINE}
+
+
+def _swap_in(storage: Storage, draft: str, export: str, replaced_dir: str) -> None:
+    aside = f"{replaced_dir}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    if storage.exists(export):
+        storage.rename(export, aside)
+    try:
+        storage.rename(draft, export)
+    finally:
+        if storage.exists(aside) and not storage.exists(export):
+            storage.rename(aside, export)

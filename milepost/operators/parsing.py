@@ -57,18 +57,16 @@ def bind_report_fields(records: DataFrame, *keep: str) -> DataFrame:
     return records.selectExpr(*keep, *(f"cells[{index}] AS {name}" for index, name in enumerate(REPORT_FIELDS)))
 
 
-def _screen_exports(lines: DataFrame) -> DataFrame:
-    """Add the eight values and `is_record`: exactly eight cells, quoted or not, each empty or a 32-bit integer."""
-    fits = (f"({name} IS NOT NULL OR cells[{index}] <=> '')" for index, name in enumerate(REPORT_FIELDS))
-    return _with_fields(lines, cells.export_cells(F.col("line"))).withColumn("is_record", F.expr(" AND ".join(fits)))
-
-
-def export_records(lines: DataFrame) -> DataFrame:
-    """The eight values of every record of a CSV export. An empty cell is a null."""
-    return _screen_exports(lines).where("is_record").select(*REPORT_FIELDS)
-
+def screen_exports(lines: DataFrame) -> DataFrame:
+    """Records and malformed lines of CSV exports in one pass, without the headers.
 
-def malformed_export_lines(lines: DataFrame) -> DataFrame:
-    """The lines of CSV exports that are neither a record nor the header."""
-    is_header = F.col("line").eqNullSafe(",".join(EXPORT_HEADER))
-    return _screen_exports(lines).where(~F.col("is_record") & ~is_header).select(*lines.columns)
+    Adds the eight values and `is_record`, and keeps `line` only for malformed ones. A record has exactly eight cells,
+    quoted or not, each a 32-bit integer or empty, which is a null.
+    """
+    fits = (f"({name} IS NOT NULL OR cells[{index}] <=> '')" for index, name in enumerate(REPORT_FIELDS))
+    return (
+        _with_fields(lines.where(~F.col("line").eqNullSafe(",".join(EXPORT_HEADER))), cells.export_cells(F.col("line")))
+        .withColumn("is_record", F.expr(" AND ".join(fits)))
+        .withColumn("line", F.when(~F.col("is_record"), F.col("line")))
+        .drop("cells")
+    )

@@ -8,13 +8,13 @@ from milepost.jobs import report_files, sorted_export
 from milepost.jobs.report_files import Output
 from milepost.queries.terms import COUNT_ALERTS, PARSED_REPORTS, SIGHTINGS, WINDOW_ALERTS
 from milepost.sources.files import unpack_lines
-from milepost.sources.tables import read_table, read_text_table
+from milepost.sources.tables import read_table
 from milepost.sources.workspace import work_folder
 
 
 def _analyse(spark: SparkSession, data_dir: str, outputs: Sequence[Output]) -> str:
     folder = work_folder(spark, "traffic-analysis")
-    feed = unpack_lines(read_text_table(spark, data_dir, "report_lines"), f"{folder}/input")
+    feed = unpack_lines(read_table(spark, data_dir, "report_lines"), f"{folder}/input", "line_id")
     report_files.analyse_report_files(spark, feed, f"{folder}/output", outputs)
     return f"{folder}/output"
 
@@ -117,7 +117,7 @@ def sorted_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV exports merged into one that is sorted by vehicle and time."""
     folder = work_folder(spark, "sorted-export")
     # Restarted uploads have archived some lines twice.
-    exports = unpack_lines(read_table(spark, data_dir, "export_lines").distinct(), f"{folder}/input")
+    exports = unpack_lines(read_table(spark, data_dir, "export_lines").distinct(), f"{folder}/input", "line_no")
     sorted_export.sort_exports(spark, exports, f"{folder}/output")
     return sorted_export.read_sorted_export(spark, f"{folder}/output")
 

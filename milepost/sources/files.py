@@ -4,22 +4,34 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from milepost.sources.storage import Storage
 
+# A stream takes about this much input per micro-batch, in whole files. The rest of a backlog waits for the next.
+BATCH_BYTES = 16 * 2**30
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+# The stretch of a file that one task reads. Splits sort by their file's time of arrival, then by name and offset.
+SPLIT = "split"
+
+_NAMED_LINES = ("_metadata.file_path AS file_name", "value AS line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`(file_name, line)` for every line of a text file, folder or glob."""
-    return _named_lines(spark.read.text(path))
+    """`(file_name, line)` for every line of a text file or glob, or of the files in a folder or below it."""
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(*_NAMED_LINES)
+
+
+def watch_files(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader for the files that arrive in a folder or below it, oldest first and `batch_bytes` at a time."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
-def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of `(file_name, line)` of the text files that arrive in a folder or below it."""
-    return _named_lines(spark.readStream.text(folder, recursiveFileLookup=True))
+def watch_lines(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The stream of `file_name`, `line` and `SPLIT` of the text files that arrive in a folder or below it."""
+    split = f"struct(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start) AS {SPLIT}"
+    return watch_files(spark, batch_bytes).text(folder).selectExpr(*_NAMED_LINES, split)
 
 
 def inline_lines(spark: SparkSession, lines: Iterable[str | None]) -> DataFrame:
@@ -65,7 +77,12 @@ def as_file_line(line: str = "line") -> Column:
     return text.alias(line)
 
 
-def unpack_lines(lines: DataFrame, folder: str) -> str:
-    """Turn an archive table of lines back into text files, for jobs that read files. Returns the folder."""
-    write_files(lines.select(as_file_line()), folder, "text")
+def unpack_lines(lines: DataFrame, folder: str, order: str) -> str:
+    """Turn an archive table of lines back into text files, for jobs that read files. Returns the folder.
+
+    Each `file_name` becomes a folder `file_name=<name>` with its lines in `order`, so a quarantined line can be traced
+    to its source. Only a large source is cut into several files.
+    """
+    gathered = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", order)
+    write_files(gathered.select("file_name", as_file_line()), folder, "text", partitionBy="file_name")
     return folder

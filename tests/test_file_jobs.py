@@ -10,7 +10,7 @@ from milepost.jobs import ingest, report_files, sorted_export
 from milepost.jobs.report_files import MalformedLineError, analyse_report_files
 from milepost.rules import Enforcement, Zone
 from milepost.schemas import TABLE_SCHEMAS
-from milepost.sources.files import read_csv
+from milepost.sources.files import read_csv, unpack_lines
 from milepost.sources.ledger import Ledger
 from tests.support import as_line, drive, report, report_table, rows, seven_stops, stand, table, write_lines
 
@@ -114,11 +114,29 @@ class TestSortedExport:
         output = str(tmp_path / "out")
         sorted_export.sort_exports(spark, exports, output)
         newer = write_lines(tmp_path / "newer.csv", [HEADER, "1,,0,0,0,0,0,0", "9,10,0,0,0,0,0,0", ",9,0,0,0,0,0,0"])
-        sorted_export.sort_exports(spark, newer, output)
-        monkeypatch.setattr(sorted_export, "malformed_export_lines", lambda _: 1 / 0)
+        assert visible(tmp_path / "out") == [Path(sorted_export.sort_exports(spark, newer, output))]
+        monkeypatch.setattr(sorted_export, "sortable_name", lambda _: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             sorted_export.sort_exports(spark, exports, output)
         assert rows(sorted_export.read_sorted_export(spark, output), "row_no", "vid") == [(1, 9), (2, 10), (3, None)]
+        assert [path.name for path in visible(tmp_path / "out")] == ["export"]
+
+    def test_foreign_files_are_never_replaced(self, spark, exports, tmp_path):
+        notes = Path(write_lines(tmp_path / "out" / "export" / "sorted.csv", ["mine"]))
+        with pytest.raises(FileExistsError):
+            sorted_export.sort_exports(spark, exports, str(tmp_path / "out"))
+        assert notes.read_text() == "mine\n"
+
+    def test_names_stay_in_order_beyond_the_digits_that_spark_pads(self):
+        parts = [f"part-{task:05d}-0a-c1-c{file:03d}.csv" for task in (99_999, 100_000) for file in (999, 1000)]
+        assert sorted(parts) != parts == sorted(parts, key=sorted_export.sortable_name)
+
+    def test_an_unpacked_archive_keeps_its_headers_first_and_its_source_names(self, spark, tmp_path):
+        lines = [("b.csv", 2, "broken"), ("a.csv", 1, HEADER), ("b.csv", 1, HEADER)]
+        unpacked = unpack_lines(table(spark, lines, TABLE_SCHEMAS["export_lines"]), str(tmp_path / "in"), "line_no")
+        assert [file.read_text().split()[0] for file in tmp_path.glob("in/*/*.txt")] == [HEADER] * 2
+        export = sorted_export.sort_exports(spark, unpacked, str(tmp_path / "out"))
+        assert "/file_name=b.csv/" in spark.read.parquet(f"{export}/quarantine").first().file_name
 
 
 def test_files_load_all_or_nothing_and_only_once(spark, tmp_path):

@@ -76,5 +76,6 @@ def test_long_records_have_any_width_and_64_bits(spark, min_cells, short_reason)
 def test_export_records_may_have_quoted_and_empty_cells(spark):
     malformed = ["1,2,3,4,5,6,7,8,", '1,""2"",3,4,5,6,7,8', "1,2,3,4,5,6,7,2147483648", "", None]
     lines = line_table(spark, [*malformed, "Time,VID,Spd,XWay,Lane,Dir,Seg,Pos", '"1",,"",+4,5,6,7,8'])
-    assert rows(parsing.export_records(lines)) == [(1, None, None, 4, 5, 6, 7, 8)]
-    assert rows(parsing.malformed_export_lines(lines)) == list(enumerate(malformed))
+    screened = parsing.screen_exports(lines)
+    assert rows(screened.where("is_record").drop("is_record", *lines.columns)) == [(1, None, None, 4, 5, 6, 7, 8)]
+    assert rows(screened.where("NOT is_record"), *lines.columns) == list(enumerate(malformed))
