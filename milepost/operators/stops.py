@@ -124,9 +124,9 @@ def _touching_edges(located: DataFrame, reach_m: int) -> DataFrame:
     node_above = F.when(is_above, F.col("node"))
     across = F.struct(F.max_by("node", pos_below).alias("src"), F.min_by("node", pos_above).alias("dst"))
     within = F.struct(F.max(node_above).alias("src"), F.min(node_above).alias("dst"))
+    standing = beside.withColumn("slot", F.explode(buckets_between("time1", "time2", slot_s)))
     return (
-        beside.withColumn("slot", F.explode(buckets_between("time1", "time2", slot_s)))
-        .join(moments, [*border, "slot"])
+        salted_join(standing, moments, [*border, "slot"])
         .where("moment BETWEEN time1 AND time2")
         .groupBy(*border, "moment")
         .agg(F.array(within, F.when(span(F.max(pos_below), F.min(pos_above)) <= reach_m, across)).alias("edges"))

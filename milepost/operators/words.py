@@ -25,7 +25,7 @@ def running_word_counts(lines: DataFrame, counted: DataFrame | None = None) -> D
     The commonest word is numbered separately in each range of lines, like any other, so no task gets all of it.
     `counted` holds each word's `running_count` before these lines.
     """
-    tokens = tokenize(with_range_no(lines, ["line_id"]), "line_id", RANGE_NO)
+    tokens = tokenize(with_range_no(lines, ["line_id"]), "line_id", RANGE_NO).repartition("word", RANGE_NO)
     numbered = with_row_number(
         tokens, ["word"], ["line_id", "token_idx"], "running_count", part=RANGE_NO, counted=counted
     )

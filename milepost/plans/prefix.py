@@ -64,7 +64,8 @@ def with_row_number(
 
     `counted` continues an earlier numbering: it holds the keys and, under `name`, the last number they were given.
     """
-    sizes = rows.groupBy(*keys, part).agg(F.count("*").alias(name))
+    # Counting the order columns, which are never null, lets both branches share a shuffle of just those and the keys.
+    sizes = rows.groupBy(*keys, part).agg(F.expr(f"count({', '.join(order)})").alias(name))
     if counted is not None:
         # Their part is null, which sorts before all others.
         sizes = sizes.unionByName(counted.select(*keys, name), allowMissingColumns=True)

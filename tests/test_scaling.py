@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.operators import parsing
+from milepost.operators import parsing, stops
 from milepost.operators.quality import out_of_order_reports
 from milepost.operators.tracks import linked_tracks
 from milepost.operators.windows import stationary_count_windows, window_speed_sums
@@ -75,6 +75,21 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, sample_dir):
     assert (text.count("RLIKE"), text.count("split(")) == (1, 1)
 
 
+def test_running_word_counts_tokenize_once(spark, sample_dir):
+    counts = running_word_counts(read_table(spark, sample_dir, "text_lines"))
+    counts.toArrow()
+    final = plan(counts).partition("== Initial Plan ==")[0]
+    assert (final.count("FileScan"), final.count("ReusedExchange")) == (1, 1)
+
+
+def test_incidents_are_linked_by_a_salted_join(spark, data_dirs, monkeypatch):
+    calls = []
+    monkeypatch.setattr(stops, "salted_join", lambda *sides: calls.append(1) or joins.salted_join(*sides, rows_per_salt=1))
+    result = accidents.incident_clusters(spark, str(data_dirs["awkward"])).toArrow()
+    assert calls
+    assert_same_table(result, run_sql(STATEMENTS[accidents.incident_clusters], data_dirs["awkward"]))
+
+
 @pytest.mark.parametrize(
     "operator", [stationary_count_windows, out_of_order_reports, linked_tracks, window_speed_sums, running_word_counts]
 )
