@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.jobs import ingest
+from milepost.jobs import ingest, retention
 from milepost.operators.parsing import parse_reports
-from milepost.queries.terms import LINE_CELLS
+from milepost.queries.terms import LINE_CELLS, REPORTS, STOPS
+from milepost.queries.zones import CROSSING_FINES_SQL
 from milepost.sources.ledger import Ledger
 from milepost.sources.tables import read_table, read_text_table
 from milepost.sources.workspace import work_folder
@@ -104,3 +105,26 @@ SELECT report_id, vid, time_s, time_s::BIGINT * 1000 AS event_ms, make_timestamp
        floor(time_s / 3600)::INT AS event_hour
 FROM position_reports WHERE time_s IS NOT NULL
 """
+
+
+def report_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that an archive still holds after a purge, each with the reason why it was kept."""
+    ledger = Ledger(spark, work_folder(spark, "retention"))
+    retention.store_reports(read_table(spark, data_dir, "position_reports"), ledger)
+    retention.purge_reports(ledger)
+    return retention.retained_reports(ledger)
+
+
+RETAINED_REPORTS_SQL = f"""
+WITH {REPORTS}, {STOPS}, fines AS ({CROSSING_FINES_SQL})
+SELECT * FROM (SELECT *, CASE
+    WHEN time_s >= (SELECT max(time_s)::BIGINT FROM position_reports) - 604800 THEN 'recent'
+    WHEN report_id IN (SELECT report_id FROM reports WHERE spd > 90) THEN 'speed'
+    WHEN report_id IN (
+        SELECT report_id FROM reports JOIN accidents USING (vid, xway, dir, seg, pos)
+        WHERE spd = 0 AND time_s BETWEEN time1 AND time2) THEN 'accident'
+    WHEN report_id IN (
+        SELECT report_id FROM reports JOIN fines USING (vid, xway, dir)
+        WHERE seg BETWEEN 52 AND 56 AND time_s BETWEEN time1 AND time2) THEN 'average_speed' END AS kept_for
+FROM position_reports) WHERE kept_for IS NOT NULL
+"""

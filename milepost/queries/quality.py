@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.jobs import cleaning
 from milepost.operators import quality
 from milepost.queries.terms import REPORTS
+from milepost.sources.ledger import Ledger
 from milepost.sources.tables import complete_reports, read_table
+from milepost.sources.workspace import work_folder
 
 
 def report_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +104,43 @@ SELECT vid, count(*) AS n_entries, count(*) FILTER (jump) AS n_jumps,
        min(time_s) FILTER (jump) AS first_jump_s, max(time_s) FILTER (jump) AS last_jump_s
 FROM steps GROUP BY vid HAVING n_jumps > 0
 """
+
+
+def report_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every report when the feed was cleaned of error codes, superseded resends and glitches."""
+    ledger = Ledger(spark, work_folder(spark, "cleaning"))
+    cleaning.clean_reports(read_table(spark, data_dir, "position_reports"), ledger)
+    return cleaning.cleaning_outcomes(ledger)
+
+
+CLEANING_OUTCOMES_SQL = """
+WITH screened AS (
+    SELECT *, CASE
+        WHEN list_count([time_s, vid, spd, xway, lane, dir, pos]) < 7 THEN 'missing'
+        WHEN time_s < 0 OR spd NOT BETWEEN 0 AND 150 OR lane NOT BETWEEN 0 AND 4 OR dir NOT IN (0, 1)
+            OR pos NOT BETWEEN 0 AND 160899 THEN 'out_of_range' END AS fault
+    FROM position_reports
+),
+valid AS (SELECT report_id, vid, xway, dir, time_s::BIGINT AS t, pos::BIGINT AS x FROM screened WHERE fault IS NULL),
+latest AS (
+    SELECT a.* FROM valid a ANTI JOIN valid b
+    ON (a.vid, a.t, a.xway, a.dir) = (b.vid, b.t, b.xway, b.dir) AND b.report_id > a.report_id AND abs(a.x - b.x) <= 200
+),
+ahead AS (SELECT *, t // 120 + unnest([0, 1]) AS slot FROM latest),
+fits AS (
+    SELECT a.vid, a.xway, a.report_id AS id1, b.report_id AS id2, a.t AS t1, b.t AS t2
+    FROM ahead a JOIN latest b ON a.vid = b.vid AND a.xway = b.xway AND a.slot = b.t // 120
+    WHERE b.t - a.t BETWEEN 1 AND 120 AND abs(a.x - b.x) <= 200 + 70 * (b.t - a.t)
+),
+glitches AS (
+    SELECT report_id FROM (FROM latest WHERE report_id NOT IN (SELECT unnest([id1, id2]) FROM fits)) l
+    SEMI JOIN fits f ON f.vid = l.vid AND f.xway = l.xway AND t1 < t AND t < t2
+),
+judged AS (
+    SELECT *, coalesce(fault, CASE
+        WHEN report_id NOT IN (SELECT report_id FROM latest) THEN 'superseded'
+        WHEN report_id IN (FROM glitches) THEN 'glitch' ELSE 'kept' END) AS outcome
+    FROM screened
+)
+SELECT report_id, vid, time_s, outcome, if(outcome = 'kept', pos // 1609, NULL) AS clean_seg FROM judged
+"""
