@@ -9,22 +9,28 @@ from importlib import import_module
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from milepost import queries
-from milepost.jobs import incremental, report_files
+from milepost.functions.road import is_complete
+from milepost.jobs import cleaning, incremental, report_files, retention
+from milepost.jobs.backtest import run_backtest
 from milepost.jobs.sorted_export import sort_exports
 from milepost.jobs.word_count import COUNT_FORMATS, count_words
 from milepost.rules import CONTROL_ZONE, SPEED_LIMIT_MPH, Enforcement, Zone
 from milepost.schemas import TABLE_SCHEMAS
 from milepost.session import build_session
-from milepost.sources.files import write_files
+from milepost.sources.files import BATCH_BYTES, watch_lines, write_files
 from milepost.sources.ledger import Ledger
-from milepost.streaming import deliveries, stop_warnings, traffic
+from milepost.streaming import deliveries, stop_warnings, traffic, window_analysis, words
 from milepost.streaming.feed import Feed
+from milepost.streaming.intake import Intake
+from milepost.streaming.lines import receive_reports
 from milepost.streaming.report_files import current_findings, watch_report_files
 from milepost.streaming.resends import start_deduplication
-from milepost.streaming.sinks import append_to_files, apply_batches, rows_dropped_as_late
-from milepost.streaming.words import open_line_source, start_word_count
+from milepost.streaming.sinks import append_to_files, apply_batches
+
+_REPORTS = TABLE_SCHEMAS["position_reports"]
 
 _OUTPUTS = {
     "speed-fines": report_files.SPEED_FINES,
@@ -54,6 +60,7 @@ _UPDATES = {
     "count-windows": deliveries.update_count_windows,
     "stop-warnings": stop_warnings.update_stop_warnings,
 }
+_OCCURRENCE_LOGS = {"text": words.update_word_log, "table": words.update_running_counts}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -88,7 +95,20 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep all findings current while raw report files arrive in a folder."""
-    watch_report_files(spark, args.input, args.output, _rules(args), available_now=args.catch_up).awaitTermination()
+    watch_report_files(
+        spark, args.input, args.output, _rules(args), available_now=args.catch_up, batch_bytes=args.batch_bytes
+    ).awaitTermination()
+
+
+def _watch_windows(spark: SparkSession, args: Namespace) -> None:
+    """Write speed sums, accident alerts, count windows and late reports while raw report files arrive in a folder."""
+    window_analysis.watch_windows(
+        spark, args.input, args.output, available_now=args.catch_up or args.end, batch_bytes=args.batch_bytes
+    ).awaitTermination()
+    ledger = Ledger(spark, args.output)
+    if args.end:
+        window_analysis.end_input(ledger)
+    _print_progress(ledger)
 
 
 def _findings(spark: SparkSession, args: Namespace) -> None:
@@ -102,30 +122,67 @@ def _sort_exports(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Append fines or alerts to a folder while Parquet files of typed reports arrive in a feed."""
-    rows = _STREAMS[args.job](_report_stream(spark, args.feed), lateness_s=args.lateness)
-    query = append_to_files(rows, args.output, args.format, available_now=args.catch_up)
-    query.awaitTermination()
-    print(f"rows dropped as late: {rows_dropped_as_late(query)}")
+    """Append fines or alerts to a folder while reports arrive, typed in Parquet files or as raw lines."""
+
+    def start(reports: DataFrame) -> StreamingQuery:
+        return append_to_files(_STREAMS[args.job](reports, lateness_s=args.lateness), args.output, args.format)
+
+    source = watch_lines(spark, args.feed, args.batch_bytes) if args.raw else _report_stream(spark, args.feed, args)
+    # A speed fine depends on its own report alone, so no 32-bit time is too late for it.
+    lateness_s = 2**32 if args.job == "speed-fines" else args.lateness
+    intake = Intake(spark, args.output, _REPORTS, traffic.report_time(), lateness_s)
+    intake.run(source, start, parse=receive_reports if args.raw else None, catch_up=args.catch_up, end=args.end)
+    _print_progress(intake.ledger)
 
 
 def _deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Copy a feed of typed reports to a ledger without its resends."""
-    reports, ledger = _report_stream(spark, args.feed), Ledger(spark, args.ledger)
-    start_deduplication(reports, ledger, args.lateness, available_now=args.catch_up).awaitTermination()
+    reports, ledger = _report_stream(spark, args.feed, args), Ledger(spark, args.ledger)
+    if args.lateness is None:
+        start_deduplication(reports, ledger, available_now=args.catch_up).awaitTermination()
+        return
+    intake = Intake(spark, args.ledger, _REPORTS, traffic.report_time(), args.lateness)
+    intake.run(reports, lambda timely: start_deduplication(timely, ledger, args.lateness), catch_up=args.catch_up)
+    _print_late(intake.ledger)
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:
     """Bring stored tables up to date with the deliveries in a Parquet table of typed reports, or follow a feed."""
-    ledger, update, schema = Ledger(spark, args.ledger), _UPDATES[args.job], TABLE_SCHEMAS["position_reports"]
+    ledger, update = Ledger(spark, args.ledger), _UPDATES[args.job]
     if args.follow:
-        reports = _report_stream(spark, args.reports)
-        apply_batches(reports, ledger, update, available_now=args.catch_up).awaitTermination()
+        reports = _report_stream(spark, args.reports, args)
+        apply_batches(reports, ledger, update, available_now=args.catch_up or args.end).awaitTermination()
     else:
-        applied = incremental.apply_deliveries(spark.read.schema(schema).parquet(args.reports), ledger, update)
-        print(f"applied deliveries: {applied}")
+        print(f"applied deliveries: {incremental.apply_deliveries(_reports(spark, args), ledger, update)}")
     if update is deliveries.update_window_sums:
+        if args.end:
+            deliveries.close_window_sums(ledger)
         print(f"windows missed by late reports: {deliveries.shares_dropped_as_late(ledger)}")
+    if update is stop_warnings.update_stop_warnings:
+        _print_late(ledger)
+
+
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Split a Parquet table of typed reports into sound ones and a quarantine, and show how many went where."""
+    ledger = Ledger(spark, args.ledger)
+    cleaning.clean_reports(_reports(spark, args), ledger)
+    cleaning.cleaning_outcomes(ledger).groupBy("outcome").count().orderBy("outcome").show()
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add a Parquet table of typed reports to an archive that `purge` can thin out."""
+    retention.store_reports(_reports(spark, args), Ledger(spark, args.ledger))
+
+
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Take old reports that prove nothing out of an archive, and list the folders that can now be deleted."""
+    for folder in retention.purge_reports(Ledger(spark, args.ledger), args.retention, _rules(args)):
+        print(folder)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Measure how well shared ids are untangled, on a Parquet table of typed reports."""
+    print(run_backtest(_reports(spark, args).where(is_complete()), args.output, _rules(args).zone).summary)
 
 
 def _count_words(spark: SparkSession, args: Namespace) -> None:
@@ -137,8 +194,25 @@ def _count_words(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_words(spark: SparkSession, args: Namespace) -> None:
     """Keep running word totals over a folder of text files or socket://host:port."""
-    lines, ledger = open_line_source(spark, args.source), Ledger(spark, args.output)
-    start_word_count(lines, ledger, available_now=args.catch_up, show=args.show).awaitTermination()
+    lines, ledger = words.open_line_source(spark, args.source, args.batch_bytes), Ledger(spark, args.output)
+    if args.per_occurrence:
+        query = apply_batches(lines, ledger, _OCCURRENCE_LOGS[args.per_occurrence], available_now=args.catch_up)
+    else:
+        query = words.start_word_count(lines, ledger, available_now=args.catch_up, show=args.show)
+    query.awaitTermination()
+
+
+def _top_words(spark: SparkSession, args: Namespace) -> None:
+    """Rank the words of every five minutes while Parquet files of `line_id`, `sent_at` and `line` arrive in a feed."""
+    schema, ledger = TABLE_SCHEMAS["text_lines"], Ledger(spark, args.ledger)
+    intake = Intake(spark, args.ledger, schema, words.sent_seconds(), args.lateness)
+    intake.run(
+        Feed(spark, args.feed, schema).stream(args.batch_bytes),
+        lambda timely: words.start_top_words(timely, ledger, lateness_s=args.lateness),
+        catch_up=args.catch_up,
+        end=args.end,
+    )
+    _print_progress(intake.ledger)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -146,8 +220,22 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(ready_made_queries()[args.name](spark, args.data_dir), args)
 
 
-def _report_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return Feed(spark, folder, TABLE_SCHEMAS["position_reports"]).stream()
+def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(_REPORTS).parquet(args.reports)
+
+
+def _report_stream(spark: SparkSession, folder: str, args: Namespace) -> DataFrame:
+    return Feed(spark, folder, _REPORTS).stream(args.batch_bytes)
+
+
+def _print_late(ledger: Ledger) -> None:
+    print(f"rows set aside as late: {ledger.notes.get('n_late', 0)}")
+
+
+def _print_progress(ledger: Ledger) -> None:
+    _print_late(ledger)
+    if not ledger.notes.get("ended"):
+        print("the input is still open; when it is complete, run with --end to release pending results")
 
 
 def _rules(args: Namespace) -> Enforcement:
@@ -162,12 +250,14 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    rules, catch_up, single_file, file_format, save, show = (ArgumentParser(add_help=False) for _ in range(6))
+    rules, catch_up, end, single_file, file_format, save, show = (ArgumentParser(add_help=False) for _ in range(7))
     zone_ends = (CONTROL_ZONE.first_seg, CONTROL_ZONE.last_seg)
     rules.add_argument("--speed-limit", type=int, default=SPEED_LIMIT_MPH, metavar="MPH")
     rules.add_argument("--zone", type=int, nargs=2, default=zone_ends, metavar=("FIRST_SEG", "LAST_SEG"))
     rules.add_argument("--zone-limit", type=int, default=CONTROL_ZONE.limit_mph, metavar="MPH")
     catch_up.add_argument("--catch-up", action="store_true", help="stop once all present input is processed")
+    catch_up.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the input that one micro-batch takes")
+    end.add_argument("--end", action="store_true", help="the input is complete: process it, close all windows and stop")
     single_file.add_argument("--single-file", action="store_true", help="write plain files instead of folders")
     file_format.add_argument("--format", choices=COUNT_FORMATS, default="parquet")
     save.add_argument("--save", metavar="PATH", help="write the whole result instead of showing its first rows")
@@ -188,18 +278,28 @@ def _parser() -> ArgumentParser:
     analyse.add_argument("--only", nargs="+", choices=_OUTPUTS, default=[], help="the outputs to write")
     analyse.add_argument("--strict", action="store_true", help="fail on a malformed line instead of quarantining it")
     command("watch", _watch, rules, catch_up, input=None, output=None)
+    command("watch-windows", _watch_windows, catch_up, end, input=None, output=None)
     command("findings", _findings, save, file_format, folder=None)
     command("sort-exports", _sort_exports, single_file, input=None, output=None)
-    stream = command("stream", _stream, catch_up, file_format, job=_STREAMS, feed=None, output=None)
+    stream = command("stream", _stream, catch_up, end, file_format, job=_STREAMS, feed=None, output=None)
     stream.add_argument("--lateness", type=int, default=traffic.LATENESS_S, help="seconds by which reports may be late")
+    stream.add_argument("--raw", action="store_true", help="the feed holds text files of report lines")
     deduplicate = command("deduplicate", _deduplicate, catch_up, feed=None, ledger=None)
     deduplicate.add_argument("--lateness", type=int, help="seconds after which a report is forgotten; default: never")
-    maintain = command("maintain", _maintain, catch_up, job=_UPDATES, reports=None, ledger=None)
+    maintain = command("maintain", _maintain, catch_up, end, job=_UPDATES, reports=None, ledger=None)
     maintain.add_argument("--follow", action="store_true", help="read the reports as a feed, a step per micro-batch")
+    command("clean", _clean, reports=None, ledger=None)
+    command("archive", _archive, reports=None, ledger=None)
+    purge = command("purge", _purge, rules, ledger=None)
+    purge.add_argument("--retention", type=int, default=retention.RETENTION_S, help="seconds for which all is kept")
+    command("backtest", _backtest, rules, reports=None, output=None)
     count = command("count-words", _count_words, file_format, show, output=None)
     text = count.add_mutually_exclusive_group(required=True)
     text.add_argument("--input", metavar="PATH")
     text.add_argument("--lines", nargs="+", metavar="LINE")
-    command("stream-words", _stream_words, catch_up, show, source=None, output=None)
+    totals = command("stream-words", _stream_words, catch_up, show, source=None, output=None)
+    totals.add_argument("--per-occurrence", choices=_OCCURRENCE_LOGS, help="log a total for every word, not every batch")
+    top = command("top-words", _top_words, catch_up, end, feed=None, ledger=None)
+    top.add_argument("--lateness", type=int, default=words.LATENESS_S, help="seconds by which lines may be late")
     command("query", _query, save, file_format, name=sorted(ready_made_queries()), data_dir=None)
     return parser

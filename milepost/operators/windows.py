@@ -31,12 +31,13 @@ def window_shares(reports: DataFrame, window: SlidingWindow, *keep: str) -> Data
     )
 
 
-def merge_windows(shares: DataFrame, *keys: str) -> DataFrame:
-    """Add up shares of windows, or sums of such shares, per vehicle, window and any further keys."""
+def merge_windows(shares: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
+    """Add up shares of windows, or sums of them, per vehicle, window and further keys. `also` are more aggregates."""
     return shares.groupBy("vid", "window_start", *keys).agg(
         F.max("last_time").alias("last_time"),
         F.sum("speed_sum").alias("speed_sum"),
         F.sum("n_reports").alias("n_reports"),
+        *also,
     )
 
 

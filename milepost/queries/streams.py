@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.jobs import incremental
-from milepost.queries.terms import REPORTS, WINDOWED_REPORTS
+from milepost.queries.terms import LINE_CELLS, REPORTS, WINDOWED_REPORTS
 from milepost.sources.files import as_file_line
+from milepost.sources.ledger import Ledger
 from milepost.sources.tables import read_table, read_text_table
-from milepost.streaming import deliveries, report_files, resends, stop_warnings, traffic
+from milepost.streaming import deliveries, report_files, resends, stop_warnings, traffic, window_analysis
 from milepost.streaming.replay import PART, Replay, in_parts, in_timely_parts
 
 
@@ -38,6 +39,30 @@ def stream_traffic_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame
     return report_files.current_findings(spark, replay.output_dir)
 
 
+def stream_window_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's sliding windows, timely and late reports apart, after all raw report files have arrived."""
+    lines = in_parts(read_table(spark, data_dir, "report_lines"), F.col("line_id"))
+    replay = Replay(lines.orderBy(PART, "line_id").select(as_file_line(), PART), file_format="text")
+    replay.play(window_analysis.watch_windows(spark, replay.feed.path, replay.output_dir))
+    ledger = Ledger(spark, replay.output_dir)
+    window_analysis.end_input(ledger)
+    return window_analysis.window_totals(ledger)
+
+
+WINDOW_TOTALS_SQL = f"""
+WITH {LINE_CELLS},
+reports AS (
+    SELECT cells, cells[1] AS time_s, cells[2] AS vid, cells[3] AS spd, cells[4:4] || cells[6:8] AS place,
+           max(cells[1]) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_s
+    FROM line_cells WHERE is_report
+), {WINDOWED_REPORTS}
+SELECT vid, window_start, is_late, count(*) AS n_reports, max(time_s) AS last_time, sum(spd)::DOUBLE AS speed_sum,
+       NOT is_late AND count(DISTINCT cells) = 4 AND bool_and(spd = 0) AND count(DISTINCT place) = 1 AS is_accident
+FROM (SELECT *, coalesce(watermark_s > window_start + 119, false) AS is_late FROM windowed)
+GROUP BY vid, window_start, is_late
+"""
+
+
 def stream_speed_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed fines, appended to a CSV folder as reports arrive."""
     return _by_arrival(spark, data_dir).into_files(traffic.speed_fines, "csv")

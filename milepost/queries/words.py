@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from milepost.jobs.word_count import count_words
 from milepost.operators import words
 from milepost.queries.terms import TOKENS
+from milepost.sources.files import as_file_line
+from milepost.sources.ledger import Ledger
 from milepost.sources.tables import read_text_table
 from milepost.sources.workspace import work_folder
 from milepost.streaming import words as word_streams
-from milepost.streaming.replay import Replay, in_parts, in_timely_parts
+from milepost.streaming.replay import PART, Replay, in_parts, in_timely_parts
+from milepost.streaming.sinks import apply_batches
 
 
 def line_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +84,18 @@ def stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_UPDATES_SQL = f"SELECT word, running_count, line_id FROM ({RUNNING_WORD_COUNT_SQL})"
 
 
+def stream_word_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text line `(word,total)` for every occurrence, logged while files of bare lines arrive."""
+    lines = in_parts(read_text_table(spark, data_dir, "text_lines"), F.col("line_id"))
+    replay = Replay(lines.select(as_file_line(), PART), file_format="text")
+    source, ledger = word_streams.open_line_source(spark, replay.feed.path), Ledger(spark, replay.output_dir)
+    replay.play(apply_batches(source, ledger, word_streams.update_word_log))
+    return ledger.read(word_streams.UPDATE_LOG)
+
+
+UPDATE_LINES_SQL = f"SELECT '(' || word || ',' || running_count || ')' AS update_line FROM ({RUNNING_WORD_COUNT_SQL})"
+
+
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every five minutes of the stream."""
     lines, sent = read_text_table(spark, data_dir, "text_lines"), word_streams.sent_seconds()

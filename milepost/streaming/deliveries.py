@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import span
 from milepost.functions.road import is_complete
-from milepost.jobs.incremental import stored_entries
+from milepost.jobs.incremental import BY_VEHICLE, stored_entries
 from milepost.operators.accidents import stationary_reports
 from milepost.operators.windows import count_windows, merge_windows, number_reports, window_shares
 from milepost.plans.groups import top_per_key
@@ -29,7 +29,7 @@ def _with_delivery_watermark(step: Step, batch: DataFrame) -> DataFrame:
     """
     notes = step.notes
     summary = batch.groupBy("delivery").agg(F.max(report_time()), F.bool_or(is_end_of_feed(batch))).collect()
-    notes["ended"] = any(ended for _, _, ended in summary)
+    notes["ended"] = notes.get("ended", False) or any(ended for _, _, ended in summary)
     watermarks = []
     for delivery, high_s in sorted((delivery, high_s) for delivery, high_s, _ in summary if high_s is not None):
         if "delivery" not in notes or delivery > notes["delivery"]:
@@ -62,16 +62,25 @@ def update_window_sums(step: Step, batch: DataFrame, window: SlidingWindow = TRA
 
     A report misses those of its windows that had closed before its delivery; `DROPPED_SHARES` accounts for them.
     """
-    window_end = F.col("window_start") + window.length_s
+    window_end, had_ended = F.col("window_start") + window.length_s, F.lit(step.notes.get("ended", False))
     shares = window_shares(_with_delivery_watermark(step, batch), window, "watermark_s")
     shares = step.ledger.read(OPEN_WINDOWS).unionByName(shares, allowMissingColumns=True)
-    is_late = F.coalesce(window_end <= F.col("watermark_s"), F.lit(False))
+    is_late = had_ended | F.coalesce(window_end <= F.col("watermark_s"), F.lit(False))
     sums = merge_windows(shares.withColumn("late", is_late), "late")
     closes = F.lit(step.notes["ended"]) | (window_end <= F.lit(step.notes.get("watermark_s")))
     output = F.when(F.col("late"), DROPPED_SHARES.name).when(closes, CLOSED_WINDOWS.name).otherwise(OPEN_WINDOWS.name)
     step.route(sums, output, [CLOSED_WINDOWS, OPEN_WINDOWS, DROPPED_SHARES])
 
 
+def close_window_sums(ledger: Ledger) -> None:
+    """Declare the input of `update_window_sums` complete, which closes all windows. Any further report is late."""
+    if not ledger.notes.get("ended"):
+        with ledger.step() as step:
+            step.notes["ended"] = True
+            step.write(CLOSED_WINDOWS, ledger.read(OPEN_WINDOWS))
+            step.clear(OPEN_WINDOWS)
+
+
 def shares_dropped_as_late(ledger: Ledger) -> int:
     """How often a report has missed one of its windows so far."""
     return ledger.read(DROPPED_SHARES).agg(F.sum("n_reports")).first()[0] or 0
@@ -89,7 +98,7 @@ def update_count_windows(step: Step, batch: DataFrame, size: int = ACCIDENT_RULE
     def last_reports(numbered: DataFrame) -> DataFrame:
         return top_per_key(numbered, ["vid"], [F.desc("seq_no")], max(size - 1, 1)).drop("rank_no")
 
-    recent = Table("recent_reports", "vid bigint, seq_no bigint, time_s int", merge=last_reports)
+    recent = Table("recent_reports", "vid bigint, seq_no bigint, time_s int", merge=last_reports, partition=BY_VEHICLE)
     new = materialize(stationary_reports(batch.where(is_complete())).select("report_id", "vid", "time_s"))
     stored = stored_entries(step, recent, new.select("vid"))
     counted = stored.groupBy("vid").agg(F.max("seq_no").alias("seq_no"))

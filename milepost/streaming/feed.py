@@ -4,12 +4,14 @@ Spark has no notion of a stream that ends, so the last windows of a recording wo
 therefore ends its feed with a control record, which carries the last event time in the column `END_OF_FEED`.
 """
 
+import time
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.event_time import CLOCK, clock
+from milepost.sources.files import BATCH_BYTES, watch_files
 from milepost.sources.storage import Storage
 
 END_OF_FEED = "end_of_feed_s"
@@ -23,16 +25,19 @@ class Feed:
         self.path = path
         self.schema = schema
         self._storage = Storage(spark, path)
+        self._last_arrival_ms = 0
 
     def create(self) -> "Feed":
         """Make the folder, so that a stream can start before the first part arrives."""
         self._storage.make_folder(self.path)
         return self
 
-    def stream(self) -> DataFrame:
-        """The rows as they arrive. In the control record all columns but `END_OF_FEED` are null."""
-        reader = self.spark.readStream.schema(f"{self.schema}, {END_OF_FEED} bigint")
-        return reader.parquet(self.path, recursiveFileLookup=True)
+    def stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        """The rows as they arrive. In the control record all columns but `END_OF_FEED` are null.
+
+        A backlog comes in batches of about `batch_bytes`: part after part, and the files of a part by name.
+        """
+        return watch_files(self.spark, batch_bytes).schema(f"{self.schema}, {END_OF_FEED} bigint").parquet(self.path)
 
     def publish(self, rows: DataFrame) -> None:
         """Add rows as one part, which a stream sees all at once."""
@@ -42,9 +47,11 @@ class Feed:
 
     def adopt(self, folder: str, last_time_s: int | None = None) -> None:
         """Move a finished folder of files into the feed as one part. With `last_time_s` it also ends the feed."""
+        self._stamp(folder)
         if last_time_s is not None:
             end = self.spark.range(1, numPartitions=1).select(F.lit(last_time_s).cast("long").alias(END_OF_FEED))
             end.write.parquet(f"{folder}/end")
+            self._stamp(f"{folder}/end")
         self._storage.rename(folder, f"{self.path}/part-{uuid4().hex}")
 
     def end(self, last_time_s: int) -> None:
@@ -52,6 +59,12 @@ class Feed:
         with self._storage.draft_folder(f"{self.path}/part") as draft:
             self.adopt(draft, last_time_s)
 
+    def _stamp(self, folder: str) -> None:
+        """Give files rising times of arrival, since that is the order in which streams take them."""
+        for name in self._storage.names(folder):
+            self._last_arrival_ms = max(self._last_arrival_ms + 1, time.time_ns() // 10**6)
+            self._storage.set_modified(f"{folder}/{name}", self._last_arrival_ms)
+
 
 def is_end_of_feed(stream: DataFrame) -> Column:
     """Whether a row is the control record. Streams from other sources have none."""

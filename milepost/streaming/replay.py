@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,16 +49,18 @@ class Replay:
     """Stored rows that wait to enter a new feed, in the order of their integer column `PART`.
 
     Start a query on `feed`, then hand it to `play`. With `ends_at`, the event time of a row in seconds, the feed
-    is ended after the last part.
+    is ended after the last part. Each part is one micro-batch.
     """
 
     def __init__(self, rows: DataFrame, *, ends_at: Column | None = None, file_format: str = "parquet") -> None:
         spark = rows.sparkSession
         folder = work_folder(spark, "replay")
-        rows.write.save(f"{folder}/waiting", format=file_format, partitionBy=PART)
+        seen = Observation()
+        observed = rows if ends_at is None else rows.observe(seen, F.max(ends_at).alias("last_time_s"))
+        observed.write.save(f"{folder}/waiting", format=file_format, partitionBy=PART)
         numbers = (int(name.removeprefix(f"{PART}=")) for name in Storage(spark, folder).names(f"{folder}/waiting"))
         self._parts = [f"{folder}/waiting/{PART}={number}" for number in sorted(numbers)]
-        self._last_time_s = None if ends_at is None else rows.agg(F.max(ends_at)).first()[0]
+        self._last_time_s = seen.get["last_time_s"] if ends_at is not None and self._parts else None
         self.feed = Feed(spark, f"{folder}/feed", rows.drop(PART).schema.toDDL()).create()
         self.output_dir = f"{folder}/output"
 
@@ -73,14 +75,14 @@ class Replay:
 
     def into_files(self, transform: Callable[[DataFrame], DataFrame], file_format: str = "parquet") -> DataFrame:
         """Play the rows through a streaming transformation, and return all that it appended."""
-        rows = transform(self.feed.stream())
+        rows = transform(self.feed.stream(batch_bytes=None))
         self.play(append_to_files(rows, self.output_dir, file_format))
         return self.feed.spark.read.load(self.output_dir, format=file_format, schema=rows.schema)
 
     def through(self, start: Callable[[DataFrame, Ledger], StreamingQuery]) -> Ledger:
         """Play the rows through a job that writes to a ledger, and return the ledger."""
         ledger = Ledger(self.feed.spark, self.output_dir)
-        self.play(start(self.feed.stream(), ledger))
+        self.play(start(self.feed.stream(batch_bytes=None), ledger))
         return ledger
 
     def into_ledger(self, update: Update) -> Ledger:

@@ -16,15 +16,15 @@ from milepost.operators.speeding import speed_fines
 from milepost.rules import ENFORCEMENT, Enforcement
 from milepost.schemas import REPORT_FIELDS, REPORT_SCHEMA
 from milepost.session import run_together
-from milepost.sources.files import watch_lines
+from milepost.sources.files import BATCH_BYTES, SPLIT, watch_lines
 from milepost.sources.ledger import Ledger, Step, Table
 from milepost.sources.workspace import cached
+from milepost.streaming.lines import QUARANTINE
 from milepost.streaming.sinks import apply_batches
 
 SPEED_FINES = Table("speed_fines", REPORT_SCHEMA, file_format="csv")
 STATIONARY_EXPORT = Table("stationary_vehicles", REPORT_SCHEMA, file_format="csv")
 REPORT_EXPORT = Table("reports", REPORT_SCHEMA, file_format="csv")
-QUARANTINE = Table("quarantine", "file_name string, line string, reason string, cell_no int")
 
 
 def watch_report_files(
@@ -34,10 +34,11 @@ def watch_report_files(
     rules: Enforcement = ENFORCEMENT,
     *,
     available_now: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> StreamingQuery:
     """Start or resume the analysis of the files that arrive in `input_dir`. `output_dir` becomes a ledger."""
-    update = partial(update_findings, rules=rules)
-    return apply_batches(watch_lines(spark, input_dir), Ledger(spark, output_dir), update, available_now=available_now)
+    lines, update = watch_lines(spark, input_dir, batch_bytes).drop(SPLIT), partial(update_findings, rules=rules)
+    return apply_batches(lines, Ledger(spark, output_dir), update, available_now=available_now)
 
 
 def update_findings(step: Step, lines: DataFrame, rules: Enforcement = ENFORCEMENT) -> None:

@@ -1,5 +1,7 @@
 """Starting streams. Both sinks are exactly-once, and resume where they stopped when started on the same folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -36,9 +38,15 @@ def append_to_files(
 
 
 def apply_batches(
-    rows: DataFrame, ledger: Ledger, update: Update, output_mode: str = "append", *, available_now: bool = False
+    rows: DataFrame,
+    ledger: Ledger,
+    update: Update,
+    output_mode: str = "append",
+    *,
+    available_now: bool = False,
+    after_step: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Run `update` on each micro-batch as one step of the ledger."""
+    """Run `update` on each micro-batch as one step of the ledger, and `after_step` once that has taken effect."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # A query keeps its id for as long as it keeps its checkpoint, and with that the meaning of its batch ids.
@@ -46,16 +54,13 @@ def apply_batches(
         if not ledger.apply(batch_id, batch, update, source=f"stream {query_id}"):
             # The ledger has this batch, but stateful operators upstream only commit theirs when it is computed.
             batch.write.format("noop").mode("append").save()
+        if after_step:
+            after_step()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply)
     return _start(rows.sparkSession, writer, ledger.path, available_now)
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """How many rows, after map-side aggregation, the watermark turned away in the query's recent batches."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-
-
 def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, available_now: bool) -> StreamingQuery:
     settings = dict(_STATE_SETTINGS)
     if Storage(spark, output_dir).is_local_disk:

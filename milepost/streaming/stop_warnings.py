@@ -7,13 +7,14 @@ hot tile, such as a large pile-up, and it pays for several state lookups per row
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import span, wide
+from milepost.functions.arithmetic import buckets_between, span, wide
 from milepost.functions.road import is_complete, is_speeding, is_stationary
 from milepost.operators.impact import as_points, with_road_behind
 from milepost.plans.areas import AREA_FIELDS, Grid, pairs_inside
-from milepost.rules import METRES_PER_MILE, REPORT_INTERVAL_S
+from milepost.rules import METRES_PER_MILE, MINUTE_S, REPORT_INTERVAL_S
 from milepost.schemas import CARRIAGEWAY
 from milepost.sources.ledger import Step, Table
+from milepost.sources.workspace import materialize
 from milepost.streaming.traffic import LATENESS_S
 
 # Vehicles faster than this are warned.
@@ -26,7 +27,11 @@ STOP_WARNINGS = Table(
     "stop_warnings",
     "report_id bigint, stopped_report_id bigint, vid bigint, stopped_vid bigint, time_s int, distance_m int",
 )
-_RECENT_SCHEMA = "report_id bigint, vid bigint, time_s int, spd int, xway bigint, dir int, pos int"
+_REPORT_SCHEMA = "report_id bigint, vid bigint, time_s int, spd int, xway bigint, dir int, pos int"
+LATE_REPORTS = Table("late_reports", _REPORT_SCHEMA)
+
+_SLOT_S = 10 * MINUTE_S
+_RECENT_REPORTS = Table("recent_reports", _REPORT_SCHEMA, partition=f"floor(time_s / {_SLOT_S})")
 
 
 def update_stop_warnings(
@@ -38,24 +43,45 @@ def update_stop_warnings(
 ) -> None:
     """Append a warning for each fast report and each stationary report of another vehicle within `reach_m` ahead.
 
-    A pair is written when its second report arrives. Reports are kept for as long as a partner that is at most
-    `lateness_s` late can still come.
+    A pair is written when its second report arrives. A fast or stationary report that is over `lateness_s` behind one
+    of an earlier batch goes to `LATE_REPORTS` instead, and is counted in the note `n_late`. The others are kept for
+    as long as a partner can still come, in slots of time that are read only when a new report is near them.
     """
+    notes, high_s = step.notes, step.notes.get("high_s")
+    is_late = F.coalesce(wide("time_s") + lateness_s < F.lit(high_s), F.lit(False))
+    arrived = materialize(LATE_REPORTS.conform(batch.where(is_complete() & (is_speeding(above_mph) | is_stationary()))))
+    near = F.when(~is_late, buckets_between(wide("time_s") - _VALID_S, wide("time_s") + _VALID_S, _SLOT_S))
+    notes["high_s"], n_late, slots = arrived.agg(
+        F.greatest(F.max("time_s"), F.lit(high_s)), F.count_if(is_late), F.flatten(F.collect_set(near))
+    ).first()
+    notes["n_late"] = notes.get("n_late", 0) + n_late
+    if n_late:
+        step.write(LATE_REPORTS, arrived.where(is_late))
+    if not slots:
+        return
+
+    new, old = arrived.where(~is_late), step.ledger.entries(_RECENT_REPORTS, set(slots))
+    step.write(STOP_WARNINGS, _new_warnings(new, old, above_mph, reach_m))
+    oldest_needed_s = notes["high_s"] - lateness_s - _VALID_S
+    expired = {slot for slot in step.ledger.partitions(_RECENT_REPORTS) if slot < oldest_needed_s // _SLOT_S}
+    step.clear(_RECENT_REPORTS, expired)
+    step.write(_RECENT_REPORTS, new.where(F.col("time_s") >= oldest_needed_s))
 
-    def unexpired(reports: DataFrame) -> DataFrame:
-        oldest_needed = reports.select(wide(F.max("time_s")) - (lateness_s + _VALID_S)).scalar()
-        return reports.where(F.col("time_s") >= oldest_needed)
 
-    recent = Table("recent_reports", _RECENT_SCHEMA, merge=unexpired)
-    new = step.write(recent, batch.where(is_complete() & (is_speeding(above_mph) | is_stationary())))
-    reports = new.selectExpr("*", "true AS is_new").union(step.ledger.read(recent).selectExpr("*", "false AS is_new"))
+def _new_warnings(new: DataFrame, old: DataFrame, above_mph: int, reach_m: int) -> DataFrame:
+    """New fast reports meet all stationary ones, and old fast reports only the new ones: `meeting` is a join key."""
 
-    fast = as_points(reports.where(is_speeding(above_mph)), "report_id", "is_new")
+    def meet(reports: DataFrame, *meetings: str) -> DataFrame:
+        return reports.withColumn("meeting", F.explode(F.lit(list(meetings))))
+
+    fast = meet(new, "new fast").union(meet(old, "old fast")).where(is_speeding(above_mph))
+    stopped = meet(new, "new fast", "old fast").union(meet(old, "new fast")).where(is_stationary())
     behind_stopped = (
-        with_road_behind(reports.where(is_stationary()), reach_m)
+        with_road_behind(stopped, reach_m)
         .withColumns({"t_from": F.col("time_s"), "t_to": wide("time_s") + _VALID_S})
-        .selectExpr(*CARRIAGEWAY, *AREA_FIELDS, "report_id AS stopped_report_id", "is_new AS stop_is_new")
+        .selectExpr("meeting", *CARRIAGEWAY, *AREA_FIELDS, "report_id AS stopped_report_id")
+    )
+    grid = Grid(["meeting", *CARRIAGEWAY], 2 * REPORT_INTERVAL_S, 2 * reach_m)
+    return pairs_inside(as_points(fast, "report_id", "meeting"), behind_stopped, grid).withColumns(
+        {"vid": F.col("owner"), "stopped_vid": F.col("area_owner"), "distance_m": span("x", "x_to")}
     )
-    pairs = pairs_inside(fast, behind_stopped, Grid(CARRIAGEWAY, 2 * REPORT_INTERVAL_S, 2 * reach_m))
-    warning = {"vid": F.col("owner"), "stopped_vid": F.col("area_owner"), "distance_m": span("x", "x_to")}
-    step.write(STOP_WARNINGS, pairs.where("is_new OR stop_is_new").withColumns(warning))

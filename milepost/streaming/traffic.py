@@ -1,7 +1,8 @@
 """Fines and alerts on a stream of reports, in append mode on Spark's stateful operators.
 
 The streams may hold incomplete reports, which are ignored. A report counts if it is at most `lateness_s` behind
-the latest one of earlier batches; a result is emitted once no report that counts can change it any more.
+the latest one of earlier batches; a result is emitted once no report that counts can change it any more. Run a
+live feed through `milepost.streaming.intake.Intake`, which writes the reports that do not count to a side output.
 """
 
 from pyspark.sql import Column, DataFrame

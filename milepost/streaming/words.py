@@ -12,10 +12,12 @@ from milepost.jobs.incremental import stored_entries
 from milepost.operators.words import running_word_counts, tokenize, word_counts
 from milepost.plans.groups import top_per_key
 from milepost.rules import MINUTE_S, SlidingWindow
-from milepost.sources.files import watch_lines
+from milepost.session import run_together, shuffle_partitions
+from milepost.sources.files import BATCH_BYTES, watch_lines
 from milepost.sources.ledger import Ledger, Step, Table
 from milepost.sources.workspace import materialize
 from milepost.streaming.feed import with_watermark
+from milepost.streaming.lines import number_lines
 from milepost.streaming.sinks import apply_batches
 
 # Nearly all late lines are less than this far behind.
@@ -27,14 +29,14 @@ RANKING_PERIOD_S = 5 * MINUTE_S
 FREQUENT_ONE_IN = 500
 
 
-def open_line_source(spark: SparkSession, source: str) -> DataFrame:
+def open_line_source(spark: SparkSession, source: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The stream of lines from a folder of text files, or from `socket://host:port`.
 
     A socket is read by one task and cannot be read again after a failure, so it only suits trials.
     """
     address = urlsplit(source)
     if address.scheme != "socket":
-        return watch_lines(spark, source)
+        return watch_lines(spark, source, batch_bytes)
     if not address.hostname or not address.port:
         raise ValueError(f"expected socket://host:port, got {source}")
     return spark.readStream.load(format="socket", host=address.hostname, port=address.port).toDF("line")
@@ -70,16 +72,50 @@ def published_totals(ledger: Ledger) -> DataFrame:
 
 
 RUNNING_COUNTS = Table("running_counts", "word string, running_count bigint, line_id bigint")
-_WORD_TOTALS = Table("word_totals", "word string, running_count bigint", merge=_highest("running_count"))
+_WORD_TOTALS = Table(
+    "word_totals", "word string, running_count bigint", merge=_highest("running_count"), partition="pmod(hash(word), 8)"
+)
 
 
 def update_running_counts(step: Step, lines: DataFrame) -> None:
-    """Append a word's new total for every single occurrence. Batches must follow each other in `line_id`."""
+    """Append a word's new total for every single occurrence.
+
+    Lines without a `line_id` get one in the order of their arrival. Otherwise batches must follow each other in it.
+    """
+    if "line_id" not in lines.columns:
+        lines = number_lines(step, lines)
     counted = _WORD_TOTALS.merge(stored_entries(step, _WORD_TOTALS, tokenize(lines).select("word")))
     counts = step.write(RUNNING_COUNTS, running_word_counts(lines, counted))
     step.write(_WORD_TOTALS, _WORD_TOTALS.merge(counts))
 
 
+UPDATE_LOG = Table("update_log", "update_line string", file_format="text")
+
+# The updates of a common word are dealt over the tasks in runs of this many.
+_UPDATES_PER_RUN = 100_000
+
+
+def update_word_log(step: Step, lines: DataFrame) -> None:
+    """Append the text line `(word,total)` for every single occurrence of a word.
+
+    The totals of a word are consecutive numbers whichever occurrence comes first, so only its count is shuffled.
+    """
+    counts = materialize(word_counts(lines))
+    counted = _WORD_TOTALS.merge(stored_entries(step, _WORD_TOTALS, counts.select("word")))
+    totals = materialize(
+        counts.join(counted, "word", "left").selectExpr(
+            "word", "zeroifnull(running_count) + 1 AS first", "zeroifnull(running_count) + occurrences AS running_count"
+        )
+    )
+    updates = (
+        totals.withColumn("first", F.explode(F.sequence("first", "running_count", F.lit(_UPDATES_PER_RUN))))
+        .repartition(shuffle_partitions(lines.sparkSession), "word", "first")
+        .selectExpr("word", f"explode(sequence(first, least(first + {_UPDATES_PER_RUN - 1}, running_count))) AS total")
+        .selectExpr("concat('(', word, ',', total, ')') AS update_line")
+    )
+    run_together(lines.sparkSession, lambda: step.write(UPDATE_LOG, updates), lambda: step.write(_WORD_TOTALS, totals))
+
+
 TOP_WORDS = Table("top_words", "window_start timestamp, rank_no int, word string, occurrences bigint")
 
 
@@ -98,7 +134,8 @@ def start_top_words(
 ) -> StreamingQuery:
     """Publish the `k` most frequent words of each period of `sent_at` when it closes.
 
-    The watermark releases all counts of a period in the same micro-batch, where they are ranked.
+    The watermark releases all counts of a period in the same micro-batch, where they are ranked. Run a live feed
+    through `milepost.streaming.intake.Intake`, which writes the lines that come too late to a side output.
     """
     timed = with_watermark(lines, sent_seconds(), F.lit(True), lateness_s=lateness_s, run_out_s=period_s + 1)
     counts = (

@@ -36,6 +36,7 @@ STATEMENTS = {
     ingest.bind_long_reports: ingest.LONG_REPORTS_SQL,
     ingest.strict_file_load: ingest.FILE_LOAD_SUMMARY_SQL,
     ingest.event_time_archive: ingest.EVENT_TIME_ARCHIVE_SQL,
+    ingest.report_retention_job: ingest.RETAINED_REPORTS_SQL,
     speeding.speed_fines: speeding.SPEED_FINES_SQL,
     speeding.speeding_episodes: speeding.SPEEDING_EPISODES_SQL,
     speeding.top_speeders: speeding.TOP_SPEEDERS_SQL,
@@ -79,10 +80,12 @@ STATEMENTS = {
     quality.lateness_what_if: quality.LATENESS_WHAT_IF_SQL,
     quality.reporting_cadence: quality.REPORTING_CADENCE_SQL,
     quality.impossible_movements: quality.IMPOSSIBLE_MOVEMENTS_SQL,
+    quality.report_cleaning_job: quality.CLEANING_OUTCOMES_SQL,
     incremental.report_store_upsert: incremental.CURRENT_REPORTS_SQL,
     incremental.incremental_zone_fines: incremental.ZONE_FINE_LOG_SQL,
     incremental.incremental_stop_table: incremental.STOP_LOG_SQL,
     streams.stream_traffic_analysis_job: files.FINDINGS_SQL,
+    streams.stream_window_analysis_job: streams.WINDOW_TOTALS_SQL,
     streams.stream_speed_fines: speeding.SPEED_FINES_SQL,
     streams.stream_accident_alerts: accidents.ACCIDENT_ALERTS_SQL,
     streams.stream_accident_windows: accidents.ACCIDENT_WINDOWS_SQL,
@@ -101,6 +104,7 @@ STATEMENTS = {
     words.unicode_word_count: words.UNICODE_WORD_COUNT_SQL,
     words.stream_word_count_job: words.WORD_COUNTS_SQL,
     words.stream_running_word_count: words.WORD_UPDATES_SQL,
+    words.stream_word_log_job: words.UPDATE_LINES_SQL,
     words.stream_top_words: words.TOP_WORDS_SQL,
 }
 

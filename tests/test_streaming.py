@@ -16,8 +16,9 @@ from milepost.schemas import TABLE_SCHEMAS
 from milepost.sources.ledger import Ledger
 from milepost.streaming import deliveries, report_files, resends, stop_warnings, traffic, words
 from milepost.streaming.feed import Feed
+from milepost.streaming.intake import Intake
 from milepost.streaming.replay import PART, in_timely_parts
-from milepost.streaming.sinks import append_to_files, apply_batches, rows_dropped_as_late
+from milepost.streaming.sinks import append_to_files, apply_batches
 from tests.support import as_line, drive, report, report_table, rows, seven_stops, stand, table, write_lines
 
 
@@ -131,13 +132,19 @@ class TestAccidentAlerts:
         assert run.written("vid", "time1", "time2") == [(1, 0, 90)]
 
 
-def test_reports_behind_the_watermark_are_dropped_and_counted(spark, tmp_path):
-    run = Run(spark, tmp_path, appending(traffic.slow_segments, lateness_s=100))
-    run.send([report(1000, spd=70, xway=9)])
-    query = run.send([report(900, vid) for vid in range(4)] + [report(500, vid) for vid in range(4)])
-    assert rows_dropped_as_late(query) == 4
-    run.end(1000)
-    assert run.written("window_start", "n_reports") == [(810, 4), (840, 4), (870, 4), (900, 4)]
+def test_reports_behind_the_watermark_are_set_aside_and_counted(spark, tmp_path):
+    feed, output = Feed(spark, str(tmp_path / "feed"), TABLE_SCHEMAS["position_reports"]), str(tmp_path / "output")
+    for reports in ([report(1000, spd=70, xway=9)], [report(time_s, vid) for time_s in (900, 500) for vid in range(4)]):
+        feed.publish(report_table(spark, reports).coalesce(1))
+    feed.end(1000)
+    intake = Intake(spark, output, feed.schema, traffic.report_time(), 100)
+    intake.run(
+        feed.stream(batch_bytes=1),
+        lambda timely: append_to_files(traffic.slow_segments(timely, lateness_s=100), output),
+        catch_up=True,
+    )
+    assert intake.n_late == 4 and rows(intake.late_rows(), "time_s") == [(500,)] * 4
+    assert rows(spark.read.parquet(output), "window_start", "n_reports") == [(810, 4), (840, 4), (870, 4), (900, 4)]
 
 
 def test_a_crossing_continues_over_a_restart_and_a_gap_of_exactly_two_minutes(spark, tmp_path):
@@ -165,6 +172,7 @@ def test_either_side_of_a_warning_may_arrive_first_until_the_other_expires(spark
     run.send([report(79, 3, 61, 3391), report(180, 7, 70)])
     run.send([report(79, 8, 61, 3391)])
     assert run.stored(stop_warnings.STOP_WARNINGS, "vid", "stopped_vid", "distance_m") == [(2, 6, 0), (3, 1, 1609)]
+    assert run.stored(stop_warnings.LATE_REPORTS, "vid") == [(8,)] and Ledger(spark, run.output).notes["n_late"] == 1
 
 
 def test_a_late_report_never_replaces_a_newer_position(spark, tmp_path):
