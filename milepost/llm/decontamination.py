@@ -6,6 +6,7 @@ passage. It counts if one of them is verbatim, or else if it has enough literal
 consistent: whatever the item repeats, the passage repeats too, and different names stay different.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.scanning import in_blocks, readable_text, strings, text_hash
+from milepost.llm.scanning import in_stretches, readable_text, strings, text_hash
 from milepost.llm.selection import without
 from milepost.llm.templates import NAME, PRONOUN, Lexicon, Templates, Windows
 from milepost.plans.joins import broadcast_if_small, look_up
@@ -24,6 +25,7 @@ _WINDOW_COLUMNS = (
     "id bigint, text_hash bigint, template bigint, position bigint, length bigint, start bigint, end bigint, "
     "fillers array<bigint>"
 )
+_ITEM_COLUMNS = ", kinds array<tinyint>, gaps array<bigint>, places array<bigint>"
 
 # The filter has from 512 KB to 16 MB of 64-bit words. A hash picks a word by its low bits, and three bits in it by
 # the six bits from each of these places.
@@ -127,14 +129,13 @@ def _item_windows(benchmark: DataFrame, sizes: WindowSizes) -> DataFrame:
     """For each `template`, the first window of an item for each way in which its slots repeat earlier values."""
 
     def describe(templates: Templates) -> Iterator[tuple[Windows, dict[str, np.ndarray]]]:
-        tokens = templates.tokens
-        places = np.arange(len(tokens.text)) - tokens.bounds[tokens.text]
-        slot_columns = {"kinds": templates.kinds, "gaps": tokens.gaps(), "places": places}
+        places = templates.places(np.arange(len(templates.kinds)))
+        slot_columns = {"kinds": templates.kinds, "gaps": templates.tokens.gaps(), "places": places}
         for windows in (*templates.sliding(sizes.tokens), *templates.whole(sizes.tokens)):
             # A template that is nearly all slots would match every table of figures and every list of names.
             yield windows.where(templates.slots(windows)[0] < 0.75 * windows.lengths), slot_columns
 
-    windows = _windows(benchmark, "item_id", describe, ", kinds array<tinyint>, gaps array<long>, places array<long>")
+    windows = _windows(benchmark, "item_id", sizes, describe, _ITEM_COLUMNS)
     window = "id AS item_id, text_hash AS item_hash, position AS item_position, kinds, places, fillers AS originals"
     firsts = windows.groupBy("template", "length", "gaps").agg(F.expr(f"min(struct({window}))").alias("first"))
     return firsts.select("template", "length", "first.*")
@@ -158,29 +159,32 @@ def _likely_windows(docs: DataFrame, items: DataFrame, sizes: WindowSizes) -> Da
                     windows = windows.where(np.flatnonzero(words[hashes & (n_words - 1)] >> (hashes >> shift & 63) & 1))
                 yield windows, {}
 
-    return _windows(docs, "doc_id", describe)
+    return _windows(docs, "doc_id", sizes, describe)
 
 
 def _windows(
     rows: DataFrame,
     id_column: str,
+    sizes: WindowSizes,
     describe: Callable[[Templates], Iterator[tuple[Windows, dict[str, np.ndarray]]]],
     more_columns: str = "",
 ) -> DataFrame:
     """A row for each window that `describe` picks. Its arrays, with a value per token, become lists per slot."""
     lexicon = Lexicon()
+    # A long text is cut at white space, and each stretch runs on for a window's words.
+    space, overlap = re.compile(r"\s"), re.compile(rf"(?:[\W_]*[^\W_]+){{,{sizes.tokens}}}")
 
     def to_rows(keys: pa.RecordBatch, templates: Templates, windows: Windows, per_token: dict) -> pa.RecordBatch:
-        tokens = templates.tokens
-        text, (n_slots, slots), (start, end) = tokens.text[windows.starts], templates.slots(windows), tokens.spans(windows)
+        tokens, (n_slots, slots) = templates.tokens, templates.slots(windows)
+        stretch = tokens.text[windows.starts]
+        start, end = np.array(tokens.spans(windows)) + templates.stretches.starts[stretch]
         offsets = pa.array(np.r_[0, n_slots.cumsum()], pa.int32())
         per_token = {"fillers": tokens.values.view(np.int64), **per_token}
         return pa.record_batch(
             {
-                "id": keys["id"].take(text),
-                "text_hash": keys["text_hash"].take(text),
+                **{name: keys[name].take(templates.stretches.owners[stretch]) for name in ("id", "text_hash")},
                 "template": windows.hashes.view(np.int64),
-                "position": windows.starts - tokens.bounds[text],
+                "position": templates.places(windows.starts),
                 "length": windows.lengths,
                 "start": start,
                 "end": end,
@@ -189,13 +193,13 @@ def _windows(
         )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        templates = None
         for batch in batches:
-            for block in in_blocks(strings(batch["text"])):
-                templates = Templates(block, lexicon)
+            for stretches in in_stretches(strings(batch["text"]), space, overlap):
+                templates = Templates(stretches, lexicon, templates)
                 for windows, per_token in describe(templates):
                     if len(windows.starts):
                         yield to_rows(batch, templates, windows, per_token)
-                batch = batch.slice(len(block))
 
     texts = rows.select(F.col(id_column).cast("long").alias("id"), text_hash(), readable_text())
     return texts.mapInArrow(scan, _WINDOW_COLUMNS + more_columns)

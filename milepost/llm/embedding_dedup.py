@@ -170,8 +170,8 @@ def _measure_recall(points: DataFrame, router: _Router, nodes: np.ndarray, queri
         for block in _in_even_blocks(batches):
             units = _units(block["vector"])
             is_link = (queries @ units.T >= router.min_cosine) & (nodes[:, None] != block["node"].to_numpy())
-            linked = is_link.any(axis=0)
-            cells, balls, pairs = router.cells(units[linked]), router.balls(units[linked]), np.argwhere(is_link[:, linked])
+            linked, pairs = units[is_link.any(axis=0)], np.argwhere(is_link[:, is_link.any(axis=0)])
+            cells, balls = router.cells(linked), router.balls(linked)
             for start in range(0, len(pairs), _PAIRS_AT_ONCE):
                 query, row = pairs[start : start + _PAIRS_AT_ONCE].T
                 in_one_ball = (query_balls[query] == balls[row]) & (balls[row] > 0)
@@ -218,12 +218,12 @@ def _links_in_tiles(routed: DataFrame, min_cosine: float, tile_rows: int) -> Dat
     visits = routed.selectExpr("*", "explode(filter(cells, cell -> cell >= cells[0])) AS cell").selectExpr(
         "cell", "node", "copies", "vector", "2 * ball + int(cell != cells[0]) AS kind"
     )
-    n_blocks = F.ceil(F.col("count") / tile_rows)
+    blocks_per_kind = F.map_from_entries(F.collect_list(F.struct("kind", F.ceil(F.col("count") / tile_rows))))
     crowded = (
         visits.groupBy("cell", "kind")
         .count()
         .groupBy("cell")
-        .agg(F.sum("count").alias("size"), F.map_from_entries(F.collect_list(F.struct("kind", n_blocks))).alias("blocks"))
+        .agg(F.sum("count").alias("size"), blocks_per_kind.alias("blocks"))
         .where(F.col("size") > tile_rows)
         .drop("size")
     )

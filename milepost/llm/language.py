@@ -5,6 +5,7 @@ forgets how much evidence a text holds, so the logits are afterwards scaled by a
 that training did not see. The confidence is then a probability, and a guess below a chosen one is rejected.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import cycle, product
@@ -14,18 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.characters import Characters, folded
-from milepost.llm.scanning import in_blocks, readable_text, with_scan
+from milepost.llm.scanning import in_stretches, readable_text, with_scan
 from milepost.llm.training import SampleBound, balanced_sample, count_labels, softmax
 
 UNDETERMINED = "und"
 TRAINING_BOUND = SampleBound(rows=2000, chars=2_000_000)
 
+_NO_LETTER = re.compile(r"[\W\d_]")
 _BUCKET_BITS = 16
 _DIMENSIONS = 16
 # An odd multiplier: the golden ratio in 32 bits.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# Training texts are cut into examples of these many words in turn, so that short texts are learned too.
+# Training texts are cut into examples of these many words in turn, so that short texts are learned too. In a script
+# without spaces a few characters count as a word.
+_EXAMPLE_WORD = re.compile(r"\S{1,24}")
 _EXAMPLE_WORDS = (1, 2, 4, 8, 16, 32)
 _BATCH_EXAMPLES = 64
 _EPOCHS, _MIN_STEPS = 2, 300
@@ -77,8 +81,12 @@ class LanguageModel:
 
     def logits(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The raw logits of each text, and its number of subwords."""
-        subwords = _Subwords(texts)
-        return subwords.average(self.embeddings) @ self.weights, subwords.counts
+        sums, counts = np.zeros((len(texts), len(self.embeddings))), np.zeros(len(texts), np.int64)
+        for stretches in in_stretches(texts, _NO_LETTER):
+            subwords = _Subwords(stretches.texts)
+            sums[stretches.owners] += subwords.average(self.embeddings) * subwords.counts[:, None]
+            counts[stretches.owners] += subwords.counts
+        return sums / np.maximum(counts, 1)[:, None] @ self.weights, counts
 
     def probabilities(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         scales = self.sharpness * np.clip(counts, 1, self.longest_calibrated) ** self.length_power
@@ -135,7 +143,7 @@ def fit_language_model(labelled: Sequence[tuple[str, str]], counts: dict[str, in
 
 
 def _cut_into_examples(text: str) -> list[str]:
-    words, examples, start = text.split(), [], 0
+    words, examples, start = _EXAMPLE_WORD.findall(text), [], 0
     for length in cycle(_EXAMPLE_WORDS):
         if start >= len(words):
             break
@@ -168,7 +176,7 @@ def _calibrate(model: LanguageModel, examples: Sequence[tuple[str, int]]) -> Lan
     """The scaling of the logits under which held-back examples, weighted by their languages' shares, are likeliest."""
     texts, labels = zip(*examples)
     labels = np.array(labels)
-    logits, counts = map(np.concatenate, zip(*map(model.logits, in_blocks(texts))))
+    logits, counts = model.logits(texts)
     shares = np.exp(model.log_priors)[labels] / np.bincount(labels)[labels]
 
     def loss(candidate: LanguageModel) -> float:

@@ -83,7 +83,9 @@ class OpenSequences:
         return placement
 
     def _misfit(self, room: np.ndarray, demand: np.ndarray) -> np.ndarray:
-        return self._weights @ (room - demand[:, None]) ** 2.0 if self._rule == "norm" else -self._weights * demand @ room
+        if self._rule == "norm":
+            return self._weights @ (room - demand[:, None]) ** 2.0
+        return -(self._weights * demand) @ room
 
     def _begin(self) -> int:
         if self._n_open == len(self._numbers):

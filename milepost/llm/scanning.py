@@ -1,8 +1,11 @@
 """Running Python over the texts of a table: no shuffle, and a small block of texts in memory at a time."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +52,41 @@ def in_blocks(texts: Iterable[str]) -> Iterator[list[str]]:
         yield block
 
 
+class Stretches(NamedTuple):
+    """Parts of texts, each with the number of the text that it is from and its start there."""
+
+    texts: Sequence[str]
+    owners: np.ndarray
+    starts: np.ndarray
+
+
+def cut_at(text: str, boundary: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Spans that cover a text. Each ends at the first `boundary` after `BLOCK_CHARS` characters."""
+    start = 0
+    while len(text) > start + BLOCK_CHARS and (cut := boundary.search(text, start + BLOCK_CHARS)):
+        yield start, cut.start()
+        start = cut.start()
+    yield start, len(text)
+
+
+def in_stretches(texts: Iterable[str], boundary: re.Pattern, overlap: re.Pattern | None = None) -> Iterator[Stretches]:
+    """`in_blocks` with long texts cut at a `boundary`, so that arrays per character stay small for any text.
+
+    A stretch that is cut off runs on by what `overlap` matches there. It ends its block, and the rest begins the next.
+    """
+    places = []
+
+    def parts() -> Iterator[str]:
+        for number, text in enumerate(texts):
+            for start, end in cut_at(text, boundary):
+                places.append((number, start))
+                yield text[start : overlap.match(text, end).end() if overlap else end]
+
+    for block in in_blocks(parts()):
+        yield Stretches(block, *np.array(places).T)
+        places.clear()
+
+
 def with_scan(docs: DataFrame, scan: Scan, columns: str) -> DataFrame:
     """Add the `columns`, given as a schema, that `scan` computes from each text."""
     return with_fields(docs, scanned(scan, columns))

@@ -41,10 +41,9 @@ class Rule(NamedTuple):
 
 
 # The formats that are always secrets, in the order in which spans with one start are listed.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = {
-    "assign": Rule(
-        re.compile(r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII), 6
-    ),
+    "assign": Rule(re.compile(_ASSIGNMENT, re.ASCII), 6),
     "access": Rule(re.compile(r"AKIA[A-Z0-9]{16,}"), 20),
     "hex": Rule(re.compile(r"[0-9a-f]{24,}"), 24),
 }
@@ -106,7 +105,8 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = MASK) -> Dat
     """
 
     def redact(texts: Sequence[str]) -> dict[str, Sequence]:
-        return {"text": [_masked(text, spans, mask) if spans else None for text, spans in zip(texts, model.find(texts))]}
+        found = zip(texts, model.find(texts))
+        return {"text": [_masked(text, spans, mask) if spans else None for text, spans in found]}
 
     redacted = spare_name()
     changes = {"text": F.coalesce(redacted, "text")}

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 from milepost.llm.characters import Characters, HashIndex, SpanHasher, folded
+from milepost.llm.scanning import Stretches
 
 LITERAL, NUMBER, UNIT, NAME, PRONOUN = range(5)
 
@@ -51,8 +52,8 @@ class Tokens:
         self._characters = characters = Characters(texts)
         classes = characters.map(_character_class, np.int8)
         after_digits = np.flatnonzero(classes[:-2] == _DIGIT) + 1
-        in_number = np.isin(characters.points[after_digits], [ord("."), ord(",")]) & (classes[after_digits + 1] == _DIGIT)
-        classes[after_digits[in_number]] = _DIGIT
+        separators = after_digits[np.isin(characters.points[after_digits], [ord("."), ord(",")])]
+        classes[separators[classes[separators + 1] == _DIGIT]] = _DIGIT
         edges = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] == _IDEOGRAPH)) + 1
         begins_token = np.flatnonzero(classes[edges] != _OTHER)
         self._starts, self._ends = edges[begins_token], edges[begins_token + 1]
@@ -69,6 +70,10 @@ class Tokens:
         origins = self._characters.bounds[self.text[windows.starts]]
         return self._starts[windows.starts] - origins, self._ends[windows.starts + windows.lengths - 1] - origins
 
+    def count_before(self, text: int, offset: int) -> int:
+        """How many tokens of a text start before one of its characters."""
+        return int(np.searchsorted(self._starts, self._characters.bounds[text] + offset) - self.bounds[text])
+
     def gaps(self) -> np.ndarray:
         """How many tokens ago each token last stood in its text, 0 if it is new."""
         order = np.lexsort((self.values, self.text))
@@ -94,14 +99,24 @@ class Lexicon:
 
 
 class Templates:
-    """The template windows of some texts, and what fills their slots."""
-
-    def __init__(self, texts: Sequence[str], lexicon: Lexicon) -> None:
-        self.tokens = Tokens(texts)
+    """The template windows of some stretches of text, and what fills their slots."""
+
+    def __init__(self, stretches: Stretches, lexicon: Lexicon, previous: "Templates | None" = None) -> None:
+        """`previous` are the stretches before, the last of which the first of these may continue."""
+        self.stretches, self.tokens = stretches, Tokens(stretches.texts)
+        self._tokens_before = np.zeros(len(stretches.texts), np.int64)
+        if stretches.starts[0] > 0:
+            last, offset = len(previous.stretches.texts) - 1, stretches.starts[0] - previous.stretches.starts[-1]
+            self._tokens_before[0] = previous._tokens_before[last] + previous.tokens.count_before(last, offset)
         self.kinds = lexicon.kinds(self.tokens)
         placeholders = self.kinds.astype(np.uint64)
         self._hashers = [SpanHasher(np.where(self._is_slot(view), placeholders, self.tokens.values)) for view in _VIEWS]
 
+    def places(self, tokens: np.ndarray) -> np.ndarray:
+        """The number of each of some tokens within its whole text."""
+        stretch = self.tokens.text[tokens]
+        return tokens - self.tokens.bounds[stretch] + self._tokens_before[stretch]
+
     def sliding(self, length: int) -> Iterator[Windows]:
         """All windows of `length` tokens."""
         text = self.tokens.text
@@ -111,7 +126,7 @@ class Templates:
     def whole(self, shorter_than: int) -> Iterator[Windows]:
         """A window over each text that has tokens, but fewer than `shorter_than`."""
         lengths = np.diff(self.tokens.bounds)
-        is_short = (lengths > 0) & (lengths < shorter_than)
+        is_short = (lengths > 0) & (lengths < shorter_than) & (self._tokens_before == 0)
         return self._in_all_views(self.tokens.bounds[:-1][is_short], lengths[is_short])
 
     def slots(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -139,4 +154,4 @@ def _character_class(character: str) -> int:
     if not character.isalpha():
         return _OTHER
     # Kana and Chinese characters are written without spaces, so each is a token.
-    return _IDEOGRAPH if "぀" <= character <= "鿿" else _LETTER
+    return _IDEOGRAPH if 0x3040 <= ord(character) <= 0x9FFF else _LETTER

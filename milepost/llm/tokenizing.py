@@ -4,11 +4,12 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
 from pathlib import Path
 
 from tokenizers import Encoding, Tokenizer
 
+from milepost.llm.scanning import cut_at
+
 ID_BYTES = 4
 
 # Latin, Greek and Cyrillic letters that stay single letters under NFC and in lower case.
@@ -37,7 +38,6 @@ _KNOWN_NORMALIZERS = (
 
 # A task remembers this many segments of up to this length, which takes about 70 MB.
 _MAX_REMEMBERED, _MAX_REMEMBERED_CHARS = 450_000, 32
-_STRETCH_CHARS = 2**18
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -75,8 +75,8 @@ class Encoder:
             return array("I", self.encode(text).ids).tobytes()
         if self._segments is None:
             self._segments = _SegmentIds(self.tokenizer)
-        ids_of = self._segments.__getitem__
-        return b"".join(b"".join(map(ids_of, _SEGMENT.findall(stretch))) for stretch in _stretches(text))
+        stretches = (_SEGMENT.findall(text[start:end]) for start, end in cut_at(text, _NEXT_BREAK))
+        return b"".join(b"".join(map(self._segments.__getitem__, segments)) for segments in stretches)
 
 
 class _SegmentIds(dict):
@@ -101,15 +101,6 @@ class _SegmentIds(dict):
         return packed
 
 
-def _stretches(text: str) -> Iterator[str]:
-    """A text in parts that can be encoded apart, so that a huge one is never a single list of segments."""
-    start = 0
-    while cut := _NEXT_BREAK.search(text, start + _STRETCH_CHARS):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
-
-
 def _encodes_by_segment(definition: dict) -> bool:
     """Whether the ids of a text are certain to be those of its segments, one after the other."""
 

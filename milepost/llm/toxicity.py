@@ -5,7 +5,8 @@ sentence is, so its score is the noisy-or `1 - prod(1 - sentence score)`. Traini
 document labels under that rule; no sentence is ever labelled.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.characters import Characters, HashIndex, SpanHasher, folded, mix, runs
-from milepost.llm.scanning import in_blocks, readable_text, scanned, strings, text_hash, with_scan
+from milepost.llm.scanning import Stretches, in_stretches, readable_text, scanned, strings, text_hash, with_scan
 from milepost.llm.training import Adam, SampleBound, balanced_sample, count_labels, sigmoid
 
 THRESHOLD = 0.3
 TRAINING_BOUND = SampleBound(rows=8000, chars=20_000_000)
 
 _COLUMNS = "toxicity double, offending_sentences array<struct<start: bigint, end: bigint, score: double>>"
-_SENTENCE_ENDS = frozenset(".!?\n。！？؟।")
+_SENTENCE_ENDS = ".!?\n。！？؟।"
+_NEXT_SENTENCE_END = re.compile(f"[{_SENTENCE_ENDS}]")
 _PREFIX_LENGTHS = range(3, 9)
 
 # A feature is worth a weight if it occurs in this many toxic documents, and if the G statistic of its excess over
@@ -37,15 +39,15 @@ _STEPS = 300
 class _Sentences:
     """The sentences of some texts, and the features of each as hashes."""
 
-    def __init__(self, texts: Sequence[str]) -> None:
-        characters = Characters(texts)
+    def __init__(self, stretches: Stretches) -> None:
+        characters = Characters(stretches.texts)
         starts, ends = runs(characters.map(str.isalnum, bool))
         stops_before = np.cumsum(characters.map(_SENTENCE_ENDS.__contains__, bool), dtype=np.int32)[starts]
         is_first = np.diff(stops_before, prepend=0) > 0
         is_last = np.roll(is_first, -1)
-        self.text = characters.owners(starts[is_first])
-        self.start = starts[is_first] - characters.bounds[self.text]
-        self.end = ends[is_last] - characters.bounds[self.text]
+        stretch = characters.owners(starts[is_first])
+        origins = characters.bounds[stretch] - stretches.starts[stretch]
+        self.text, self.start, self.end = stretches.owners[stretch], starts[is_first] - origins, ends[is_last] - origins
 
         sentence = np.cumsum(is_first, dtype=np.int32) - 1
         hasher = SpanHasher(characters.map(folded, np.uint64))
@@ -60,6 +62,10 @@ class _Sentences:
         self.feature_sentence = np.concatenate(owners)
 
 
+def _in_sentences(texts: Sequence[str]) -> Iterator[_Sentences]:
+    return map(_Sentences, in_stretches(texts, _NEXT_SENTENCE_END))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's logit is `bias` plus the weights of its features."""
@@ -69,14 +75,14 @@ class ToxicityModel:
     bias: float
 
     def scan(self, texts: Sequence[str], threshold: float = THRESHOLD) -> dict[str, Sequence]:
-        sentences = _Sentences(texts)
-        found, feature = self.features.find(sentences.features)
-        logits = self.bias + np.bincount(sentences.feature_sentence[found], self.weights[feature], len(sentences.text))
-        scores = sigmoid(logits)
-        offending = [[] for _ in texts]
-        for at in np.flatnonzero(scores >= threshold):
-            offending[sentences.text[at]].append((sentences.start[at], sentences.end[at], scores[at]))
-        hazards = np.bincount(sentences.text, np.logaddexp(0, logits), len(texts))
+        hazards, offending = np.zeros(len(texts)), [[] for _ in texts]
+        for sentences in _in_sentences(texts):
+            found, feature = self.features.find(sentences.features)
+            evidence = np.bincount(sentences.feature_sentence[found], self.weights[feature], len(sentences.text))
+            np.add.at(hazards, sentences.text, np.logaddexp(0, self.bias + evidence))
+            scores = sigmoid(self.bias + evidence)
+            for at in np.flatnonzero(scores >= threshold):
+                offending[sentences.text[at]].append((sentences.start[at], sentences.end[at], scores[at]))
         return {"toxicity": 1 - np.exp(-hazards), "offending_sentences": offending}
 
 
@@ -151,10 +157,9 @@ def _telling_features(texts: Sequence[str], is_toxic: np.ndarray) -> HashIndex:
 
 
 def _once_per_text(texts: Sequence[str]) -> list[np.ndarray]:
-    """Features in blocks, each once for every text that has it."""
+    """Features in blocks, each once for every text, or stretch of a long text, that has it."""
     blocks = []
-    for block in in_blocks(texts):
-        sentences = _Sentences(block)
+    for sentences in _in_sentences(texts):
         owners = sentences.text[sentences.feature_sentence].astype(np.uint64)
         blocks.append(sentences.features[np.unique(sentences.features + owners, return_index=True)[1]])
     return blocks
@@ -164,16 +169,15 @@ class _Bags:
     """Training documents as bags of sentences. A document's sentences without features are one, with a count."""
 
     def __init__(self, texts: Sequence[str], features: HashIndex) -> None:
-        columns, n_texts, n_sentences = [], 0, 0
-        for block in in_blocks(texts):
-            sentences = _Sentences(block)
+        columns, n_marked, unmarked = [], 0, np.zeros(len(texts))
+        for sentences in _in_sentences(texts):
             found, feature = features.find(sentences.features)
             marked, sentence = np.unique(sentences.feature_sentence[found], return_inverse=True)
-            text = np.concatenate([sentences.text[marked], np.arange(len(block))])
-            unmarked = np.bincount(np.delete(sentences.text, marked), minlength=len(block))
-            columns.append((feature, n_sentences + sentence, n_texts + text, np.r_[np.ones(len(marked)), unmarked]))
-            n_texts, n_sentences = n_texts + len(block), n_sentences + len(text)
-        self._feature, self._sentence, self._text, self._count = map(np.concatenate, zip(*columns))
+            columns.append((feature, n_marked + sentence, sentences.text[marked]))
+            unmarked += np.bincount(np.delete(sentences.text, marked), minlength=len(texts))
+            n_marked += len(marked)
+        self._feature, self._sentence, marked_text = map(np.concatenate, zip(*columns))
+        self._text, self._count = np.r_[marked_text, np.arange(len(texts))], np.r_[np.ones(n_marked), unmarked]
 
     def gradient(
         self, weights: np.ndarray, bias: np.ndarray, is_toxic: np.ndarray, clean_weight: float

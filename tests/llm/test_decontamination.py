@@ -5,6 +5,7 @@ import random
 import pytest
 
 from milepost.llm import decontamination
+from milepost.llm.scanning import BLOCK_CHARS
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows
 
@@ -56,9 +57,10 @@ def test_copies_and_consistent_variants_are_flagged_and_nothing_else(spark, benc
     assert found == [*cases.values(), (True, 3, 0)]
 
 
-def test_a_passage_is_located_at_the_end_of_a_long_text(spark, benchmark):
+def test_a_passage_is_located_across_a_cut_in_a_long_text(spark, benchmark):
     passage = QUESTION.format(**CHANGED)
-    text = f"🚗 {prose(1, 200_000)} {passage}"
+    filler = f"🚗 {prose(1, 40_000)}"[:BLOCK_CHARS]
+    text = f"{filler} {filler[1:-70]} {passage} {filler}"
     (found,) = decontamination.find_benchmark_passages(documents(spark, [(1, text)]), benchmark).collect()
     assert text[found.start : found.end] == passage.rstrip("?")
 
@@ -74,15 +76,17 @@ def test_verbatim_overlap_matches_brute_force_without_any_broadcast(spark, no_br
 
 
 def test_a_passage_that_many_items_and_documents_share_gives_one_row_per_document(spark):
-    shared = [(n, f"{n}{'x' * n} choose the best answer from among all the options that are given below") for n in range(1, 99)]
+    instruction = "choose the best answer from among all the options that are given below"
+    shared = [(n, f"{n}{'x' * n} {instruction}") for n in range(1, 99)]
     benchmark = documents(spark, shared).withColumnRenamed("doc_id", "item_id")
-    docs = documents(spark, ((n, text.partition(" ")[2]) for n, text in shared))
+    docs = documents(spark, ((n, instruction) for n, _ in shared))
     assert rows(decontamination.find_benchmark_passages(docs, benchmark), "item_id") == [(1,)] * len(shared)
 
 
 def test_odd_rows_are_judged_each_by_its_own_text(spark, benchmark):
     docs = with_clashing_columns(documents(spark, odd_rows(ITEMS[0][1])))
-    assert rows(decontamination.drop_contaminated(docs, benchmark)) == [row for row in rows(docs) if row[1] != ITEMS[0][1]]
+    clean = [row for row in rows(docs) if row[1] != ITEMS[0][1]]
+    assert rows(decontamination.drop_contaminated(docs, benchmark)) == clean
     assert rows(decontamination.flag_contaminated(docs, benchmark), "contaminated") == [(False,)] * 7 + [(True,)] * 4
 
 

@@ -34,7 +34,8 @@ def test_links_near_the_threshold_reach_the_recall_and_none_is_false(spark):
     random = np.random.default_rng(13)
     originals = random.normal(size=(1500, 64))
     vectors = np.vstack([originals, originals + random.normal(0, 0.32, originals.shape)])
-    found = group_near_embeddings(embeddings(spark, [*enumerate(vectors.tolist())]), settings=IndexSettings(cell_rows=16))
+    settings = IndexSettings(cell_rows=16)
+    found = group_near_embeddings(embeddings(spark, [*enumerate(vectors.tolist())]), settings=settings)
     n_links, expected = np.array(rows(found.rows, "vec_id", "n_links"))[:, 1], true_links(vectors).sum(axis=1)
     assert 1000 < expected.sum() < 2500 and (n_links <= expected).all()
     assert n_links.sum() / expected.sum() == pytest.approx(found.recall, abs=0.02)

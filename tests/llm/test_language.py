@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.llm import language, queries
+from milepost.llm import language, queries, scanning
 from milepost.llm.training import SampleBound, balanced_sample, count_labels
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows
@@ -37,13 +37,22 @@ def test_the_confidence_in_single_words_is_the_chance_of_being_right(model):
     assert is_right[confidence >= 0.9].mean() > 0.95
 
 
+def test_cutting_a_long_text_into_stretches_changes_nothing(model, monkeypatch):
+    texts = ["ba", prose(1, 500, SYLLABLES["bb"]), "", prose(2, 90)]
+    whole = model.logits(texts)
+    monkeypatch.setattr(scanning, "BLOCK_CHARS", 40)
+    for cut, expected in zip(model.logits(texts), whole):
+        np.testing.assert_allclose(cut, expected, atol=1e-3)
+
+
 def test_odd_rows_and_unknown_scripts_are_rejected(spark, model):
     given = [(1, "事故 " * 50), (2, prose(1, 300_000, SYLLABLES["bb"])), *odd_rows(prose(2, 30, SYLLABLES["cc"]))]
     result = language.identify_languages(with_clashing_columns(documents(spark, given)), model)
     found = {text: rest for text, *rest in rows(result, "text", "language", "rejected", "label")}
     assert result.count() == len(given)
     assert all(found[text] == ["und", True, "mine"] for text in (None, "", " \t\n", "12 + 30 = 42"))
-    assert found[given[0][1]][1] and found[given[1][1]][:2] == ["bb", False] and found[given[-1][1]][:2] == ["cc", False]
+    unknown_script, very_long, repeated = (found[given[at][1]] for at in (0, 1, -1))
+    assert unknown_script[1] and very_long[:2] == ["bb", False] and repeated[:2] == ["cc", False]
 
 
 @pytest.mark.parametrize("lang, expected", [(None, "und"), ("xx", "xx")])

@@ -44,7 +44,7 @@ def test_identifiers_and_exceptions(text, terms):
     assert evaluate(text).terms == terms
 
 
-@pytest.mark.parametrize("text", ["", "MIT OR", "AND MIT", "MIT GPL", "(MIT", "MIT)", "()", "(MIT OR ISC) WITH x", "a/b"])
+@pytest.mark.parametrize("text", ["", "MIT OR", "AND MIT", "MIT GPL", "(MIT", "MIT)", "()", "(a OR b) WITH c", "a/b"])
 def test_malformed_expressions_are_refused(text):
     with pytest.raises(ValueError):
         evaluate(text)
@@ -53,8 +53,8 @@ def test_malformed_expressions_are_refused(text):
 @pytest.mark.parametrize(
     "text, expression, terms",
     [
-        ("/* é SPDX-License-Identifier: (MIT OR GPL-2.0) AND BSD-3-Clause */", "(mit OR gpl-2.0) AND bsd-3-clause", "permissive"),
-        ("Free (SPDX-License-Identifier: MIT). Or not.\n# spdx-license-identifier: MPL-2.0", "mit AND mpl-2.0", "weak_copyleft"),
+        ("/* é SPDX-License-Identifier: (MIT OR GPL-2.0) AND ISC */", "(mit OR gpl-2.0) AND isc", "permissive"),
+        ("(SPDX-License-Identifier: MIT). Or\n# spdx-license-identifier: MPL-2.0", "mit AND mpl-2.0", "weak_copyleft"),
         ("SPDX-License-Identifier:\nMIT", "unknown", "unknown"),
         ("GNU General Public License, version 2, or at your option the MIT-License", "gpl OR mit", "permissive"),
         ("the GNU LESSER GENERAL\n * PUBLIC LICENSE", "lgpl", "weak_copyleft"),

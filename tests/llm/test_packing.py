@@ -23,10 +23,11 @@ def encoder():
 def test_each_piece_goes_to_the_best_sequence_with_room_in_all_capacities(rule):
     capacity, fit, rng = Capacity(100, 4, 3000), Fit(rule, (1, 0.5, 0.7)), random.Random(2)
     sequences, rooms = OpenSequences(capacity, fit, max_open=1000), []
+    weights = fit.weights / np.square(capacity.limits)
     for length in (rng.randint(1, capacity.longest_piece) for _ in range(300)):
         demand = np.array([length, 1, length**2])
         misfits = {
-            number: np.dot(fit.weights, ((room - demand) ** 2 if rule == "norm" else -room * demand) / np.square(capacity.limits))
+            number: weights @ ((room - demand) ** 2 if rule == "norm" else -room * demand)
             for number, room in enumerate(rooms)
             if (room >= demand).all()
         }
@@ -42,7 +43,8 @@ def test_each_piece_goes_to_the_best_sequence_with_room_in_all_capacities(rule):
 
 def test_a_pool_with_too_many_open_sequences_still_places_every_piece():
     sequences = OpenSequences(Capacity(10), Fit(), max_open=2)
-    assert [sequences.place(length) for length in (8, 7, 6, 4, 3, 2)] == [(0, 0), (1, 0), (2, 0), (2, 6), (1, 7), (3, 0)]
+    placements = [sequences.place(length) for length in (8, 7, 6, 4, 3, 2)]
+    assert placements == [(0, 0), (1, 0), (2, 0), (2, 6), (1, 7), (3, 0)]
 
 
 @pytest.mark.parametrize("capacity", [Capacity(128), Capacity(128, documents=3, attention=70**2)])
@@ -62,7 +64,8 @@ def test_sequences_hold_every_document_within_their_capacity(spark, encoder, cap
     expected, longest = Counter(), capacity.longest_piece
     for doc_id, text in given:
         ids = [*encoder.encode(text or "").ids, 0]
-        expected.update((doc_id, at // longest, at, tuple(ids[at : at + longest])) for at in range(0, len(ids), longest))
+        for number, start in enumerate(range(0, len(ids), longest)):
+            expected[doc_id, number, start, tuple(ids[start : start + longest])] += 1
     assert found == expected
     used = np.array([(sum(each), len(each), np.square(each).sum()) for each in lengths.values()])
     assert (used <= capacity.limits).all()

@@ -46,7 +46,8 @@ def test_keys_that_no_rule_knows_are_found_and_look_alikes_left_alone(model):
         "CONNECTION_TIMEOUT_SECONDS",
         "Donaudampfschifffahrtsgesellschaft",
     ]
-    found = [bool(spans) for spans in model.find([f"{prose(n, 5)} {s} {prose(-n, 5)}" for n, s in enumerate(keys + harmless)])]
+    texts = [f"{prose(n, 5)} {string} {prose(-n, 5)}" for n, string in enumerate(keys + harmless)]
+    found = [bool(spans) for spans in model.find(texts)]
     assert np.mean(found[: len(keys)]) > 0.95 and not any(found[len(keys) :])
     assert model.recall >= 0.98
 
@@ -82,7 +83,8 @@ def test_calibration_recovers_true_probabilities_and_lowers_the_threshold_for_re
 
 
 def test_the_report_follows_the_rules_exactly(spark, tmp_path):
-    pieces = ["Token", "API_KEY", "apikey", "paſsword", "toKen", "=", ": ", '"', " ", "abc", "AKIA", "Z9" * 4, "0af" * 4, "🚗"]
+    keywords = ["Token", "API_KEY", "apikey", "pa\N{LATIN SMALL LETTER LONG S}sword", "to\N{KELVIN SIGN}en"]
+    pieces = [*keywords, "=", ": ", '"', " ", "abc", "AKIA", "Z9" * 4, "0af" * 4, "🚗"]
     rng = random.Random(7)
     texts = [None, "", "token=token =abcdefg", *("".join(rng.choices(pieces, k=80)) for _ in range(300))]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))

@@ -41,7 +41,7 @@ def test_fingerprints(text):
 def test_a_tree_finds_every_close_pair_with_a_resident_once(reach):
     points = clustered_points(3000)
     is_resident = np.arange(len(points)) % 3 > 0
-    found = [tuple(sorted(pair)) for batch in close_pairs(points, is_resident, reach) for pair in np.transpose(batch).tolist()]
+    found = [tuple(sorted(pair)) for batch in close_pairs(points, is_resident, reach) for pair in zip(*batch)]
     assert sorted(found) == [pair for pair in all_close_pairs(points, reach) if is_resident[list(pair)].any()]
 
 

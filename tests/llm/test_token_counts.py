@@ -10,14 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from milepost.llm import tokenizing
+from milepost.llm import scanning
 from milepost.llm.token_counts import count_tokens, tokens_added
 from milepost.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows
 
 # Pieces that pre-tokenizers and normalizers treat specially.
-PIECES = [*" \n\t\r.,'<|>aZé7ßİΣς事🚗\x1c\x85\xa0̸́ =", "  ", "'s", "'re", "the", "<|endoftext|>", "ſ", "Й"]
+MARKS = "\N{COMBINING ACUTE ACCENT}\N{COMBINING LONG SOLIDUS OVERLAY}\N{EM SPACE}\x1c\x85\xa0"
+PIECES = [*" \n\t\r.,'<|>=aZé7ßİΣςſЙ事🚗", *MARKS, "  ", "'s", "'re", "the", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=60).map("".join)
 
 
@@ -33,7 +34,7 @@ def test_remembered_segments_give_the_same_ids(encoder, text):
 
 
 def test_every_letter_with_a_shortcut_is_encoded_rightly_in_long_texts(encoder, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_STRETCH_CHARS", 50)
+    monkeypatch.setattr(scanning, "BLOCK_CHARS", 50)
     text = " ".join(f"{chr(point)}a{chr(point)}" for point in range(0x500))
     assert array("I", encoder.ids(text)).tolist() == encoder.encode(text).ids
 
@@ -54,7 +55,8 @@ def test_counts_are_exact_also_where_overlaps_must_widen(spark):
     encoder = Encoder(tokenizer_path("byte_bpe_50k.json"))
     unbroken = prose(1, 90) + "ab" * 900 + " " * 700 + prose(2, 300) + "x" * 600
     given_rows = [(1, prose(3, 20_000)), (2, "y" * 200), (3, "y" * 201), *odd_rows(unbroken)]
-    counts = count_tokens(with_clashing_columns(documents(spark, given_rows)), encoder, chunk_chars=200, overlap_chars=60)
+    docs = with_clashing_columns(documents(spark, given_rows))
+    counts = count_tokens(docs, encoder, chunk_chars=200, overlap_chars=60)
     expected = [(doc_id, len((text or "").encode()), len(encoder.encode(text or ""))) for doc_id, text in given_rows]
     assert Counter(rows(counts)) == Counter(expected)
     assert tokens_added(encoder, "ab" * 100, "ab" * 30, is_end=False) is None

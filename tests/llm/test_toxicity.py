@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.llm import queries, toxicity
+from milepost.llm import queries, scanning, toxicity
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows, table
 
@@ -21,7 +21,8 @@ def text_of(number: int) -> str:
 def model(spark):
     docs = documents(spark, [*((n, text_of(n)) for n in range(400)), *odd_rows("ba ko")])
     verdicts = [*((n, int(n % 4 == 0)) for n in range(400)), (None, 1), (1, None), (2, 7), (4, 0), (-99, 1), (-1, 0)]
-    return toxicity.train_toxicity_model(with_clashing_columns(docs), table(spark, verdicts, "doc_id bigint, toxic int"))
+    labels = table(spark, verdicts, "doc_id bigint, toxic int")
+    return toxicity.train_toxicity_model(with_clashing_columns(docs), labels)
 
 
 def test_unseen_documents_are_judged_and_their_offending_sentences_located(model):
@@ -44,6 +45,13 @@ def test_only_the_insult_at_its_very_end_makes_a_long_text_toxic(model):
     assert clean < toxicity.THRESHOLD < offending
 
 
+def test_cutting_a_long_text_into_stretches_changes_nothing(model, monkeypatch):
+    texts = ["", " ".join(map(text_of, range(9))), text_of(4)]
+    whole = model.scan(texts)
+    monkeypatch.setattr(scanning, "BLOCK_CHARS", 40)
+    assert model.scan(texts) == whole | {"toxicity": pytest.approx(whole["toxicity"])}
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows("ba zorgwit")))
     scores = dict(rows(toxicity.score_toxicity(docs, model), "text", "toxicity"))
