@@ -298,7 +298,7 @@ def _parser() -> ArgumentParser:
     text.add_argument("--input", metavar="PATH")
     text.add_argument("--lines", nargs="+", metavar="LINE")
     totals = command("stream-words", _stream_words, catch_up, show, source=None, output=None)
-    totals.add_argument("--per-occurrence", choices=_OCCURRENCE_LOGS, help="log a total for every word, not every batch")
+    totals.add_argument("--per-occurrence", choices=_OCCURRENCE_LOGS, help="log a total for every occurrence")
     top = command("top-words", _top_words, catch_up, end, feed=None, ledger=None)
     top.add_argument("--lateness", type=int, default=words.LATENESS_S, help="seconds by which lines may be late")
     command("query", _query, save, file_format, name=sorted(ready_made_queries()), data_dir=None)

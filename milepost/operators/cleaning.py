@@ -31,12 +31,13 @@ def judge_reports(reports: DataFrame) -> DataFrame:
     """
     is_missing = F.greatest(*(F.isnull(name) for name in REPORT_FIELDS if name != "seg"))
     fault = F.when(is_missing, "missing").when(F.greatest(*range_faults().values()), "out_of_range")
-    nearby = Window.partitionBy("vid", "time_s", *CARRIAGEWAY).orderBy("pos")
+    along_road = Window.partitionBy("vid", "time_s", *CARRIAGEWAY).orderBy("pos")
+    nearby = along_road.rangeBetween(-POSITION_TOLERANCE_M, POSITION_TOLERANCE_M)
     latest = materialize(
         reports.where(fault.isNull())
         .groupBy(*FIX, "dir")
         .agg(F.max("report_id").alias("report_id"))
-        .withColumn("last_id", F.max("report_id").over(nearby.rangeBetween(-POSITION_TOLERANCE_M, POSITION_TOLERANCE_M)))
+        .withColumn("last_id", F.max("report_id").over(nearby))
         .where("report_id = last_id")
         .select("report_id", *FIX)
     )

@@ -45,14 +45,15 @@ class Feed:
             rows.write.parquet(draft)
             self.adopt(draft)
 
-    def adopt(self, folder: str, last_time_s: int | None = None) -> None:
-        """Move a finished folder of files into the feed as one part. With `last_time_s` it also ends the feed."""
+    def adopt(self, folder: str, last_time_s: int | None = None) -> str:
+        """Move a finished folder into the feed as one part, and return it. With `last_time_s` it also ends the feed."""
         self._stamp(folder)
         if last_time_s is not None:
             end = self.spark.range(1, numPartitions=1).select(F.lit(last_time_s).cast("long").alias(END_OF_FEED))
             end.write.parquet(f"{folder}/end")
             self._stamp(f"{folder}/end")
-        self._storage.rename(folder, f"{self.path}/part-{uuid4().hex}")
+        self._storage.rename(folder, part := f"{self.path}/part-{uuid4().hex}")
+        return part
 
     def end(self, last_time_s: int) -> None:
         """Declare that no more rows will come, and that the highest event time was `last_time_s`."""

@@ -5,7 +5,7 @@ the timely rows of each micro-batch on to the job, and writes the others to a si
 can also parse raw report lines, and it ends the job's feed on request without touching the input folder.
 
     <output>/_intake         a ledger with the late rows and the quarantine of unreadable lines
-    <output>/_intake/feed    the timely rows, which the job reads
+    <output>/_intake/feed    the timely rows, until the job has read them
 """
 
 from collections.abc import Callable
@@ -59,12 +59,16 @@ class Intake:
             self._admit(step, parse(step, batch) if parse else batch)
 
         def hand_over() -> None:
-            self._release()
+            own_parts.extend(self._release())
             job.processAllAvailable()
+            # A restarted job looks at its last batch once more, but at none before.
+            while len(own_parts) > 1:
+                self.ledger.storage.remove_own(own_parts.pop(0))
 
-        job = start_job(self._feed.create().stream(batch_bytes=None))
+        job, own_parts = start_job(self._feed.create().stream(batch_bytes=None)), []
         try:
-            hand_over()
+            self._release()
+            job.processAllAvailable()
             gate = apply_batches(source, self.ledger, admit, available_now=catch_up or end, after_step=hand_over)
             try:
                 gate.awaitTermination()
@@ -91,11 +95,11 @@ class Intake:
         notes["ended"] = notes.get("ended") or n_end_records > 0
         notes["to_release"] = [name for name in step.logged if name.startswith(f"{self._timely.name}/")]
 
-    def _release(self) -> None:
-        """Show the job what the last complete step admitted. Doing so twice, as after a restart, changes nothing."""
+    def _release(self) -> list[str]:
+        """Show the job what the last complete step admitted, unless that was done before. Returns the new parts."""
         notes = self.ledger.notes
-        for name in notes.get("to_release", []):
-            if self.ledger.storage.exists(folder := f"{self.ledger.path}/{name}"):
-                self._feed.adopt(folder)
+        folders = (f"{self.ledger.path}/{name}" for name in notes.get("to_release", []))
+        parts = [self._feed.adopt(folder) for folder in folders if self.ledger.storage.exists(folder)]
         if notes.get("ended") and notes.get("high_s") is not None:
             self._feed.end(notes["high_s"])
+        return parts

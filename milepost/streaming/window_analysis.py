@@ -70,7 +70,8 @@ def update_windows(step: Step, lines: DataFrame, rule: AccidentRule = ACCIDENT_R
     window, notes = rule.window, step.notes
 
     def has_passed(watermark_s: Column, window_start: Column) -> Column:
-        return F.lit(notes.get("ended", False)) | F.coalesce(watermark_s >= window_start + window.length_s, F.lit(False))
+        is_beyond = F.coalesce(watermark_s >= window_start + window.length_s, F.lit(False))
+        return is_beyond | F.lit(notes.get("ended", False))
 
     received = receive_reports(step, lines).withColumn("split", split_of("report_id"))
     reports = with_earlier_max(received, [], ["report_id"], {"watermark_s": F.col("time_s")}, part="split")

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.cli import main
-from milepost.functions.road import is_complete
 from milepost.operators import accidents, zones
 from milepost.queries import streams
 from milepost.queries import words as word_queries
@@ -22,8 +21,18 @@ from milepost.streaming.feed import Feed
 from milepost.streaming.intake import Intake
 from milepost.streaming.lines import QUARANTINE
 from tests.awkward_data import awkward_reports, write_tables
-from tests.support import as_line, assert_same_table, report, report_table, rows, run_sql, stand, table, write_lines
-from tests.test_streaming import forget_last_commit
+from tests.support import (
+    as_line,
+    assert_same_table,
+    forget_last_commit,
+    report,
+    report_table,
+    rows,
+    run_sql,
+    stand,
+    table,
+    write_lines,
+)
 
 REPORTS = TABLE_SCHEMAS["position_reports"]
 
@@ -43,7 +52,8 @@ def run(*arguments: object) -> None:
 @pytest.fixture(scope="module")
 def true_order(spark, sample_dir, tmp_path_factory):
     """The sample reports as a backlog of three files in the order in which they were delivered."""
-    feed, reports = Feed(spark, str(tmp_path_factory.mktemp("feed")), REPORTS), read_table(spark, sample_dir, "position_reports")
+    feed = Feed(spark, str(tmp_path_factory.mktemp("feed")), REPORTS)
+    reports = read_table(spark, sample_dir, "position_reports")
     for first in (1, 4, 7):
         feed.publish(reports.where(F.col("delivery").between(first, first + 2)).coalesce(1))
     return feed.path

@@ -1,7 +1,9 @@
 """The properties of the physical plans that large inputs depend on, and the paths that only large inputs take."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,10 +85,10 @@ def test_running_word_counts_tokenize_once(spark, sample_dir):
 
 
 def test_incidents_are_linked_by_a_salted_join(spark, data_dirs, monkeypatch):
-    calls = []
-    monkeypatch.setattr(stops, "salted_join", lambda *sides: calls.append(1) or joins.salted_join(*sides, rows_per_salt=1))
+    finely_salted = Mock(wraps=partial(joins.salted_join, rows_per_salt=1))
+    monkeypatch.setattr(stops, "salted_join", finely_salted)
     result = accidents.incident_clusters(spark, str(data_dirs["awkward"])).toArrow()
-    assert calls
+    assert finely_salted.called
     assert_same_table(result, run_sql(STATEMENTS[accidents.incident_clusters], data_dirs["awkward"]))
 
 

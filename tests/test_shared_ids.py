@@ -59,7 +59,7 @@ def test_the_least_evidence_splits_an_id_and_glitches_neither_cause_nor_void_a_f
     leaps_to_the_far_end = [report(75, 2, 50, 91_000), *drive(3, 0, 83_700, 50, 2), report(60, 3, 50, 91_000)]
     split = shared_ids.split_shared_tracks(report_table(spark, two_cars + speeder + lawful + leaps_to_the_far_end))
     assert rows(split.where("vid = 0"), "track_id") == [(1,), (1,), (3,), (3,)]
-    assert rows(split.where("vid = 1").groupBy("is_shared", "is_glitch").count()) == [(False, False, 11), (False, True, 3)]
+    assert rows(split.where("vid = 1"), "is_shared", "is_glitch") == [(False, False)] * 11 + [(False, True)] * 3
     assert rows(shared_ids.track_fines(split), "vid", "time1", "time2") == [(1, 90, 300)]
 
 

@@ -19,7 +19,18 @@ from milepost.streaming.feed import Feed
 from milepost.streaming.intake import Intake
 from milepost.streaming.replay import PART, in_timely_parts
 from milepost.streaming.sinks import append_to_files, apply_batches
-from tests.support import as_line, drive, report, report_table, rows, seven_stops, stand, table, write_lines
+from tests.support import (
+    as_line,
+    drive,
+    forget_last_commit,
+    report,
+    report_table,
+    rows,
+    seven_stops,
+    stand,
+    table,
+    write_lines,
+)
 
 
 @pytest.fixture(scope="module")
@@ -70,14 +81,6 @@ class Run:
         return rows(Ledger(self.spark, self.output).read(stored_table), *columns)
 
 
-def forget_last_commit(output: str):
-    """Leave the checkpoint as if the job had died just after writing its last batch."""
-    commits = Path(output, "_checkpoint", "commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def appending(transform, file_format="parquet", **options):
     return lambda stream, output: append_to_files(transform(stream, **options), output, file_format, available_now=True)
 
