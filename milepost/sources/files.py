@@ -81,8 +81,10 @@ def unpack_lines(lines: DataFrame, folder: str, order: str) -> str:
     """Turn an archive table of lines back into text files, for jobs that read files. Returns the folder.
 
     Each `file_name` becomes a folder `file_name=<name>` with its lines in `order`, so a quarantined line can be traced
-    to its source. Only a large source is cut into several files.
+    to its source. Only a large source is cut into several files. Names are reduced to what any file system accepts.
     """
-    gathered = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", order)
-    write_files(gathered.select("file_name", as_file_line()), folder, "text", partitionBy="file_name")
+    safe_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9.-]", "_"), F.lit(200))
+    gathered = lines.withColumn("file_name", safe_name).hint("rebalance", "file_name")
+    in_order = gathered.sortWithinPartitions("file_name", order).select("file_name", as_file_line())
+    write_files(in_order, folder, "text", partitionBy="file_name")
     return folder

@@ -82,6 +82,12 @@ def test_jobs_on_typed_reports(spark, tmp_path, capsys):
     assert Ledger(spark, str(tmp_path / "clean")).read(DISTINCT_REPORTS).count() == 2
 
 
+def test_an_archive_is_purged_by_a_later_command(spark, tmp_path, capsys):
+    report_table(spark, [report(0), report(10**6)]).write.parquet(str(tmp_path / "reports"))
+    assert run("archive", tmp_path / "reports", tmp_path / "archive") == run("purge", tmp_path / "archive") == 0
+    assert capsys.readouterr().out.endswith("/part=0\n")
+
+
 def test_a_ready_made_query_is_shown(data_root, capsys):
     assert run("query", "top_speeders", data_root / "sf0.001") == 0
     assert "n_offences" in capsys.readouterr().out

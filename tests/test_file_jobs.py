@@ -112,14 +112,15 @@ class TestSortedExport:
 
     def test_a_rerun_replaces_the_export_unless_it_fails(self, spark, exports, tmp_path, monkeypatch):
         output = str(tmp_path / "out")
-        sorted_export.sort_exports(spark, exports, output)
+        export = sorted_export.sort_exports(spark, exports, output)
         newer = write_lines(tmp_path / "newer.csv", [HEADER, "1,,0,0,0,0,0,0", "9,10,0,0,0,0,0,0", ",9,0,0,0,0,0,0"])
-        assert visible(tmp_path / "out") == [Path(sorted_export.sort_exports(spark, newer, output))]
+        assert sorted_export.sort_exports(spark, newer, output) == export
         monkeypatch.setattr(sorted_export, "sortable_name", lambda _: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             sorted_export.sort_exports(spark, exports, output)
         assert rows(sorted_export.read_sorted_export(spark, output), "row_no", "vid") == [(1, 9), (2, 10), (3, None)]
-        assert [path.name for path in visible(tmp_path / "out")] == ["export"]
+        assert [path.name for path in visible(tmp_path / "out")] == ["_replaced", "export"]
+        assert len(visible(tmp_path / "out" / "_replaced")) == 1
 
     def test_foreign_files_are_never_replaced(self, spark, exports, tmp_path):
         notes = Path(write_lines(tmp_path / "out" / "export" / "sorted.csv", ["mine"]))

@@ -1,5 +1,6 @@
 """Streams as they run for real: in true order of arrival, over backlogs, on raw text, and until their input ends."""
 
+import os
 import random
 from collections import Counter
 from functools import partial
@@ -20,10 +21,12 @@ from milepost.streaming import deliveries, stop_warnings, traffic, window_analys
 from milepost.streaming.feed import Feed
 from milepost.streaming.intake import Intake
 from milepost.streaming.lines import QUARANTINE
+from milepost.streaming.report_files import current_findings
 from tests.awkward_data import awkward_reports, write_tables
 from tests.support import (
     as_line,
     assert_same_table,
+    drive,
     forget_last_commit,
     report,
     report_table,
@@ -125,7 +128,7 @@ def test_the_window_analysis_is_the_same_over_any_files_batches_and_restarts(spa
     reports = [fields for fields in awkward_reports(random.Random(14)) if -400 <= (fields["time_s"] or 0) < 700]
     lines, output = list(map(as_line, [*reports, *stand(7, 2000, 5) * 2])), str(tmp_path / "out")
     for number, part in enumerate([lines[:100], lines[100:200], lines[200:-7], lines[-7:]]):
-        write_lines(tmp_path / "in" / f"{number}.txt", part)
+        os.utime(write_lines(tmp_path / "in" / f"{number}.txt", part), (10**9 + number,) * 2)
         if number == 1:
             run("watch-windows", tmp_path / "in", output, "--catch-up")
             forget_last_commit(output)
@@ -142,6 +145,16 @@ def test_the_window_analysis_is_the_same_over_any_files_batches_and_restarts(spa
     assert [size for _, size in sizes] == [1, 2, 3] + [4] * 7
 
 
+def test_a_backlog_in_several_batches_gives_the_same_findings(spark, tmp_path):
+    lines = list(map(as_line, drive(1, 0, 83_700, 80, 8) + stand(2, 0, 4) + [report(5, 4, 95)]))
+    for number in range(2):
+        write_lines(tmp_path / "in" / f"{number}.txt", lines[number::2])
+    run("watch", tmp_path / "in", tmp_path / "out", "--batch-bytes", 1, "--catch-up")
+    assert Ledger(spark, str(tmp_path / "out")).step_ids == [0, 1]
+    findings = rows(current_findings(spark, str(tmp_path / "out")))
+    assert findings == [("accident", 2, 0, 90), ("average_speed", 1, 0, 210), ("speed", 4, 5, 5)]
+
+
 def test_totals_per_occurrence_from_files_of_bare_lines(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(words, "_UPDATES_PER_RUN", 2)
     for name, lines in (("1.txt", ["To be, to", "to"]), ("2.txt", ["", "be to"])):
