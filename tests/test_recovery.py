@@ -3,18 +3,10 @@
 import pytest
 
 from milepost.queries import accidents, files, quality, tracks, words
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, lose_executor_data, run_sql
 from tests.test_query_sql import STATEMENTS
 
 
-def lose_executor_data(spark) -> None:
-    context = spark.sparkContext._jsc
-    services = context.sc().env()
-    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
-    for rdd_id in list(context.getPersistentRDDs()):
-        services.blockManager().master().removeRdd(rdd_id, True)
-
-
 @pytest.mark.parametrize(
     "query",
     [
