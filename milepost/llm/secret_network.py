@@ -22,7 +22,7 @@ _WINDOW_CHARS = _VALUE_CHARS + 2 * CONTEXT_CHARS
 # Symbols are ASCII codes, plus this inside the candidate.
 _INSIDE = 128
 _DIMENSIONS, _KERNEL, _FILTERS = 12, 5, 32
-_STEPS, _BATCH, _RATE = 300, 32, 0.02
+_STEPS, _BATCH, _RATE = 500, 32, 0.02
 _WINDOWS_AT_ONCE = 128
 
 

@@ -99,7 +99,7 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = MASK) -> DataFrame:
-    """Put `mask` in place of each secret, or run of overlapping ones, and correct `n_chars` if there is such a column.
+    """Put `mask` in place of each secret, or run of overlapping ones, and correct an integer column `n_chars`.
 
     All rows stay, and those without a secret stay unchanged, null texts too.
     """
@@ -110,8 +110,8 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = MASK) -> Dat
 
     redacted = spare_name()
     changes = {"text": F.coalesce(redacted, "text")}
-    if "n_chars" in docs.columns:
-        changes["n_chars"] = F.coalesce(F.length(redacted).cast(docs.schema["n_chars"].dataType), "n_chars")
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
+        changes["n_chars"] = F.coalesce(F.length(redacted), "n_chars")
     return docs.withColumn(redacted, scanned(redact, "text string")["text"]).withColumns(changes).drop(redacted)
 
 

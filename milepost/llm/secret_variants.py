@@ -29,6 +29,13 @@ _WORDS = """api app build cache client com config data default docs example fact
     java lib list local main manager module object org page parse request service set src string test user util value
     version view www xml""".split()
 
+# How syllables are commonly spelled: their beginnings, their vowels and their ends.
+_SYLLABLE = (
+    [*"bcdfghjklmnpqrstvwxz", *"cdlmnprst", "", "", *"bl br ch cl fr gr pr sh sp st th tr".split()],
+    [*"aeiou" * 3, "y", "ai", "ea", "ee", "io", "oi", "oo", "ou"],
+    [*[""] * 14, *"bdfglmnprstwx", "ck", "ct", "ll", "nd", "ng", "nt", "pt", "rd", "ss"],
+)
+
 
 def variants(finding: Finding, n: int) -> Iterator[tuple[Finding, int]]:
     """`n` secret and `n` harmless variants of a finding, with their labels. They depend on the finding alone."""
@@ -61,10 +68,22 @@ def _digest(random: Random) -> str:
 
 def _look_alike(random: Random, words: list[str]) -> str:
     """A number, date or address, or else a path, host or name in code."""
+    if random.random() < 0.15:
+        groups = [_draw(random, string.digits, 2, 5) for _ in range(5)]
+        return _joined(random, groups) + random.choice(["", "", "", "e+1", "e-07"])
+    parts = [random.choice(words) if random.random() < 0.4 else _sayable(random) for _ in range(random.randint(2, 4))]
     if random.random() < 0.25:
-        return random.choice(["", ".", "-", "/"]).join(_draw(random, string.digits, 2, 5) for _ in range(5))
-    parts = random.choices(words, k=random.randint(3, 5))
-    if random.random() < 0.4:
         parts.insert(random.randint(1, len(parts)), _draw(random, string.digits, 1, 4))
     style = random.choice([str.lower, str.lower, str.capitalize, str.capitalize, str.upper])
-    return random.choice(["", "", "_", "-", ".", "/"]).join(map(style, parts))
+    name = _joined(random, [random.choice([str.lower, style, style])(parts[0]), *map(style, parts[1:])])
+    return random.choice(["", "", "", "_", "/"]) + name + random.choice(["", "", "", "=", "=="])
+
+
+def _sayable(random: Random) -> str:
+    """An invented word that could be spoken, unlike most of a random key."""
+    return "".join(random.choice(sounds) for _ in range(random.randint(1, 3)) for sounds in _SYLLABLE)
+
+
+def _joined(random: Random, parts: list[str]) -> str:
+    separators = random.choices(["", "", "", "_", "_", "-", ".", "/"], k=random.randint(1, 2))
+    return parts[0] + "".join(random.choice(separators) + part for part in parts[1:])
