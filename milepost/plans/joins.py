@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -10,6 +10,7 @@ from milepost.session import shuffle_partitions
 from milepost.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+LOOKUP_ROWS_PER_SALT = 250_000
 
 # What a hash table spends on a row besides its columns.
 _ENTRY_BYTES = 48
@@ -34,14 +35,20 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
     """A left join with a `table` that has few rows per key, for `rows` in which a key may be very frequent.
 
-    A small table is broadcast. Otherwise the rows of a key are dealt over all tasks by their `spread_by` columns,
-    and its table rows are copied only to where they went. Both sides should be cheap to compute twice.
+    A small table is broadcast. Otherwise the rows of a frequent key are dealt into shares of `LOOKUP_ROWS_PER_SALT`
+    by their `spread_by` columns, and its table rows are copied to each. Both sides should be cheap to compute twice.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(*keys, "salt").distinct().join(table.hint("merge"), list(keys))
-    return salted.join(copies.hint("merge"), [*keys, "salt"], "left").drop("salt")
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / LOOKUP_ROWS_PER_SALT).alias("shares"))
+    frequent, shares = broadcast_if_small(materialize(counts.where("shares > 1"))), F.coalesce("shares", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(frequent, list(keys), "left").withColumn("salt", salt).drop("shares")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), shares))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copies.hint("merge"), [*keys, "salt"], "left").drop("salt")
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -117,6 +117,16 @@ def test_a_side_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch):
         assert strategy in plan(lines.join(joins.broadcast_if_small(table(spark, [(name,)], "name string")), "name"))
 
 
+def test_a_lookup_in_a_large_table_spreads_a_hot_key(large_spark, monkeypatch):
+    monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_SALT", 200)
+    large_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    hot = large_spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    even = large_spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    found = joins.look_up(hot, even, ["key"], spread_by=["id"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found.id) == list(range(30_000)) and found.value.equals((-found.key).where(found.key % 2 == 0))
+    assert found.task.value_counts(normalize=True).max() < 0.2
+
+
 def test_a_hot_tile_is_split_when_the_areas_are_too_many_to_broadcast(large_spark):
     large_spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     large_spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
