@@ -13,5 +13,6 @@ def spark(spark):
 
 @pytest.fixture
 def no_broadcasts(monkeypatch):
-    """No side of a join counts as small, as on a large corpus."""
+    """No side of a join counts as small and a few rows make a key frequent, as if the corpus were large."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_SALT", 20)
