@@ -3,6 +3,9 @@
 A logistic model scores each sentence from its words, word beginnings and word pairs. A document is toxic if any
 sentence is, so its score is the noisy-or `1 - prod(1 - sentence score)`. Training maximises the likelihood of the
 document labels under that rule; no sentence is ever labelled.
+
+One sentence is enough to explain a label, so an insult that comes with others would never be learned. Each training
+step therefore hides a random share of the suspect sentences of toxic documents (dropout: Srivastava et al., 2014).
 """
 
 import re
@@ -10,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +26,8 @@ TRAINING_BOUND = SampleBound(rows=8000, chars=20_000_000)
 
 _COLUMNS = "toxicity double, offending_sentences array<struct<start: bigint, end: bigint, score: double>>"
 _SENTENCE_ENDS = ".!?\n。！？؟।"
-_NEXT_SENTENCE_END = re.compile(f"[{_SENTENCE_ENDS}]")
+# A long text is cut between sentences, or between the words of a sentence that runs on for thousands of characters.
+_NEXT_CUT = re.compile(rf"[{_SENTENCE_ENDS}]|\W(?=[^{_SENTENCE_ENDS}]{{4096}})")
 _PREFIX_LENGTHS = range(3, 9)
 
 # A feature is worth a weight if it occurs in this many toxic documents, and if the G statistic of its excess over
@@ -34,6 +39,7 @@ _MIN_EXCESS = 12.0
 _CLEAN_LOGIT, _FIRST_WEIGHT = -12.0, 6.0
 _L1, _L2 = 0.5, 0.02
 _STEPS = 300
+_DROPOUT = 0.25
 
 
 class _Sentences:
@@ -63,7 +69,7 @@ class _Sentences:
 
 
 def _in_sentences(texts: Sequence[str]) -> Iterator[_Sentences]:
-    return map(_Sentences, in_stretches(texts, _NEXT_SENTENCE_END))
+    return map(_Sentences, in_stretches(texts, _NEXT_CUT))
 
 
 @dataclass(frozen=True)
@@ -119,7 +125,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(scanned(model.scan, _COLUMNS)["toxicity"] < threshold)
 
 
-def fit_toxicity_model(texts: Sequence[str], is_toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
+def fit_toxicity_model(texts: Sequence[str], is_toxic: np.ndarray, toxic_share: float, seed: int = 0) -> ToxicityModel:
     """Fit on labelled texts, weighted as if `toxic_share` of them were toxic."""
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(HashIndex(np.zeros(0, np.uint64)), np.zeros(0), -np.inf)
@@ -128,9 +134,9 @@ def fit_toxicity_model(texts: Sequence[str], is_toxic: np.ndarray, toxic_share:
     clean_weight = (1 - toxic_share) / toxic_share * is_toxic.sum() / (~is_toxic).sum()
     # From weights of zero the sentences without features would take the blame, and nothing would be learned.
     weights, bias = np.full(len(features.hashes), _FIRST_WEIGHT), np.full(1, _CLEAN_LOGIT)
-    optimizer = Adam(weights, bias)
+    optimizer, random = Adam(weights, bias), np.random.default_rng(seed)
     for step in range(_STEPS):
-        weight_slopes, bias_slope = bags.gradient(weights, bias, is_toxic, clean_weight)
+        weight_slopes, bias_slope = bags.gradient(weights, bias, is_toxic, clean_weight, random)
         optimizer.step([weight_slopes + _L1 + _L2 * weights, bias_slope], rate=0.4 * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
         # Length alone must not make a document toxic, whatever labels the features fail to explain.
@@ -177,15 +183,18 @@ class _Bags:
             unmarked += np.bincount(np.delete(sentences.text, marked), minlength=len(texts))
             n_marked += len(marked)
         self._feature, self._sentence, marked_text = map(np.concatenate, zip(*columns))
-        self._text, self._count = np.r_[marked_text, np.arange(len(texts))], np.r_[np.ones(n_marked), unmarked]
+        self._marked_text, self._unmarked = marked_text, unmarked
+        self._text = np.r_[marked_text, np.arange(len(texts))]
 
     def gradient(
-        self, weights: np.ndarray, bias: np.ndarray, is_toxic: np.ndarray, clean_weight: float
+        self, weights: np.ndarray, bias: np.ndarray, is_toxic: np.ndarray, clean_weight: float, random: Generator
     ) -> tuple[np.ndarray, float]:
-        """The slopes of the labels' negative log-likelihood along the weights and along the bias."""
+        """The slopes of the labels' negative log-likelihood along the weights and the bias, under one dropout."""
+        stays = (random.random(len(self._marked_text)) >= _DROPOUT) / (1 - _DROPOUT)
+        counts = np.r_[np.where(is_toxic[self._marked_text], stays, 1), self._unmarked]
         logits = bias + np.bincount(self._sentence, weights[self._feature], len(self._text))
         sentence_hazards = np.logaddexp(0, logits)
-        hazards = np.clip(np.bincount(self._text, self._count * sentence_hazards), 1e-12, 50)
+        hazards = np.clip(np.bincount(self._text, counts * sentence_hazards), 1e-12, 50)
         text_slopes = np.where(is_toxic, -1 / np.expm1(hazards), clean_weight)
-        slopes = text_slopes[self._text] * self._count * -np.expm1(-sentence_hazards)
+        slopes = text_slopes[self._text] * counts * -np.expm1(-sentence_hazards)
         return np.bincount(self._feature, slopes[self._sentence], len(weights)), slopes.sum()

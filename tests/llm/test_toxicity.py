@@ -1,5 +1,7 @@
 """Sentence scores learned from document labels. The insults are invented words, made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +42,22 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(model):
     assert together == pytest.approx(1 - np.prod(1 - np.array(alone)))
 
 
+def test_an_insult_that_was_only_ever_seen_beside_others_offends_on_its_own():
+    texts = [text_of(n) + f". {prose(-n, 2)} quomp {prose(n, 2)}" * (n % 12 == 0) for n in range(400)]
+    model = toxicity.fit_toxicity_model(texts, np.arange(400) % 4 == 0, 0.25)
+    assert (model.scan(["ba quomp", *INSULTS])["toxicity"] > toxicity.THRESHOLD).all()
+
+
+def test_a_huge_text_without_sentence_ends_is_scanned_in_bounded_memory(model):
+    text = prose(1, 2000).replace(".", "") * 200 + " grawlix"
+    tracemalloc.start()
+    try:
+        (score,), (_, peak) = model.scan([text])["toxicity"], tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert score > toxicity.THRESHOLD and peak < 200 * scanning.BLOCK_CHARS
+
+
 def test_only_the_insult_at_its_very_end_makes_a_long_text_toxic(model):
     clean, offending = model.scan([prose(1, 100_000), prose(1, 100_000) + " GRAWLIX"])["toxicity"]
     assert clean < toxicity.THRESHOLD < offending
@@ -69,4 +87,4 @@ def test_without_toxic_examples_or_telling_words_everything_is_clean(spark):
 def test_held_out_documents_of_the_sample_data(spark, data_root):
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
     found = queries.toxicity_scores(spark, str(data_root / "sf0.1")).join(labels, "doc_id").where("held_out").toPandas()
-    assert found.predicted[found.toxic == 1].mean() > 0.85 and found.predicted[found.toxic == 0].mean() < 0.01
+    assert found.predicted[found.toxic == 1].mean() > 0.92 and found.predicted[found.toxic == 0].mean() < 0.01
