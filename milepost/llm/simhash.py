@@ -5,13 +5,15 @@ fitted on a bounded sample, deals the points into shards. A point near a boundar
 the triangle inequality cannot rule out, so every close pair meets somewhere. Each shard searches a tree of its own
 and passes on one edge per linked point instead of its pairs.
 
-One tree prunes too little for billions of points. But of `max_distance + 1` fields of bits, close fingerprints agree
-in at least one, so a large corpus gets a forest: a tree for each value of each field. The links are the same.
+One tree prunes too little for millions of points. But of `max_distance + k` fields of bits, close fingerprints agree
+in at least `k` (Manku, Jain and Das Sarma, 2007), so a large corpus gets a forest: a tree for each value of each
+choice of `k` fields. `k` grows with the corpus, which keeps the trees small. The links are the same for any `k`.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,11 @@ SAMPLE_POINTS = 8192
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 _PAIRS_AT_ONCE = 2**20
-# A single tree is cut into at least 2**4 shards, and one that would need more than 2**6 gives way to a forest.
-_MIN_DEPTH, _MAX_DEPTH = 4, 6
+# A single tree is cut into at least 2**4 shards.
+_MIN_DEPTH = 4
+_MAX_KEY_FIELDS = 3
+# Rough costs: a search among n points takes n to this power, and a shuffled point and a shard take this much.
+_SEARCH_POWER, _POINT_COST, _SHARD_COST = 0.75, 1000, 500_000
 
 
 @dataclass(frozen=True)
@@ -104,18 +109,25 @@ def drop_near_duplicates(docs: DataFrame, rule: SimHash = SimHash()) -> DataFram
     return kept.union(once.drop(version))
 
 
-def link_fingerprints(points: DataFrame, max_distance: int, shard_points: int = SHARD_POINTS) -> DataFrame:
-    """Edges `src`, `dst` that connect the distinct fingerprints in `node` exactly as all their close pairs would."""
+def link_fingerprints(
+    points: DataFrame, max_distance: int, shard_points: int = SHARD_POINTS, key_fields: int | None = None
+) -> DataFrame:
+    """Edges `src`, `dst` that connect the distinct fingerprints in `node` exactly as all their close pairs would.
+
+    The points of a tree agree in `key_fields` fields of bits, by default in as many as are cheapest; 0 is one tree.
+    """
     n_points = points.count()
+    if key_fields is None:
+        key_fields = cheapest_key_fields(n_points, max_distance)
     sample = uniform_sample(points, n_points, SAMPLE_POINTS, key="node")["node"].to_numpy().view(np.uint64)
-    forest = _plant(sample, n_points, max_distance, shard_points)
+    forest = _plant(sample, n_points, _keys(max_distance, key_fields), shard_points)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = batch["node"].to_numpy()
-            for field, tree in forest:
-                rest = nodes.view(np.uint64) & ~field
-                homes, trees = tree.leaves(rest), mix(mix(nodes.view(np.uint64) & field) + field)
+            for key, tree in forest:
+                rest = nodes.view(np.uint64) & ~key
+                homes, trees = tree.leaves(rest), mix(mix(nodes.view(np.uint64) & key) + key)
                 for leaf, rows in tree.visits(rest, max_distance, homes):
                     shards = mix(trees[rows] + np.uint64(leaf)).view(np.int64)
                     yield pa.record_batch({"shard": shards, "node": nodes[rows], "is_resident": homes[rows] == leaf})
@@ -128,20 +140,35 @@ def link_fingerprints(points: DataFrame, max_distance: int, shard_points: int =
     )
 
 
+def cheapest_key_fields(n_points: int, max_distance: int) -> int:
+    """More fields in a tree's key make the trees smaller, but put every point into more of them."""
+
+    def cost_per_point(key_fields: int) -> float:
+        n_fields = max(1, max_distance + key_fields)
+        tree_points = max(1, n_points / 2 ** (64 * key_fields / n_fields))
+        return comb(n_fields, key_fields) * (tree_points**_SEARCH_POWER + _POINT_COST + _SHARD_COST / tree_points)
+
+    return min(range(_MAX_KEY_FIELDS + 1), key=cost_per_point)
+
+
+def _keys(max_distance: int, key_fields: int) -> list[np.uint64]:
+    """Masks of bits, such that fingerprints within `max_distance` agree under at least one."""
+    n_fields = max(1, max_distance + key_fields)
+    fields = [2**high - 2**low for low, high in pairwise(64 * number // n_fields for number in range(n_fields + 1))]
+    return [np.uint64(sum(chosen)) for chosen in combinations(fields, key_fields)]
+
+
 def _plant(
-    sample: np.ndarray, n_points: int, max_distance: int, shard_points: int
+    sample: np.ndarray, n_points: int, keys: list[np.uint64], shard_points: int
 ) -> list[tuple[np.uint64, VantageTree]]:
-    """The tops of the trees, each with the mask of the field in which the points of one tree agree."""
-    depth = max(_MIN_DEPTH, depth_for(n_points, shard_points))
-    if depth <= _MAX_DEPTH:
-        return [(np.uint64(0), VantageTree(sample, depth))]
+    """The tops of the trees, each with the key in which the points of one tree agree."""
     forest = []
-    for low, high in pairwise(64 * number // (max_distance + 1) for number in range(max_distance + 2)):
-        field = np.uint64(2**high - 2**low)
+    for key in keys:
         # Bits are biased, so trees are sized by how many points typically share a value, not by an even spread.
-        sharing = np.unique(sample & field, return_counts=True)[1]
-        share = max(2.0 ** (low - high), (sharing * (sharing - 1)).sum() / max(1, len(sample)) ** 2)
-        forest.append((field, VantageTree(sample & ~field, depth_for(n_points * share, shard_points))))
+        sharing = np.unique(sample & key, return_counts=True)[1]
+        share = max(0.5 ** int(key).bit_count(), (sharing * (sharing - 1)).sum() / max(1, len(sample)) ** 2)
+        depth = max(0 if key else _MIN_DEPTH, depth_for(n_points * share, shard_points))
+        forest.append((key, VantageTree(sample & ~key, depth)))
     return forest
 
 

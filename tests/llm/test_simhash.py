@@ -51,15 +51,30 @@ def test_triangle_bounds_prune_most_leaves():
     assert sum(len(visitors) for _, visitors in tree.visits(points, 4, tree.leaves(points))) < 0.15 * 256 * len(points)
 
 
-@pytest.mark.parametrize("shard_points", [10**6, 8], ids=["one tree", "forest"])
-def test_shards_lose_no_link_and_pass_on_few_edges(spark, shard_points):
+@pytest.mark.parametrize("layout", [(10**6, None), (8, 1)], ids=["one tree", "forest"])
+def test_shards_lose_no_link_and_pass_on_few_edges(spark, layout):
     points = clustered_points(900)
     nodes, pairs = points.view(np.int64).tolist(), all_close_pairs(points, 4)
-    edges = rows(simhash.link_fingerprints(table(spark, zip(nodes), "node bigint").coalesce(2), 4, shard_points))
+    edges = rows(simhash.link_fingerprints(table(spark, zip(nodes), "node bigint").coalesce(2), 4, *layout))
     assert lowest_reachable(nodes, edges) == lowest_reachable(nodes, [(nodes[a], nodes[b]) for a, b in pairs])
     assert len(edges) < len(pairs) / 2
 
 
+@pytest.mark.parametrize(("reach", "key_fields"), [(4, 2), (3, 3)])
+def test_forests_with_wider_keys_lose_no_link(spark, reach, key_fields):
+    points = clustered_points(300)[180:]
+    nodes, pairs = points.view(np.int64).tolist(), all_close_pairs(points, reach)
+    edges = rows(simhash.link_fingerprints(table(spark, zip(nodes), "node bigint").coalesce(2), reach, 8, key_fields))
+    assert lowest_reachable(nodes, edges) == lowest_reachable(nodes, [(nodes[a], nodes[b]) for a, b in pairs])
+
+
+def test_keys_widen_with_the_corpus_so_that_trees_stay_small():
+    sizes = [0, *(10**power for power in range(14))]
+    chosen = [simhash.cheapest_key_fields(n_points, 4) for n_points in sizes]
+    assert chosen == sorted(chosen) and set(chosen) == {0, 1, 2, 3}
+    assert all(n_points / 2 ** (64 * fields / (4 + fields)) < 10**6 for n_points, fields in zip(sizes, chosen))
+
+
 @pytest.mark.parametrize("task_edges", [10**6, 60], ids=["small", "contracted"])
 def test_components_of_a_path_a_star_and_scattered_edges(spark, no_broadcasts, task_edges):
     rng = random.Random(10)
