@@ -37,8 +37,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, *, seed: int = 0, bucket_b
         F.xxhash64(F.lit(seed), "doc_id", readable_text()).alias("lot"),
         (F.octet_length(readable_text()).cast("long") + _RECORD_BYTES).alias("size"),
     )
-    n_records, n_bytes = records.agg(F.count("*"), F.sum("size")).first()
-    scattered, counts = _scatter(records, ceil((n_bytes or 1) / bucket_bytes), bucket_bytes)
+    # All planning works on these two numbers per record, so that it reads the texts only once.
+    sizes = materialize(records.select("lot", "size"))
+    n_records, n_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
+    scattered, counts = _scatter(records, sizes, ceil((n_bytes or 1) / bucket_bytes), bucket_bytes)
 
     # This window runs over one row per bucket.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,25 +79,25 @@ def fisher_yates(items: list, source: random.Random) -> None:
         items[last], items[chosen] = items[chosen], items[last]
 
 
-def _scatter(records: DataFrame, n_buckets: int, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The records with their `bucket`, and `n_records` for each bucket.
+def _scatter(records: DataFrame, sizes: DataFrame, n_buckets: int, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The records with their `bucket`, and `n_records` for each bucket. `sizes` has each record's `lot` and `size`.
 
     Rows with one id and text share a lot. Where they overfill a bucket its rows draw again by their row numbers,
     which are stored so that they stay the same if an executor is lost.
     """
 
-    def deal(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        dealt = rows.withColumn("bucket", F.pmod("lot", F.lit(n_buckets)))
-        counts = dealt.groupBy("bucket").agg(
-            F.count("*").alias("n_records"), (F.sum("size") - F.max("size") > 3 * bucket_bytes).alias("is_overfull")
-        )
-        return dealt, materialize(counts)
+    def deal(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod("lot", F.lit(n_buckets)))
 
-    scattered, counts = deal(records)
+    is_overfull = F.sum("size") - F.max("size") > 3 * bucket_bytes
+    counts = deal(sizes).groupBy("bucket").agg(F.count("*").alias("n_records"), is_overfull.alias("is_overfull"))
+    scattered, counts = deal(records), materialize(counts)
     overfull = counts.where("is_overfull").select("bucket")
     if overfull.count() == 0:
         return scattered, counts
     overfull = broadcast_if_small(overfull)
     new_lot = F.xxhash64("lot", F.monotonically_increasing_id())
-    redrawn = materialize(scattered.join(overfull, "bucket", "left_semi").withColumn("lot", new_lot))
-    return deal(scattered.join(overfull, "bucket", "left_anti").union(redrawn))
+    redrawn = deal(materialize(scattered.join(overfull, "bucket", "left_semi").withColumn("lot", new_lot)))
+    shares = counts.where("NOT is_overfull").select("bucket", "n_records").union(redrawn.groupBy("bucket").count())
+    counts = materialize(shares.groupBy("bucket").agg(F.sum("n_records").alias("n_records")))
+    return scattered.join(overfull, "bucket", "left_anti").union(redrawn), counts
