@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import bucket, buckets_between, wide
 from milepost.plans.groups import top_per_key
-from milepost.plans.joins import broadcast_if_small, salted_join
+from milepost.plans.joins import broadcast_if_small, look_up, salted_join
 from milepost.sources.workspace import materialize
 
 AREA_FIELDS = ("t_from", "t_to", "x_from", "x_to", "area_owner")
@@ -70,8 +70,8 @@ class Grid:
         return pieces.join(crowded, self.tile, "left_anti"), pieces.join(crowded, self.tile, "left_semi")
 
     def compare(self, points: DataFrame, pieces: DataFrame) -> DataFrame:
-        """Every placed point joined with every piece of an area that holds it."""
-        return points.join(broadcast_if_small(pieces), self.tile).where(_IS_INSIDE)
+        """Every placed point joined with every piece of an area that holds it. A tile with many points is salted."""
+        return look_up(points, pieces, self.tile, spread_by=points.columns, how="inner").where(_IS_INSIDE)
 
     def near(self, points: DataFrame, pieces: DataFrame) -> DataFrame:
         """The placed points that share a tile with a piece."""

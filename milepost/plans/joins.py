@@ -32,14 +32,16 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if is_small(wanted) else rows
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
-    """A left join with a `table` that has few rows per key, for `rows` in which a key may be very frequent.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A left or inner join with a `table` that has few rows per key, for `rows` in which a key may be very frequent.
 
     A small table is broadcast. Otherwise the rows of a frequent key are dealt into shares of `LOOKUP_ROWS_PER_SALT`
     by their `spread_by` columns, and its table rows are copied to each. Both sides should be cheap to compute twice.
     """
     if is_small(table):
-        return rows.join(F.broadcast(table), list(keys), "left")
+        return rows.join(F.broadcast(table), list(keys), how)
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / LOOKUP_ROWS_PER_SALT).alias("shares"))
     frequent, shares = broadcast_if_small(materialize(counts.where("shares > 1"))), F.coalesce("shares", F.lit(1))
 
@@ -48,7 +50,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), shares))
     copies = salted(table, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copies.hint("merge"), [*keys, "salt"], "left").drop("salt")
+    return dealt.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def is_small(rows: DataFrame) -> bool:

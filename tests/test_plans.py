@@ -126,6 +126,20 @@ def test_chains_of_any_length_find_their_heads(spark, nodes_per_tile):
     assert dict(rows(followed, "node", "head")) == heads
 
 
+def test_the_points_of_a_busy_tile_with_few_areas_are_compared_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 200)
+    monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_SALT", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    points = table(session, [(n, n % 50, n % 16, 0) for n in range(900)], "id int, time_s int, x int, owner int")
+    schema = "t_from int, t_to int, x_from int, x_to int, area_owner int"
+    boxes = table(session, [(0, 49, n, 15, n) for n in range(1, 6)], schema)
+    pairs = areas.pairs_inside(points, boxes, areas.Grid([], tile_s=50, tile_m=16))
+    found = rows(pairs.select("id", "area_owner", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(n, box) for n in range(900) for box in range(1, 6) if n % 16 >= box]
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 3
+
+
 class TestAreas:
     """Comparing, sweeping and a mix of both all agree with brute force."""
 
