@@ -5,7 +5,8 @@ sentence is, so its score is the noisy-or `1 - prod(1 - sentence score)`. Traini
 document labels under that rule; no sentence is ever labelled.
 
 One sentence is enough to explain a label, so an insult that comes with others would never be learned. Each training
-step therefore hides a random share of the suspect sentences of toxic documents (dropout: Srivastava et al., 2014).
+step therefore hides a random share of the suspect sentences of toxic documents (dropout: Srivastava et al., 2014),
+and a feature's penalty falls with the evidence for it in whole documents (adaptive lasso: Zou, 2006).
 """
 
 import re
@@ -35,7 +36,7 @@ _PREFIX_LENGTHS = range(3, 9)
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_EXCESS = 12.0
 
-# The bias and the weights before training, and the penalties on the weights.
+# The bias and the weights before training, and the penalties on the weight of a feature with the least excess.
 _CLEAN_LOGIT, _FIRST_WEIGHT = -12.0, 6.0
 _L1, _L2 = 0.5, 0.02
 _STEPS = 300
@@ -129,23 +130,23 @@ def fit_toxicity_model(texts: Sequence[str], is_toxic: np.ndarray, toxic_share:
     """Fit on labelled texts, weighted as if `toxic_share` of them were toxic."""
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(HashIndex(np.zeros(0, np.uint64)), np.zeros(0), -np.inf)
-    features = _telling_features(texts, is_toxic)
-    bags = _Bags(texts, features)
+    features, excess = _telling_features(texts, is_toxic)
+    bags, doubt = _Bags(texts, features), (_MIN_EXCESS / excess) ** 2
     clean_weight = (1 - toxic_share) / toxic_share * is_toxic.sum() / (~is_toxic).sum()
     # From weights of zero the sentences without features would take the blame, and nothing would be learned.
     weights, bias = np.full(len(features.hashes), _FIRST_WEIGHT), np.full(1, _CLEAN_LOGIT)
     optimizer, random = Adam(weights, bias), np.random.default_rng(seed)
     for step in range(_STEPS):
         weight_slopes, bias_slope = bags.gradient(weights, bias, is_toxic, clean_weight, random)
-        optimizer.step([weight_slopes + _L1 + _L2 * weights, bias_slope], rate=0.4 * (1 - step / _STEPS))
+        optimizer.step([weight_slopes + doubt * (_L1 + _L2 * weights), bias_slope], rate=0.4 * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
         # Length alone must not make a document toxic, whatever labels the features fail to explain.
         np.minimum(bias, _CLEAN_LOGIT, out=bias)
     return ToxicityModel(HashIndex(features.hashes[weights > 0]), weights[weights > 0], float(bias[0]))
 
 
-def _telling_features(texts: Sequence[str], is_toxic: np.ndarray) -> HashIndex:
-    """The features that occur in clearly more toxic documents than chance explains."""
+def _telling_features(texts: Sequence[str], is_toxic: np.ndarray) -> tuple[HashIndex, np.ndarray]:
+    """The features that occur in clearly more toxic documents than chance explains, and the G statistic of each."""
     in_toxic = np.concatenate(_once_per_text([text for text, toxic in zip(texts, is_toxic) if toxic]))
     hashes, toxic_counts = np.unique(in_toxic, return_counts=True)
     frequent = toxic_counts >= _MIN_TOXIC_DOCUMENTS
@@ -159,7 +160,8 @@ def _telling_features(texts: Sequence[str], is_toxic: np.ndarray) -> HashIndex:
     observed = toxic_counts / (toxic_counts + clean_counts)
     excess = 2 * toxic_counts * np.log(observed / by_chance)
     excess += 2 * clean_counts * np.log(np.maximum(1 - observed, 1e-12) / (1 - by_chance))
-    return HashIndex(hashes[(observed > by_chance) & (excess >= _MIN_EXCESS)])
+    is_telling = (observed > by_chance) & (excess >= _MIN_EXCESS)
+    return HashIndex(hashes[is_telling]), excess[is_telling]
 
 
 def _once_per_text(texts: Sequence[str]) -> list[np.ndarray]:

@@ -48,6 +48,19 @@ def test_an_insult_that_was_only_ever_seen_beside_others_offends_on_its_own():
     assert (model.scan(["ba quomp", *INSULTS])["toxicity"] > toxicity.THRESHOLD).all()
 
 
+def test_few_toxic_documents_teach_all_insults_that_are_frequent_in_them():
+    insults = [f"{first}{second}x" for first in "pqz" for second in "fgh"]
+
+    def tirade(number: int) -> str:
+        chosen = np.random.default_rng(number).choice(insults, 5, replace=False)
+        return ". ".join(f"{prose((number, insult), 12)} {insult}" for insult in chosen)
+
+    texts = [tirade(n) if n % 10 == 0 else prose(n, 65) for n in range(250)]
+    model = toxicity.fit_toxicity_model(texts, np.arange(250) % 10 == 0, 0.1)
+    *offending, clean = model.scan([*insults, prose(-1, 500)])["toxicity"]
+    assert clean < toxicity.THRESHOLD < min(offending)
+
+
 def test_a_huge_text_without_sentence_ends_is_scanned_in_bounded_memory(model):
     text = prose(1, 2000).replace(".", "") * 200 + " grawlix"
     tracemalloc.start()
