@@ -1,10 +1,11 @@
 """Following linked lists to their heads.
 
-Chains are first contracted inside tiles, in memory. The few pieces that remain are joined up by pointer jumping.
+Links are sorted by tile and contracted in memory, a bounded block at a time: many small tiles share a block, and a
+crowded one spans several. The few pieces that remain are joined up by pointer jumping.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +15,27 @@ from pyspark.sql import DataFrame
 
 from milepost.sources.workspace import materialize
 
+BLOCK_ROWS = 500_000
+
 _JUMPS_PER_PASS = 3
 
-# The tile function travels with its tasks, so executors need no copy of this package.
+# The block function travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def with_chain_head(links: DataFrame, tile: Sequence[str]) -> DataFrame:
+def with_chain_head(links: DataFrame, tile: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add `head` to rows with a unique `node` and its `parent`, which is null at a head. No chain may be a cycle.
 
-    Any `tile` columns give the right answer. Good ones bound the rows of a tile and keep most links inside one.
+    Any `tile` columns give the right answer. Good ones spread the rows and keep most links inside one tile. A task
+    holds `block_rows` rows and one Arrow batch in memory, however large a tile is.
     """
-    pieces = materialize(links.groupBy(*tile).applyInArrow(_with_piece, f"{links.schema.toDDL()}, piece bigint"))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _in_blocks(batches, block_rows):
+            yield from _with_piece(block).to_batches()
+
+    by_tile = links.repartition(*tile).sortWithinPartitions(*tile, "node")
+    pieces = materialize(by_tile.mapInArrow(contract, f"{links.schema.toDDL()}, piece bigint"))
     piece_links = (
         pieces.where("node = piece")
         .select("node", "parent")
@@ -35,8 +45,21 @@ def with_chain_head(links: DataFrame, tile: Sequence[str]) -> DataFrame:
     return pieces.join(_heads(piece_links).toDF("piece", "head"), "piece").select(*links.columns, "head")
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of `block_rows`, of which the last may be shorter."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= block_rows:
+            rows = pa.Table.from_batches(waiting)
+            yield rows.slice(0, block_rows)
+            waiting = rows.slice(block_rows).to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
 def _with_piece(links: pa.Table) -> pa.Table:
-    """Add `piece`, the farthest ancestor that each node reaches without leaving the tile."""
+    """Add `piece`, the farthest ancestor that each node reaches without leaving the block."""
     parent = pc.index_in(links["parent"], links["node"]).fill_null(-1).to_numpy()
     top = np.where(parent < 0, np.arange(len(parent)), parent)
     while (top[top] != top).any():

@@ -118,11 +118,11 @@ def test_components_do_not_depend_on_the_tiles(spark):
     assert rows(labelled, "key", "node", "component") == expected
 
 
-@pytest.mark.parametrize("nodes_per_tile", [1, 7, 1000])
-def test_chains_of_any_length_find_their_heads(spark, nodes_per_tile):
+@pytest.mark.parametrize("nodes_per_tile, block_rows", [(1, 1), (7, 7), (7, 1000), (1000, 50), (1000, 1000)])
+def test_chains_of_any_length_find_their_heads(spark, nodes_per_tile, block_rows):
     heads = {node: node if node < 2 else 2 if node < 7 else 7 for node in range(200)}
     links = [(node, None if head == node else node - 1, node // nodes_per_tile % 5) for node, head in heads.items()]
-    followed = with_chain_head(table(spark, links, "node bigint, parent bigint, tile int"), ["tile"])
+    followed = with_chain_head(table(spark, links, "node bigint, parent bigint, tile int"), ["tile"], block_rows)
     assert dict(rows(followed, "node", "head")) == heads
 
 
