@@ -140,6 +140,13 @@ class TestSortedExport:
         assert "/file_name=b.csv/" in spark.read.parquet(f"{export}/quarantine").first().file_name
 
 
+def test_sources_unpack_under_names_that_any_file_system_accepts(spark, tmp_path):
+    lines = [(name, 1, HEADER) for name in ("a_1-b.csv", "../é 事:2", "x" * 300)]
+    unpack_lines(table(spark, lines, TABLE_SCHEMAS["export_lines"]), str(tmp_path / "in"), "line_no")
+    names = {file.parent.name.removeprefix("file_name=") for file in tmp_path.glob("in/*/*.txt")}
+    assert names == {"a_1-b.csv", ".._____2", "x" * 200}
+
+
 def test_files_load_all_or_nothing_and_only_once(spark, tmp_path):
     def load(*lines):
         numbered = [(number, *line) for number, line in enumerate(lines)]
