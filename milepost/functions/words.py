@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What words are made of, written as the inside of a regular-expression character class.
-ASCII_WORD_CHARS = "a-z0-9_"
+# What words are made of, written as the inside of a regular-expression character class. Java's predefined class of
+# ASCII letters, digits and the underscore is faster than the same characters as ranges.
+ASCII_WORD_CHARS = r"\w"
 UNICODE_WORD_CHARS = r"\p{L}\p{M}\p{Nd}_"
 
 
