@@ -87,14 +87,21 @@ def combine(operator: str, operands: Iterable[Expression]) -> Expression:
 
 def evaluate(expression: str) -> Expression:
     """Parse and evaluate an expression in any case. Raises ValueError if it is malformed."""
-    stack: list[Expression] = []
+    # The operands of a series of one operator wait until it is complete, so that a long series takes linear time.
+    stack: list[tuple[str, list[Expression]]] = []
     for token in to_postfix(re.findall(rf"{IDENTIFIER}|\S", expression.lower())):
         if token not in _PRECEDENCE:
-            stack.append(single_license(token))
+            stack.append(("and", [single_license(token)]))
             continue
-        right, left = stack.pop(), stack.pop()
-        stack.append(_with_exception(left, right) if token == "with" else combine(token, [left, right]))
-    return stack.pop()
+        right = combine(*stack.pop())
+        operator, operands = stack[-1]
+        if token == operator:
+            operands.append(right)
+        elif token == "with":
+            stack[-1] = ("and", [_with_exception(combine(operator, operands), right)])
+        else:
+            stack[-1] = (token, [combine(operator, operands), right])
+    return combine(*stack.pop())
 
 
 def to_postfix(tokens: Sequence[str]) -> list[str]:

@@ -86,3 +86,8 @@ def test_the_report_matches_its_sql(spark, sample_dir, tmp_path):
         report = queries.license_report(spark, str(folder)).toArrow()
         assert_same_table(report.select(expected.column_names), expected)
         assert all({*row["base_labels"].split(",")} <= {"", *row["labels"].split(",")} for row in report.to_pylist())
+
+
+def test_a_very_long_series_lists_each_licence_once():
+    names = [f"mit-{number}" for number in range(30_000)]
+    assert evaluate(" or ".join(names * 2)).text == " OR ".join(names)
