@@ -32,6 +32,9 @@ _ITEM_COLUMNS = ", kinds array<tinyint>, gaps array<bigint>, places array<bigint
 _MIN_FILTER_WORDS, _MAX_FILTER_WORDS = 2**16, 2**21
 _FILTER_SHIFTS = (40, 48, 56)
 
+# Stretches of a long text overlap by this many words per token of a window, since a number may take several.
+_WORDS_PER_TOKEN = 8
+
 
 @dataclass(frozen=True)
 class WindowSizes:
@@ -52,7 +55,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, sizes: Window
     """One row per passage that a document takes from an item of `benchmark`, which has `item_id` and `text`.
 
     Columns: `doc_id`, `text_hash`, `item_id`, `start` and `end` in code points, `n_tokens` that match, and
-    `n_changed`, the item's slot values that were replaced. Case, spacing and punctuation do not matter. Null and
+    `n_changed`, the item's slot values that were replaced. Case, and the spacing and punctuation between tokens, do
+    not matter. A number fills one slot even as `3/4` or `twenty-five`; a name or a unit fills one per word. Null and
     empty texts match nothing, on either side, and repeated rows count once. A window that several items share is
     credited to the lowest id, so that many documents and many items with one passage do not multiply.
     """
@@ -172,7 +176,7 @@ def _windows(
     """A row for each window that `describe` picks. Its arrays, with a value per token, become lists per slot."""
     lexicon = Lexicon()
     # A long text is cut at white space, and each stretch runs on for a window's words.
-    space, overlap = re.compile(r"\s"), re.compile(rf"(?:[\W_]*[^\W_]+){{,{sizes.tokens}}}")
+    space, overlap = re.compile(r"\s"), re.compile(rf"(?:[\W_]*[^\W_]+){{,{_WORDS_PER_TOKEN * sizes.tokens}}}")
 
     def to_rows(keys: pa.RecordBatch, templates: Templates, windows: Windows, per_token: dict) -> pa.RecordBatch:
         tokens, (n_slots, slots) = templates.tokens, templates.slots(windows)

@@ -10,14 +10,21 @@ from milepost.llm.scanning import Stretches
 
 LITERAL, NUMBER, UNIT, NAME, PRONOUN = range(5)
 
+# The number words from which longer numbers are put together.
+_ONES = "one two three four five six seven eight nine"
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety"
+_SCALES = "dozen hundred thousand million billion"
+
+# What may stand between the digits of one number, as in 1,250.75, 3/4 and 10:30.
+_DIGIT_SEPARATORS = [*map(ord, ".,/:")]
+
 # Words by the kind of token they are. Literal ones are common at the start of a sentence and are never names.
 _LEXICON = {
     LITERAL: """a after all an and are as at before but by can do does each every find for from given how if in is it
         its let now of on suppose that the then there these they this to we what when where which while who why with
         you""",
-    NUMBER: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-        seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
-        billion dozen""",
+    NUMBER: f"""zero {_ONES} ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen {_TENS}
+        {_SCALES}""",
     UNIT: """mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres centimeter centimeters inch
         inches ft foot feet yard yards mile miles mph mg g kg gram grams kilogram kilograms ton tons ounce ounces oz lb
         lbs pound pounds ml l liter liters litre litres gallon gallons cup cups second seconds minute minutes hour
@@ -52,7 +59,7 @@ class Tokens:
         self._characters = characters = Characters(texts)
         classes = characters.map(_character_class, np.int8)
         after_digits = np.flatnonzero(classes[:-2] == _DIGIT) + 1
-        separators = after_digits[np.isin(characters.points[after_digits], [ord("."), ord(",")])]
+        separators = after_digits[np.isin(characters.points[after_digits], _DIGIT_SEPARATORS)]
         classes[separators[classes[separators + 1] == _DIGIT]] = _DIGIT
         edges = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] == _IDEOGRAPH)) + 1
         begins_token = np.flatnonzero(classes[edges] != _OTHER)
@@ -65,6 +72,15 @@ class Tokens:
         self.is_capitalised = is_upper[self._starts] & ~is_upper[self._ends - 1]
         self.is_number = classes[self._starts] == _DIGIT
 
+    def join(self, later: np.ndarray) -> None:
+        """Make each of the `later` tokens a part of the one before it."""
+        firsts = np.delete(np.arange(len(self.values)), later)
+        ends = np.r_[firsts[1:], len(self.values)]
+        self.values = np.where(ends - firsts > 1, SpanHasher(self.values)(firsts, ends), self.values[firsts])
+        self._starts, self._ends = self._starts[firsts], self._ends[ends - 1]
+        self.text, self.bounds = self.text[firsts], np.searchsorted(firsts, self.bounds)
+        self.is_capitalised, self.is_number = self.is_capitalised[firsts], self.is_number[firsts]
+
     def spans(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """Where each window starts and ends in its text, in code points."""
         origins = self._characters.bounds[self.text[windows.starts]]
@@ -90,6 +106,7 @@ class Lexicon:
         words = Tokens(list(_LEXICON.values()))
         self._words = HashIndex(words.values)
         self._kinds = np.array(list(_LEXICON), np.int8)[words.text[np.argsort(words.values)]]
+        self._ones, self._tens, self._scales = (Tokens([group]).values for group in (_ONES, _TENS, _SCALES))
 
     def kinds(self, tokens: Tokens) -> np.ndarray:
         kinds = tokens.is_number * np.int8(NUMBER) + tokens.is_capitalised * np.int8(NAME)
@@ -97,6 +114,14 @@ class Lexicon:
         kinds[found] = self._kinds[word]
         return kinds
 
+    def continuations(self, tokens: Tokens, kinds: np.ndarray) -> np.ndarray:
+        """The tokens that go on with the number before them, as in `twenty-five`, `3 million` and `hundred ten`."""
+        later = np.flatnonzero((kinds[:-1] == NUMBER) & (kinds[1:] == NUMBER)) + 1
+        later = later[~tokens.is_number[later] & (tokens.text[later - 1] == tokens.text[later])]
+        first, second = tokens.values[later - 1], tokens.values[later]
+        has_scale = np.isin(first, self._scales) | np.isin(second, self._scales)
+        return later[has_scale | (np.isin(first, self._tens) & np.isin(second, self._ones))]
+
 
 class Templates:
     """The template windows of some stretches of text, and what fills their slots."""
@@ -104,11 +129,14 @@ class Templates:
     def __init__(self, stretches: Stretches, lexicon: Lexicon, previous: "Templates | None" = None) -> None:
         """`previous` are the stretches before, the last of which the first of these may continue."""
         self.stretches, self.tokens = stretches, Tokens(stretches.texts)
+        self.kinds = lexicon.kinds(self.tokens)
+        if len(later := lexicon.continuations(self.tokens, self.kinds)):
+            self.tokens.join(later)
+            self.kinds = np.delete(self.kinds, later)
         self._tokens_before = np.zeros(len(stretches.texts), np.int64)
         if stretches.starts[0] > 0:
             last, offset = len(previous.stretches.texts) - 1, stretches.starts[0] - previous.stretches.starts[-1]
             self._tokens_before[0] = previous._tokens_before[last] + previous.tokens.count_before(last, offset)
-        self.kinds = lexicon.kinds(self.tokens)
         placeholders = self.kinds.astype(np.uint64)
         self._hashers = [SpanHasher(np.where(self._is_slot(view), placeholders, self.tokens.values)) for view in _VIEWS]
 

@@ -1,11 +1,13 @@
 """Benchmark items are found verbatim and with other values, and look-alikes are not. All items are made up."""
 
 import random
+import re
 
 import pytest
 
 from milepost.llm import decontamination
-from milepost.llm.scanning import BLOCK_CHARS
+from milepost.llm.scanning import BLOCK_CHARS, in_stretches
+from milepost.llm.templates import Lexicon, Templates
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows
 
@@ -57,6 +59,28 @@ def test_copies_and_consistent_variants_are_flagged_and_nothing_else(spark, benc
     assert found == [*cases.values(), (True, 3, 0)]
 
 
+def test_a_number_fills_one_slot_however_it_is_written(spark):
+    question = "add {} cups to the {} cups in the bowl"
+    same = ["3/4", "10:30", "1,250.75", "twenty-five", "3 million", "Two Hundred Forty Six"]
+    different = [("twenty-five", "twenty-six"), ("two hundred five", "five hundred two"), ("1/2", "1/3")]
+    texts = [question.format(*pair) for pair in [*zip(same, same), ("twenty five", "twenty-five"), *different]]
+    benchmark = documents(spark, [(1, question.format(2, 2))]).withColumnRenamed("doc_id", "item_id")
+    found = decontamination.find_benchmark_passages(documents(spark, enumerate(texts)), benchmark)
+    assert rows(found, "doc_id", "end", "n_changed") == [(n, len(texts[n]), 1) for n in range(len(same) + 1)]
+
+
+def test_a_number_does_not_run_on_into_the_next_text():
+    (stretches,) = in_stretches(["take twenty", "five or sixty six", ""], re.compile(" "))
+    assert Templates(stretches, Lexicon()).tokens.bounds.tolist() == [0, 2, 5, 5]
+
+
+def test_a_short_item_with_long_numbers_is_found_across_a_cut(spark):
+    item = "is 1,000,000.5 above 2,000,000.5 or below 3,000,000.5 today"
+    benchmark = documents(spark, [(1, item)]).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, [(1, f"{prose(1, 40_000)[: BLOCK_CHARS - 2]} {item} {prose(2, 200)}")])
+    assert rows(decontamination.find_benchmark_passages(docs, benchmark), "start", "n_tokens") == [(BLOCK_CHARS - 1, 8)]
+
+
 def test_a_passage_is_located_across_a_cut_in_a_long_text(spark, benchmark):
     passage = QUESTION.format(**CHANGED)
     filler = f"🚗 {prose(1, 40_000)}"[:BLOCK_CHARS]
