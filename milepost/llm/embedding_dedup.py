@@ -1,10 +1,12 @@
 """Near-duplicate embeddings: candidates from an inverted multi-index, verified by cosine in double precision.
 
 Equal vectors are merged first. Each remaining one resides in its nearest cell and visits the next nearest, as many
-as the target recall takes; that recall is then measured against brute force. A crowded cell is cut into tiles of
-bounded size. Large groups of near copies cost linear time: vectors within half the linking angle of one centre are
-all linked, by the triangle inequality, so such a ball is counted instead of compared. Tiles pass on link counts
-and one edge per vector, never their pairs.
+as the target recall takes; that recall is then measured against brute force. Both steps use vectors held out of the
+index's fit, because fitted ones lie closer to their centroids and need fewer probes than the rest of a table.
+
+A crowded cell is cut into tiles of bounded size. Large groups of near copies cost linear time: vectors within half
+the linking angle of one centre are all linked, by the triangle inequality, so such a ball is counted instead of
+compared. Tiles pass on link counts and one edge per vector, never their pairs.
 """
 
 from collections.abc import Iterator
@@ -27,6 +29,7 @@ from milepost.sources.workspace import materialize
 _ROWS_AT_ONCE = 1024
 _PAIRS_AT_ONCE = 2**16
 _SAMPLE_ROWS_PER_CENTROID = 8
+_PROBE_SAMPLE = 2048
 # Balls are looked for among this many sampled vectors, and need this many of them.
 _MAX_BALLS, _BALL_SAMPLE, _MIN_BALL_SAMPLE = 63, 2048, 4
 # Within a cell, rows are of one kind if they agree in their ball and in being visitors.
@@ -35,7 +38,10 @@ _KINDS = 2 * (_MAX_BALLS + 1)
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """`sample_rows` bounds what the index is fitted on, and `recall_queries` of those are searched by brute force."""
+    """`sample_rows` bounds what the index is fitted on, and `recall_queries` other rows are searched by brute force.
+
+    A table with too few other rows has all of them searched, and fitted ones make up the number.
+    """
 
     target_recall: float = 0.97
     cell_rows: int = 128
@@ -96,9 +102,12 @@ def group_near_embeddings(
     points = rows.where("vector IS NOT NULL").groupBy("vector")
     points = materialize(points.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     n_points = points.count()
-    sample = uniform_sample(points.select("node", "vector"), n_points, settings.sample_rows, key="vector")
+    n_spare = max(_PROBE_SAMPLE, settings.recall_queries)
+    sample = uniform_sample(points.select("node", "vector"), n_points, n_spare + settings.sample_rows, key="vector")
     nodes, units = _most_usual_length(sample)
-    router = _fit_router(units, n_points, min_cosine, settings)
+    # The first rows are held out of the fit. A small table is split in half.
+    n_held_out = max(min(n_spare, len(units) // 2), len(units) - settings.sample_rows)
+    router = _fit_router(units, n_held_out, n_points, min_cosine, settings)
 
     queries = slice(settings.recall_queries)
     while (recall := _measure_recall(points, router, nodes[queries], units[queries])) < settings.target_recall:
@@ -144,17 +153,21 @@ def _ball_cosine(min_cosine: float) -> float:
     return sqrt((1 + min_cosine) / 2) + 1e-9
 
 
-def _fit_router(units: np.ndarray, n_points: int, min_cosine: float, settings: IndexSettings) -> _Router:
+def _fit_router(
+    units: np.ndarray, n_held_out: int, n_points: int, min_cosine: float, settings: IndexSettings
+) -> _Router:
+    """Choose the probes on the first `n_held_out` vectors, for an index of the others. A single one serves for both."""
     random = np.random.default_rng(settings.seed)
-    n_centroids = max(1, min(ceil(sqrt(n_points / settings.cell_rows)), len(units) // _SAMPLE_ROWS_PER_CENTROID))
-    index = fit_multi_index(units, n_centroids, random)
+    held_out, fitted = units[: max(1, n_held_out)], units[n_held_out:]
+    n_centroids = max(1, min(ceil(sqrt(n_points / settings.cell_rows)), len(fitted) // _SAMPLE_ROWS_PER_CENTROID))
+    index = fit_multi_index(fitted, n_centroids, random)
     units = units[:_BALL_SAMPLE]
     near, centres = units @ units.T >= min_cosine, [np.zeros(units.shape[1])]
     while len(centres) <= _MAX_BALLS and (members := near[near.sum(axis=1).argmax()].copy()).sum() >= _MIN_BALL_SAMPLE:
         centre = units[members].mean(axis=0)
         centres.append(centre / np.linalg.norm(centre))
         near[members], near[:, members] = False, False
-    probes = probes_for_recall(index, units, min_cosine, settings.target_recall, random)
+    probes = probes_for_recall(index, held_out[:_PROBE_SAMPLE], min_cosine, settings.target_recall, random)
     return _Router(index, np.array(centres), min_cosine, probes)
 
 

@@ -42,6 +42,20 @@ def test_links_near_the_threshold_reach_the_recall_and_none_is_false(spark):
     assert found.recall >= 0.97 and found.probes < 100
 
 
+def test_the_recall_holds_for_all_rows_of_a_table_far_larger_than_the_sample(spark):
+    random = np.random.default_rng(15)
+    originals = random.normal(size=(10_000, 64))
+    vectors = np.vstack([originals, originals + random.normal(0, 0.36, originals.shape)])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = np.concatenate([(block @ units.T >= 0.95).sum(axis=1) - 1 for block in np.split(units, 20)])
+    settings = IndexSettings(cell_rows=16, sample_rows=250)
+    found = group_near_embeddings(embeddings(spark, [*enumerate(vectors.tolist())]), settings=settings)
+    n_links = np.array(rows(found.rows, "vec_id", "n_links"))[:, 1]
+    assert expected.sum() > 2000 and (n_links <= expected).all()
+    assert n_links.sum() / expected.sum() == pytest.approx(found.recall, abs=0.02)
+    assert n_links.sum() / expected.sum() >= settings.target_recall
+
+
 def test_crowded_cells_balls_and_copies_count_every_link_once(spark, no_broadcasts):
     random = np.random.default_rng(14)
     spreads = np.repeat([0, 0.03, 0.15, 0.3, 5], [40, 250, 150, 80, 80])[:, None]
