@@ -2,8 +2,8 @@
 
 Both sides are canonicalised into templates, and their windows are joined on the template's hash. A Bloom filter of
 bounded size keeps nearly all windows of the corpus out of that join. Windows that line up with one item form a
-passage. It counts if one of them is verbatim, or else if it has enough literal tokens and its slots are
-consistent: whatever the item repeats, the passage repeats too, and different names stay different.
+passage. It counts if one of them is verbatim, or else if its unchanged tokens, in slots or not, fill over half a window
+and its slots are consistent: whatever the item repeats, the passage repeats too, and different names stay different.
 """
 
 import re
@@ -23,7 +23,7 @@ from milepost.sources.workspace import materialize
 
 _WINDOW_COLUMNS = (
     "id bigint, text_hash bigint, template bigint, position bigint, length bigint, start bigint, end bigint, "
-    "fillers array<bigint>"
+    "anchored boolean, fillers array<bigint>"
 )
 _ITEM_COLUMNS = ", kinds array<tinyint>, gaps array<bigint>, places array<bigint>"
 
@@ -58,14 +58,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, sizes: Window
     `n_changed`, the item's slot values that were replaced. Case, and the spacing and punctuation between tokens, do
     not matter. A number fills one slot even as `3/4` or `twenty-five`; a name or a unit fills one per word. Null and
     empty texts match nothing, on either side, and repeated rows count once. A window that several items share is
-    credited to the lowest id, so that many documents and many items with one passage do not multiply.
+    credited to the lowest id, so that many documents and many items with one passage do not multiply. Of several
+    items that still match the same stretch of text, the least changed one is named.
     """
     items = materialize(_item_windows(benchmark, sizes))
     likely = materialize(_likely_windows(docs, items, sizes))
     matches = look_up(likely, items.drop("length"), ["template"], spread_by=["id", "position"])
-    # The windows of a passage are at most three for each token of its item.
+    # The windows of a passage are at most one for each token of its item, view and anchor.
     passages = (
         matches.where("item_hash IS NOT NULL")
+        .withColumn("changed_places", F.expr("filter(places, (place, slot) -> originals[slot] != fillers[slot])"))
+        .where("NOT anchored OR 2 * size(changed_places) < length")
         .groupBy("id", "text_hash", "item_id", "item_hash", F.col("position") - F.col("item_position"))
         .agg(
             F.min("start").alias("start"),
@@ -73,7 +76,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, sizes: Window
             F.bool_or(F.size("fillers") == 0).alias("has_verbatim_window"),
             F.min("length").alias("window_tokens"),
             F.size(_all_distinct(F.expr("sequence(position, position + length - 1)"))).alias("n_tokens"),
-            F.size(_all_distinct(F.col("places"))).alias("n_slot_tokens"),
+            F.size(_all_distinct(F.col("changed_places"))).alias("n_changed_tokens"),
             _all_distinct(F.arrays_zip("kinds", "originals", "fillers")).alias("slots"),
         )
         .withColumn("slots", F.filter("slots", lambda slot: slot["kinds"] != PRONOUN))
@@ -81,15 +84,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, sizes: Window
     names = F.filter("slots", lambda slot: slot["kinds"] == NAME)
     has_one_filler_each = F.size(F.array_distinct("slots.originals")) == F.size("slots")
     keeps_names_apart = F.size(F.array_distinct(names["fillers"])) == F.size(names)
-    is_variant = F.expr("2 * (n_tokens - n_slot_tokens) > window_tokens") & has_one_filler_each & keeps_names_apart
-    return passages.where(F.col("has_verbatim_window") | is_variant).select(
-        F.col("id").alias("doc_id"),
-        "text_hash",
-        "item_id",
-        "start",
-        "end",
-        "n_tokens",
-        F.size(F.filter("slots", lambda slot: slot["originals"] != slot["fillers"])).alias("n_changed"),
+    is_variant = F.expr("2 * (n_tokens - n_changed_tokens) > window_tokens") & has_one_filler_each & keeps_names_apart
+    n_changed = F.size(F.filter("slots", lambda slot: slot["originals"] != slot["fillers"])).alias("n_changed")
+    return (
+        passages.where(F.col("has_verbatim_window") | is_variant)
+        .groupBy(F.col("id").alias("doc_id"), "text_hash", "start", "end")
+        .agg(F.min(F.struct(n_changed, "item_id", "n_tokens")).alias("closest"))
+        .select("doc_id", "text_hash", "closest.item_id", "start", "end", "closest.n_tokens", "closest.n_changed")
     )
 
 
@@ -130,19 +131,23 @@ def _all_distinct(arrays: Column) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, sizes: WindowSizes) -> DataFrame:
-    """For each `template`, the first window of an item for each way in which its slots repeat earlier values."""
+    """For each `template`, the first window of an item for each way in which its slots repeat earlier values.
+
+    An anchored window has too few literal tokens to count without its values, so each set of those is kept.
+    """
 
     def describe(templates: Templates) -> Iterator[tuple[Windows, dict[str, np.ndarray]]]:
         places = templates.places(np.arange(len(templates.kinds)))
         slot_columns = {"kinds": templates.kinds, "gaps": templates.tokens.gaps(), "places": places}
         for windows in (*templates.sliding(sizes.tokens), *templates.whole(sizes.tokens)):
-            # A template that is nearly all slots would match every table of figures and every list of names.
+            # Unless anchored, a template that is nearly all slots would match every table of figures or list of names.
             yield windows.where(templates.slots(windows)[0] < 0.75 * windows.lengths), slot_columns
+            yield from ((anchored, slot_columns) for anchored in templates.anchored(windows))
 
     windows = _windows(benchmark, "item_id", sizes, describe, _ITEM_COLUMNS)
     window = "id AS item_id, text_hash AS item_hash, position AS item_position, kinds, places, fillers AS originals"
-    firsts = windows.groupBy("template", "length", "gaps").agg(F.expr(f"min(struct({window}))").alias("first"))
-    return firsts.select("template", "length", "first.*")
+    alike = windows.groupBy("template", "length", "gaps", F.when(F.col("anchored"), F.col("fillers")))
+    return alike.agg(F.expr(f"min(struct({window}))").alias("first")).select("template", "length", "first.*")
 
 
 def _likely_windows(docs: DataFrame, items: DataFrame, sizes: WindowSizes) -> DataFrame:
@@ -157,7 +162,7 @@ def _likely_windows(docs: DataFrame, items: DataFrame, sizes: WindowSizes) -> Da
 
     def describe(templates: Templates) -> Iterator[tuple[Windows, dict[str, np.ndarray]]]:
         for family in (*map(templates.sliding, lengths), templates.whole(sizes.min_tokens)):
-            for windows in family:
+            for windows in (some for plain in family for some in (plain, *templates.anchored(plain))):
                 for shift in _FILTER_SHIFTS:
                     hashes = windows.hashes.view(np.int64)
                     windows = windows.where(np.flatnonzero(words[hashes & (n_words - 1)] >> (hashes >> shift & 63) & 1))
@@ -192,6 +197,7 @@ def _windows(
                 "length": windows.lengths,
                 "start": start,
                 "end": end,
+                "anchored": np.full(len(start), windows.anchored),
                 **{name: pa.ListArray.from_arrays(offsets, values[slots]) for name, values in per_token.items()},
             }
         )

@@ -41,15 +41,19 @@ _OTHER, _LETTER, _DIGIT, _IDEOGRAPH = range(4)
 
 
 class Windows(NamedTuple):
-    """Windows of `lengths` tokens from `starts` in one view, with the `hashes` of their templates."""
+    """Windows of `lengths` tokens from `starts` in one view, with the `hashes` of their templates.
+
+    The hash of an `anchored` window also covers two of its tokens as they stand.
+    """
 
     view: int
     starts: np.ndarray
     lengths: np.ndarray
     hashes: np.ndarray
+    anchored: bool = False
 
     def where(self, chosen: np.ndarray) -> "Windows":
-        return Windows(self.view, self.starts[chosen], self.lengths[chosen], self.hashes[chosen])
+        return Windows(self.view, self.starts[chosen], self.lengths[chosen], self.hashes[chosen], self.anchored)
 
 
 class Tokens:
@@ -164,6 +168,21 @@ class Templates:
         is_slot = self._is_slot(windows.view)[inside] & (steps < windows.lengths[:, None])
         return is_slot.sum(axis=1), inside[is_slot]
 
+    def anchored(self, windows: Windows) -> Iterator[Windows]:
+        """The windows that are at least half slots, once for each of the pairs into which their tokens divide.
+
+        Two windows of one template that agree in over half their tokens agree in a whole pair, and so share a hash.
+        """
+        if windows.view == LITERAL:
+            return
+        slots_before = np.r_[0, self._is_slot(windows.view).cumsum()]
+        n_slots = slots_before[windows.starts + windows.lengths] - slots_before[windows.starts]
+        windows = windows.where(2 * n_slots >= windows.lengths)
+        for offset in range(0, windows.lengths.max(initial=0), 2):
+            some = windows.where(windows.lengths > offset)
+            pairs = self._hashers[0](some.starts + offset, some.starts + np.minimum(offset + 2, some.lengths))
+            yield some._replace(hashes=some.hashes ^ (pairs * np.uint64(offset + 3)), anchored=True)
+
     def _is_slot(self, view: int) -> np.ndarray:
         return (self.kinds != LITERAL) & (self.kinds <= view)
 

@@ -59,6 +59,29 @@ def test_copies_and_consistent_variants_are_flagged_and_nothing_else(spark, benc
     assert found == [*cases.values(), (True, 3, 0)]
 
 
+def test_unchanged_slots_count_as_evidence_for_their_own_item(spark):
+    items = [
+        "Sara ran 5 miles in 40 minutes on Monday",
+        "What is 20 percent of 350?",
+        "What is 7 grams of 90?",
+        "sum of 1 2 3 4 5 6 7 8 9 10 11",
+    ]
+    cases = {
+        "Sara ran 6 miles in 40 minutes on Monday": (0, 1),
+        "Omar ran 6 miles in 45 minutes on Friday": (0, 4),
+        "Omar ran 6 km in 2 hours on Friday": (None, 0),
+        "What is 15 percent of 240?": (1, 2),
+        "What is 8 grams of 95?": (2, 2),
+        "What is 20 grams of 90?": (2, 1),
+        "sum of 1 2 3 4 50 6 7 8 9 10 11": (3, 1),
+        "sum of 21 22 3 4 25 26 27 28 29 30 31": (None, 0),
+    }
+    benchmark = documents(spark, enumerate(items)).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, ((n, f"{prose(n, 20)} {text} {prose(-n, 20)}") for n, text in enumerate(cases)))
+    found = rows(decontamination.flag_contaminated(docs, benchmark), "doc_id", "item_id", "n_changed", "n_passages")
+    assert found == [(n, item, changed, int(item is not None)) for n, (item, changed) in enumerate(cases.values())]
+
+
 def test_a_number_fills_one_slot_however_it_is_written(spark):
     question = "add {} cups to the {} cups in the bowl"
     same = ["3/4", "10:30", "1,250.75", "twenty-five", "3 million", "Two Hundred Forty Six"]
