@@ -1,8 +1,8 @@
 """Secret scans: fixed rules for the certain formats, and a character network for every other candidate.
 
-A candidate is a long run of the characters that keys are made of, unless it is a plain word. The network's logits
-are calibrated on all held-out findings (Platt, 1999), and the threshold is lowered until it keeps the required share
-of their secrets.
+A candidate is a run of the characters that keys are made of: at least 16 anywhere, or 6 after a word that announces a
+credential. The network's logits are calibrated on all held-out findings (Platt, 1999), and the threshold is lowered
+until it keeps the required share of their secrets.
 """
 
 import re
@@ -48,7 +48,12 @@ RULES = {
     "hex": Rule(re.compile(r"[0-9a-f]{24,}"), 24),
 }
 _CANDIDATE = Rule(re.compile(r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_]={0,2}"), 16)
-_PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUE = re.compile(
+    r"(?i)(?:auth|authorization|bearer|credentials?|key|pass(?:word|wd|phrase)|pwd|secret|token)"
+    r"""["']?(?:[ \t]*[:=][ \t]*|[ \t]+(?:is:?[ \t]+)?)["']?""",
+    re.ASCII,
+)
+_AFTER_CUE = re.compile(r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{4,}[A-Za-z0-9+/_]={0,2}")
 
 # Numbers with separators, and words with separators or a closing number, as in hosts, paths and names in code.
 _HARMLESS = r"^(?:[0-9./+-]++|[./_-]*+(?:(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+|[0-9]{1,4}+)(?:[./_-]++|$)){1,32}+)$"
@@ -118,7 +123,8 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = MASK) -> Dat
 def label_findings(docs: DataFrame) -> DataFrame:
     """Every candidate of a corpus as `before`, `value` and `after`, with a first `label` to train on or to review.
 
-    It is 1 where a rule matches, 0 for the shape of a number, host, path or name, and otherwise null.
+    It is 1 where a rule matches, 0 for the shape of a number, host, path, name or word unless that is announced as a
+    credential, and otherwise null.
     """
 
     def scan(texts: Sequence[str]) -> dict[str, Sequence]:
@@ -126,7 +132,8 @@ def label_findings(docs: DataFrame) -> DataFrame:
         return {"findings": [[(*_finding(text, span), span.kind) for span in spans] for text, spans in found]}
 
     findings = scanned(scan, "findings array<struct<before: string, value: string, after: string, kind: string>>")
-    label = F.when(F.col("kind") != LEARNED, 1).when(F.col("value").rlike(_HARMLESS), 0)
+    is_harmless = F.col("value").rlike(_HARMLESS) & ~F.col("before").rlike(rf"{_CUE.pattern}\z")
+    label = F.when(F.col("kind") != LEARNED, 1).when(is_harmless, 0)
     return (
         docs.select(findings["findings"].alias("findings"))
         .select(F.inline("findings"))
@@ -203,13 +210,19 @@ def _logit_histogram(held_out: DataFrame, network: CharacterNetwork) -> np.ndarr
 def _candidate_spans(texts: Sequence[str]) -> list[list[Span]]:
     """For each text, in order, the matches of the rules and the candidates that are not inside one."""
     spans, column = [[] for _ in texts], pa.array(texts, pa.large_string())
-    for kind, (pattern, min_chars) in {**RULES, LEARNED: _CANDIDATE}.items():
+
+    def matches(pattern: re.Pattern) -> Iterator[tuple[int, re.Match]]:
         # Arrow's automaton rules out texts without a match much faster than a backtracking search does.
         for number in pc.indices_nonzero(pc.match_substring_regex(column, pattern.pattern)).to_pylist():
-            for match in pattern.finditer(texts[number]):
-                value = match[pattern.groups]
-                if len(value) >= min_chars and not (kind == LEARNED and _PLAIN_WORD.fullmatch(value)):
-                    spans[number].append(Span(kind, *match.span(pattern.groups)))
+            yield from ((number, match) for match in pattern.finditer(texts[number]))
+
+    for kind, (pattern, min_chars) in {**RULES, LEARNED: _CANDIDATE}.items():
+        for number, match in matches(pattern):
+            if len(match[pattern.groups]) >= min_chars:
+                spans[number].append(Span(kind, *match.span(pattern.groups)))
+    for number, cue in matches(_CUE):
+        if match := _AFTER_CUE.match(texts[number], cue.end()):
+            spans[number].append(Span(LEARNED, *match.span()))
     return [list(_uncovered(sorted(found, key=lambda span: span.start))) for found in spans]
 
 

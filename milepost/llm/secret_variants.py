@@ -20,6 +20,8 @@ _KEY_ALPHABETS = (
     _BASE62 + "-_",
     string.ascii_uppercase + string.digits,
     string.ascii_lowercase + string.digits,
+    string.ascii_uppercase,
+    string.ascii_lowercase,
 )
 
 # What stands before a credential, what stands before a public identifier, and words that names in code are made of.
@@ -35,6 +37,8 @@ _SYLLABLE = (
     [*"aeiou" * 3, "y", "ai", "ea", "ee", "io", "oi", "oo", "ou"],
     [*[""] * 14, *"bdfglmnprstwx", "ck", "ct", "ll", "nd", "ng", "nt", "pt", "rd", "ss"],
 )
+# Consonants pile up where the parts of a compound meet.
+_JOINTS = "ch chs cht ff ft fts ght lsch mpf nds ngs nst pf rst rz s sch st th tz".split()
 
 
 def variants(finding: Finding, n: int) -> Iterator[tuple[Finding, int]]:
@@ -48,8 +52,12 @@ def variants(finding: Finding, n: int) -> Iterator[tuple[Finding, int]]:
                 yield Finding(f"{random.choice(words)} {random.choice(cues)}", digest, finding.after), label
         else:
             before = random.choice([finding.before, f"{random.choice(words)} ", random.choice(_SECRET_CUES)])
-            yield Finding(before, _key(random), finding.after), 1
-            yield Finding(before, _look_alike(random, words), finding.after), 0
+            if before in _SECRET_CUES and random.random() < 0.5:
+                key, harmless = _draw(random, random.choice(_KEY_ALPHABETS), 6, 15), _word(random, words, 6)
+            else:
+                key, harmless = _key(random), _look_alike(random, words)
+            yield Finding(before, key, finding.after), 1
+            yield Finding(before, harmless, finding.after), 0
 
 
 def _draw(random: Random, alphabet: str, shortest: int, longest: int) -> str:
@@ -67,10 +75,14 @@ def _digest(random: Random) -> str:
 
 
 def _look_alike(random: Random, words: list[str]) -> str:
-    """A number, date or address, or else a path, host or name in code."""
+    """A number, date or address, a ruled line, a long word, or else a path, host or name in code."""
     if random.random() < 0.15:
         groups = [_draw(random, string.digits, 2, 5) for _ in range(5)]
         return _joined(random, groups) + random.choice(["", "", "", "e+1", "e-07"])
+    if random.random() < 0.06:
+        return _draw(random, random.choice([string.digits, string.digits, "-" * 12 + "+"]), 16, 44)
+    if random.random() < 0.25:
+        return _word(random, words, random.randint(16, 30))
     parts = [random.choice(words) if random.random() < 0.4 else _sayable(random) for _ in range(random.randint(2, 4))]
     if random.random() < 0.25:
         parts.insert(random.randint(1, len(parts)), _draw(random, string.digits, 1, 4))
@@ -79,6 +91,15 @@ def _look_alike(random: Random, words: list[str]) -> str:
     return random.choice(["", "", "", "_", "/"]) + name + random.choice(["", "", "", "=", "=="])
 
 
+def _word(random: Random, words: list[str], shortest: int) -> str:
+    """A word or compound of letters alone."""
+    word = ""
+    while len(word) < shortest:
+        word += random.choice(words) if random.random() < 0.6 else _sayable(random)
+        word += random.choice(_JOINTS) if random.random() < 0.25 else ""
+    return random.choice([str.lower, str.lower, str.capitalize, str.upper])(word)
+
+
 def _sayable(random: Random) -> str:
     """An invented word that could be spoken, unlike most of a random key."""
     return "".join(random.choice(sounds) for _ in range(random.randint(1, 3)) for sounds in _SYLLABLE)

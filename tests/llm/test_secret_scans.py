@@ -52,6 +52,33 @@ def test_keys_that_no_rule_knows_are_found_and_look_alikes_left_alone(model):
     assert model.recall >= 0.98
 
 
+@pytest.mark.parametrize(
+    "cue, key",
+    # These credentials are made up for the test.
+    [
+        ("Bearer ", "qzkxwvjhtmplrdsg"),
+        ("", "xqjzvkwpfhgtmcbdlrnzkq"),
+        ("", "JBSWYDPEHPKXPXQZMFRGGZDF"),
+        ("pwd: ", "Xk29fjQ8zL1m"),
+        ("Authorization: Bearer ", "q7Zx2Kp9"),
+    ],
+)
+def test_keys_of_letters_alone_and_short_announced_ones_are_found(model, cue, key):
+    text = f"{prose(1, 5)} {cue}{key} {prose(2, 5)}"
+    assert [text[start:end] for _, start, end, _ in model.find([text])[0]] == [key]
+
+
+def test_long_words_and_words_after_a_cue_are_left_alone(model):
+    phrases = ["internationalization", "RESPONSIBILITIES", "the key question", "a secret garden", "Bearer tokens"]
+    assert not any(model.find([f"{prose(1, 5)} {phrase} {prose(2, 5)}" for phrase in phrases]))
+
+
+def test_an_announced_run_of_letters_is_not_labelled_harmless(spark):
+    # This credential is made up for the test.
+    findings = secret_scans.label_findings(documents(spark, [(1, "Bearer qzkxwvjhtmplrdsg for internationalization")]))
+    assert rows(findings, "value", "label") == [("internationalization", 0), ("qzkxwvjhtmplrdsg", None)]
+
+
 def test_the_context_decides_about_a_digest(model):
     digest = "7F3A91C05BE2D846AA10"
     as_key, as_checksum = model.probabilities([Finding(cue, digest, " ") for cue in ("ba key = ", "ba checksum ")])
