@@ -60,9 +60,12 @@ _HARMLESS = r"^(?:[0-9./+-]++|[./_-]*+(?:(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+|[0-9]{1,
 
 
 class Span(NamedTuple):
+    """A value from `start` to `end`. Its match begins at `match_start`, which for an assignment is the keyword."""
+
     kind: str
     start: int
     end: int
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -83,12 +86,16 @@ class SecretModel:
 
     def find(self, texts: Sequence[str]) -> list[list[tuple[str, int, int, float]]]:
         """The kind, start, end and probability of the secrets of each text."""
+        return [[secret[:-1] for secret in secrets] for secrets in self.find_matches(texts)]
+
+    def find_matches(self, texts: Sequence[str]) -> list[list[tuple[str, int, int, float, int]]]:
+        """`find`, with the start of each secret's whole match as a last field."""
         spans = [(number, span) for number, found in enumerate(_candidate_spans(texts)) for span in found]
         probabilities = self.probabilities([_finding(texts[number], span) for number, span in spans])
         secrets = [[] for _ in texts]
         for (number, span), probability in zip(spans, probabilities):
             if span.kind != LEARNED or probability >= self.threshold:
-                secrets[number].append((*span, probability))
+                secrets[number].append((span.kind, span.start, span.end, probability, span.match_start))
         return secrets
 
 
@@ -97,10 +104,11 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     Matches of `RULES` always count, leftmost and without overlap within a kind. A candidate that is not inside one
     counts as `LEARNED` if the model accepts it. Spans are in the order of their starts, then of the kinds. A null or
-    empty text has none, and repeated rows are scanned alike.
+    empty text has none, and repeated rows are scanned alike. `match_start` is where the whole match begins: at the
+    keyword of an assignment, and otherwise at `start`.
     """
-    columns = "secrets array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
-    return with_scan(docs, lambda texts: {"secrets": model.find(texts)}, columns)
+    secret = "struct<kind: string, start: bigint, end: bigint, probability: double, match_start: bigint>"
+    return with_scan(docs, lambda texts: {"secrets": model.find_matches(texts)}, f"secrets array<{secret}>")
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = MASK) -> DataFrame:
@@ -219,10 +227,10 @@ def _candidate_spans(texts: Sequence[str]) -> list[list[Span]]:
     for kind, (pattern, min_chars) in {**RULES, LEARNED: _CANDIDATE}.items():
         for number, match in matches(pattern):
             if len(match[pattern.groups]) >= min_chars:
-                spans[number].append(Span(kind, *match.span(pattern.groups)))
+                spans[number].append(Span(kind, *match.span(pattern.groups), match.start()))
     for number, cue in matches(_CUE):
         if match := _AFTER_CUE.match(texts[number], cue.end()):
-            spans[number].append(Span(LEARNED, *match.span()))
+            spans[number].append(Span(LEARNED, *match.span(), match.start()))
     return [list(_uncovered(sorted(found, key=lambda span: span.start))) for found in spans]
 
 

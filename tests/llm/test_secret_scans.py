@@ -19,7 +19,7 @@ from tests.support import rows
 def rule_spans(text: str) -> list[tuple[str, int, int]]:
     """The fixed rules in their plainest form."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    found = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -122,6 +122,14 @@ def test_the_report_follows_the_rules_exactly(spark, tmp_path):
         assert [span for span in spans.split(",") if span and not span.startswith("learned")] == expected
 
 
+def test_a_reported_assignment_begins_at_its_keyword(spark, tmp_path):
+    # This credential is made up for the test.
+    documents(spark, [(1, f"é🚗 Token = '{'0a1b' * 6}'")]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:3:36,hex:12:36"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert rows(queries.secret_report(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, spans)]
+
+
 def test_redaction_masks_all_secrets_and_nothing_else(spark, model):
     given = [(1, f"{prose(1, 100_000)} {'0a1b' * 50_000}"), *odd_rows(f"é🚗 token='{'0a1b' * 8}' end")]
     docs = with_clashing_columns(documents(spark, given)).withColumn("n_chars", F.length("text").cast("long"))
