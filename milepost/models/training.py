@@ -21,9 +21,10 @@ def fit_and_save(
     else:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         stages = [assembler, estimator.fit(assembler.transform(examples))]
-    model = PipelineModel(stages)
-    model.save(model_path)
-    return model
+    PipelineModel(stages).save(model_path)
+    # A freshly fitted model holds its session in a training summary, and cannot be sent to tasks once that session
+    # has observed metrics. The saved model has no summary.
+    return PipelineModel.load(model_path)
 
 
 def with_estimate(model: PipelineModel, examples: DataFrame) -> DataFrame:

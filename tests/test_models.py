@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from milepost.models import crashes, driving_styles, speed_forecast, unusual_trips, zone_time
@@ -46,6 +47,15 @@ class TestCrashes:
         scores = dict(rows(crashes.score_stops(PipelineModel.load(str(tmp_path / "model")), examples), "vid", "score"))
         assert scores[3] > scores[2] if True in verdicts else scores[3] == scores[2]
 
+    def test_a_new_model_scores_stops_in_a_session_that_has_observed_metrics(self, spark, tmp_path):
+        session = spark.newSession()
+        session.range(1).observe(Observation(), F.count("*")).collect()
+        features = (f"id AS {name}" for name in crashes.FEATURES)
+        examples = session.range(4).selectExpr("id", "id > 1 AS is_accident", *features)
+        model = crashes.train_crash_model(examples, str(tmp_path / "model"))
+        scores = rows(crashes.score_stops(model, examples), "id", "score")
+        assert [score > 0.5 for _, score in scores] == [False, False, True, True]
+
 
 class TestZoneTime:
     def test_it_beats_the_training_median(self, spark, sample_dir):
