@@ -7,6 +7,7 @@ from milepost.functions.arithmetic import span, wide
 from milepost.operators.quality import POSITION_TOLERANCE_M, TOP_SPEED_M_PER_S
 from milepost.operators.shared_ids import split_shared_tracks, track_fines
 from milepost.operators.zones import crossing_fines, zone_reports
+from milepost.plans.joins import prefilter
 from milepost.plans.timeline import with_neighbours
 from milepost.rules import CONTROL_ZONE, REPORT_INTERVAL_S, Zone
 from milepost.schemas import CARRIAGEWAY
@@ -37,7 +38,8 @@ def backtest_attribution(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataF
 
 def backtest_summary(backtest: DataFrame, reports: DataFrame) -> DataFrame:
     """One row with `n_found`, `n_missed` and `n_false`, over the ids that are evidently one vehicle each."""
-    return backtest.join(_unsound_ids(reports), "vid", "left_anti").selectExpr(
+    of_fined_ids = prefilter(reports, backtest.select("vid").distinct())
+    return backtest.join(_unsound_ids(of_fined_ids), "vid", "left_anti").selectExpr(
         "count_if(n_known > 0 AND n_blind > 0) AS n_found",
         "count_if(n_blind = 0) AS n_missed",
         "count_if(n_known = 0) AS n_false",

@@ -5,26 +5,34 @@ distinct time and position of an id, thus knows when and where to look for its p
 fix there by sorting, never by comparing pairs, and a predecessor that is claimed twice goes to the better fit.
 """
 
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import bucket, clamp, wide
-from milepost.functions.road import is_stationary, metres_per_second, progress_m
+from milepost.functions.arithmetic import clamp, wide
+from milepost.functions.road import progress_m
 from milepost.operators.accidents import accident_alerts
 from milepost.operators.cleaning import FIX, glitches
 from milepost.operators.quality import POSITION_TOLERANCE_M, impossible_movements
 from milepost.operators.zones import crossing_fines
 from milepost.plans.chains import with_chain_head
 from milepost.plans.joins import broadcast_if_small
+from milepost.plans.stretches import Stretches, in_stretches, with_search
+from milepost.plans.timeline import BLOCK, time_block
 from milepost.rules import (
     ACCIDENT_RULE,
     CONTROL_ZONE,
     ENTRY_LANE,
+    HOUR_S,
     JAM_MPH,
     MAX_PLAUSIBLE_MPH,
     MAX_SILENCE_S,
+    METRES_PER_MILE,
     REPORT_INTERVAL_S,
     AccidentRule,
     Zone,
@@ -38,10 +46,13 @@ EXACT_FIT_M = 25
 # The second pass links what is left across lost reports, and with clocks that are off by up to this much.
 CLOCK_ERROR_S = 2
 
-_DIRECTED_FIX = ("vid", *CARRIAGEWAY, "time_s", "x")
+_ID_ON_CARRIAGEWAY = ("vid", *CARRIAGEWAY)
+_DIRECTED_FIX = (*_ID_ON_CARRIAGEWAY, "time_s", "x")
 
-# A tile of fixes spans this long, so it has at most 40 distinct times, with one fix per metre of road each.
-_TILE_S = 40 * REPORT_INTERVAL_S
+_LONGEST_GAP_S = MAX_SILENCE_S + CLOCK_ERROR_S
+
+# The search for predecessors travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def split_shared_tracks(reports: DataFrame) -> DataFrame:
@@ -51,12 +62,14 @@ def split_shared_tracks(reports: DataFrame) -> DataFrame:
     is shared, and its `track_id` is the `report_id` with which the track begins; a fix that belongs to no vehicle is
     then a track of its own. For all other ids it is 0, and `is_glitch` marks their glitches.
     """
-    suspects = materialize(reports.join(_jumping_ids(reports), "vid", "left_semi"))
+    evident = _evidently_shared_ids(reports)
+    undecided = reports.join(broadcast_if_small(evident), "vid", "left_anti")
+    suspects = materialize(reports.join(broadcast_if_small(_jumping_ids(undecided)), "vid", "left_semi"))
     stray = broadcast_if_small(materialize(glitches(suspects).withColumn("is_glitch", F.lit(True))))
-    shared_ids = _jumping_ids(suspects.join(stray, list(FIX), "left_anti"))
+    shared_ids = broadcast_if_small(evident.union(_jumping_ids(suspects.join(stray, list(FIX), "left_anti"))))
 
-    tangled = suspects.join(shared_ids, "vid", "left_semi").withColumn("x", progress_m())
-    untangled = tangled.join(_tracks(tangled), list(_DIRECTED_FIX))
+    tangled = reports.join(shared_ids, "vid", "left_semi").withColumn("x", progress_m())
+    untangled = tangled.join(_tracks(tangled).hint("merge"), list(_DIRECTED_FIX))
     single = reports.join(shared_ids, "vid", "left_anti").join(stray, list(FIX), "left")
     return untangled.selectExpr(*reports.columns, "false AS is_glitch", "true AS is_shared", "track_id").union(
         single.selectExpr(*reports.columns, "is_glitch IS TRUE", "false", "0")
@@ -92,64 +105,85 @@ def attributed_accident_alerts(reports: DataFrame, rule: AccidentRule = ACCIDENT
     return accident_alerts(by_track(tracks), rule).select("vid.*", "time1", "time2", *PLACE)
 
 
+def _evidently_shared_ids(reports: DataFrame) -> DataFrame:
+    """The ids that, glitches aside, are on two highways within the reporting interval in the middle of the traffic.
+
+    That proves them shared, which spares the search for jumps and glitches among all reports of the busiest ids.
+    """
+    elapsed_s = wide("time_s") - (reports.agg(F.percentile_approx("time_s", 0.5, 100)).first()[0] or 0)
+    around = reports.where(elapsed_s.between(-MAX_SILENCE_S, REPORT_INTERVAL_S + MAX_SILENCE_S))
+    return materialize(
+        reports.where(elapsed_s.between(0, REPORT_INTERVAL_S - 1))
+        .join(glitches(around), list(FIX), "left_anti")
+        .groupBy("vid")
+        .agg((F.min("xway") != F.max("xway")).alias("is_shared"))
+        .where("is_shared")
+        .select("vid")
+    )
+
+
 def _jumping_ids(reports: DataFrame) -> DataFrame:
-    return broadcast_if_small(materialize(impossible_movements(reports).select("vid")))
+    return materialize(impossible_movements(reports).select("vid"))
 
 
 def _tracks(tangled: DataFrame) -> DataFrame:
     """The `track_id` of every fix."""
-    fixes = materialize(
-        tangled.groupBy(*_DIRECTED_FIX).agg(
+    fixes = (
+        tangled.dropna(subset=_DIRECTED_FIX)
+        .groupBy(*_DIRECTED_FIX)
+        .agg(
             F.min("report_id").alias("node"),
             clamp(F.max_by("spd", "report_id"), 0, MAX_PLAUSIBLE_MPH).alias("spd"),
-            F.max_by("lane", "report_id").alias("lane"),
+            F.coalesce(F.max_by("lane", "report_id") != ENTRY_LANE, F.lit(False)).alias("under_way"),
         )
     )
-    exact = materialize(_match(fixes, fixes, [REPORT_INTERVAL_S], EXACT_FIT_M))
+    # A link depends on the rivals for its predecessor, and on all other predecessors that those could have.
+    stretches = in_stretches(fixes, _ID_ON_CARRIAGEWAY, back=2 * _LONGEST_GAP_S, ahead=_LONGEST_GAP_S)
+    linked = with_search(stretches, _ID_ON_CARRIAGEWAY, "x", _parents, "parent bigint")
+    linked = linked.select(*_DIRECTED_FIX, "node", "parent", time_block().alias(BLOCK))
+    return with_chain_head(linked, [*_ID_ON_CARRIAGEWAY, BLOCK]).selectExpr(*_DIRECTED_FIX, "head AS track_id")
+
+
+def _parents(fixes: Stretches) -> pa.Array:
+    """The `node` of each fix's predecessor, or null."""
+    node, spd, under_way = (fixes.rows[name].to_numpy() for name in ("node", "spd", "under_way"))
+    every, parent, is_loose_end = np.arange(len(node)), np.full(len(node), -1), np.ones(len(node), bool)
+    later, earlier = _match(fixes, every, spd, every, [REPORT_INTERVAL_S], EXACT_FIT_M)
+    parent[later], is_loose_end[earlier] = earlier, False
+
+    starts = every[under_way & (parent < 0)]
     # A vehicle that has just crashed reports no speed, although it drove for most of the interval.
-    speeds = F.when(is_stationary(), F.lit([0, JAM_MPH])).otherwise(F.array("spd"))
-    loose_starts = fixes.where(F.col("lane") != ENTRY_LANE).join(exact, "node", "left_anti")
-    loose_starts = loose_starts.withColumn("spd", F.explode(speeds))
-    loose_ends = fixes.join(exact.select(F.col("parent").alias("node")), "node", "left_anti")
+    halted = starts[spd[starts] == 0]
+    starts, speeds = np.append(starts, halted), np.append(spd[starts], np.full(len(halted), JAM_MPH))
     gaps_s = [
         gap + error
         for gap in range(REPORT_INTERVAL_S, MAX_SILENCE_S + 1, REPORT_INTERVAL_S)
         for error in range(-CLOCK_ERROR_S, CLOCK_ERROR_S + 1)
     ]
-    links = exact.unionByName(_match(loose_starts, loose_ends, gaps_s, 2 * POSITION_TOLERANCE_M))
-    # A vehicle keeps its phase within the reporting interval, so few links leave these tiles.
-    tile = {"period": bucket("time_s", _TILE_S), "phase": F.pmod("time_s", F.lit(REPORT_INTERVAL_S))}
-    linked = fixes.select(*_DIRECTED_FIX, "node").join(links, "node", "left").withColumns(tile)
-    return with_chain_head(linked, ["vid", *CARRIAGEWAY, *tile]).selectExpr(*_DIRECTED_FIX, "head AS track_id")
-
-
-def _match(later: DataFrame, earlier: DataFrame, gaps_s: Sequence[int], tolerance_m: int) -> DataFrame:
-    """One-to-one links `(node, parent)` across any of `gaps_s`, missing by at most `tolerance_m` per interval."""
-    intervals = F.round(F.col("gap_s") / REPORT_INTERVAL_S)
-    searches = later.withColumn("gap_s", F.explode(F.lit(list(gaps_s)))).select(
-        "vid",
-        *CARRIAGEWAY,
-        (wide("time_s") - F.col("gap_s")).alias("time_s"),
-        (F.col("x") - metres_per_second("spd") * intervals * REPORT_INTERVAL_S).alias("x"),
-        "node",
-        "gap_s",
-    )
-    offers = earlier.select(*_DIRECTED_FIX, F.struct("x", "node").alias("offer"))
-
-    def nearest(order: Column) -> Column:
-        moment = Window.partitionBy("vid", *CARRIAGEWAY, "time_s").orderBy(order, "node")
-        offer = F.last("offer", ignorenulls=True).over(moment.rowsBetween(Window.unboundedPreceding, -1))
-        miss_m = F.abs(offer["x"] - F.col("x"))
-        # Every second that a gap is off the rhythm weighs like a few metres of error.
-        cost = miss_m + 3 * F.abs(F.col("gap_s") - REPORT_INTERVAL_S)
-        return F.when(miss_m <= intervals * tolerance_m, F.struct(cost.alias("cost"), offer["node"].alias("parent")))
-
-    return (
-        searches.unionByName(offers, allowMissingColumns=True)
-        .select("node", F.least(nearest(F.asc("x")), nearest(F.desc("x"))).alias("fit"))
-        .dropna()
-        .groupBy("node")
-        .agg(F.min("fit").alias("fit"))
-        .groupBy("fit.parent")
-        .agg(F.min_by("node", F.struct("fit.cost", "node")).alias("node"))
-    )
+    later, earlier = _match(fixes, starts, speeds, every[is_loose_end], gaps_s, 2 * POSITION_TOLERANCE_M)
+    parent[later] = earlier
+    return pa.array(node[parent], pa.int64(), mask=parent < 0)
+
+
+def _match(
+    fixes: Stretches, later: np.ndarray, spd: np.ndarray, earlier: np.ndarray, gaps_s: Sequence[int], tolerance_m: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One-to-one links of `later` to `earlier` rows over any of `gaps_s`, off by up to `tolerance_m` per interval."""
+    node, time_s, offers = fixes.rows["node"].to_numpy(), fixes.seconds[fixes.second_no], fixes.order[earlier]
+    links = []
+    for gap_s in gaps_s:
+        intervals, then_s = round(gap_s / REPORT_INTERVAL_S), time_s[later] - gap_s
+        expected = fixes.x[later] - spd * (METRES_PER_MILE / HOUR_S) * intervals * REPORT_INTERVAL_S
+        above = offers.searchsorted(fixes.place(fixes.seconds.searchsorted(then_s), np.ceil(expected)))
+        for offer in (earlier.take(above + step, mode="clip") for step in (-1, 0)):
+            miss_m = abs(fixes.x[offer] - expected)
+            fits = (time_s[offer] == then_s) & (miss_m <= intervals * tolerance_m)
+            # Every second that a gap is off the rhythm weighs like a few metres of error.
+            links.append((later[fits], offer[fits], miss_m[fits] + 3 * abs(gap_s - REPORT_INTERVAL_S)))
+    child, parent, cost = map(np.concatenate, zip(*links))
+
+    best = np.arange(len(cost))
+    for chooser, chosen in ((child, parent), (parent, child)):
+        best = best[np.lexsort((node[chosen[best]], cost[best], chooser[best]))]
+        best = best[np.diff(chooser[best], prepend=-1) != 0]
+    return child[best], parent[best]

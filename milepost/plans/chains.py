@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from milepost.plans.joins import broadcast_if_small
 from milepost.sources.workspace import materialize
 
 BLOCK_ROWS = 500_000
@@ -39,10 +40,11 @@ def with_chain_head(links: DataFrame, tile: Sequence[str], block_rows: int = BLO
     piece_links = (
         pieces.where("node = piece")
         .select("node", "parent")
-        .join(pieces.selectExpr("node AS parent", "piece"), "parent", "left")
+        .join(pieces.selectExpr("node AS parent", "piece").hint("merge"), "parent", "left")
         .selectExpr("node", "piece AS parent")
     )
-    return pieces.join(_heads(piece_links).toDF("piece", "head"), "piece").select(*links.columns, "head")
+    heads = broadcast_if_small(_heads(piece_links).toDF("piece", "head"))
+    return pieces.join(heads, "piece").select(*links.columns, "head")
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:

@@ -31,6 +31,22 @@ def test_tracks_survive_overtaking_lost_reports_and_clock_errors(spark):
     assert rows(found) == [(0, True, 1, 45, 18), (0, True, 19, 80, 21), (7, False, 0, 60, 5)]
 
 
+def test_an_evidently_shared_id_is_untangled_without_a_search_for_its_jumps(spark, monkeypatch):
+    searched, search = set(), shared_ids.impossible_movements
+
+    def recording_search(reports):
+        searched.update(rows(reports, "vid"))
+        return search(reports)
+
+    monkeypatch.setattr(shared_ids, "impossible_movements", recording_search)
+    on_two_highways = drive(0, 3450, 0, 60, 10) + drive(0, 3457, 0, 60, 10, xway=1)
+    changes_highway = drive(1, 3450, 0, 60, 5) + drive(1, 3600, 0, 60, 5, xway=1)
+    split = shared_ids.split_shared_tracks(report_table(spark, on_two_highways + changes_highway))
+    found = split.groupBy("vid", "is_shared", "track_id").count()
+    assert rows(found) == [(0, True, 1, 10), (0, True, 11, 10), (1, False, 0, 10)]
+    assert searched == {(1,)}
+
+
 def test_every_complete_report_gets_one_track(spark, data_dir):
     split = tracks.split_shared_tracks(spark, str(data_dir))
     reports = complete_reports(spark, str(data_dir))
