@@ -7,6 +7,7 @@ import pytest
 
 from milepost.jobs import cleaning, retention
 from milepost.operators.cleaning import FIX, KEPT, glitches, judge_reports
+from milepost.plans import stretches
 from milepost.rules import DAY_S
 from milepost.sources.ledger import Ledger, Step
 from tests.awkward_data import awkward_reports
@@ -28,6 +29,19 @@ def test_glitches_match_brute_force_among_crowded_and_sparse_fixes(spark):
     assert 20 < len(expected) < len(lone) and rows(glitches(reports), *FIX) == sorted(expected)
 
 
+def test_reports_are_judged_across_hours_and_batches_in_four_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(stretches, "ROWS_AT_ONCE", 4)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    fixes = [(3540, 1000), (3599, 90_000), (3600, 50_000), (3660, 1950), (3660, 2000), (3700, 120_000)]
+    reports = [report(time_s, vid, 50, pos) for vid in range(9) for time_s, pos in fixes]
+    judged = judge_reports(report_table(session, reports))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 4 and "Broadcast" not in plan
+    outcomes = [outcome for _, outcome in rows(judged, "report_id", "outcome")]
+    assert outcomes == [KEPT, "glitch", "glitch", "superseded", KEPT, KEPT] * 9
+
+
 def test_cleaning_again_writes_nothing_and_clean_reports_stay_clean(spark, tmp_path):
     reports = report_table(spark, awkward_reports(random.Random(13)))
     cleaning.clean_reports(reports, Ledger(spark, str(tmp_path)))
