@@ -75,10 +75,11 @@ def accident_alerts(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE) -> D
     return alerts_from_standing(standing_seconds(reports), rule)
 
 
-def window_rule_alerts(rows: DataFrame, rule: AccidentRule) -> DataFrame:
+def window_rule_alerts(rows: DataFrame, rule: AccidentRule, *, keep_window: bool = False) -> DataFrame:
     """The window rule on a table or stream of distinct stationary reports with a `CLOCK`.
 
-    A row without a place stands for a report that is not stationary, and spoils its windows.
+    A row without a place stands for a report that is not stationary, and spoils its windows. `keep_window` adds the
+    grouping column `window`, by which a stream can be aggregated again.
     """
     at_one_place = F.lit(True)
     for name in PLACE:
@@ -94,7 +95,7 @@ def window_rule_alerts(rows: DataFrame, rule: AccidentRule) -> DataFrame:
         )
         .where("is_alert")
         .withColumn("window_start", window_start())
-        .select(*WINDOW_ALERT_FIELDS)
+        .select(*WINDOW_ALERT_FIELDS, *(["window"] if keep_window else []))
     )
 
 

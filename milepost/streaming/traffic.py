@@ -29,6 +29,9 @@ from milepost.streaming.feed import with_watermark
 # Nearly all late reports are less than this far behind.
 LATENESS_S = 1200
 
+# The ids of moving vehicles are remembered in this many lists per slide. A running stream cannot change the number.
+VEHICLE_GROUPS = 256
+
 
 def report_time() -> Column:
     """The event time of a complete report, and null for any other row."""
@@ -68,15 +71,35 @@ def accident_alerts(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE, late
 
 
 def accident_windows(reports: DataFrame, rule: AccidentRule = ACCIDENT_RULE, lateness_s: int = LATENESS_S) -> DataFrame:
-    """The window rule's alerts. Only stationary reports are kept for deduplication."""
+    """The window rule's alerts. The few stationary reports propose them, and any other report spoils its windows.
+
+    Only standing vehicles have state of their own. Of the others just the id is kept, in one list per slide and group
+    of vehicles, since a state row per vehicle and window would mean one for every report.
+    """
     standing, others = (
         _timed(reports, wanted, lateness_s, rule.window.length_s).select(*REPORT_FIELDS, CLOCK)
         for wanted in (is_stationary(), ~is_stationary())
     )
+    group = F.pmod(F.xxhash64("vid"), F.lit(VEHICLE_GROUPS)).alias("vehicle_group")
     # Unlike `dropDuplicates`, an aggregation merges copies before the shuffle.
     distinct = standing.groupBy(*standing.columns).count()
-    rows = distinct.unionByName(others.select("vid", CLOCK), allowMissingColumns=True)
-    return accidents.window_rule_alerts(rows, rule)
+    proposed = accidents.window_rule_alerts(distinct, rule, keep_window=True)
+    moved = (
+        others.groupBy(group, time_window(SlidingWindow(rule.interval_s, rule.interval_s)))
+        .agg(F.collect_set("vid").alias("moved"))
+        .withColumnRenamed("window", "slide")
+        .select("vehicle_group", time_window(rule.window, on="slide"), "moved")
+    )
+    return (
+        proposed.select(group, "window", F.struct(*accidents.WINDOW_ALERT_FIELDS).alias("alert"))
+        .unionByName(moved, allowMissingColumns=True)
+        .groupBy("vehicle_group", "window")
+        .agg(F.collect_list("alert").alias("alerts"), F.flatten(F.collect_list("moved")).alias("moved"))
+        .select("alerts", F.array_except("alerts.vid", "moved").alias("unmoved"))
+        .select(F.inline("alerts"), "unmoved")
+        .where(F.array_contains("unmoved", F.col("vid")))
+        .drop("unmoved")
+    )
 
 
 def crossing_fines(reports: DataFrame, zone: Zone = CONTROL_ZONE, lateness_s: int = LATENESS_S) -> DataFrame:

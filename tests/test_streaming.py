@@ -117,6 +117,15 @@ def test_a_resend_is_suppressed_however_late(spark, tmp_path, lateness_s, old_co
     assert run.stored(resends.DISTINCT_REPORTS, "time_s", "lane") == [(0, 1), *old_corrections, (10**7, 1), (10**7, 2)]
 
 
+def test_moving_vehicles_spoil_accident_windows_without_a_state_row_each(spark, tmp_path):
+    run = Run(spark, tmp_path, appending(traffic.accident_windows))
+    query = run.send([report(45, vid, spd=50) for vid in range(1, 5000)])
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) < 500
+    run.send(stand(0, 0, 4) + stand(1, 0, 6))
+    run.end(150)
+    assert run.written("vid", "window_start") == [(0, 0), (1, 60)]
+
+
 @pytest.mark.parametrize("alerts", [traffic.accident_alerts, traffic.accident_windows])
 class TestAccidentAlerts:
     def test_shuffled_stops_across_restarts(self, spark, tmp_path, alerts):
