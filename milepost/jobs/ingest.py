@@ -11,7 +11,7 @@ from milepost.plans.joins import broadcast_if_small, prefilter
 from milepost.rules import HOUR_S
 from milepost.schemas import REPORT_FIELDS, REPORT_SCHEMA, TABLE_SCHEMAS
 from milepost.session import run_together
-from milepost.sources.files import write_files
+from milepost.sources.files import write_by_folder, write_files
 from milepost.sources.ledger import Ledger, Table
 from milepost.sources.storage import Storage
 
@@ -106,4 +106,4 @@ def _append_new(reports: DataFrame, path: str, partition: str) -> None:
     if Storage(spark, path).names(path):
         stored = prefilter(spark.read.schema(reports.schema).parquet(path), reports.select(partition).distinct())
         reports = reports.join(stored.select("report_id"), "report_id", "left_anti")
-    reports.write.partitionBy(partition).parquet(path, mode="append")
+    write_by_folder(reports, path, partition, mode="append")

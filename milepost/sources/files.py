@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from milepost.session import default_settings
 from milepost.sources.storage import Storage
 
 # A stream takes about this much input per micro-batch, in whole files. The rest of a backlog waits for the next.
@@ -14,6 +15,10 @@ BATCH_BYTES = 16 * 2**30
 # The stretch of a file that one task reads. Splits sort by their file's time of arrival, then by name and offset.
 SPLIT = "split"
 
+# A task keeps this many files open at most, each of which buffers one Parquet row group of this size.
+_OPEN_FILES = 32
+_ROW_GROUP_BYTES = 16 * 2**20
+
 _NAMED_LINES = ("_metadata.file_path AS file_name", "value AS line")
 
 
@@ -56,6 +61,18 @@ def write_files(rows: DataFrame, path: str, file_format: str, *, single_file: bo
         rows.write.save(path, format=file_format, mode="errorifexists", **options)
 
 
+def write_by_folder(
+    rows: DataFrame, path: str, column: str, file_format: str = "parquet", mode: str = "errorifexists"
+) -> None:
+    """Write a folder per value of a `column` that has few values, without a shuffle.
+
+    By default a task would hold all its rows to sort them by folder. Here it keeps a file open in each folder, and
+    only if it meets too many does it sort the rest of its rows.
+    """
+    with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).save(path, file_format, mode, partitionBy=column)
+
+
 def write_one_file(partition: DataFrame, path: str, file_format: str, **options: object) -> None:
     """Write a table of one partition, in its order, as the plain file `path`."""
     storage = Storage(partition.sparkSession, path)
