@@ -39,7 +39,7 @@ def observations(reports: DataFrame) -> DataFrame:
         "position": F.when(F.col("linked"), clamp(F.floor(F.log2(1 + drift_m / 100)), 0, 8)),
         "lane": clamp("lane", ENTRY_LANE - 1, EXIT_LANE + 1),
     }
-    return linked_tracks(by_track(split_shared_tracks(reports))).select(
+    return linked_tracks(by_track(split_shared_tracks(reports)), untangled=True).select(
         "vid", BLOCK, "time_s", "linked", *SEGMENT, *(bins[name].cast("int").alias(name) for name in ASPECTS)
     )
 

@@ -22,10 +22,11 @@ def current_reports(reports: DataFrame) -> DataFrame:
     return newest_per_key(reports, ["vid", "time_s"], "report_id")
 
 
-def linked_tracks(reports: DataFrame, *, look_ahead: bool = False) -> DataFrame:
+def linked_tracks(reports: DataFrame, *, look_ahead: bool = False, untangled: bool = False) -> DataFrame:
     """The track reports, each with `linked` and, to be used where that is true, the report before as `prev_*`.
 
-    `look_ahead` adds `next_linked` and `next_time_s` for the report after.
+    `look_ahead` adds `next_linked` and `next_time_s` for the report after. `untangled` says that every id is one
+    vehicle, so that its reports need not be thinned out before they are gathered, which saves a shuffle.
     """
 
     def neighbours(track: WindowSpec) -> dict[str, Column]:
@@ -41,8 +42,10 @@ def linked_tracks(reports: DataFrame, *, look_ahead: bool = False) -> DataFrame:
             columns |= {"next_linked": is_linked(-1), "next_time_s": F.lag("time_s", -1).over(track)}
         return columns
 
-    current = current_reports(reports.select("report_id", *REPORT_FIELDS))
-    return with_neighbours(current, ["vid"], neighbours, back=MAX_SILENCE_S, ahead=MAX_SILENCE_S if look_ahead else 0)
+    reports, ahead = reports.select("report_id", *REPORT_FIELDS), MAX_SILENCE_S if look_ahead else 0
+    if untangled:
+        return with_neighbours(reports, ["vid"], neighbours, back=MAX_SILENCE_S, ahead=ahead, version="report_id")
+    return with_neighbours(current_reports(reports), ["vid"], neighbours, back=MAX_SILENCE_S, ahead=ahead)
 
 
 def links(reports: DataFrame) -> DataFrame:

@@ -30,20 +30,25 @@ def with_neighbours(
     back: int,
     ahead: int = 0,
     tick: str = "time_s",
+    version: str | None = None,
 ) -> DataFrame:
     """Add window columns that look at most `back` ticks into the past and `ahead` ticks into the future.
 
     Rows near the edge of a block are lent to the neighbouring block as context. Rows beyond the stated reach may
     or may not be seen, so `columns` must not depend on them. The result keeps the `BLOCK` column and stays
     partitioned by it, so `merge_runs` can follow without a shuffle.
+
+    With a `version`, rows may repeat their keys and tick, and only that with the highest version stays. This saves the
+    shuffle of an aggregation beforehand, and suits keys that have few rows per tick.
     """
     reached = buckets_between(wide(tick) - ahead, wide(tick) + back, BLOCK_TICKS)
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(tick)
-    return (
-        rows.withColumn(BLOCK, F.explode(reached))
-        .withColumns(dict(columns(in_block)))
-        .where(F.col(BLOCK) == time_block(tick))
-    )
+    rows = rows.withColumn(BLOCK, F.explode(reached))
+    if version:
+        next_tick = F.lead(tick).over(in_block.orderBy(tick, version))
+        rows = rows.withColumn("is_replaced", next_tick.eqNullSafe(F.col(tick)))
+        rows = rows.where("NOT is_replaced").drop("is_replaced")
+    return rows.withColumns(dict(columns(in_block))).where(F.col(BLOCK) == time_block(tick))
 
 
 def earliest(name: str) -> Column:

@@ -17,7 +17,7 @@ from milepost.plans import areas, joins
 from milepost.queries import accidents, ingest, quality, segments, speeding, tracks, zones
 from milepost.sources import workspace
 from milepost.sources.tables import read_table
-from tests.support import assert_same_table, run_sql, table
+from tests.support import assert_same_table, drive, report_table, run_sql, table
 from tests.test_query_sql import STATEMENTS
 
 
@@ -117,6 +117,14 @@ def test_a_side_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch):
         assert strategy in plan(lines.join(joins.broadcast_if_small(table(spark, [(name,)], "name string")), "name"))
 
 
+def test_untangled_tracks_are_linked_alike_in_one_shuffle(spark):
+    corrected = drive(1, 3500, 0, 60, 8) + drive(1, 3560, 1700, 61, 3) + drive(2, 3590, 0, 50, 3) * 2
+    reports = report_table(spark, corrected)
+    linked = linked_tracks(reports, look_ahead=True, untangled=True)
+    assert plan(linked).count("Exchange") == 1
+    assert_same_table(linked.toArrow(), linked_tracks(reports, look_ahead=True).toArrow())
+
+
 def test_a_lookup_in_a_large_table_spreads_a_hot_key(large_spark, monkeypatch):
     monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_SALT", 200)
     large_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
