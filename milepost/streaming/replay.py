@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.arithmetic import wide
+from milepost.sources.files import write_by_folder
 from milepost.sources.ledger import Ledger, Update
 from milepost.sources.storage import Storage
 from milepost.sources.workspace import work_folder
@@ -57,7 +58,7 @@ class Replay:
         folder = work_folder(spark, "replay")
         seen = Observation()
         observed = rows if ends_at is None else rows.observe(seen, F.max(ends_at).alias("last_time_s"))
-        observed.write.save(f"{folder}/waiting", format=file_format, partitionBy=PART)
+        write_by_folder(observed, f"{folder}/waiting", PART, file_format)
         numbers = (int(name.removeprefix(f"{PART}=")) for name in Storage(spark, folder).names(f"{folder}/waiting"))
         self._parts = [f"{folder}/waiting/{PART}={number}" for number in sorted(numbers)]
         self._last_time_s = seen.get["last_time_s"] if ends_at is not None and self._parts else None

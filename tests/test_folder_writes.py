@@ -4,8 +4,11 @@ import time
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from milepost.jobs import ingest
+from milepost.queries import streams
+from milepost.streaming import replay
 
 
 def reports_that_await_files(spark, folder: Path):
@@ -27,3 +30,22 @@ def test_the_archive_is_written_while_reports_are_read(spark, tmp_path):
     ingest.archive_by_event_hour(reports_that_await_files(spark, tmp_path / "reports"), str(tmp_path))
     hours = spark.read.parquet(str(tmp_path / "reports")).groupBy("event_hour").count()
     assert dict(hours.collect()) == {0: 50_000, 1: 50_000}
+
+
+def test_the_parts_of_a_replay_are_written_while_reports_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "work_folder", lambda *_: str(tmp_path))
+    replay.Replay(reports_that_await_files(spark, tmp_path).withColumnRenamed("delivery", replay.PART))
+    parts = spark.read.parquet(str(tmp_path / "waiting")).groupBy(replay.PART).count()
+    assert dict(parts.collect()) == {1: 50_000, 2: 50_000}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_accident_alerts,
+    ],
+)
+def test_a_replayed_query_stores_its_parts_without_sorting(spark, sample_dir, monkeypatch, query):
+    monkeypatch.setattr(replay, "write_by_folder", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        query(spark, sample_dir)
