@@ -51,6 +51,7 @@ def test_the_parts_of_a_replay_are_written_while_reports_are_read(spark, tmp_pat
         streams.stream_speed_fines,
         streams.stream_stop_warnings,
         streams.stream_vehicle_positions,
+        streams.stream_window_speed_sum,
     ],
 )
 def test_a_replayed_query_stores_its_parts_without_sorting(spark, sample_dir, monkeypatch, query):
