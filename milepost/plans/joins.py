@@ -43,7 +43,10 @@ def look_up(
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / LOOKUP_ROWS_PER_SALT).alias("shares"))
-    frequent, shares = broadcast_if_small(materialize(counts.where("shares > 1"))), F.coalesce("shares", F.lit(1))
+    frequent = materialize(counts.where("shares > 1"))
+    if frequent.isEmpty():
+        return rows.join(table.hint("merge"), list(keys), how)
+    frequent, shares = broadcast_if_small(frequent), F.coalesce("shares", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(frequent, list(keys), "left").withColumn("salt", salt).drop("shares")
