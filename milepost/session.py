@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import copy_context
 from threading import RLock
 
@@ -40,9 +40,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session leaves unset, for the duration of the block."""
-    with _SETTINGS_LOCK:
+def default_settings(spark: SparkSession, settings: Mapping[str, str], *, exclusive: bool = True) -> Iterator[None]:
+    """Apply those of `settings` that the session leaves unset, for the duration of the block.
+
+    Threads take turns with `exclusive` blocks. Any other block holds no thread up, but loses a setting early if a
+    block that overlaps it had applied it first, so it only suits settings on which no result depends.
+    """
+    with _SETTINGS_LOCK if exclusive else nullcontext():
         missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
             spark.conf.set(key, settings[key])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.arithmetic import wide
+from milepost.session import default_settings
 from milepost.sources.files import write_by_folder
 from milepost.sources.ledger import Ledger, Update
 from milepost.sources.storage import Storage
@@ -17,6 +18,10 @@ from milepost.streaming.sinks import append_to_files, apply_batches
 PART = "part"
 REPLAY_PARTS = 3
 
+# A task sorts or aggregates all that it reads before the shuffle, and Spark's 128 MB hold some eight million reports.
+# A stream of files looks this up in the session for every micro-batch, so it is not enough to set it at the start.
+_SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def in_parts(rows: DataFrame, arrival: Column, n_parts: int = REPLAY_PARTS) -> DataFrame:
     """Add a `PART` that cuts the rows into parts of similar size in the order of `arrival`."""
@@ -68,9 +73,10 @@ class Replay:
     def play(self, query: StreamingQuery) -> None:
         """Release each part once the query has caught up with the one before, and stop the query at the end."""
         try:
-            for part in self._parts:
-                self.feed.adopt(part, self._last_time_s if part == self._parts[-1] else None)
-                query.processAllAvailable()
+            with default_settings(self.feed.spark, _SCAN_SETTINGS, exclusive=False):
+                for part in self._parts:
+                    self.feed.adopt(part, self._last_time_s if part == self._parts[-1] else None)
+                    query.processAllAvailable()
         finally:
             query.stop()
 
