@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.sources.ledger import Table
 from milepost.streaming.replay import PART, Replay
 
 N_ROWS = 1_000_000
@@ -29,3 +30,8 @@ def assert_spread(tasks):
 
 def test_a_stream_into_files_spreads_a_large_batch(large_batch):
     assert_spread(large_batch.into_files(task_numbers))
+
+
+def test_a_stream_into_a_ledger_spreads_a_large_batch(large_batch):
+    tasks = Table("tasks", "task int")
+    assert_spread(large_batch.into_ledger(lambda step, batch: step.write(tasks, task_numbers(batch))).read(tasks))
