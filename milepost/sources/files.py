@@ -69,7 +69,8 @@ def write_by_folder(
     By default a task would hold all its rows to sort them by folder. Here it keeps a file open in each folder, and
     only if it meets too many does it sort the rest of its rows.
     """
-    with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}
+    with default_settings(rows.sparkSession, settings, exclusive=False):
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).save(path, file_format, mode, partitionBy=column)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.sources.files import write_files
+from milepost.sources.files import write_by_folder, write_files
 from milepost.sources.storage import Storage
 from milepost.sources.tables import no_rows
 from milepost.sources.workspace import scratch_space
@@ -248,7 +248,7 @@ class Step:
         """Write each row, in one pass, to the table that `table_name` gives: a Parquet log or snapshot."""
         storage = self.ledger.storage
         with storage.draft_folder(f"{self.ledger.path}/routed") as draft:
-            rows.withColumn("table_name", table_name).write.partitionBy("table_name").parquet(draft)
+            write_by_folder(rows.withColumn("table_name", table_name), draft, "table_name")
             for table in tables:
                 if table.snapshot:
                     self.clear(table)

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.jobs import ingest
 from milepost.queries import streams
+from milepost.sources.ledger import Ledger, Table
 from milepost.streaming import replay
 
 
@@ -39,6 +41,15 @@ def test_the_parts_of_a_replay_are_written_while_reports_are_read(spark, tmp_pat
     assert dict(parts.collect()) == {1: 50_000, 2: 50_000}
 
 
+def test_a_step_routes_reports_while_they_are_read(spark, tmp_path):
+    ledger, tables = Ledger(spark, str(tmp_path)), [Table(name, "time_s bigint") for name in ("early", "late")]
+    output = F.when(F.col("time_s") == 0, "early").otherwise("late")
+    with ledger.step() as step:
+        step.route(reports_that_await_files(spark, tmp_path), output, tables)
+    counts = [dict(ledger.read(table).groupBy("time_s").count().collect()) for table in tables]
+    assert counts == [{0: 50_000}, {3600: 50_000}]
+
+
 @pytest.mark.parametrize(
     "query",
     [
