@@ -9,8 +9,14 @@ from threading import RLock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS_LOCK = RLock()
 
+# For each setting that blocks hold: the session's own value, then those of the blocks in the order of their start.
+_held_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_HELD_LOCK = RLock()
+
 
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the library's jobs. Sizing is left to `spark-submit` or to `settings`."""
@@ -36,7 +42,28 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def held_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Override a setting for a block. Where blocks overlap, the session gets its own value back after the last."""
+    with _HELD_LOCK:
+        earlier = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        values = _held_values.setdefault((spark, key), [earlier])
+        values.append(value)
+    try:
+        yield
+    finally:
+        with _HELD_LOCK:
+            del values[values.index(value, 1)]
+            if len(values) == 1:
+                del _held_values[spark, key]
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
 
 
 @contextmanager

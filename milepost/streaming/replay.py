@@ -1,19 +1,21 @@
 """Replaying a stored table through a streaming job, for backfills and to try new rules on recorded traffic."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.arithmetic import wide
-from milepost.session import default_settings
+from milepost.session import SHUFFLE_PARTITIONS, default_settings, held_setting
 from milepost.sources.files import write_by_folder
 from milepost.sources.ledger import Ledger, Update
 from milepost.sources.storage import Storage
 from milepost.sources.workspace import work_folder
 from milepost.streaming.feed import Feed
-from milepost.streaming.sinks import append_to_files, apply_batches
+from milepost.streaming.sinks import append_to_files, apply_batches, stream_partitions
 
 PART = "part"
 REPLAY_PARTS = 3
@@ -22,6 +24,12 @@ REPLAY_PARTS = 3
 # A stream of files looks this up in the session for every micro-batch, so it is not enough to set it at the start.
 _SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
+# After a shuffle a task holds all the groups that it gets, so it gets those of about this much of a stored part.
+_STATE_TASK_BYTES = 8 * 2**20
+
+# Every further shuffle partition brings a state store, which by default buffers 64 MB of writes outside the heap.
+_MANY_STORES_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16"}
+
 
 def in_parts(rows: DataFrame, arrival: Column, n_parts: int = REPLAY_PARTS) -> DataFrame:
     """Add a `PART` that cuts the rows into parts of similar size in the order of `arrival`."""
@@ -55,7 +63,8 @@ class Replay:
     """Stored rows that wait to enter a new feed, in the order of their integer column `PART`.
 
     Start a query on `feed`, then hand it to `play`. With `ends_at`, the event time of a row in seconds, the feed
-    is ended after the last part. Each part is one micro-batch.
+    is ended after the last part. Each part is one micro-batch. The methods that start the query themselves also
+    give it more shuffle partitions than the session has, if the largest part calls for them.
     """
 
     def __init__(self, rows: DataFrame, *, ends_at: Column | None = None, file_format: str = "parquet") -> None:
@@ -64,8 +73,10 @@ class Replay:
         seen = Observation()
         observed = rows if ends_at is None else rows.observe(seen, F.max(ends_at).alias("last_time_s"))
         write_by_folder(observed, f"{folder}/waiting", PART, file_format)
-        numbers = (int(name.removeprefix(f"{PART}=")) for name in Storage(spark, folder).names(f"{folder}/waiting"))
+        storage = Storage(spark, folder)
+        numbers = (int(name.removeprefix(f"{PART}=")) for name in storage.names(f"{folder}/waiting"))
         self._parts = [f"{folder}/waiting/{PART}={number}" for number in sorted(numbers)]
+        self._largest_part_bytes = max(map(storage.size, self._parts), default=0)
         self._last_time_s = seen.get["last_time_s"] if ends_at is not None and self._parts else None
         self.feed = Feed(spark, f"{folder}/feed", rows.drop(PART).schema.toDDL()).create()
         self.output_dir = f"{folder}/output"
@@ -83,15 +94,27 @@ class Replay:
     def into_files(self, transform: Callable[[DataFrame], DataFrame], file_format: str = "parquet") -> DataFrame:
         """Play the rows through a streaming transformation, and return all that it appended."""
         rows = transform(self.feed.stream(batch_bytes=None))
-        self.play(append_to_files(rows, self.output_dir, file_format))
+        with self._bounded_tasks(_STATE_TASK_BYTES):
+            self.play(append_to_files(rows, self.output_dir, file_format))
         return self.feed.spark.read.load(self.output_dir, format=file_format, schema=rows.schema)
 
     def through(self, start: Callable[[DataFrame, Ledger], StreamingQuery]) -> Ledger:
         """Play the rows through a job that writes to a ledger, and return the ledger."""
         ledger = Ledger(self.feed.spark, self.output_dir)
-        self.play(start(self.feed.stream(batch_bytes=None), ledger))
+        with self._bounded_tasks(_STATE_TASK_BYTES):
+            self.play(start(self.feed.stream(batch_bytes=None), ledger))
         return ledger
 
     def into_ledger(self, update: Update) -> Ledger:
         """Play the rows through an update of a ledger, one step per micro-batch, and return the ledger."""
         return self.through(lambda stream, ledger: apply_batches(stream, ledger, update))
+
+    @contextmanager
+    def _bounded_tasks(self, task_bytes: int) -> Iterator[None]:
+        """Within the block, shuffles have at least one partition for every `task_bytes` of the largest part."""
+        spark, needed = self.feed.spark, ceil(self._largest_part_bytes / task_bytes)
+        with ExitStack() as settings:
+            if needed > stream_partitions(spark):
+                settings.enter_context(held_setting(spark, SHUFFLE_PARTITIONS, str(needed)))
+                settings.enter_context(default_settings(spark, _MANY_STORES_SETTINGS, exclusive=False))
+            yield

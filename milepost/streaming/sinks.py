@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from milepost.session import default_settings, is_local
+from milepost.session import SHUFFLE_PARTITIONS, default_settings, is_local, shuffle_partitions
 from milepost.sources.ledger import Ledger, Update
 from milepost.sources.storage import Storage
 
@@ -61,13 +61,18 @@ def apply_batches(
     return _start(rows.sparkSession, writer, ledger.path, available_now)
 
 
+def stream_partitions(spark: SparkSession) -> int:
+    """The number of shuffle partitions that a new stream gets."""
+    # Every shuffle partition commits a state store in every batch, and adaptive execution cannot merge them.
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return shuffle_partitions(spark)
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, available_now: bool) -> StreamingQuery:
-    settings = dict(_STATE_SETTINGS)
+    settings = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(stream_partitions(spark))}
     if Storage(spark, output_dir).is_local_disk:
         settings |= _LOCAL_DISK_SETTINGS
-    if is_local(spark):
-        # Every shuffle partition commits a state store in every batch, and adaptive execution cannot merge them.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if available_now:
         writer = writer.trigger(availableNow=True)
     with default_settings(spark, settings):

@@ -1,12 +1,18 @@
 """A large micro-batch means more tasks, and not more rows for a task to sort or aggregate."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.session import SHUFFLE_PARTITIONS, held_setting
 from milepost.sources.ledger import Table
+from milepost.streaming import traffic
 from milepost.streaming.replay import PART, Replay
+from tests import support
 
 N_ROWS = 1_000_000
+N_VEHICLES = 1000
 
 
 @pytest.fixture
@@ -35,3 +41,44 @@ def test_a_stream_into_files_spreads_a_large_batch(large_batch):
 def test_a_stream_into_a_ledger_spreads_a_large_batch(large_batch):
     tasks = Table("tasks", "task int")
     assert_spread(large_batch.into_ledger(lambda step, batch: step.write(tasks, task_numbers(batch))).read(tasks))
+
+
+@pytest.fixture
+def heavy_traffic(spark) -> Replay:
+    """One part of made-up reports, padded to 20 MB, in a session with a single shuffle partition.
+
+    Each vehicle has a highway of its own, is seen in segments 52 to 56 at 30 mph, and sends every report 60 times.
+    """
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, "1")
+    reports = session.range(N_VEHICLES * 5 * 60, numPartitions=2).selectExpr(
+        *("id AS report_id", "1 AS delivery", "int(id % 5 * 30) AS time_s", "id div 300 AS vid", "30 AS spd"),
+        *("id div 300 AS xway", "1 AS lane", "0 AS dir", "int(52 + id % 5) AS seg", "int((52 + id % 5) * 1609) AS pos"),
+        *(f"xxhash64(id, {n}) AS noise{n}" for n in range(8)),
+        f"0 AS {PART}",
+    )
+    return Replay(reports, ends_at=traffic.report_time())
+
+
+def assert_written_by_several_tasks(result, n_rows):
+    sizes = [size for _, size in result.select(F.input_file_name().alias("file")).groupBy("file").count().collect()]
+    assert sum(sizes) == n_rows
+    assert max(sizes) < n_rows / 2
+
+
+def test_the_segments_of_a_large_batch_are_spread_over_more_state_stores(heavy_traffic):
+    slow = heavy_traffic.into_files(traffic.slow_segments)
+    assert_written_by_several_tasks(slow, N_VEHICLES * 5 * 4)
+    assert set(support.rows(slow, "n_reports", "n_stationary", "avg_spd")) == {(60, 0, 30.0)}
+    assert slow.sparkSession.conf.get(SHUFFLE_PARTITIONS) == "1"
+
+
+def test_overlapping_blocks_give_the_session_its_own_setting_back(spark):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, "1")
+    with ExitStack() as first:
+        first.enter_context(held_setting(session, SHUFFLE_PARTITIONS, "2"))
+        with held_setting(session, SHUFFLE_PARTITIONS, "3"):
+            first.close()
+            assert session.conf.get(SHUFFLE_PARTITIONS) == "3"
+    assert session.conf.get(SHUFFLE_PARTITIONS) == "1"
