@@ -30,6 +30,11 @@ _STATE_TASK_BYTES = 8 * 2**20
 # Every further shuffle partition brings a state store, which by default buffers 64 MB of writes outside the heap.
 _MANY_STORES_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16"}
 
+# The steps of a ledger have no state store per task, so their tasks can be smaller at little cost. Adaptive execution
+# would merge them again up to 64 MB, which hold millions of groups.
+_STEP_TASK_BYTES = 4 * 2**20
+_STEP_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def in_parts(rows: DataFrame, arrival: Column, n_parts: int = REPLAY_PARTS) -> DataFrame:
     """Add a `PART` that cuts the rows into parts of similar size in the order of `arrival`."""
@@ -107,7 +112,8 @@ class Replay:
 
     def into_ledger(self, update: Update) -> Ledger:
         """Play the rows through an update of a ledger, one step per micro-batch, and return the ledger."""
-        return self.through(lambda stream, ledger: apply_batches(stream, ledger, update))
+        with self._bounded_tasks(_STEP_TASK_BYTES), default_settings(self.feed.spark, _STEP_SETTINGS, exclusive=False):
+            return self.through(lambda stream, ledger: apply_batches(stream, ledger, update))
 
     @contextmanager
     def _bounded_tasks(self, task_bytes: int) -> Iterator[None]:

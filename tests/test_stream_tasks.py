@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.session import SHUFFLE_PARTITIONS, held_setting
 from milepost.sources.ledger import Table
-from milepost.streaming import traffic
+from milepost.streaming import deliveries, traffic
 from milepost.streaming.replay import PART, Replay
 from tests import support
 
@@ -73,6 +73,19 @@ def test_the_segments_of_a_large_batch_are_spread_over_more_state_stores(heavy_t
     assert slow.sparkSession.conf.get(SHUFFLE_PARTITIONS) == "1"
 
 
+def test_the_windows_of_a_large_delivery_are_summed_in_more_tasks(spark):
+    session, n_vehicles = spark.newSession(), 800_000
+    session.conf.set(SHUFFLE_PARTITIONS, "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    ids = session.range(n_vehicles).select(F.xxhash64("id").alias("vid"), F.xxhash64("id", "id").alias("report_id"))
+    reports = ids.withColumns({name: F.lit(0) for name in ("delivery", "time_s", "xway", "lane", "dir", "seg", "pos")})
+    replay = Replay(reports.withColumns({"spd": F.lit(30), PART: F.lit(0)}), ends_at=traffic.report_time())
+    sums = replay.into_ledger(deliveries.update_window_sums).read(deliveries.CLOSED_WINDOWS)
+    assert_written_by_several_tasks(sums, 4 * n_vehicles)
+    counts = support.rows(sums.groupBy("window_start", "speed_sum").count())
+    assert counts == [(start_s, 30.0, n_vehicles) for start_s in (-90, -60, -30, 0)]
+
+
 def test_overlapping_blocks_give_the_session_its_own_setting_back(spark):
     session = spark.newSession()
     session.conf.set(SHUFFLE_PARTITIONS, "1")
