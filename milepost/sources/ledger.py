@@ -271,7 +271,7 @@ class Step:
         name, rows = f"{table.name}/{attempt}", table.conform(rows)
         path, names = f"{self.ledger.path}/{name}", [name]
         if table.partition:
-            write_files(rows.withColumn(_PART, F.expr(table.partition)), path, table.file_format, partitionBy=_PART)
+            write_by_folder(rows.withColumn(_PART, F.expr(table.partition)), path, _PART, table.file_format)
             names = [f"{name}/{part}" for part in self.ledger.storage.names(path)]
         else:
             write_files(rows, path, table.file_format)

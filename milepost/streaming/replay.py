@@ -119,7 +119,8 @@ class Replay:
     def _bounded_tasks(self, task_bytes: int) -> Iterator[None]:
         """Within the block, shuffles have at least one partition for every `task_bytes` of the largest part."""
         spark, needed = self.feed.spark, ceil(self._largest_part_bytes / task_bytes)
-        with ExitStack() as settings:
+        # Steps read their intermediate results in the copy of the session that the query takes when it starts.
+        with default_settings(spark, _SCAN_SETTINGS, exclusive=False), ExitStack() as settings:
             if needed > stream_partitions(spark):
                 settings.enter_context(held_setting(spark, SHUFFLE_PARTITIONS, str(needed)))
                 settings.enter_context(default_settings(spark, _MANY_STORES_SETTINGS, exclusive=False))

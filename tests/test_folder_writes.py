@@ -50,6 +50,14 @@ def test_a_step_routes_reports_while_they_are_read(spark, tmp_path):
     assert counts == [{0: 50_000}, {3600: 50_000}]
 
 
+def test_a_step_fills_the_partitions_of_a_table_while_reports_are_read(spark, tmp_path):
+    ledger, hours = Ledger(spark, str(tmp_path)), Table("hours", "time_s bigint", partition="time_s div 3600")
+    with ledger.step() as step:
+        step.write(hours, reports_that_await_files(spark, tmp_path))
+    counts = [dict(ledger.entries(hours, {hour}).groupBy("time_s").count().collect()) for hour in (0, 1)]
+    assert counts == [{0: 50_000}, {3600: 50_000}]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.session import SHUFFLE_PARTITIONS, held_setting
 from milepost.sources.ledger import Table
+from milepost.sources.workspace import materialize
 from milepost.streaming import deliveries, traffic
 from milepost.streaming.replay import PART, Replay
 from tests import support
@@ -43,6 +44,12 @@ def test_a_stream_into_a_ledger_spreads_a_large_batch(large_batch):
     assert_spread(large_batch.into_ledger(lambda step, batch: step.write(tasks, task_numbers(batch))).read(tasks))
 
 
+def test_a_step_spreads_the_large_results_that_it_reads_back(large_batch):
+    tasks = Table("tasks", "task int")
+    ledger = large_batch.into_ledger(lambda step, batch: step.write(tasks, task_numbers(materialize(batch))))
+    assert_spread(ledger.read(tasks))
+
+
 @pytest.fixture
 def heavy_traffic(spark) -> Replay:
     """One part of made-up reports, padded to 20 MB, in a session with a single shuffle partition.
