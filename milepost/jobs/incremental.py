@@ -25,7 +25,7 @@ from milepost.plans.groups import newest_per_key, top_per_key
 from milepost.plans.joins import prefilter
 from milepost.rules import ACCIDENT_RULE, CONTROL_ZONE, HOUR_S, REPORT_INTERVAL_S, AccidentRule, Zone
 from milepost.schemas import PLACE, TABLE_SCHEMAS
-from milepost.session import run_together
+from milepost.session import run_together, shuffle_partitions
 from milepost.sources.ledger import Ledger, Step, Table, Update
 from milepost.sources.workspace import materialize
 
@@ -61,6 +61,11 @@ def stored_entries(step: Step, table: Table, keys: DataFrame, partitions: set[in
     return prefilter(ledger.scan(table, folders), materialize(keys.distinct()))
 
 
+def gather_by_vehicle(rows: DataFrame) -> DataFrame:
+    """Gather a few rows per vehicle for a table `BY_VEHICLE`, so that a task writes some partitions and not all."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.expr(BY_VEHICLE))
+
+
 def _still_added(fields: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """The merge of a table whose changes are whole rows, each `added` or `removed`."""
 
@@ -104,7 +109,7 @@ POSITIONS = Table(
 
 def update_positions(step: Step, reports: DataFrame) -> None:
     """Upsert each vehicle's latest report. A late report never replaces a newer one."""
-    step.write(POSITIONS, _latest_positions(reports.where(is_complete())))
+    step.write(POSITIONS, gather_by_vehicle(_latest_positions(reports.where(is_complete()))))
 
 
 _SIGHTING_MERGES = {"time1": F.min, "time2": F.max, "low_seg": F.min, "high_seg": F.max}

@@ -1,10 +1,13 @@
 """A large micro-batch means more tasks, and not more rows for a task to sort or aggregate."""
 
 from contextlib import ExitStack
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.jobs import incremental
 from milepost.session import SHUFFLE_PARTITIONS, held_setting
 from milepost.sources.ledger import Table
 from milepost.sources.workspace import materialize
@@ -102,3 +105,26 @@ def test_overlapping_blocks_give_the_session_its_own_setting_back(spark):
             first.close()
             assert session.conf.get(SHUFFLE_PARTITIONS) == "3"
     assert session.conf.get(SHUFFLE_PARTITIONS) == "1"
+
+
+@pytest.fixture
+def three_fleets(spark) -> Replay:
+    """Two made-up reports each of 60 standing vehicles, whose ids lie in three partitions of a stored table.
+
+    The session keeps several tasks after a shuffle, as it would for a large fleet.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    vids = (fleet * 2**20 + n for fleet in range(3) for n in range(20))
+    reports = support.report_table(session, (fields for vid in vids for fields in support.stand(vid, 0, 2)))
+    return Replay(reports.withColumn(PART, F.lit(0)))
+
+
+def partitions_of_files(ledger, table_name):
+    return sorted(file.parent.name for file in Path(urlparse(ledger.path).path, table_name).rglob("*.parquet"))
+
+
+def test_each_partition_of_the_positions_is_written_by_one_task(three_fleets):
+    ledger = three_fleets.into_ledger(incremental.update_positions)
+    assert partitions_of_files(ledger, "positions") == ["part=0", "part=1", "part=2"]
+    assert support.rows(ledger.read(incremental.POSITIONS), "time_s") == [(30,)] * 60
