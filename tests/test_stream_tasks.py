@@ -83,6 +83,12 @@ def test_the_segments_of_a_large_batch_are_spread_over_more_state_stores(heavy_t
     assert slow.sparkSession.conf.get(SHUFFLE_PARTITIONS) == "1"
 
 
+def test_the_crossings_of_a_large_batch_are_spread_over_more_state_stores(heavy_traffic):
+    fines = heavy_traffic.into_files(traffic.crossing_fines)
+    assert_written_by_several_tasks(fines, N_VEHICLES)
+    assert support.rows(fines) == [(vid, vid, 0, 0, 120, 120) for vid in range(N_VEHICLES)]
+
+
 def test_the_windows_of_a_large_delivery_are_summed_in_more_tasks(spark):
     session, n_vehicles = spark.newSession(), 800_000
     session.conf.set(SHUFFLE_PARTITIONS, "1")
