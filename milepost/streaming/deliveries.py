@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import span
 from milepost.functions.road import is_complete
-from milepost.jobs.incremental import BY_VEHICLE, stored_entries
+from milepost.jobs.incremental import BY_VEHICLE, gather_by_vehicle, stored_entries
 from milepost.operators.accidents import stationary_reports
 from milepost.operators.windows import count_windows, merge_windows, number_reports, window_shares
 from milepost.plans.groups import top_per_key
@@ -107,5 +107,5 @@ def update_count_windows(step: Step, batch: DataFrame, size: int = ACCIDENT_RULE
     run_together(
         batch.sparkSession,
         lambda: step.write(COUNT_WINDOWS, windows.where("report_id IS NOT NULL")),
-        lambda: step.write(recent, last_reports(numbered)),
+        lambda: step.write(recent, gather_by_vehicle(last_reports(numbered))),
     )

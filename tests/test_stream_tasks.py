@@ -134,3 +134,10 @@ def test_each_partition_of_the_positions_is_written_by_one_task(three_fleets):
     ledger = three_fleets.into_ledger(incremental.update_positions)
     assert partitions_of_files(ledger, "positions") == ["part=0", "part=1", "part=2"]
     assert support.rows(ledger.read(incremental.POSITIONS), "time_s") == [(30,)] * 60
+
+
+def test_each_partition_of_the_count_window_state_is_written_by_one_task(three_fleets):
+    ledger = three_fleets.into_ledger(deliveries.update_count_windows)
+    assert partitions_of_files(ledger, "recent_reports") == ["part=0", "part=1", "part=2"]
+    windows = support.rows(ledger.read(deliveries.COUNT_WINDOWS), "time1", "time2", "n_reports")
+    assert windows == [(0, 0, 1)] * 60 + [(0, 30, 2)] * 60
