@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager, nullcontext
 from contextvars import copy_context
 from threading import RLock
 
@@ -70,18 +70,16 @@ def held_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 def default_settings(spark: SparkSession, settings: Mapping[str, str], *, exclusive: bool = True) -> Iterator[None]:
     """Apply those of `settings` that the session leaves unset, for the duration of the block.
 
-    Threads take turns with `exclusive` blocks. Any other block holds no thread up, but loses a setting early if a
-    block that overlaps it had applied it first, so it only suits settings on which no result depends.
+    Threads take turns with `exclusive` blocks; any other block holds no thread up. A setting that an overlapping block
+    applied first keeps that value, and stays until both have ended.
     """
-    with _SETTINGS_LOCK if exclusive else nullcontext():
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in missing:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+    with _SETTINGS_LOCK if exclusive else nullcontext(), ExitStack() as held:
+        with _HELD_LOCK:
+            for key, value in settings.items():
+                current = spark.conf.get(key, None)
+                if current is None or (spark, key) in _held_values:
+                    held.enter_context(held_setting(spark, key, current or value))
+        yield
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:

@@ -1,14 +1,17 @@
 """Writing rows into several folders without holding all that a task reads."""
 
 import time
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from milepost.jobs import ingest
 from milepost.queries import streams
+from milepost.session import default_settings
 from milepost.sources.ledger import Ledger, Table
 from milepost.streaming import replay
 
@@ -41,6 +44,22 @@ def test_the_parts_of_a_replay_are_written_while_reports_are_read(spark, tmp_pat
     assert dict(parts.collect()) == {1: 50_000, 2: 50_000}
 
 
+def test_a_replay_stays_unsorted_when_another_write_ends_as_it_begins(spark, tmp_path, monkeypatch):
+    open_files, save = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save
+    monkeypatch.setattr(replay, "work_folder", lambda *_: str(tmp_path))
+    with ExitStack() as other_write:
+        other_write.enter_context(default_settings(spark, {open_files: "32"}, exclusive=False))
+
+        def save_after_the_other(*args, **options):
+            other_write.close()
+            save(*args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "save", save_after_the_other)
+        replay.Replay(reports_that_await_files(spark, tmp_path).withColumnRenamed("delivery", replay.PART))
+    assert spark.read.parquet(str(tmp_path / "waiting")).count() == 100_000
+    assert spark.conf.get(open_files, None) is None
+
+
 def test_a_step_routes_reports_while_they_are_read(spark, tmp_path):
     ledger, tables = Ledger(spark, str(tmp_path)), [Table(name, "time_s bigint") for name in ("early", "late")]
     output = F.when(F.col("time_s") == 0, "early").otherwise("late")
