stream_window_analysis_job: let each output read only its own rows

Symptom: Every micro-batch was scanned 13 times, mostly to pick out a few late, stationary or bad rows, or to count them.
Evidence: 2,011,383 lines took 35,180,439 rows read in 135 stages, 80 of them scans, with 64 exchanges and 180 MB of shuffle.
Fix: A step stores its lines, reports and windows in folders by the flags that its outputs filter on, and takes its counts and watermark while it writes them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1162 -> 1046 s, shuffle 1.93 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.38 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4198 -> 4250 s, shuffle 13.82 -> 13.45 GB, spill 5.94 -> 7.02 GB, read 22.04 -> 14.50 GB, longest task 39 -> 56 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1044 -> 1068 s, shuffle 1.93 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.38 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -62,9 +62,9 @@ def write_files(rows: DataFrame, path: str, file_format: str, *, single_file: bo
 
 
 def write_by_folder(
-    rows: DataFrame, path: str, column: str, file_format: str = "parquet", mode: str = "errorifexists"
+    rows: DataFrame, path: str, column: str | list[str], file_format: str = "parquet", mode: str = "errorifexists"
 ) -> None:
-    """Write a folder per value of a `column` that has few values, without a shuffle.
+    """Write a folder per value of a `column` that has few values, or of several such, without a shuffle.
 
     By default a task would hold all its rows to sort them by folder. Here it keeps a file open in each folder, and
     only if it meets too many does it sort the rest of its rows.

@@ -3,7 +3,7 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.session import is_local
+from milepost.sources.files import write_by_folder
 from milepost.sources.storage import Storage
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -38,13 +39,20 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, keep them in the shared folder and cut their lineage."""
+def materialize(rows: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once, keep them in the shared folder and cut their lineage.
+
+    A `scratch_space` keeps them apart `by` some flags or labels, so that a filter on those reads only its own rows.
+    """
     spark, scratch = rows.sparkSession, _scratch_folder.get()
     if scratch is None:
         shared_folder(spark)
         return rows.checkpoint()
-    rows.write.parquet(path := f"{scratch}/{uuid4().hex}")
+    path = f"{scratch}/{uuid4().hex}"
+    if by:
+        write_by_folder(rows, path, list(by))
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

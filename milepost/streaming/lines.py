@@ -1,6 +1,8 @@
 """Ids for bare text lines as they arrive, so that jobs which depend on the order of arrival can read text files."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.parsing import rejected_lines, screen_reports
@@ -16,20 +18,21 @@ QUARANTINE = Table("quarantine", "file_name string, line string, reason string,
 _ROW_BITS = 33
 
 
-def number_lines(step: Step, lines: DataFrame) -> DataFrame:
+def number_lines(step: Step, lines: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
     """Add a `line_id` that rises, with gaps, from batch to batch, from file to file and within each file.
 
     The id is the number of the line's `SPLIT` followed by its place there, so no line is shuffled. A batch from a
-    source without files is one split.
+    source without files is one split. The lines are materialized, `by` the given flags.
     """
     if SPLIT not in lines.columns:
         lines = lines.coalesce(1).withColumn(SPLIT, F.lit(0))
-    placed = materialize(lines.withColumn("line_id", F.monotonically_increasing_id() % 2**_ROW_BITS))
+    placed = materialize(lines.withColumn("line_id", F.monotonically_increasing_id() % 2**_ROW_BITS), by=by)
     n_before = step.notes.get("n_splits", 0)
     # This window runs over one row per split of the batch.
     split_no = F.row_number().over(Window.orderBy(SPLIT)).cast("long") + n_before
-    splits = materialize(placed.select(SPLIT).distinct().withColumn("split_no", split_no))
-    step.notes["n_splits"] = n_before + splits.count()
+    splits, seen = placed.select(SPLIT).distinct().withColumn("split_no", split_no), Observation()
+    splits = materialize(splits.observe(seen, F.count("*").alias("n_splits")))
+    step.notes["n_splits"] = n_before + seen.get["n_splits"]
     numbered = placed.join(broadcast_if_small(splits), SPLIT)
     return numbered.withColumn("line_id", F.shiftleft("split_no", _ROW_BITS) + F.col("line_id")).drop(SPLIT, "split_no")
 
@@ -41,6 +44,6 @@ def split_of(line_id: str) -> Column:
 
 def receive_reports(step: Step, lines: DataFrame) -> DataFrame:
     """The typed reports among a batch of raw lines, as one `delivery` with rising ids. Other lines are quarantined."""
-    screened = number_lines(step, screen_reports(lines))
+    screened = number_lines(step, screen_reports(lines), by=["is_report"])
     step.write(QUARANTINE, rejected_lines(screened.where("NOT is_report").select("file_name", "line")))
     return screened.where("is_report").selectExpr("line_id AS report_id", f"{step.number} AS delivery", *REPORT_FIELDS)

@@ -6,7 +6,7 @@ results depend only on the order of the lines, not on how they fall into files,
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,7 +59,7 @@ def end_input(ledger: Ledger, rule: AccidentRule = ACCIDENT_RULE) -> None:
         with ledger.step() as step:
             step.notes["ended"] = True
             step.clear(_OPEN_WINDOWS)
-            _publish(step, ledger.read(_OPEN_WINDOWS), rule)
+            _publish(step, ledger.read(_OPEN_WINDOWS).withColumn("is_accident", _is_accident(rule)))
 
 
 def update_windows(step: Step, lines: DataFrame, rule: AccidentRule = ACCIDENT_RULE) -> None:
@@ -75,25 +75,30 @@ def update_windows(step: Step, lines: DataFrame, rule: AccidentRule = ACCIDENT_R
 
     received = receive_reports(step, lines).withColumn("split", split_of("report_id"))
     reports = with_earlier_max(received, [], ["report_id"], {"watermark_s": F.col("time_s")}, part="split")
-    reports = materialize(reports.withColumn("watermark_s", F.greatest("watermark_s", F.lit(notes.get("high_s")))))
+    reports = reports.withColumn("watermark_s", F.greatest("watermark_s", F.lit(notes.get("high_s"))))
     first_window = (bucket(wide("time_s") - window.length_s, window.slide_s) + 1) * window.slide_s
-    is_late = has_passed(F.col("watermark_s"), first_window)
-    notes["high_s"], n_late = reports.agg(
-        F.greatest(F.max("time_s"), F.lit(notes.get("high_s"))), F.count_if(is_late)
-    ).first()
-    notes["n_late"] = notes.get("n_late", 0) + n_late
+    # Reports and windows are kept apart by the flags that the outputs filter on, so each output reads only its own.
+    report_flags = {"is_late": has_passed(F.col("watermark_s"), first_window), "is_stationary": is_stationary()}
+    high_s, seen = F.greatest(F.max("time_s"), F.lit(notes.get("high_s"))).alias("high_s"), Observation()
+    reports = reports.withColumns(report_flags).observe(seen, high_s, F.count_if("is_late").alias("n_late"))
+    reports = materialize(reports, by=list(report_flags))
+    notes["high_s"], notes["n_late"] = seen.get["high_s"], notes.get("n_late", 0) + seen.get["n_late"]
+    late_reports = reports.where("is_late").withColumn("behind_s", span("time_s", "watermark_s"))
 
     shares = _shares(reports, rule).withColumn("is_late", has_passed(F.col("watermark_s"), F.col("window_start")))
     still_open = step.ledger.read(_OPEN_WINDOWS).withColumn("is_late", F.lit(False))
-    windows = materialize(_merge(shares.drop("watermark_s").unionByName(still_open), rule))
-    on_time, closes = windows.where("NOT is_late"), has_passed(F.lit(notes["high_s"]), F.col("window_start"))
+    windows = _merge(shares.drop("watermark_s").unionByName(still_open), rule)
+    closes = has_passed(F.lit(notes["high_s"]), F.col("window_start"))
+    window_flags = {"closes": closes, "is_accident": closes & ~F.col("is_late") & _is_accident(rule)}
+    windows = materialize(windows.withColumns(window_flags), by=["is_late", *window_flags])
+    on_time = windows.where("NOT is_late")
     run_together(
         lines.sparkSession,
-        lambda: _publish(step, on_time.where(closes), rule),
-        lambda: step.write(_OPEN_WINDOWS, on_time.where(~closes)),
+        lambda: _publish(step, on_time.where("closes")),
+        lambda: step.write(_OPEN_WINDOWS, on_time.where("NOT closes")),
         lambda: step.write(LATE_SUMS, windows.where("is_late")),
-        lambda: step.write(LATE_REPORTS, reports.where(is_late).withColumn("behind_s", span("time_s", "watermark_s"))),
-        lambda: update_count_windows(step, received, rule.n_reports),
+        lambda: step.write(LATE_REPORTS, late_reports),
+        lambda: update_count_windows(step, reports.where("is_stationary"), rule.n_reports),
     )
 
 
@@ -123,10 +128,13 @@ def _merge(shares: DataFrame, rule: AccidentRule) -> DataFrame:
     return merge_windows(shares, "is_late", also=evidence)
 
 
-def _publish(step: Step, closed: DataFrame, rule: AccidentRule) -> None:
-    is_accident = ~F.col("moved") & (F.size("seen") == rule.n_reports) & (F.col("first_place") == F.col("last_place"))
-    alerts = closed.where(is_accident).selectExpr(
+def _is_accident(rule: AccidentRule) -> Column:
+    return ~F.col("moved") & (F.size("seen") == rule.n_reports) & (F.col("first_place") == F.col("last_place"))
+
+
+def _publish(step: Step, closed: DataFrame) -> None:
+    alerts = closed.where("is_accident").selectExpr(
         "vid", "window_start", "array_min(seen.time_s) AS time1", "last_time AS time2", "first_place.*"
     )
-    step.write(SPEED_SUMS, closed.withColumn("is_accident", is_accident))
+    step.write(SPEED_SUMS, closed)
     step.write(ALERTS, alerts.select(*WINDOW_ALERT_FIELDS))

@@ -1,7 +1,8 @@
 """Builders for small inputs, and comparisons of results."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -91,6 +92,24 @@ def lose_executor_data(spark) -> None:
         services.blockManager().master().removeRdd(rdd_id, True)
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action, and return Spark's metrics of each stage that it took."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    return [context.statusStore().lastStageAttempt(n) for n in sorted({n for job in jobs for n in job.stageIds})]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action reads from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a result as sorted tuples, nulls first."""
     return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=_sort_key)
