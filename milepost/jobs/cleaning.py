@@ -1,12 +1,11 @@
 """Cleaning the feed before anyone is fined."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from milepost.operators.cleaning import KEPT, judge_reports, repaired_seg
 from milepost.schemas import TABLE_SCHEMAS
 from milepost.sources.ledger import Ledger, Table
-from milepost.sources.workspace import materialize
 
 CLEAN_REPORTS = Table("reports", TABLE_SCHEMAS["position_reports"], snapshot=True)
 REJECTED_REPORTS = Table("quarantine", f"{TABLE_SCHEMAS['position_reports']}, outcome string", snapshot=True)
@@ -20,16 +19,18 @@ def clean_reports(reports: DataFrame, ledger: Ledger) -> None:
     """
     reports = CLEAN_REPORTS.conform(reports)
     nulls = (F.isnull(name) for name in reports.columns)
-    content = list(reports.agg(F.count("*"), F.bit_xor(F.xxhash64(*reports.columns, *nulls))).first())
-    if ledger.notes.get("content") == content:
+    content = [F.count("*").alias("n_reports"), F.bit_xor(F.xxhash64(*reports.columns, *nulls)).alias("checksum")]
+    # Counting reads no columns, so the checksum takes a pass of its own only when the run may well be a repeat.
+    last = ledger.notes.get("content")
+    if last and last[0] == reports.count() and last == list(reports.agg(*content).first()):
         return
-    is_kept = F.col("outcome") == KEPT
+    is_kept, seen = F.col("outcome") == KEPT, Observation()
     with ledger.step() as step:
-        step.notes["content"] = content
-        judged = judge_reports(reports).withColumn("seg", F.when(is_kept, repaired_seg()).otherwise(F.col("seg")))
-        judged = materialize(judged)
-        step.write(CLEAN_REPORTS, judged.where(is_kept))
-        step.write(REJECTED_REPORTS, judged.where(~is_kept))
+        judged = judge_reports(reports.observe(seen, *content), among=reports)
+        judged = judged.withColumn("seg", F.when(is_kept, repaired_seg()).otherwise(F.col("seg")))
+        has_rows = step.sift(judged, "outcome", KEPT, CLEAN_REPORTS, REJECTED_REPORTS)
+        # Spark drops a join without rows from the plan, and the observation with it.
+        step.notes["content"] = [seen.get["n_reports"], seen.get["checksum"]] if has_rows else [0, None]
 
 
 def cleaning_outcomes(ledger: Ledger) -> DataFrame:

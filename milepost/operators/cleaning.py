@@ -29,17 +29,19 @@ _ID_ON_HIGHWAY = ("vid", "xway")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def judge_reports(reports: DataFrame) -> DataFrame:
+def judge_reports(reports: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Add the `outcome` of every report: the first of these that applies to it.
 
     `missing`: a field other than `seg` is null. `out_of_range`: a field holds an error code. `superseded`: a later
     report of its id, second and carriageway lies within the position tolerance. `glitch`: see `glitches`. Or `KEPT`.
+    Reports are compared `among` a feed that holds them all, by default just themselves. Each of the two is read once.
     """
+    feed = reports if among is None else among
     is_missing = F.greatest(*(F.isnull(name) for name in REPORT_FIELDS if name != "seg"))
     fault = F.when(is_missing, "missing").when(F.greatest(*range_faults().values()), "out_of_range")
     along_road = Window.partitionBy(*_ID_ON_HIGHWAY, BLOCK, "time_s", "dir").orderBy("pos")
     nearby = along_road.rangeBetween(-POSITION_TOLERANCE_M, POSITION_TOLERANCE_M)
-    fixes = reports.where(fault.isNull()).groupBy(*FIX, "dir").agg(F.max("report_id").alias("report_id"))
+    fixes = feed.where(fault.isNull()).groupBy(*FIX, "dir").agg(F.max("report_id").alias("report_id"))
     latest = (
         _in_stretches(fixes)
         .withColumn("last_id", F.max("report_id").over(nearby))

report_cleaning_job: write both tables in the pass that judges the feed

Symptom: The job read the feed once just for its checksum, then wrote all judged reports to scratch and read them all again for each table.
Evidence: 5,028,390 reports took 30,170,340 rows read in 10 stages, 6 of them scans, and 195 MB of files written.
Fix: Judged reports are written once by outcome, the kept folder becomes the clean table and only rejects are read again; the checksum is taken on the way, unless the run may be a repeat.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 882 -> 757 s, shuffle 4.84 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.59 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3996 -> 3519 s, shuffle 29.17 -> 29.18 GB, spill 0.00 -> 0.00 GB, read 23.87 -> 9.69 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 940 -> 773 s, shuffle 4.76 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 1.55 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from milepost.sources.files import write_by_folder, write_files
 from milepost.sources.storage import Storage
 from milepost.sources.tables import no_rows
-from milepost.sources.workspace import scratch_space
+from milepost.sources.workspace import materialize, scratch_space
 
 # A partition of a table with a `merge` is rewritten as one folder when it would otherwise have more than this many.
 MAX_UNMERGED_FOLDERS = 12
@@ -246,15 +246,23 @@ class Step:
 
     def route(self, rows: DataFrame, table_name: Column, tables: list[Table]) -> None:
         """Write each row, in one pass, to the table that `table_name` gives: a Parquet log or snapshot."""
-        storage = self.ledger.storage
-        with storage.draft_folder(f"{self.ledger.path}/routed") as draft:
+        with self.ledger.storage.draft_folder(f"{self.ledger.path}/routed") as draft:
             write_by_folder(rows.withColumn("table_name", table_name), draft, "table_name")
             for table in tables:
-                if table.snapshot:
-                    self.clear(table)
-                if storage.exists(part := f"{draft}/table_name={table.name}"):
-                    (self.logged if table.is_log else self.added).append(f"{table.name}/{self._attempt}")
-                    storage.rename(part, f"{self.ledger.path}/{table.name}/{self._attempt}")
+                self._adopt(table, f"{draft}/table_name={table.name}")
+
+    def sift(self, rows: DataFrame, label: str, wanted: str, table: Table, rejects: Table) -> bool:
+        """Write the rows whose `label` is the word `wanted` to a Parquet log or snapshot, and all others to `rejects`.
+
+        `rejects` has the table's columns and the label. The wanted rows are written once and not read again. Says
+        whether there were any rows at all.
+        """
+        with self.ledger.storage.draft_folder(f"{self.ledger.path}/sifted") as draft:
+            sifted = materialize(rejects.conform(rows), by=[label], path=f"{draft}/rows")
+            has_rows = bool(self.ledger.storage.names(f"{draft}/rows"))
+            self.write(rejects, sifted.where(~F.col(label).eqNullSafe(wanted)))
+            self._adopt(table, f"{draft}/rows/{label}={wanted}")
+        return has_rows
 
     def appended(self, log: Table) -> DataFrame:
         """The rows that this step has added to a log."""
@@ -267,6 +275,14 @@ class Step:
     def _scan(self, table: Table, names: list[str]) -> DataFrame:
         return self.ledger.scan(table, [f"{self.ledger.path}/{name}" for name in names])
 
+    def _adopt(self, table: Table, draft: str) -> None:
+        """Make a folder that this step has drafted part of a table. Without rows, there is no such folder."""
+        if table.snapshot:
+            self.clear(table)
+        if self.ledger.storage.exists(draft):
+            (self.logged if table.is_log else self.added).append(f"{table.name}/{self._attempt}")
+            self.ledger.storage.rename(draft, f"{self.ledger.path}/{table.name}/{self._attempt}")
+
     def _save(self, table: Table, rows: DataFrame, attempt: str) -> list[str]:
         name, rows = f"{table.name}/{attempt}", table.conform(rows)
         path, names = f"{self.ledger.path}/{name}", [name]

@@ -39,16 +39,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, *, by: Sequence[str] = (), path: str | None = None) -> DataFrame:
     """Compute the rows once, keep them in the shared folder and cut their lineage.
 
-    A `scratch_space` keeps them apart `by` some flags or labels, so that a filter on those reads only its own rows.
+    In a `scratch_space`, or in a new folder `path` of the caller's, they are Parquet files. Those are kept apart `by`
+    some flags or labels, so that a filter on these reads only its own rows.
     """
     spark, scratch = rows.sparkSession, _scratch_folder.get()
-    if scratch is None:
+    if scratch is None and path is None:
         shared_folder(spark)
         return rows.checkpoint()
-    path = f"{scratch}/{uuid4().hex}"
+    path = path or f"{scratch}/{uuid4().hex}"
     if by:
         write_by_folder(rows, path, list(by))
         return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

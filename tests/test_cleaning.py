@@ -1,6 +1,7 @@
 """Cleaning and retention: what they keep, and that doing either again changes nothing."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from milepost.plans import stretches
 from milepost.rules import DAY_S
 from milepost.sources.ledger import Ledger, Step
 from tests.awkward_data import awkward_reports
-from tests.support import drive, report, report_table, rows, stand
+from tests.support import drive, report, report_table, rows, rows_read, stand
 
 
 def test_glitches_match_brute_force_among_crowded_and_sparse_fixes(spark):
@@ -52,6 +53,46 @@ def test_cleaning_again_writes_nothing_and_clean_reports_stay_clean(spark, tmp_p
     assert rows(judge_reports(ledger.read(cleaning.CLEAN_REPORTS)).select("outcome").distinct()) == [(KEPT,)]
 
 
+def stored(spark, path, reports):
+    report_table(spark, reports).write.parquet(str(path))
+    return spark.read.parquet(str(path))
+
+
+def test_cleaning_reads_the_feed_twice_and_only_the_rejects_again(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "out"))
+    for n_sound in (50, 60):
+        reports = stored(spark, tmp_path / str(n_sound), [*drive(1, 0, 0, 50, n_sound), report(0, 2, -1)])
+        clean = partial(cleaning.clean_reports, reports, ledger)
+        n_counted = n_sound + 1 if ledger.notes else 0
+        assert rows_read(spark, clean) == n_counted + 2 * (n_sound + 1) + 1
+        kept = spark.read.parquet(*ledger.folders(cleaning.CLEAN_REPORTS))
+        assert kept.dtypes == reports.dtypes and rows(kept) == rows(reports.where("vid = 1"))
+        assert rows(ledger.read(cleaning.REJECTED_REPORTS), "vid", "outcome") == [(2, "out_of_range")]
+
+
+@pytest.mark.parametrize(
+    "feed, outcomes",
+    [
+        ([], []),
+        ([report(0, seg=None)], [KEPT]),
+        ([report(None), report(0, None), report(0, spd=999)], ["missing", "missing", "out_of_range"]),
+        ([report(0), report(0)], ["superseded", KEPT]),
+        ([report(0, report_id=7)] * 2, [KEPT] * 2),
+        ([report(0, 1, report_id=7), report(0, 2, report_id=7)], [KEPT] * 4),
+        ([report(0, report_id=None)], ["superseded"]),
+    ],
+    ids=["empty", "all_kept", "none_kept", "resent", "copied", "id_reused", "no_id"],
+)
+def test_an_odd_feed_replaces_both_tables_and_is_known_when_it_comes_again(spark, tmp_path, feed, outcomes):
+    ledger, reports = Ledger(spark, str(tmp_path / "out")), stored(spark, tmp_path / "in", feed)
+    cleaning.clean_reports(report_table(spark, [report(0, 9), report(None, 9)]), ledger)
+    cleaning.clean_reports(reports, ledger)
+    assert [outcome for _, outcome in rows(cleaning.cleaning_outcomes(ledger), "report_id", "outcome")] == outcomes
+    files = set(tmp_path.rglob("*"))
+    cleaning.clean_reports(reports, Ledger(spark, ledger.path))
+    assert set(tmp_path.rglob("*")) == files and not any(tmp_path.rglob("_draft-*"))
+
+
 class TestRetention:
     @pytest.fixture
     def ledger(self, spark, tmp_path):
