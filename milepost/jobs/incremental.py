@@ -5,6 +5,7 @@ micro-batch with `milepost.streaming.sinks.apply_batches`. Incomplete reports pl
 """
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,13 +26,16 @@ from milepost.plans.groups import newest_per_key, top_per_key
 from milepost.plans.joins import prefilter
 from milepost.rules import ACCIDENT_RULE, CONTROL_ZONE, HOUR_S, REPORT_INTERVAL_S, AccidentRule, Zone
 from milepost.schemas import PLACE, TABLE_SCHEMAS
-from milepost.session import run_together, shuffle_partitions
+from milepost.session import bounded_tasks, run_together, shuffle_partitions
 from milepost.sources.ledger import Ledger, Step, Table, Update
 from milepost.sources.workspace import materialize
 
 # Up to this size on disk, shuffling a whole stored table is cheaper than finding out which keys are needed.
 SMALL_TABLE_BYTES = 16 * 2**20
 
+# Nearly every report is a key of its own, so an upsert takes a shuffle partition for every so many of them.
+UPSERT_TASK_ROWS = 250_000
+
 # Partitions of stored tables: hours of event time, or ranges of about a million ids that wrap around.
 BY_HOUR = f"floor(time_s / {HOUR_S})"
 BY_VEHICLE = "pmod(shiftright(bigint(vid), 20), 256)"
@@ -39,11 +43,11 @@ BY_VEHICLE = "pmod(shiftright(bigint(vid), 20), 256)"
 
 def apply_deliveries(reports: DataFrame, ledger: Ledger, update: Update) -> list[int]:
     """Apply the deliveries that the ledger has not seen, in ascending order and one step each. Returns them."""
-    deliveries = sorted(row.delivery for row in reports.select("delivery").distinct().collect())
+    sizes = dict(reports.groupBy("delivery").count().collect())
     return [
         delivery
-        for delivery in deliveries
-        if ledger.apply(delivery, reports.where(F.col("delivery") == delivery), update)
+        for delivery in sorted(sizes)
+        if ledger.apply(delivery, reports.where(F.col("delivery") == delivery), update, n_rows=sizes[delivery])
     ]
 
 
@@ -88,11 +92,12 @@ INCOMPLETE_REPORTS = Table("quarantine", TABLE_SCHEMAS["position_reports"])
 
 def update_report_store(step: Step, reports: DataFrame) -> None:
     """Upsert reports by vehicle and time; the one received last wins. Reports with nulls are quarantined."""
-    run_together(
-        reports.sparkSession,
-        lambda: step.write(REPORT_STORE, current_reports(reports.where(is_complete()))),
-        lambda: step.write(INCOMPLETE_REPORTS, reports.where(~is_complete())),
-    )
+    with bounded_tasks(reports.sparkSession, ceil(step.n_rows / UPSERT_TASK_ROWS)):
+        run_together(
+            reports.sparkSession,
+            lambda: step.write(REPORT_STORE, current_reports(reports.where(is_complete()))),
+            lambda: step.write(INCOMPLETE_REPORTS, reports.where(~is_complete())),
+        )
 
 
 def _latest_positions(reports: DataFrame) -> DataFrame:

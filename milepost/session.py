@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The most that a task of `bounded_tasks` reads from files, and that adaptive execution merges for it from a shuffle.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+
 _SETTINGS_LOCK = RLock()
 
 # For each setting that blocks hold: the session's own value, then those of the blocks in the order of their start.
@@ -82,6 +88,21 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str], *, exclus
         yield
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Keep the tasks of a block small, for aggregations that hold nearly all of their input on both sides of a shuffle.
+
+    Shuffles get at least `n_partitions`. Settings of the session that give even smaller tasks stay as they are.
+    """
+    as_bytes = getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    settings = {key: min(most, as_bytes(spark.conf.get(key, str(most)))) for key, most in _TASK_BYTES.items()}
+    settings[SHUFFLE_PARTITIONS] = max(n_partitions, shuffle_partitions(spark))
+    with ExitStack() as held:
+        for key, value in settings.items():
+            held.enter_context(held_setting(spark, key, str(value)))
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, so that the tail of one leaves no cores idle.
 

@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.session import bounded_tasks
 from milepost.sources.files import write_by_folder, write_files
 from milepost.sources.storage import Storage
 from milepost.sources.tables import no_rows
@@ -29,6 +31,9 @@ from milepost.sources.workspace import materialize, scratch_space
 # A partition of a table with a `merge` is rewritten as one folder when it would otherwise have more than this many.
 MAX_UNMERGED_FOLDERS = 12
 
+# A task holds all the keys that it merges, so compacting takes a shuffle partition for every so many stored bytes.
+MERGE_TASK_BYTES = 4 * 2**20
+
 # Every so many steps the record also sums up all before it, so opening a ledger reads no more records than this.
 SUMMARY_EVERY = 16
 
@@ -130,12 +135,12 @@ class Ledger:
         return self.spark.read.load(folders, format=table.file_format, schema=table.schema)
 
     @contextmanager
-    def step(self, step_id: int | None = None) -> Iterator["Step"]:
+    def step(self, step_id: int | None = None, n_rows: int = 0) -> Iterator["Step"]:
         """Run a step, which takes effect if the block ends without an error. Its id, if any, joins `step_ids`.
 
         Rows that the block materializes are gone afterwards.
         """
-        step = Step(self, step_id, self._n_steps)
+        step = Step(self, step_id, self._n_steps, n_rows)
         with scratch_space(self.spark):
             yield step
         record = dict(id=step.id, source=self._source, notes=step.notes)
@@ -149,7 +154,9 @@ class Ledger:
         self._own_folders.difference_update(step.replaced)
         self.reclaim(READER_GRACE_STEPS)
 
-    def apply(self, step_id: int, rows: DataFrame, update: "Update", source: str = "deliveries") -> bool:
+    def apply(
+        self, step_id: int, rows: DataFrame, update: "Update", source: str = "deliveries", *, n_rows: int = 0
+    ) -> bool:
         """Run `update` on the rows as a step, unless a step with this id is already complete. Says whether it ran.
 
         All ids must come from the same `source`, or new rows could be mistaken for a step that is done.
@@ -159,7 +166,7 @@ class Ledger:
         self._source = source
         if any(first <= step_id <= last for first, last in self._id_ranges):
             return False
-        with self.step(step_id) as step:
+        with self.step(step_id, n_rows) as step:
             update(step, rows)
         return True
 
@@ -167,7 +174,7 @@ class Ledger:
         """Rewrite each changed partition as one folder of its current rows. Steps also do so now and then."""
         if changed := self._changed_partitions(table):
             with self.step() as step:
-                step.rewrite(table, table.merge(self.entries(table, changed)), changed)
+                step.compact(table, changed)
 
     def reclaim(self, grace_steps: int = 0) -> None:
         """Remove the folders that this very object wrote and that were replaced at least `grace_steps` steps ago."""
@@ -212,12 +219,14 @@ class Step:
     """A step in progress. Its `ledger` still shows the state before it. It may write each table once.
 
     `notes` holds small values, such as a watermark, that are saved with the step and handed to the next.
+    `n_rows` says how many new rows it brings, so that it can size its shuffles. It is 0 if nobody has counted them.
     """
 
-    def __init__(self, ledger: Ledger, step_id: int | None, number: int) -> None:
+    def __init__(self, ledger: Ledger, step_id: int | None, number: int, n_rows: int = 0) -> None:
         self.ledger = ledger
         self.id = step_id
         self.number = number
+        self.n_rows = n_rows
         self.notes = dict(ledger.notes)
         self.added: list[str] = []
         self.replaced: list[str] = []
@@ -232,9 +241,16 @@ class Step:
         if table.merge:
             n_folders = Counter(map(_partition_of, self._current(table)))
             if crowded := {partition for partition, n in n_folders.items() if n > MAX_UNMERGED_FOLDERS}:
-                self.rewrite(table, table.merge(self._scan(table, self._current(table, crowded))), crowded)
+                self.compact(table, crowded)
         return written
 
+    def compact(self, table: Table, partitions: Collection[int | None]) -> None:
+        """Replace all that some partitions hold by its `merge`, in as many tasks as their size calls for."""
+        ledger, names = self.ledger, self._current(table, partitions)
+        stored_bytes = sum(ledger.storage.size(f"{ledger.path}/{name}") for name in names)
+        with bounded_tasks(ledger.spark, ceil(stored_bytes / MERGE_TASK_BYTES)):
+            self.rewrite(table, table.merge(self._scan(table, names)), partitions)
+
     def rewrite(self, table: Table, current_rows: DataFrame, partitions: Collection[int | None]) -> None:
         """Replace all that some partitions hold by rows that need no `merge`."""
         self.clear(table, partitions)
